@@ -1,23 +1,58 @@
 """Helpers for comparing results and for building small inputs."""
 
 import contextlib
+import datetime
+import importlib
+import inspect
+import itertools
+import json
 import math
 import os
-from collections.abc import Iterable, Iterator
+import pkgutil
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake import plans, streaming
 from wardlake.operators.joins import ROWS_PER_TASK_SETTING
 from wardlake.sources.records import DELIVERED_SCHEMAS
 from wardlake.sql_definitions import sql_definition
+from wardlake.storage.lake import Lake
+from wardlake.storage.table import Table
 
 
 def supplied_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every function of the library that makes a frame from just a session and a data folder."""
+    jobs = {}
+    for package in (plans, streaming):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                parameters = inspect.signature(function).parameters.values()
+                required = [p.name for p in parameters if p.default is p.empty]
+                if function.__module__ == found.name and required == ["spark", "data_dir"]:
+                    jobs[name] = function
+    return jobs
+
+
+def run_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Run jobs side by side to save time. Each future gives a job's rows or raises its error."""
+    jobs = all_jobs()
+    with ThreadPoolExecutor(6) as pool:
+        return {n: pool.submit(lambda job: rows_of(job(spark, data_dir)), jobs[n]) for n in names}
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The rows of a DuckDB statement over the delivered tables of a data folder."""
     with duckdb.connect() as connection:
@@ -35,12 +70,13 @@ def defined_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
-    return [row.asDict(recursive=True) for row in frame.collect()]
+    return frame.toArrow().to_pylist(maps_as_pydicts="strict")
 
 
 def tuples_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows in a fixed order, nulls first."""
-    return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])
+    rows = (tuple(row.values()) for row in rows_of(frame))
+    return sorted(rows, key=lambda row: [(v is not None, v) for v in row])
 
 
 def _ordered(rows: Iterable[dict]) -> list[dict]:
@@ -87,3 +123,38 @@ def as_if_large(spark: SparkSession) -> contextlib.AbstractContextManager:
     """Take the code paths for large inputs: nothing is small, and keys are hot from ten rows on."""
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "10"}
     return settings(spark, large)
+
+
+def deliver(data_dir: Path, table: str, day: str, rows: list[dict]) -> None:
+    """Add one file of rows, received at noon on `day`, to a table of a data folder."""
+    schema = pq.read_schema(f"{supplied_tables('sf0.001')}/{table}.parquet")
+    noon = datetime.datetime.fromisoformat(f"{day} 12:00")
+    stamped = [{"source_file": f"{table}-{day}", "received_at": noon} | row for row in rows]
+    add_file(data_dir, table, pa.Table.from_pylist(stamped, schema))
+
+
+def add_file(data_dir: Path, table: str, rows: pa.Table) -> None:
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
+def files_below(location: str) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {p: p.stat().st_mtime_ns for p in local_path(location).rglob("*") if p.is_file()}
+
+
+def documents_of(table: Table) -> list[dict]:
+    """The JSON documents of a table, read without Spark."""
+    files = [file for folder in table.folders() for file in local_path(folder).glob("*.json")]
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+def stopping_at(lake: Lake, table: str, after: int = 0) -> Lake:
+    """The same lake, in which a run stops once `table` has been published `after` times."""
+    attempts = itertools.count()
+    return replace(lake, should_stop=lambda name: name == table and next(attempts) >= after)

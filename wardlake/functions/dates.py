@@ -1,23 +1,10 @@
-"""Dates in mixed layouts, ages, and timestamps that do not depend on the session's time zone."""
+"""Ages, and timestamps that do not depend on the session's time zone."""
 
 import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"(?!0000)[0-9]{4}"
-_TWO_DIGITS = r"[0-9]{2}"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-
-# The date layouts that senders use. No text fits two of them, so day and month are never guessed.
-DATE_LAYOUTS = {
-    "yyyy-MM-dd": rf"{_YEAR}-{_TWO_DIGITS}-{_TWO_DIGITS}",
-    "yyyy/MM/dd": rf"{_YEAR}/{_TWO_DIGITS}/{_TWO_DIGITS}",
-    "MM/dd/yyyy": rf"{_TWO_DIGITS}/{_TWO_DIGITS}/{_YEAR}",
-    "dd-MM-yyyy": rf"{_TWO_DIGITS}-{_TWO_DIGITS}-{_YEAR}",
-    "yyyy-MM-ddTHH:mm:ssZ": rf"{_YEAR}-{_TWO_DIGITS}-{_TWO_DIGITS}T{_TIME}Z",
-}
-
 # Ages are taken on a fixed day unless the caller names another, so that reruns agree.
 DEFAULT_AS_OF = datetime.date(2026, 1, 1)
 DAYS_PER_YEAR = 365.25
@@ -26,33 +13,7 @@ MAX_AGE = 120
 # Each age bucket with the age at which it ends, exclusive.
 AGE_BUCKETS = {"0-17": 18, "18-29": 30, "30-44": 45, "45-59": 60, "60-74": 75, "75+": MAX_AGE}
 
-
-def _fits(text: Column, *patterns: str) -> Column:
-    return F.rlike(text, F.lit(rf"\A(?:{'|'.join(patterns)})\z"))
-
-
-def date_layout(text: Column) -> Column:
-    """The name of the layout that trimmed text is written in, whether or not the day exists."""
-    return F.coalesce(*(F.when(_fits(text, shape), name) for name, shape in DATE_LAYOUTS.items()))
-
-
-def parse_date(text: Column) -> Column:
-    """The day that trimmed text names in one of `DATE_LAYOUTS`; null for anything else.
-
-    The digits are put in ISO order and cast once. Trying one formatter after another would cost
-    an exception for every layout that does not fit.
-    """
-
-    def year_last(month_at: int, day_at: int) -> Column:
-        parts = ((7, 4), (month_at, 2), (day_at, 2))
-        return F.concat_ws("-", *(F.substring(text, start, size) for start, size in parts))
-
-    iso = F.coalesce(
-        F.when(F.startswith(F.substring(text, 3, 1), F.lit("/")), year_last(month_at=1, day_at=4)),
-        F.when(F.startswith(F.substring(text, 3, 1), F.lit("-")), year_last(month_at=4, day_at=1)),
-        F.replace(F.substring(text, 1, 10), F.lit("/"), F.lit("-")),
-    )
-    return F.when(_fits(text, *DATE_LAYOUTS.values()), iso.try_cast("date"))
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def age_in_years(birth_date: Column | str, as_of: datetime.date) -> Column:
@@ -73,7 +34,12 @@ def date_literal(day: datetime.date | str | None) -> Column:
 
 def utc_from_micros(micros: Column) -> Column:
     """Microseconds since the epoch as a UTC timestamp without zone."""
-    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+
+
+def utc_to_micros(timestamp: str) -> Column:
+    """The reverse of `utc_from_micros`. `timestampdiff` would go through the session's zone."""
+    return F.expr(f"(`{timestamp}` - {_EPOCH}) DIV INTERVAL '0.000001' SECOND")
 
 
 def utc_now() -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlake.functions.keywords import first_matching_label
-from wardlake.functions.text import WHITE_SPACE, or_unknown, trimmed
+from wardlake.functions.text import or_unknown
+from wardlake.functions.values import WHITE_SPACE
 
 # Other names under which senders deliver the patient id.
 PATIENT_KEY_ALIASES = ("patient_ref", "patientid", "patient")
@@ -29,6 +30,9 @@ DATE_NAME_PATTERN = "date|_dt$"
 
 _NAME_SEPARATORS = " -."
 
+# File systems allow 255 bytes in a name, and a character can take four of them.
+_MAX_FOLDER_LENGTH = 56
+
 
 def standard_name(name: str) -> str:
     """The standard spelling of a column name in a schema."""
@@ -38,7 +42,7 @@ def standard_name(name: str) -> str:
 
 def plain_header(header: Column) -> Column:
     """A delivered header in lower case, trimmed, with underscores as its only separator."""
-    return F.translate(F.lower(trimmed(header)), _NAME_SEPARATORS, "___")
+    return F.translate(F.lower(F.btrim(header, F.lit(WHITE_SPACE))), _NAME_SEPARATORS, "___")
 
 
 def standard_header(header: Column) -> Column:
@@ -67,3 +71,8 @@ def safe_name(file_name: Column | str) -> Column:
 def partition_value(text: Column | str) -> Column:
     """Cleaned text as a folder name. Different values can share a folder."""
     return F.translate(F.lower(or_unknown(text)), " /-", "___")
+
+
+def folder_name(value: Column) -> Column:
+    """A `partition_value` that any file system can hold: an overlong one becomes its hash."""
+    return F.when(F.length(value) <= _MAX_FOLDER_LENGTH, value).otherwise(F.sha1(value))

@@ -1,50 +1,18 @@
-"""Tidying delivered text, and reading numbers and flags out of it."""
+"""Text out of bytes, flags out of text, and the label for missing text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
-# What senders write for a missing value. Case matters: "n/a" is a value.
-NULL_WORDS = ("", "NA", "N/A", "null", "None")
-
 UNKNOWN = "unknown"
 
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def trimmed(text: Column | str) -> Column:
-    """Text without outer white space. Spark's own `trim` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def unless_null_word(text: Column) -> Column:
-    """Trimmed text as it is, or null where it only spells out a missing value."""
-    return F.when(~text.isin(*NULL_WORDS), text)
-
-
 def or_unknown(text: Column | str) -> Column:
     """Text with the one label that all outputs use for a missing category."""
     return F.coalesce(text, F.lit(UNKNOWN))
 
 
-def finite(number: Column | str) -> Column:
-    """A number, or null for NaN and the infinities. Spark sorts NaN above infinity."""
-    number = F.col(number) if isinstance(number, str) else number
-    return F.when(F.abs(number) < float("inf"), number)
-
-
-def parse_number(text: Column) -> Column:
-    """The finite number that trimmed text wholly spells. Entries like `<0.1` or `6,4` give null."""
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
-
-
 def parse_flag(text: Column | str) -> Column:
     """True for Y and false for N, in either case. Any other spelling gives null."""
     meanings = F.create_map(F.lit("Y"), F.lit(True), F.lit("N"), F.lit(False))

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LINEAGE_COLUMNS, NUMERIC_COLUMNS, Dataset
-from wardlake.functions.dates import parse_date
 from wardlake.functions.naming import CATEGORY_NAME_PATTERN, DATE_NAME_PATTERN
-from wardlake.functions.text import finite, parse_number, trimmed, unless_null_word
-from wardlake.operators.schema import standardize_columns
+from wardlake.functions.values import clean_text, finite, parse_date, parse_number
+from wardlake.operators.schema import quoted, standardize_columns
 
 
 def clean_values(frame: DataFrame) -> DataFrame:
@@ -24,14 +23,12 @@ def clean_values(frame: DataFrame) -> DataFrame:
     """
     frame = standardize_columns(frame)
     kinds = {name: kind for name, kind in frame.dtypes if name not in LINEAGE_COLUMNS}
-    texts = [name for name, kind in kinds.items() if kind == "string"]
-    frame = frame.withColumns({name: trimmed(frame[name]) for name in texts})
-    frame = frame.withColumns({name: unless_null_word(frame[name]) for name in texts})
-    typed = {name: _typed(frame[name], name, kind) for name, kind in kinds.items()}
+    typed = {name: F.expr(_rule_for(name, kind)) for name, kind in kinds.items()}
     return frame.withColumns({**typed, "ingest_date": F.to_date("received_at")})
 
 
-def _typed(value: Column, name: str, kind: str) -> Column:
+def _rule_for(name: str, kind: str) -> str:
+    value = quoted(name)
     if kind in ("double", "float"):
         return finite(value)
     if kind != "string":
@@ -40,7 +37,9 @@ def _typed(value: Column, name: str, kind: str) -> Column:
         return parse_date(value)
     if name in NUMERIC_COLUMNS:
         return parse_number(value)
-    return F.lower(value) if re.search(CATEGORY_NAME_PATTERN, name) else value
+    if re.search(CATEGORY_NAME_PATTERN, name):
+        return f"lower({clean_text(value)})"
+    return clean_text(value)
 
 
 def conform(cleaned: DataFrame, dataset: Dataset) -> DataFrame:
@@ -50,19 +49,16 @@ def conform(cleaned: DataFrame, dataset: Dataset) -> DataFrame:
     """
     kinds = dict(cleaned.dtypes)
 
-    def spelt(name: str, kind: str) -> Column:
-        if kinds[name] == kind:
-            return cleaned[name]
-        if (kinds[name], kind) == ("string", "date"):
-            return parse_date(cleaned[name])
-        return cleaned[name].try_cast(kind)
+    def converted(name: str, kind: str) -> str:
+        is_date_text = (kinds[name], kind) == ("string", "date")
+        return parse_date(name) if is_date_text else f"TRY_CAST({name} AS {kind})"
 
-    def standard(column: str, kind: str) -> Column:
-        present = [spelt(name, kind) for name in dataset.spellings(column) if name in kinds]
-        return F.coalesce(*present) if present else F.lit(None).cast(kind)
+    def standard(column: str, kind: str) -> str:
+        values = [converted(name, kind) for name in dataset.spellings(column) if name in kinds]
+        return f"CAST(coalesce({', '.join(values) or 'NULL'}) AS {kind}) AS {column}"
 
-    columns = {column: standard(column, kind) for column, kind in dataset.columns.items()}
-    return cleaned.withColumns(columns).select(*columns, *LINEAGE_COLUMNS)
+    columns = (standard(column, kind) for column, kind in dataset.columns.items())
+    return cleaned.selectExpr(*columns, *LINEAGE_COLUMNS)
 
 
 def count_copies(frame: DataFrame) -> DataFrame:
@@ -70,22 +66,18 @@ def count_copies(frame: DataFrame) -> DataFrame:
     return frame.groupBy(*frame.columns).agg(F.expr("count(*) AS copies"))
 
 
-def clean_fields(fields: Column) -> Column:
+def clean_fields(fields: str) -> Column:
     """Clean a raw record, held as a map from column name to text, and drop its null fields.
 
     Dates and numbers come back as canonical text, so that equal values are equal fields.
     """
-
-    def canonical(name: Column, text: Column) -> Column:
-        # Adding zero turns -0.0 into 0.0.
-        number = parse_number(text) + 0.0
-        return (
-            F.when(name.rlike(DATE_NAME_PATTERN), parse_date(text).cast("string"))
-            .when(name.isin(*NUMERIC_COLUMNS), number.cast("string"))
-            .when(name.rlike(CATEGORY_NAME_PATTERN), F.lower(text))
-            .otherwise(text)
-        )
-
-    fields = F.transform_values(fields, lambda _, text: trimmed(text))
-    fields = F.transform_values(fields, lambda _, text: unless_null_word(text))
-    return F.map_filter(F.transform_values(fields, canonical), lambda _, text: F.isnotnull(text))
+    # Adding zero turns -0.0 into 0.0.
+    canonical = f"""
+        CASE
+            WHEN name RLIKE '{DATE_NAME_PATTERN}' THEN STRING({parse_date("text")})
+            WHEN name IN {NUMERIC_COLUMNS} THEN STRING({parse_number("text")} + 0D)
+            WHEN name RLIKE '{CATEGORY_NAME_PATTERN}' THEN lower({clean_text("text")})
+            ELSE {clean_text("text")}
+        END"""
+    cleaned = f"transform_values({fields}, (name, text) -> {canonical})"
+    return F.expr(f"map_filter({cleaned}, (name, text) -> text IS NOT NULL)")

@@ -33,7 +33,7 @@ def rows_where(condition: Column) -> Tally:
 
 
 def tally(frame: DataFrame, metrics: Mapping[str, Tally], by: Sequence[str] = ()) -> DataFrame:
-    """Count all `metrics` in one pass, giving rows of `metric`, `category` and `value` per group."""
+    """Count all `metrics` in one pass, as rows of `metric`, `category` and `value` per group."""
     keys = [*by, "metric", "category"]
     categories = named_values({name: metric.category for name, metric in metrics.items()})
     counts = (

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.storage.scratch import is_small, materialize, reusable
+from wardlake.storage.scratch import is_small, materialize, reusable, sized
 
 # The most rows of one key that a join task should get.
 ROWS_PER_TASK_SETTING = "spark.wardlake.join.rowsPerTask"
@@ -31,11 +31,12 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     """
     if not keys:
         only = lookup.first() or dict.fromkeys(lookup.columns)
-        return rows.withColumns({name: F.lit(only[name]).cast(kind) for name, kind in lookup.dtypes})
-    lookup = reusable(lookup)
+        constants = {name: F.lit(only[name]).cast(kind) for name, kind in lookup.dtypes}
+        return rows.withColumns(constants)
+    lookup = sized(lookup)
     if is_small(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, "left")
-    return _salted_join(rows, lookup, keys)
+    return _salted_join(reusable(rows), lookup, keys)
 
 
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
@@ -60,7 +61,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
         marked = join_null_safe(side, F.broadcast(hot_keys), keys, "left")
         return marked.withColumn("_salt", salt).drop("_tasks")
 
-    # The salt is a hash of the row, not a random number, so a retried task routes rows the same way.
+    # The salt is a hash of the row, not random, so that a retried task routes rows the same way.
     tasks = F.coalesce("_tasks", F.lit(1))
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     scattered = salted(rows, F.pmod(F.xxhash64(*hashable), tasks))

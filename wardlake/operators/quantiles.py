@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import join_null_safe
-from wardlake.storage.scratch import is_small, materialize, reusable
+from wardlake.storage.scratch import is_small, materialize, sized
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -29,7 +29,7 @@ def exact_quantiles(
 
     Quantile p lies at position p * (n - 1) of the n sorted values, interpolated linearly.
     """
-    return weighted_quantiles(reusable(count_values(frame, value, by)), by, quantiles)
+    return weighted_quantiles(sized(count_values(frame, value, by)), by, quantiles)
 
 
 def weighted_quantiles(

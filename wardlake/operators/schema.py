@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from wardlake.functions.naming import standard_name
 
 
-def _quoted(*path: str) -> str:
+def quoted(*path: str) -> str:
+    """A column, or the path to a nested field, as SQL that allows any characters in the names."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in path)
 
 
@@ -23,6 +24,11 @@ def _leaves(schema: StructType, parents: Sequence[str] = ()) -> Iterator[tuple[s
             yield path
 
 
+def flat_names(schema: StructType) -> list[str]:
+    """The names of all fields that are not structs, nested ones joined by dots."""
+    return [".".join(path) for path in _leaves(schema)]
+
+
 def standardize_columns(frame: DataFrame) -> DataFrame:
     """Flatten structs at any depth and give every column its standard name.
 
@@ -32,21 +38,15 @@ def standardize_columns(frame: DataFrame) -> DataFrame:
         ValueError: If two columns would get the same name.
     """
     paths = list(_leaves(frame.schema))
-    names = [standard_name(".".join(path)) for path in paths]
+    names = [standard_name(name) for name in flat_names(frame.schema)]
     clashes = sorted({name for name in names if names.count(name) > 1})
     if clashes:
         raise ValueError(f"Several columns would be named {', '.join(clashes)}")
     return frame.selectExpr(
-        *(f"{_quoted(*path)} AS {_quoted(name)}" for path, name in zip(paths, names))
+        *(f"{quoted(*path)} AS {quoted(name)}" for path, name in zip(paths, names))
     )
 
 
-def drop_empty_columns(frame: DataFrame) -> DataFrame:
-    """Drop the columns that hold no value at all. Takes one pass over the data."""
-    counts = frame.agg(*(F.count(_quoted(name)) for name in frame.columns)).first()
-    return frame.drop(*(name for name, count in zip(frame.columns, counts) if not count))
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

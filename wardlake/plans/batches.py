@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LABS, RECORD_DATASETS, VARIANTS
-from wardlake.plans.refinement import read_counted, with_layout
+from wardlake.plans.refinement import read_counted, with_full_partition, with_layout
 from wardlake.sources.partitions import read_latest, stored_dates
 from wardlake.sources.records import Records, read_cleaned, with_dataset_names
 from wardlake.storage.keyed import KeyedTable
@@ -81,7 +81,7 @@ def rerun_ingest_date(
     days = [day] if day else stored_dates(store)[:1]
     store.replace_dates(labs.withColumn("run", F.lit(store.commit().version + 1)), days)
     return (
-        store.read()
+        with_full_partition(store.read())
         .groupBy(*LABS.layout, "run")
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT patient_id) AS patient_count"))
     )

@@ -1,6 +1,9 @@
 """The consumption zone: cleaned records in the form that analysts query."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import datetime
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LABS, NOTES, RECORD_DATASETS, Dataset
@@ -11,6 +14,7 @@ from wardlake.plans.refinement import with_layout
 from wardlake.session import for_each
 from wardlake.sources.records import Records, read_cleaned, read_records, with_dataset_names
 from wardlake.storage.lake import Lake
+from wardlake.storage.scratch import reusable
 
 # The Y/N columns that become booleans.
 FLAG_COLUMNS = ("is_primary", "is_addendum")
@@ -31,23 +35,25 @@ def read_consumable(
     return for_consumption(read_cleaned(spark, data_dir, dataset, optional), dataset)
 
 
-def publish_records(lake: Lake, cleaned: Records) -> dict[Dataset, DataFrame]:
-    """Publish cleaned datasets, log their rows before and after, and return them as stored."""
-    before = {dataset: Observation() for dataset in cleaned}
+def publish_records(
+    lake: Lake, cleaned: Records, days: Sequence[datetime.date] | None = None
+) -> dict[Dataset, DataFrame]:
+    """Publish cleaned datasets, log their rows before and after, and return them as stored.
+
+    With `days`, only those ingest dates are replaced. The log covers all dates either way.
+    """
+    cleaned = for_each(lake.spark, cleaned, lambda dataset: reusable(cleaned[dataset]))
 
     def publish(dataset: Dataset) -> DataFrame:
-        counted = cleaned[dataset].observe(before[dataset], F.expr("count(*) AS rows"))
-        rows = with_layout(for_consumption(counted, dataset), dataset)
-        return lake.consumption(dataset).replace(rows)
+        rows = with_layout(for_consumption(cleaned[dataset], dataset), dataset)
+        return lake.consumption(dataset).replace_dates(rows, days)
 
     stored = for_each(lake.spark, cleaned, publish)
-    counts = {
-        dataset: rows.selectExpr(
-            f"{before[dataset].get.get('rows', 0)}L AS rows_before", "count(*) AS rows_after"
-        )
-        for dataset, rows in stored.items()
-    }
-    lake.log("transformation").replace(with_dataset_names(counts, "*"))
+    before = with_dataset_names(cleaned).withColumn("stored", F.lit(False))
+    after = with_dataset_names(stored).withColumn("stored", F.lit(True))
+    counts = ("count_if(NOT stored) AS rows_before", "count_if(stored) AS rows_after")
+    totals = before.union(after).groupBy("dataset").agg(*map(F.expr, counts))
+    lake.log("transformation").replace(totals)
     return stored
 
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import DIAGNOSES, LABS, PATIENTS, Dataset
 from wardlake.functions.naming import FILE_FORMATS, safe_name
-from wardlake.functions.text import decoded_text, is_utf8, parse_number, trimmed
-from wardlake.sources.deliveries import TEXT_FORMATS, explode_records, parse, route
-from wardlake.sources.landing import read_landing_folder, replay_archive
-from wardlake.sources.records import read_table
+from wardlake.functions.text import decoded_text, is_utf8
+from wardlake.functions.values import parse_number
+from wardlake.sources.deliveries import TEXT_FORMATS, parse
+from wardlake.sources.landing import read_archive, read_landing_folder, replay_archive
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import materialize
 
 # The fields of a nested patient document, once flattened.
 PATIENT_DOCUMENT_COLUMNS = (
@@ -38,22 +37,17 @@ def read_dataset_files(
     Columns are taken by name; those that a file lacks are null. Unreadable files give no records
     and are listed in the log `unreadable_<dataset>`.
     """
-    routed = route(read_landing_folder(lake.spark, landing_dir))
-    wanted = (routed["dataset"] == dataset.name) & routed["file_format"].isin(*formats)
-    files = materialize(
-        parse(routed.where(wanted)).select("file_id", "file_name", "error", "names", "records")
-    )
-    unreadable = files.where("error IS NOT NULL").select("file_id", "file_name", "error")
+    is_wanted = (F.col("dataset") == dataset.name) & F.col("file_format").isin(*formats)
+    parsed = read_landing_folder(lake.spark, landing_dir, lambda files: files.where(is_wanted))
+    unreadable = parsed.files.where("error IS NOT NULL").select("file_id", "file_name", "error")
     lake.log(f"unreadable_{dataset.name}").replace(unreadable)
-    return explode_records(files, "file_id").selectExpr(
-        "file_id", *(f"fields['{name}'] AS {name}" for name in columns)
-    )
+    return parsed.records.selectExpr("file_id", *(f"fields['{c}'] AS {c}" for c in columns))
 
 
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived file's format, dataset, storage name and ingest date. No content is read."""
     return (
-        route(read_table(spark, data_dir, "landing_files"))
+        read_archive(spark, data_dir)
         .withColumn("safe_name", safe_name("file_name"))
         .select("file_id", "file_format", "dataset", "safe_name", "ingest_date")
     )
@@ -61,7 +55,7 @@ def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which text files had to be recovered as Latin-1, with the size and checksum of their text."""
-    files = route(read_table(spark, data_dir, "landing_files"))
+    files = read_archive(spark, data_dir)
     texts = files.where(files["file_format"].isin(*TEXT_FORMATS)).withColumns(
         {"valid": is_utf8(files["content"]), "text": decoded_text(files["content"])}
     )
@@ -77,7 +71,7 @@ def repair_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each readable file keeps, under their delivered and standard names."""
-    files = parse(route(read_table(spark, data_dir, "landing_files")))
+    files = parse(read_archive(spark, data_dir))
     return files.selectExpr("file_id", "inline(columns)")
 
 
@@ -101,4 +95,4 @@ def read_mixed_labs(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """The records of lab files in every format, with `test_value` as a number where it is one."""
     lake, landing_dir = Lake.at(spark, lake_dir), replay_archive(spark, data_dir)
     labs = read_dataset_files(lake, landing_dir, LABS, FILE_FORMATS, LABS.columns)
-    return labs.withColumn("test_value", parse_number(trimmed("test_value")))
+    return labs.withColumn("test_value", F.expr(parse_number("test_value")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.datasets import MEDICATIONS, PATIENTS
+from wardlake.functions.dates import utc_to_micros
 from wardlake.functions.ranking import completeness_rank
 from wardlake.operators.schema import stack
 from wardlake.plans.patients import best_registrations
@@ -36,7 +37,7 @@ def _not_yet_applied(rows: DataFrame, target: KeyedTable) -> DataFrame:
 def _latest_states(orders: DataFrame) -> DataFrame:
     """Per order, the state received last and the sum of `versions`, in whatever order they come."""
     columns = [name for name in MEDICATIONS.columns if name != "medication_id"]
-    newest_first = F.expr("timestampdiff(MICROSECOND, received_at, TIMESTAMP_NTZ '1970-01-01')")
+    newest_first = -utc_to_micros("received_at")
     rank = F.struct(newest_first, completeness_rank(columns).alias("state"), "received_at")
     return (
         orders.groupBy("medication_id")
@@ -61,9 +62,8 @@ def apply_medications(lake: Lake, medications: DataFrame) -> None:
     if not orders.table.exists():
         orders.table.replace(_latest_states(pending.limit(0)))
     days = ingest_dates(pending)
-    if days:
-        set_aside = lake.table("refined/medications_without_id", ["ingest_date"])
-        set_aside.replace_dates(pending.where("medication_id IS NULL").drop("versions"), days)
+    set_aside = lake.table("refined/medications_without_id", ["ingest_date"])
+    set_aside.replace_dates(pending.where("medication_id IS NULL").drop("versions"), days)
     for day in days:
         arrived = pending.where(f"ingest_date = DATE '{day}' AND medication_id IS NOT NULL")
         stored = orders.read(matching=arrived.select("medication_id").distinct())

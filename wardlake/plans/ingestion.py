@@ -5,17 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import LINEAGE_COLUMNS
 from wardlake.functions.dates import utc_now
 from wardlake.functions.naming import PATIENT_KEY_ALIASES, plain_header
 from wardlake.operators.joins import attach, flag_members
 from wardlake.operators.schema import named_values
 from wardlake.session import concurrently
-from wardlake.sources.deliveries import explode_records, parse, route
-from wardlake.sources.landing import read_landing_folder, replay_archive
-from wardlake.sources.records import read_table
+from wardlake.sources.deliveries import ParsedFiles, read_deliveries
+from wardlake.sources.landing import read_archive, read_landing_folder, replay_archive
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
+from wardlake.storage.table import Table
 
 INGESTED = "status = 'ingested'"
 
@@ -24,26 +23,18 @@ _DEFECT = """
         WHEN file_format IS NULL THEN STRUCT('ignored' AS status, 'unsupported format' AS reason)
         WHEN size_bytes = 0 THEN STRUCT('empty' AS status, 'no bytes' AS reason)
         WHEN error IS NOT NULL THEN STRUCT('unreadable' AS status, error AS reason)
-        WHEN size(records) = 0 THEN STRUCT('empty' AS status, 'no records' AS reason)
+        WHEN record_count = 0 THEN STRUCT('empty' AS status, 'no records' AS reason)
         WHEN dataset IS NULL THEN STRUCT('unrouted' AS status, 'the name fits no dataset' AS reason)
     END"""
 
 
-def judge(deliveries: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """`parse` deliveries, and give each a `status` with the `reason` for it.
+def judge(files: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """Give each parsed file a `status`, with the `reason` for it.
 
     The first status that applies holds: ignored, empty, unreadable, unrouted, skipped, ingested.
     A file is skipped if an earlier one, here or in `ledger`, has the same name and content.
     """
-    distinct_records = "size(array_distinct(transform(records, record -> to_json(record))))"
-    files = materialize(
-        parse(route(deliveries)).selectExpr(
-            "*",
-            f"{_DEFECT} AS defect",
-            "BIGINT(size(records)) AS record_count",
-            f"BIGINT(size(records) - {distinct_records}) AS duplicate_rows",
-        )
-    )
+    files = files.withColumn("defect", F.expr(_DEFECT))
     identity = ["file_name", "sha256"]
     originals = (
         files.where("defect IS NULL")
@@ -52,51 +43,73 @@ def judge(deliveries: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     )
     if ledger is not None:
         originals = originals.join(ledger.where(INGESTED), identity, "left_anti")
-    return flag_members(files, materialize(originals.select("file_id")), "original").selectExpr(
-        "* EXCEPT (defect, error, original)",
-        "coalesce(defect.status, IF(original, 'ingested', 'skipped')) AS status",
-        "coalesce(defect.reason, IF(original, NULL, 'delivered before')) AS reason",
+    marked = files.join(originals.selectExpr("file_id", "true AS original"), "file_id", "left")
+    return materialize(
+        marked.selectExpr(
+            "* EXCEPT (defect, error, original)",
+            "coalesce(defect.status, IF(original, 'ingested', 'skipped')) AS status",
+            "coalesce(defect.reason, IF(original, NULL, 'delivered before')) AS reason",
+        )
     )
 
 
-def ingest(lake: Lake, deliveries: DataFrame) -> None:
-    """Take in the deliveries that the lake has not seen, as one batch.
+def accepted_records(records: DataFrame, judged: DataFrame) -> DataFrame:
+    """The records of the ingested files. Only the few files to leave out are looked up."""
+    left_out = judged.where(f"record_count > 0 AND NOT {INGESTED}").select("file_id")
+    return flag_members(records, left_out, "left_out").where("NOT left_out").drop("left_out")
+
+
+def ingest_folder(lake: Lake, landing_dir: str) -> None:
+    """Take in the files of a landing folder that the lake has not seen, as one batch."""
+    _ingest(lake, read_landing_folder(lake.spark, landing_dir, lambda files: _unseen(lake, files)))
+
+
+def ingest_deliveries(lake: Lake, routed: DataFrame) -> None:
+    """Take in the routed deliveries that the lake has not seen, as one batch."""
+    _ingest(lake, read_deliveries(_unseen(lake, routed)))
+
+
+def _unseen(lake: Lake, files: DataFrame) -> DataFrame:
+    return files.join(lake.ledger.read(), "file_id", "left_anti") if lake.ledger.exists() else files
 
-    Records go to the raw zone, the other files to the log `rejected_files`, and a summary to the
-    log `ingestion`. The ledger is written last and numbers the batches. So a run that breaks off is
-    repeated under the same batch id, and replaces whatever it had already published.
+
+def _ingest(lake: Lake, parsed: ParsedFiles) -> None:
+    """Store the records in the raw zone, and write the logs `rejected_files` and `ingestion`.
+
+    The ledger is written last and numbers the batches. So a run that breaks off is repeated under
+    the same batch id, and replaces whatever it had already published.
     """
     batches = lake.ledger.commit().version
-    ledger = lake.ledger.read() if batches else None
-    if ledger is not None:
-        deliveries = deliveries.join(ledger, "file_id", "left_anti")
-    files = judge(deliveries, ledger)
-    if ledger is not None and files.isEmpty():
+    if batches and parsed.files.isEmpty():
         return
-
-    batch = f"{batches + 1:08d}"
-    files = files.withColumn("batch_id", F.lit(batch))
-    rejected = files.where(f"NOT {INGESTED}").select(
-        "batch_id", "file_id", "file_name", "modified_at", "status", "reason"
+    batch = batch_id(batches + 1)
+    judged = judge(parsed.files, lake.ledger.read() if batches else None)
+    records = (
+        accepted_records(parsed.records, judged)
+        .withColumnsRenamed({"file_name": "source_file", "modified_at": "received_at"})
+        .withColumn("ingested_at", utc_now())
     )
-    summary = summarize_ingestion(files).withColumn("batch_id", F.lit(batch))
+    rejected = judged.where(f"NOT {INGESTED}").select(
+        "file_id", "file_name", "modified_at", "status", "reason"
+    )
+
+    def store(table: Table, rows: DataFrame) -> None:
+        table.put(rows.withColumn("batch_id", F.lit(batch)), batch)
+
     concurrently(
         lake.spark,
         [
-            lambda: lake.raw_records.put(_raw_records(files), batch),
-            lambda: lake.log("rejected_files").put(rejected, batch),
-            lambda: lake.log("ingestion").put(summary, batch),
+            lambda: store(lake.raw_records, records),
+            lambda: store(lake.log("rejected_files"), rejected),
+            lambda: store(lake.log("ingestion"), summarize_ingestion(judged)),
         ],
     )
-    lake.ledger.put(files.drop("names", "records"), batch)
+    store(lake.ledger, judged)
 
 
-def _raw_records(files: DataFrame) -> DataFrame:
-    named = files.where(INGESTED).withColumnsRenamed(
-        {"file_name": "source_file", "modified_at": "received_at"}
-    )
-    lineage = ("dataset", "file_id", "sha256", "batch_id", *LINEAGE_COLUMNS)
-    return explode_records(named, *lineage).withColumn("ingested_at", utc_now())
+def batch_id(number: int) -> str:
+    """The id of a lake's nth ingestion batch. Ids sort like their numbers."""
+    return f"{number:08d}"
 
 
 def summarize_ingestion(files: DataFrame) -> DataFrame:
@@ -158,7 +171,7 @@ def ingest_landing_files(
 ) -> DataFrame:
     """Ingest all deliveries from a landing folder, and return each file's verdict and row count."""
     lake = Lake.at(spark, lake_dir)
-    ingest(lake, read_landing_folder(spark, replay_archive(spark, data_dir)))
+    ingest_folder(lake, replay_archive(spark, data_dir))
     stored = f"IF({INGESTED}, record_count, 0) AS row_count"
     return lake.ledger.read().selectExpr("file_id", "dataset", "ingest_date", "status", stored)
 
@@ -166,10 +179,10 @@ def ingest_landing_files(
 def ingestion_log(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Ingest the archived deliveries, and return the log of the newest batch."""
     lake = Lake.at(spark, lake_dir)
-    ingest(lake, read_table(spark, data_dir, "landing_files"))
+    ingest_deliveries(lake, read_archive(spark, data_dir))
     return lake.log("ingestion").read_batch().drop("batch_id")
 
 
 def schema_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift among the archived deliveries: which columns each file lost or gained."""
-    return find_schema_drift(judge(read_table(spark, data_dir, "landing_files")))
+    return find_schema_drift(judge(read_deliveries(read_archive(spark, data_dir)).files))

@@ -1,77 +1,17 @@
 """Audit manifests: the checksum, size and time of every file, with rows and schema for Parquet."""
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlake.functions.dates import format_seconds, utc_from_micros
+from wardlake.sources.inspection import describe_files
 from wardlake.sources.landing import identify_files, replay_archive
-from wardlake.sources.listing import list_files, open_store
+from wardlake.sources.listing import list_files
 from wardlake.storage import filesystem
 from wardlake.storage.lake import Lake
 
 MANIFEST_NAME = "manifest.json"
 
-_CHUNK_BYTES = 8 * 1024 * 1024
-_DETAILS_TYPE = pa.struct(
-    {
-        "sha256": pa.string(),
-        "row_count": pa.int64(),
-        "schema": pa.list_(pa.struct({"name": pa.string(), "type": pa.string()})),
-    }
-)
-
-
-def describe_files(files: DataFrame, root: str, verify: bool) -> DataFrame:
-    """Add `sha256`, `row_count` and `schema` to a listing, and make `path` relative to `root`.
-
-    Tasks read the files in chunks, so their size does not matter. Rows and schema come from the
-    footer of a Parquet file and are null for any other. With `verify`, its pages must decode too.
-    """
-
-    def inspect(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        store, base = open_store(root)
-        for paths, names in batches:
-            details = []
-            for path, name in zip(paths.to_pylist(), names.to_pylist()):
-                with store.open_input_file(f"{base}/{path}") as stream:
-                    entry = {"sha256": _checksum(stream)}
-                    if name.lower().endswith(".parquet"):
-                        entry.update(_parquet_details(stream, verify))
-                details.append(entry)
-            yield pa.array(details, _DETAILS_TYPE)
-
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    details = F.arrow_udf(inspect, from_arrow_type(_DETAILS_TYPE))
-    return (
-        files.withColumn("path", F.substr("path", F.lit(len(root) + 2)))
-        .repartition(tasks, "path")
-        .withColumn("details", details("path", "file_name"))
-        .select(*files.columns, "details.*")
-    )
-
-
-def _checksum(stream: pa.NativeFile) -> str:
-    digest = hashlib.sha256()
-    while chunk := stream.read(min(_CHUNK_BYTES, stream.size())):
-        digest.update(chunk)
-    return digest.hexdigest()
-
-
-def _parquet_details(stream: pa.NativeFile, verify: bool) -> dict:
-    try:
-        file = pq.ParquetFile(stream)
-        rows = file.scan_contents() if verify else file.metadata.num_rows
-        schema = [{"name": field.name, "type": str(field.type)} for field in file.schema_arrow]
-    except (OSError, ValueError, pa.ArrowException):
-        return {}
-    return {"row_count": rows, "schema": schema}
-
 
 def write_zone_manifest(lake: Lake, zone: str) -> DataFrame:
     """List the data files of all tables now published in a zone, and return the stored manifest."""

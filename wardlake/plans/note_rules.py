@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import NOTES
 from wardlake.functions.clinical import NOTE_CATEGORIES, allowed_category, rule_category
-from wardlake.functions.text import trimmed, unless_null_word
+from wardlake.functions.values import clean_text
 from wardlake.operators.joins import attach
 from wardlake.sources.records import read_cleaned, read_table
 
 
 def current_overrides(overrides: DataFrame) -> DataFrame:
     """The `label` that holds for each `note_category`: the latest, and the smallest among ties."""
-    entries = overrides.select(
-        F.lower(unless_null_word(trimmed("phrase"))).alias("note_category"),
-        F.lower(unless_null_word(trimmed("category"))).alias("label"),
+    entries = overrides.selectExpr(
+        f"lower({clean_text('phrase')}) AS note_category",
+        f"lower({clean_text('category')}) AS label",
         "updated_at",
     ).dropna()
     return (

@@ -15,11 +15,10 @@ from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlake.datasets import NOTES
 from wardlake.functions.clinical import NOTE_CATEGORIES
-from wardlake.functions.text import trimmed
+from wardlake.functions.values import trimmed
 from wardlake.operators.schema import empty_frame
 from wardlake.plans.note_rules import apply_labels
 from wardlake.sources.records import read_cleaned
@@ -101,7 +100,7 @@ def label_with_model(
         titles = notes.select("note_category").dropna().distinct()
         new_titles = titles.join(replies(), "note_category", "left_anti")
         cache.put(ask_model(new_titles, labeller, connections))
-    labels = replies().select("note_category", F.lower(trimmed("reply")).alias("label"))
+    labels = replies().selectExpr("note_category", f"lower({trimmed('reply')}) AS label")
     return apply_labels(notes, labels, "model")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import ALL_DATASETS, LINKED_DATASETS, PATIENTS
 from wardlake.operators.schema import stack
-from wardlake.plans.anomalies import mark_orphans
 from wardlake.plans.ingestion import find_schema_drift, schema_mismatches
 from wardlake.plans.patients import merge_registrations, patient_ids, read_merged_patients
 from wardlake.plans.profiles import profile_files
@@ -22,18 +21,19 @@ from wardlake.plans.reports import report_header
 from wardlake.session import concurrently, for_each
 from wardlake.sources.records import Records, read_records, read_values, with_dataset_names
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import materialize, reusable
+from wardlake.storage.scratch import materialize
 
 
 def count_orphans(records: Records, known_ids: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per dataset and group: `row_count`, `orphan_rows`, and the distinct unknown `orphan_ids`.
 
-    Rows are counted by id first, so that each id is looked up once per group.
+    Rows are counted by id first, so that even a hot id is looked up only once per group.
     """
     keys = ["dataset", *by]
     ids = with_dataset_names(records, *by, "patient_id").groupBy(*keys, "patient_id").count()
     return (
-        mark_orphans(reusable(ids), known_ids)
+        ids.join(known_ids.withColumn("is_known", F.lit(True)), "patient_id", "left")
+        .withColumn("is_orphan", F.isnull("is_known"))
         .groupBy(*keys)
         .agg(
             F.expr("sum(count) AS row_count"),

@@ -1,6 +1,9 @@
 """Cleaning the record tables into the refined zone, and counting what that changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import (
@@ -14,7 +17,7 @@ from wardlake.datasets import (
     Dataset,
 )
 from wardlake.functions.dates import format_seconds, utc_now
-from wardlake.functions.naming import partition_value
+from wardlake.functions.naming import folder_name, partition_value
 from wardlake.operators.cleaning import count_copies
 from wardlake.operators.imputation import count_fillable, impute, imputed_cells
 from wardlake.operators.schema import stack
@@ -30,7 +33,12 @@ def with_layout(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Add the folder column of labs. It stands beside `test_name`, as tests can share a folder."""
     if "test_partition" not in dataset.layout:
         return rows
-    return rows.withColumn("test_partition", partition_value("test_name"))
+    return rows.withColumn("test_partition", folder_name(partition_value("test_name")))
+
+
+def with_full_partition(labs: DataFrame) -> DataFrame:
+    """Stored lab results with `test_partition` spelt out, even if too long for a folder."""
+    return labs.withColumn("test_partition", partition_value("test_name"))
 
 
 def read_counted(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -39,20 +47,28 @@ def read_counted(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
 
 
 def write_refined(
-    lake: Lake, dataset: Dataset, counted: DataFrame, file_key: str = "source_file"
+    lake: Lake,
+    dataset: Dataset,
+    counted: DataFrame,
+    file_key: str = "source_file",
+    days: Sequence[datetime.date] | None = None,
 ) -> DataFrame:
-    """Fill the gaps in a dataset's cleaned rows, publish its refined table, and return that."""
+    """Fill the gaps in a dataset's cleaned rows, publish them, and return its refined table.
+
+    With `days`, only those ingest dates of the table are replaced.
+    """
     rows = impute(counted, dataset, file_key).withColumn("dataset", F.lit(dataset.name))
-    return lake.refined(dataset).replace(with_layout(rows, dataset))
+    return lake.refined(dataset).replace_dates(with_layout(rows, dataset), days)
 
 
-def count_refined(refined: DataFrame, file_key: str = "source_file") -> DataFrame:
-    """The `COUNTERS` of each file, read off refined rows."""
+def count_refined(refined: DataFrame, file_key: str, *further: Column) -> DataFrame:
+    """The `COUNTERS` of each file, and any `further` aggregates, read off refined rows."""
     return refined.groupBy("dataset", file_key).agg(
         F.expr("sum(copies) AS rows_in"),
         F.expr("count(*) AS rows_out"),
         F.expr("sum(copies - 1) AS duplicates_removed"),
         F.sum(imputed_cells()).alias("nulls_handled"),
+        *further,
     )
 
 
@@ -86,9 +102,8 @@ def refine(spark: SparkSession, data_dir: str, dataset: Dataset, lake_dir: str |
     """Clean and fill one dataset, publish it, log its counters, and return the published rows."""
     lake = Lake.at(spark, lake_dir)
     refined = write_refined(lake, dataset, materialize(read_counted(spark, data_dir, dataset)))
-    lake.log(f"refine_{dataset.name}").replace(count_refined(refined))
-    folders = [name for name in dataset.layout if name != "ingest_date"]
-    return refined.select(*dataset.columns, "source_file", "ingest_date", "imputed", *folders)
+    lake.log(f"refine_{dataset.name}").replace(count_refined(refined, "source_file"))
+    return refined.select(*dataset.columns, "source_file", "ingest_date", "imputed")
 
 
 def clean_records(spark: SparkSession, data_dir: str, dataset: Dataset = DIAGNOSES) -> DataFrame:
@@ -103,7 +118,7 @@ def refine_patients(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 def refine_labs(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Refine lab results. A missing value takes the median of its own test, so units never mix."""
-    return refine(spark, data_dir, LABS, lake_dir)
+    return with_full_partition(refine(spark, data_dir, LABS, lake_dir))
 
 
 def refine_diagnoses(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

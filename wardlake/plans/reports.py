@@ -38,19 +38,23 @@ def as_documents(
     name: str, header: DataFrame, entries: DataFrame, by: Sequence[str] = (), decimals: int = 0
 ) -> DataFrame:
     """Nest a report's entries as `analytics[metric][category]`, with its header as `_metadata`."""
-    sizes = entries.groupBy(*by).agg(F.expr(f"ceil(count(*) / {ENTRIES_PER_DOCUMENT}) AS pages"))
+    pages = F.greatest(F.ceil(F.count("*") / ENTRIES_PER_DOCUMENT), F.lit(1))
+    sizes = entries.groupBy(*by).agg(pages.alias("pages"))
     details = [column for column in [*header.columns, "pages"] if column not in by]
     heads = stack([header, sizes]).groupBy(*by).agg(*(F.expr(f"max({c}) AS {c}") for c in details))
     metadata = [*heads.columns, "page"]
     nested = "transform_values(map_from_entries(metrics), (_, pairs) -> map_from_entries(pairs))"
+    # An extra entry without a metric gives a document even to a report that has no entries.
+    entries = stack([entries, heads.select(*by)])
     return (
         attach(entries, heads, by)
         .withColumn("page", F.expr("pmod(xxhash64(metric, category), pages) + 1"))
         .withColumn("value", F.round("value", decimals))
         .groupBy(*metadata, "metric")
         .agg(F.expr("sort_array(collect_list(STRUCT(category, value))) AS entries"))
+        .withColumn("section", F.expr("IF(metric IS NULL, NULL, STRUCT(metric, entries))"))
         .groupBy(*metadata)
-        .agg(F.expr("sort_array(collect_list(STRUCT(metric, entries))) AS metrics"))
+        .agg(F.expr("sort_array(collect_list(section)) AS metrics"))
         .select(
             F.struct(F.lit(name).alias("dataset"), *metadata).alias("_metadata"),
             F.expr(f"{nested} AS analytics"),

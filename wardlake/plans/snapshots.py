@@ -48,8 +48,8 @@ def refresh_snapshot(lake: Lake, delivered: Records, days: list[datetime.date])
 
     def extend_history(dataset: Dataset) -> DataFrame:
         history = lake.table(f"refined/{dataset.name}_history")
-        history.replace_dates(delivered[dataset], new_days)
-        return history.read().where(F.col("ingest_date").isin(covered))
+        rows = history.replace_dates(delivered[dataset], new_days)
+        return rows.where(rows["ingest_date"].isin(covered))
 
     records = for_each(lake.spark, SNAPSHOT_DATASETS, extend_history)
     patients = merge_registrations(records.pop(PATIENTS))

@@ -6,6 +6,7 @@ WHERE test_name IS NOT NULL AND test_value IS NOT NULL
 GROUP BY test_name
 UNION ALL
 SELECT 'trend', word, avg(test_value), NULL, NULL, NULL, NULL, strftime(collection_date, '%Y-%m')
-FROM cleaned_labs JOIN unnest(['hba1c', 'creatinine']) words(word) ON contains(lower(test_name), word)
+FROM cleaned_labs
+JOIN unnest(['hba1c', 'creatinine']) words(word) ON contains(lower(test_name), word)
 WHERE test_value IS NOT NULL AND collection_date IS NOT NULL
 GROUP BY ALL

@@ -13,7 +13,8 @@ SELECT diagnosis_id,
            ',',
            if(r.description IS NULL, 'description', NULL),
            if(r.diagnosing_physician IS NULL, 'diagnosing_physician', NULL),
-           if(r.diagnosis_date IS NULL AND usual_diagnosis_date IS NOT NULL, 'diagnosis_date', NULL),
+           if(r.diagnosis_date IS NULL AND usual_diagnosis_date IS NOT NULL,
+              'diagnosis_date', NULL),
            if(r.icd10_code IS NULL, 'icd10_code', NULL),
            if(r.is_primary IS NULL, 'is_primary', NULL),
            if(r.severity IS NULL, 'severity', NULL),

@@ -10,12 +10,14 @@ SELECT lab_result_id,
        ingest_date,
        concat_ws(
            ',',
-           if(r.collection_date IS NULL AND usual_collection_date IS NOT NULL, 'collection_date', NULL),
+           if(r.collection_date IS NULL AND usual_collection_date IS NOT NULL,
+              'collection_date', NULL),
            if(r.ordering_physician IS NULL, 'ordering_physician', NULL),
            if(r.site_name IS NULL, 'site_name', NULL),
            if(r.test_name IS NULL, 'test_name', NULL),
            if(r.test_unit IS NULL, 'test_unit', NULL),
-           if(r.test_value IS NULL AND usual_test_value IS NOT NULL, 'test_value', NULL)
+           if(r.test_value IS NULL AND usual_test_value IS NOT NULL,
+              'test_value', NULL)
        ) AS imputed,
        test_partition
 FROM (

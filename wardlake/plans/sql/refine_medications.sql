@@ -13,12 +13,14 @@ SELECT medication_id,
        concat_ws(
            ',',
            if(r.dosage IS NULL, 'dosage', NULL),
-           if(r.end_date IS NULL AND usual_end_date IS NOT NULL, 'end_date', NULL),
+           if(r.end_date IS NULL AND usual_end_date IS NOT NULL,
+              'end_date', NULL),
            if(r.frequency IS NULL, 'frequency', NULL),
            if(r.medication_name IS NULL, 'medication_name', NULL),
            if(r.prescribing_physician IS NULL, 'prescribing_physician', NULL),
            if(r.route IS NULL, 'route', NULL),
-           if(r.start_date IS NULL AND usual_start_date IS NOT NULL, 'start_date', NULL),
+           if(r.start_date IS NULL AND usual_start_date IS NOT NULL,
+              'start_date', NULL),
            if(r.status IS NULL, 'status', NULL)
        ) AS imputed
 FROM (

@@ -14,8 +14,10 @@ SELECT note_id,
            if(r.expected_category IS NULL, 'expected_category', NULL),
            if(r.is_addendum IS NULL, 'is_addendum', NULL),
            if(r.note_category IS NULL, 'note_category', NULL),
-           if(r.note_date IS NULL AND usual_note_date IS NOT NULL, 'note_date', NULL),
-           if(r.word_count IS NULL AND usual_word_count IS NOT NULL, 'word_count', NULL)
+           if(r.note_date IS NULL AND usual_note_date IS NOT NULL,
+              'note_date', NULL),
+           if(r.word_count IS NULL AND usual_word_count IS NOT NULL,
+              'word_count', NULL)
        ) AS imputed
 FROM (
     SELECT *,

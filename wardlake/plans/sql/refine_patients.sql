@@ -13,11 +13,13 @@ SELECT patient_id,
        ingest_date,
        concat_ws(
            ',',
-           if(r.admission_dt IS NULL AND usual_admission_dt IS NOT NULL, 'admission_dt', NULL),
+           if(r.admission_dt IS NULL AND usual_admission_dt IS NOT NULL,
+              'admission_dt', NULL),
            if(r.blood_group IS NULL, 'blood_group', NULL),
            if(r.contact_email IS NULL, 'contact_email', NULL),
            if(r.contact_phone IS NULL, 'contact_phone', NULL),
-           if(r.discharge_dt IS NULL AND usual_discharge_dt IS NOT NULL, 'discharge_dt', NULL),
+           if(r.discharge_dt IS NULL AND usual_discharge_dt IS NOT NULL,
+              'discharge_dt', NULL),
            if(r.first_name IS NULL, 'first_name', NULL),
            if(r.last_name IS NULL, 'last_name', NULL),
            if(r.sex IS NULL, 'sex', NULL),

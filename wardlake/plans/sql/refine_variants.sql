@@ -15,15 +15,19 @@ SELECT variant_id,
        ingest_date,
        concat_ws(
            ',',
-           if(r.allele_frequency IS NULL AND usual_allele_frequency IS NOT NULL, 'allele_frequency', NULL),
+           if(r.allele_frequency IS NULL AND usual_allele_frequency IS NOT NULL,
+              'allele_frequency', NULL),
            if(r.alt_allele IS NULL, 'alt_allele', NULL),
            if(r.chromosome IS NULL, 'chromosome', NULL),
            if(r.clinical_significance IS NULL, 'clinical_significance', NULL),
            if(r.gene IS NULL, 'gene', NULL),
-           if(r."position" IS NULL AND usual_position IS NOT NULL, 'position', NULL),
-           if(r.read_depth IS NULL AND usual_read_depth IS NOT NULL, 'read_depth', NULL),
+           if(r."position" IS NULL AND usual_position IS NOT NULL,
+              'position', NULL),
+           if(r.read_depth IS NULL AND usual_read_depth IS NOT NULL,
+              'read_depth', NULL),
            if(r.ref_allele IS NULL, 'ref_allele', NULL),
-           if(r.sample_date IS NULL AND usual_sample_date IS NOT NULL, 'sample_date', NULL),
+           if(r.sample_date IS NULL AND usual_sample_date IS NOT NULL,
+              'sample_date', NULL),
            if(r.sequencing_platform IS NULL, 'sequencing_platform', NULL),
            if(r.variant_type IS NULL, 'variant_type', NULL)
        ) AS imputed

@@ -1,6 +1,8 @@
 """The eight stages of a run. Each one reads only what earlier stages have stored in the lake."""
 
 import datetime
+import logging
+import time
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +24,7 @@ from wardlake.operators.imputation import observed
 from wardlake.plans import analytics, charts, quality, reports
 from wardlake.plans.anomalies import find_anomalies
 from wardlake.plans.consumption import publish_records
-from wardlake.plans.ingestion import INGESTED, ingest
+from wardlake.plans.ingestion import INGESTED, batch_id, ingest_folder
 from wardlake.plans.manifests import write_zone_manifest
 from wardlake.plans.patients import merge_registrations
 from wardlake.plans.raw_cleaning import clean_raw_zone
@@ -30,9 +32,9 @@ from wardlake.plans.refinement import store_cleaning_metrics
 from wardlake.plans.risk import cohort_rows, find_cohort
 from wardlake.plans.unified import publish_unified
 from wardlake.session import concurrently, for_each
-from wardlake.sources.landing import read_landing_folder
-from wardlake.sources.records import latest_ingest_date
+from wardlake.sources.records import ingest_dates, latest_ingest_date
 from wardlake.storage.lake import ZONES, Lake
+from wardlake.storage.table import Table
 
 STAGES = (
     "ingestion",
@@ -45,6 +47,8 @@ STAGES = (
     "manifest",
 )
 
+_log = logging.getLogger(__name__)
+
 
 def stages_between(first: str = STAGES[0], last: str = STAGES[-1]) -> tuple[str, ...]:
     """The stages from `first` to `last`, both included.
@@ -68,34 +72,43 @@ class Run:
     Attributes:
         landing_dir: Only ingestion needs it.
         as_of: The day on which ages are taken.
+        rebuild: Whether cleaning and transformation redo all ingest dates, as after a change of
+            rules. Otherwise they redo only the dates that have got new files.
     """
 
     lake: Lake
     landing_dir: str | None = None
     as_of: datetime.date = DEFAULT_AS_OF
+    rebuild: bool = False
 
     def execute(self, first: str = STAGES[0], last: str = STAGES[-1]) -> None:
         """Run a range of stages. A failure ends the run, which can be restarted at that stage."""
         for stage in stages_between(first, last):
+            started = time.monotonic()
             getattr(self, stage)()
+            _log.info("Finished %s in %.1f s", stage, time.monotonic() - started)
 
     def ingestion(self) -> None:
         """New files go to the raw zone, or to the list of rejected files."""
         if self.landing_dir is None:
             raise ValueError("Ingestion needs a landing folder")
-        ingest(self.lake, read_landing_folder(self.lake.spark, self.landing_dir))
+        ingest_folder(self.lake, self.landing_dir)
 
     def cleaning(self) -> None:
         """The refined zone, the merged patients and the cleaning metrics."""
-        files = clean_raw_zone(self.lake)
-        merged = self.lake.merged_patients.replace(merge_registrations(self._observed(PATIENTS)))
-        store_cleaning_metrics(self.lake, files, merged)
+        lake, batches = self.lake, self.lake.ledger.commit().version
+        files = clean_raw_zone(lake, self._days_to_redo(lake.merged_patients))
+        merged = lake.merged_patients.replace(merge_registrations(self._observed(PATIENTS)))
+        store_cleaning_metrics(lake, files, merged)
+        lake.merged_patients.annotate(batches=batches)
 
     def transformation(self) -> None:
         """The consumption zone and the unified patient table, from observed values only."""
-        stored = publish_records(self.lake, {d: self._observed(d) for d in RECORD_DATASETS})
+        lake, refined = self.lake, {d: self._observed(d) for d in RECORD_DATASETS}
+        stored = publish_records(lake, refined, self._days_to_redo(lake.unified))
         linked = {dataset: stored[dataset] for dataset in LINKED_DATASETS}
-        publish_unified(self.lake, self.lake.merged_patients.read(), linked)
+        publish_unified(lake, lake.merged_patients.read(), linked)
+        lake.unified.annotate(**lake.merged_patients.commit().notes)
 
     def analytics(self) -> None:
         """The five analytics tables and the dataset reports."""
@@ -162,6 +175,13 @@ class Run:
         """One manifest for each zone."""
         for_each(self.lake.spark, ZONES, partial(write_zone_manifest, self.lake))
 
+    def _days_to_redo(self, output: Table) -> list[datetime.date] | None:
+        """The dates of the batches that a stage's `output` does not cover yet; None for all."""
+        covered = output.commit().notes.get("batches")
+        if self.rebuild or covered is None:
+            return None
+        return ingest_dates(self._arrivals().where(f"batch_id > '{batch_id(covered)}'"))
+
     def _observed(self, dataset: Dataset) -> DataFrame:
         return observed(self.lake.refined(dataset).read(), dataset)
 
@@ -170,4 +190,4 @@ class Run:
 
     def _arrivals(self) -> DataFrame:
         ingested = self.lake.ledger.read().where(INGESTED)
-        return ingested.selectExpr("modified_at AS received_at", "ingest_date")
+        return ingested.selectExpr("modified_at AS received_at", "ingest_date", "batch_id")

@@ -10,6 +10,7 @@ import datetime
 import io
 import json
 import math
+import re
 import sys
 from collections.abc import Iterator
 
@@ -30,6 +31,9 @@ _CONTENTS_TYPE = pa.struct(
 )
 _MALFORMED = (ValueError, OverflowError, RecursionError, OSError, csv.Error, pa.ArrowException)
 
+# A lone carriage return is data, but `csv` would end a record there. No decoded text holds this.
+_RETURN_STAND_IN = chr(0xD800)
+
 
 def split_records(file_format: Column, payload: Column) -> Column:
     """A struct of a file's `headers` and `records`, or the `error` that makes it unreadable.
@@ -56,7 +60,10 @@ def _split_file(file_format: str | None, payload: bytes | None) -> pa.Array:
 def _read_csv(payload: bytes) -> Contents:
     """A header and records. Empty fields and missing trailing ones are null."""
     csv.field_size_limit(sys.maxsize)
-    lines = filter(None, csv.reader(io.StringIO(payload.decode(), newline="\n"), strict=True))
+    text, lone_returns = re.subn("\r(?!\n)", _RETURN_STAND_IN, payload.decode())
+    lines = filter(None, csv.reader(io.StringIO(text, newline="\n"), strict=True))
+    if lone_returns:
+        lines = ([field.replace(_RETURN_STAND_IN, "\r") for field in line] for line in lines)
     headers = next(lines, [])
     records = []
     for fields in lines:
@@ -106,7 +113,7 @@ def _as_text(value) -> str | None:
     if value is None or isinstance(value, str):
         return value
     if isinstance(value, float):
-        return None if math.isnan(value) else repr(value)
+        return None if math.isnan(value) else repr(value).replace("inf", "Infinity")
     if isinstance(value, bytes):
         return value.decode(errors="backslashreplace")
     if isinstance(value, datetime.datetime):

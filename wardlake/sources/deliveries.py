@@ -1,14 +1,20 @@
 """From delivered files to their columns and records, without a shuffle."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.naming import file_format, routed_dataset, standard_header
 from wardlake.functions.text import decoded_text, is_utf8
 from wardlake.sources.decoding import split_records
+from wardlake.storage.scratch import materialize
 
 TEXT_FORMATS = ("csv", "json")
 
+# What every record carries of its file.
+FILE_LINEAGE = ("dataset", "file_id", "file_name", "modified_at", "ingest_date", "sha256")
+
 _NAME_CLASH = "IF(size(array_distinct(names)) < size(names), 'two columns get the same name', NULL)"
 
 _KEPT_COLUMNS = """
@@ -22,6 +28,21 @@ _KEPT_COLUMNS = """
     )"""
 
 
+@dataclass(frozen=True)
+class ParsedFiles:
+    """Delivered files once they are read.
+
+    Attributes:
+        files: One row per file: what `route` and `parse` say about it, without its contents, and
+            its `record_count` and `duplicate_rows`.
+        records: One row per record of a readable file: `FILE_LINEAGE`, `record_number`, and
+            `fields`, which maps column names to non-null values. So files need no common schema.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+
 def route(deliveries: DataFrame) -> DataFrame:
     """Add `file_format`, `dataset` and `ingest_date`, which follow from a file's name and time."""
     return deliveries.withColumns(
@@ -61,14 +82,20 @@ def parse(routed: DataFrame) -> DataFrame:
     )
 
 
-def explode_records(parsed: DataFrame, *carried: str) -> DataFrame:
-    """One row per record: the `carried` columns of its file, `record_number` and `fields`.
-
-    `fields` maps column names to the record's non-null values, so files need no common schema.
-    """
-    records = parsed.selectExpr(*carried, "names", "posexplode(records) AS (place, record)")
-    return records.selectExpr(
-        *carried,
-        "place + 1 AS record_number",
+def read_deliveries(routed: DataFrame) -> ParsedFiles:
+    """Parse routed deliveries once, for both their files and their records."""
+    distinct_records = "size(array_distinct(transform(records, record -> to_json(record))))"
+    parsed = materialize(
+        parse(routed).selectExpr(
+            "*",
+            "BIGINT(size(records)) AS record_count",
+            f"BIGINT(size(records) - {distinct_records}) AS duplicate_rows",
+        )
+    )
+    exploded = parsed.selectExpr(*FILE_LINEAGE, "names", "posexplode(records) AS (place, record)")
+    records = exploded.selectExpr(
+        *FILE_LINEAGE,
+        "place + 1L AS record_number",
         "map_filter(map_from_arrays(names, record), (name, text) -> text IS NOT NULL) AS fields",
     )
+    return ParsedFiles(parsed.drop("names", "records"), records)

@@ -9,18 +9,25 @@ name and time.
 
 import textwrap
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import utc_from_micros
+from wardlake.functions.dates import utc_from_micros, utc_to_micros
+from wardlake.operators.schema import stack
+from wardlake.sources.deliveries import ParsedFiles, read_deliveries, route
+from wardlake.sources.large_files import read_large_files
 from wardlake.sources.listing import list_files, open_store
 from wardlake.sources.records import read_table
 from wardlake.storage import filesystem
-from wardlake.storage.scratch import new_scratch_folder
+from wardlake.storage.scratch import materialize, new_scratch_folder
+
+# Files up to this size are parsed whole, many to a task. Larger ones are split among tasks.
+SMALL_FILE_SETTING = "spark.wardlake.landing.smallFileBytes"
+DEFAULT_SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -30,19 +37,38 @@ _CONTINUATION = "/+"
 _REPLAYED = r"/(-?[0-9]+)@(-?[0-9]+)@((?:[^/]++|/\+)*)\z"
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder as deliveries, empty ones included.
+def read_landing_folder(
+    spark: SparkSession, folder: str, wanted: Callable[[DataFrame], DataFrame] = lambda files: files
+) -> ParsedFiles:
+    """Read the files below a folder, from empty ones to those that are too large for one task.
 
-    A filter on `file_name` is applied to the listing, so other files are never opened.
+    `wanted` chooses among the routed files before they are parsed. If it goes by their names, the
+    others are never opened.
     """
     folder = filesystem.qualified(spark, folder)
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    empty = list_files(spark, [folder]).where("size_bytes = 0").withColumn("content", F.lit(b""))
-    return _deliveries(_from_binary_files(files)).unionByName(_deliveries(empty))
+    limit = int(spark.conf.get(SMALL_FILE_SETTING, str(DEFAULT_SMALL_FILE_BYTES)))
+    is_small = f"size_bytes BETWEEN 1 AND {limit}"
+
+    listing = list_files(spark, [folder]).where(f"NOT {is_small}")
+    others = materialize(wanted(route(identify_files(listing))))
+    empty = others.where("size_bytes = 0").withColumn("content", F.lit(b""))
+    loaded = _from_binary_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    deliveries = _deliveries(loaded.where(is_small)).unionByName(_deliveries(empty))
+    small = read_deliveries(wanted(route(deliveries)))
+
+    if others.where("size_bytes > 0").isEmpty():
+        return small
+    large = read_large_files(others.where("size_bytes > 0"), folder)
+    return ParsedFiles(stack([small.files, large.files]), stack([small.records, large.records]))
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived deliveries of a data folder, routed."""
+    return route(read_table(spark, data_dir, "landing_files"))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files below a folder as a stream of deliveries. Spark does not report empty files."""
+    """A folder of small files as a stream of deliveries. Spark does not report empty files."""
     files = spark.readStream.load(
         folder,
         "binaryFile",
@@ -73,13 +99,12 @@ def identify_files(files: DataFrame) -> DataFrame:
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Write archived deliveries into a landing folder. Doing so again changes nothing."""
     folder = filesystem.qualified(deliveries.sparkSession, folder)
-    epoch = utc_from_micros(F.lit(0))
     files = deliveries.select(
         "file_id",
         "file_name",
         "content",
         F.expr("STRING(DATE(modified_at)) AS day"),
-        F.timestamp_diff("MICROSECOND", epoch, "modified_at").alias("micros"),
+        utc_to_micros("modified_at").alias("micros"),
     )
     written = files.mapInArrow(lambda batches: _write_files(batches, folder), "file_id bigint")
     written.write.save(format="noop", mode="append")

@@ -19,7 +19,7 @@ def stored_dates(table: Table) -> list[datetime.date]:
     for write in table.commit().writes:
         folders = filesystem.glob(table.spark, f"{table.folder(write)}{levels}/ingest_date=*")
         found = re.findall(r"ingest_date=(\d{4}-\d\d-\d\d)$", "\n".join(folders), re.MULTILINE)
-        days |= set(found) - set(write.replaced_dates)
+        days = days.difference(write.replaced_dates).union(found)
     return sorted(map(datetime.date.fromisoformat, days))
 
 

@@ -46,7 +46,8 @@ DELIVERED_SCHEMAS = {
         note_id string, patient_id string, note_category string, expected_category string,
         note_date string, author string, word_count bigint, is_addendum string, {_ARRIVAL}""",
     "landing_files": "file_id bigint, file_name string, modified_at timestamp_ntz, content binary",
-    "lab_reference_ranges": "test_name string, test_unit string, range_low double, range_high double",
+    "lab_reference_ranges": """
+        test_name string, test_unit string, range_low double, range_high double""",
     "category_overrides": "phrase string, category string, updated_at timestamp_ntz",
 }
 
@@ -75,7 +76,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str, optional: bool =
 def read_values(
     spark: SparkSession, data_dir: str, dataset: Dataset, optional: bool = False
 ) -> DataFrame:
-    """Every delivered row of a dataset, repeats included, with cleaned values in standard columns."""
+    """Every delivered row of a dataset, repeats included, cleaned and in standard columns."""
     return stack(
         conform(clean_values(read_table(spark, data_dir, table, optional)), dataset)
         for table in DELIVERED_TABLES[dataset]

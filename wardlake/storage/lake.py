@@ -40,8 +40,8 @@ class Lake:
 
     def table(self, name: str, partition_by: Sequence[str] = (), **options) -> Table:
         """Any table, by its path below the root."""
-        check = functools.partial(self._check_stop, name)
-        return Table(self.spark, f"{self.root}/{name}", partition_by, before_commit=check, **options)
+        path, check = f"{self.root}/{name}", functools.partial(self._check_stop, name)
+        return Table(self.spark, path, partition_by, before_commit=check, **options)
 
     def tables_in(self, zone: str) -> list[Table]:
         """The published tables of a zone."""

@@ -1,6 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import functools
+import re
 import tempfile
 from collections.abc import Sequence
 
@@ -75,5 +76,13 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 
 
 def reusable(frame: DataFrame) -> DataFrame:
-    """A frame for several steps to read: materialized, unless it is cheaper to compute again."""
+    """A frame for several steps to read: materialized if reading it would shuffle large data."""
+    if is_small(frame):
+        return frame
+    shuffles = re.search(r"\bExchange ", frame._jdf.queryExecution().executedPlan().toString())
+    return materialize(frame) if shuffles else frame
+
+
+def sized(frame: DataFrame) -> DataFrame:
+    """A frame whose size is known, so that `is_small` sees how far it has reduced a large input."""
     return frame if is_small(frame) else materialize(frame)

@@ -8,13 +8,14 @@ it was, and earlier versions stay readable. A table has one writer at a time.
 import datetime
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.operators.schema import named_values
 from wardlake.storage import filesystem
 from wardlake.storage.scratch import grouped_for_writing
 
@@ -24,7 +25,10 @@ WRITE_COLUMN = "write"
 
 @dataclass(frozen=True)
 class Write:
-    """One folder of a table. Ids sort in the order of writing."""
+    """One folder of a table. Ids sort in the order of writing.
+
+    For its `replaced_dates`, the rows of all earlier writes no longer count.
+    """
 
     id: str
     batch: str | None = None
@@ -104,50 +108,56 @@ class Table:
             return self._publish(frame, base)
         others = [write for write in base.writes if write.batch != batch]
         batches = sorted({*base.batches, batch})
-        return self._publish(frame, replace(base, writes=others, batches=batches), batch)
+        return self._publish(frame, replace(base, writes=others, batches=batches), batch=batch)
 
-    def replace_dates(self, frame: DataFrame, days: Iterable[datetime.date]) -> DataFrame:
-        """Replace some ingest dates by their rows in `frame`, touching no other date's files.
+    def replace_dates(self, frame: DataFrame, days: Sequence[datetime.date] | None) -> DataFrame:
+        """Replace some ingest dates, or all if `days` is None, and return the whole table.
 
-        Unlike a dynamic partition overwrite, this also clears a date from folders that get no new
-        rows, and takes effect in all folders at once.
+        No other date's files are touched. Unlike a dynamic partition overwrite, this also clears a
+        date from folders that get no new rows, and takes effect in all folders at once.
         """
-        dates = [str(day) for day in days]
+        if days is None:
+            return self.replace(frame)
+        dates, base = [str(day) for day in days], self.commit()
+        if dates or not base.version:
+            self._publish(frame.where(frame["ingest_date"].isin(dates)), base, replaced_dates=dates)
+        return self.read()
+
+    def annotate(self, **notes) -> None:
+        """Publish a version with the same rows and new notes."""
         base = self.commit()
-        older = [
-            replace(write, replaced_dates=sorted({*write.replaced_dates, *dates}))
-            for write in base.writes
-        ]
-        rows = frame.where(frame["ingest_date"].isin(dates))
-        return self._publish(rows, replace(base, writes=older))
+        self._commit(replace(base, version=base.version + 1, notes=notes))
 
     def folder(self, write: Write) -> str:
         return f"{self.path}/{WRITE_COLUMN}={write.id}"
 
-    def _publish(self, frame: DataFrame, base: Commit, batch: str | None = None) -> DataFrame:
+    def _publish(self, frame: DataFrame, base: Commit, **details) -> DataFrame:
         version = base.version + 1
-        write = Write(f"{version:08d}-{uuid.uuid4().hex[:8]}", batch)
+        write = Write(f"{version:08d}-{uuid.uuid4().hex[:8]}", **details)
         rows = grouped_for_writing(frame, self.partition_by) if self.regroup else frame
         rows.write.option("ignoreNullFields", False).save(
             self.folder(write), self.format, partitionBy=list(self.partition_by)
         )
-        if self.before_commit:
-            self.before_commit()
         commit = replace(
             base, version=version, schema=frame.schema.jsonValue(), writes=[*base.writes, write]
         )
-        location = f"{self.path}/{COMMITS_FOLDER}/{version:08d}.json"
-        filesystem.create_text(self.spark, location, json.dumps(asdict(commit)))
+        self._commit(commit)
         return self._scan(commit, [write]).drop(WRITE_COLUMN)
 
+    def _commit(self, commit: Commit) -> None:
+        if self.before_commit:
+            self.before_commit()
+        location = f"{self.path}/{COMMITS_FOLDER}/{commit.version:08d}.json"
+        filesystem.create_text(self.spark, location, json.dumps(asdict(commit)))
+
     def _scan(self, commit: Commit, writes: Sequence[Write]) -> DataFrame:
         if not writes:
-            raise FileNotFoundError(f"Nothing of that kind has been published at {self.path}")
+            raise FileNotFoundError(f"No such table, version or batch is published at {self.path}")
         schema = StructType.fromJson(commit.schema).add(WRITE_COLUMN, "string")
         folders = [self.folder(write) for write in writes]
         rows = self.spark.read.load(folders, self.format, schema, basePath=self.path)
-        for write in writes:
-            if write.replaced_dates:
-                replaced = F.col("ingest_date").isin(list(write.replaced_dates))
-                rows = rows.where((F.col(WRITE_COLUMN) != write.id) | ~replaced)
+        newest = {day: F.lit(write.id) for write in writes[1:] for day in write.replaced_dates}
+        if newest:
+            counts_from = F.try_element_at(named_values(newest), F.expr("STRING(ingest_date)"))
+            rows = rows.where(rows[WRITE_COLUMN] >= F.coalesce(counts_from, F.lit("")))
         return rows.select(*schema.names)

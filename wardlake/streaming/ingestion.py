@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.plans.ingestion import ingest
+from wardlake.plans.ingestion import ingest_deliveries
+from wardlake.sources.deliveries import route
 from wardlake.storage.lake import Lake
 from wardlake.streaming.sinks import drain
 from wardlake.streaming.sources import stream_table
@@ -11,7 +12,7 @@ from wardlake.streaming.sources import stream_table
 
 def ingest_stream(lake: Lake, deliveries: DataFrame) -> None:
     """Ingest a stream of deliveries. The ledger recognises repeated files and repeated batches."""
-    drain(lake, "ingestion", deliveries, lambda files, _: ingest(lake, files))
+    drain(lake, "ingestion", route(deliveries), lambda files, _: ingest_deliveries(lake, files))
 
 
 def stream_incremental_ingest(

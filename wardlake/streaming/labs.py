@@ -9,7 +9,7 @@ from wardlake.datasets import LABS
 from wardlake.operators.cleaning import clean_values
 from wardlake.operators.schema import stack
 from wardlake.plans.anomalies import VISIT
-from wardlake.plans.refinement import with_layout
+from wardlake.plans.refinement import with_full_partition, with_layout
 from wardlake.storage.keyed import KeyedTable
 from wardlake.storage.lake import Lake
 from wardlake.streaming.sinks import append_unseen, drain
@@ -53,7 +53,7 @@ def stream_lab_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None =
     labs = with_layout(stream_labs(lake, data_dir), LABS).withColumn("dataset", F.lit(LABS.name))
     drain(lake, "lab_ingest", labs, functools.partial(append_unseen, table, day="ingest_date"))
     return (
-        table.read()
+        with_full_partition(table.read())
         .groupBy(*LABS.layout)
         .agg(
             F.expr("count(*) AS row_count"),

@@ -4,9 +4,10 @@ After a stop, Spark repeats the batch that was under way. Sinks store a batch un
 the repetition replaces the first attempt instead of adding to it.
 """
 
-from collections.abc import Callable, Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import join_null_safe
@@ -27,20 +28,15 @@ def drain(
 ) -> None:
     """Pass all that is new in a stream to `sink(rows, batch)`, batch by batch, and then return.
 
-    Progress is kept in the lake under `name`. State is kept in RocksDB, so that it is not limited
-    by the executors' heap. If a new stream has nothing to read, the sink gets one empty batch, so
-    that its tables exist.
+    Progress is kept in the lake under `name`. If a new stream has nothing to read, the sink gets
+    one empty batch, so that its tables exist.
     """
     spark, checkpoint = lake.spark, f"{lake.root}/checkpoints/{name}"
     writer = stream.writeStream.foreachBatch(lambda rows, number: sink(rows, f"{number:08d}"))
-    configured = spark.conf.get(_STATE_STORE_SETTING)
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
+    with _state_on_disk(spark):
         query = writer.trigger(availableNow=True).start(
             outputMode=output_mode, checkpointLocation=checkpoint
         )
-    finally:
-        spark.conf.set(_STATE_STORE_SETTING, configured)
     try:
         query.awaitTermination()
     finally:
@@ -49,6 +45,19 @@ def drain(
         sink(spark.createDataFrame([], stream.schema).limit(0), "empty")
 
 
+@contextlib.contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with their state in RocksDB, not on the heap, unless the session has chosen."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
+
 def append_unseen(
     table: Table, rows: DataFrame, batch: str, day: str, keys: Sequence[str] | None = None
 ) -> DataFrame:
