@@ -46,9 +46,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def run_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+def run_jobs(
+    spark: SparkSession, data_dir: str, names: Iterable[str], jobs: dict | None = None
+) -> dict[str, Future]:
     """Run jobs side by side to save time. Each future gives a job's rows or raises its error."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     with ThreadPoolExecutor(6) as pool:
         return {n: pool.submit(lambda job: rows_of(job(spark, data_dir)), jobs[n]) for n in names}
 

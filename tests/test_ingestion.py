@@ -17,7 +17,7 @@ from tests.support import (
     tuples_of,
 )
 from wardlake.plans.ingestion import ingest_folder
-from wardlake.sources.landing import SMALL_FILE_SETTING, stream_landing_folder
+from wardlake.sources.landing import read_landing_folder, stream_landing_folder
 from wardlake.storage.lake import Lake, RunStopped
 from wardlake.streaming.ingestion import ingest_stream
 
@@ -86,6 +86,14 @@ def test_a_watched_folder_shares_the_ledger_with_batch_runs(spark, lake, landing
     assert lake.ledger.read().count() == 4
 
 
+def test_files_that_are_not_wanted_by_name_are_never_opened(spark, landing):
+    # Spark refuses to load a file beyond this length.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(len(LABS))}):
+        drop(landing, "variants.csv", LABS * 2)
+        parsed = read_landing_folder(spark, str(landing), lambda f: f.where("dataset = 'labs'"))
+    assert tuples_of(parsed.files.select("file_name", "record_count")) == [("labs 1+1.csv", 2)]
+
+
 def test_large_files_are_read_like_small_ones(spark, tmp_path):
     # Spark's readers are more lenient about these two oddities.
     excepted = ("icd quote.csv", "patient surrogate.json")
@@ -96,8 +104,7 @@ def test_large_files_are_read_like_small_ones(spark, tmp_path):
     drop(tmp_path / "landing", "labs latin.json", '{"site": "Süd"}\n'.encode("latin-1") * 2)
     small, large = (Lake.at(spark, str(tmp_path / name)) for name in ("small", "large"))
     ingest_folder(small, str(tmp_path / "landing"))
-    with settings(spark, {SMALL_FILE_SETTING: "0"}):
-        ingest_folder(large, str(tmp_path / "landing"))
+    ingest_folder(large, str(tmp_path / "landing"), small_file_bytes=0)
 
     def ledger(lake):
         files = lake.ledger.read().where("status != 'unreadable'")

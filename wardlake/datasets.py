@@ -31,6 +31,11 @@ class Dataset:
         """The columns that imputation may fill, sorted by name."""
         return sorted(set(self.columns) - set(self.never_filled))
 
+    @property
+    def median_keys(self) -> list[str]:
+        """The columns that narrow any of the imputation medians."""
+        return sorted({key for keys in self.median_within.values() for key in keys})
+
     def spellings(self, column: str) -> tuple[str, ...]:
         """A standard column's own name, followed by its aliases."""
         return (column, *self.aliases.get(column, ()))

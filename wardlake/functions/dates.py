@@ -1,6 +1,7 @@
 """Ages, and timestamps that do not depend on the session's time zone."""
 
 import datetime
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def date_literal(day: datetime.date | str | None) -> Column:
     return F.lit(None if day is None else str(day)).cast("date")
 
 
+def on_dates(days: Iterable[datetime.date | str], column: str = "ingest_date") -> Column:
+    """Whether a date column is one of some days, given as dates or as ISO text."""
+    return F.col(column).isin([str(day) for day in days])
+
+
 def utc_from_micros(micros: Column) -> Column:
     """Microseconds since the epoch as a UTC timestamp without zone."""
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))

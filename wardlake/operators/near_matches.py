@@ -26,18 +26,36 @@ def one_edit_pairs(frame: DataFrame, block: Sequence[str], text: str) -> DataFra
         .select(*block)
     )
     candidates = materialize(
-        flag_members(spellings, varied, "varied").where("varied").drop("varied").distinct()
+        flag_members(spellings, varied, "varied")
+        .where("varied")
+        .distinct()
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    pairs = _sharing_a_gap(candidates, block)
+    for side in ("one", "other"):
+        details = candidates.select("id", F.struct(*block, "spelling")).toDF(f"{side}_id", side)
+        pairs = pairs.join(details, f"{side}_id")
+    # Keys are hashes, so a shared key is checked against the texts themselves.
+    same_block = " AND ".join(f"one.`{name}` <=> other.`{name}`" for name in block)
+    return pairs.where(f"{same_block} AND levenshtein(one.spelling, other.spelling, 1) = 1").select(
+        *(f"one.{name}" for name in block),
+        F.least("one.spelling", "other.spelling").alias("one"),
+        F.greatest("one.spelling", "other.spelling").alias("other"),
+    )
+
+
+def _sharing_a_gap(spellings: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The ids of spellings with a key in common. Only ids and keys are shuffled, not the texts."""
+    gaps = spellings.selectExpr("*", "explode(sequence(0, length(spelling))) AS start").selectExpr(
+        "*", "explode(sequence(start, least(start + 1, length(spelling)))) AS stop"
     )
-    gaps = candidates.selectExpr(
-        "*", "explode(sequence(0, length(spelling))) AS start"
-    ).selectExpr("*", "explode(sequence(start, least(start + 1, length(spelling)))) AS stop")
-    around = F.xxhash64(F.expr("left(spelling, start)"), F.expr("substr(spelling, stop + 1)"))
-    keyed = gaps.select(*block, "spelling", around.alias("gap"))
+    key = F.xxhash64(*block, F.expr("left(spelling, start)"), F.expr("substr(spelling, stop + 1)"))
+    keyed = gaps.select(key, "id")
+    # Spark's size estimate overlooks the explosion, so it must not choose a broadcast here.
     return (
-        keyed.withColumnRenamed("spelling", "one")
-        .join(keyed.withColumnRenamed("spelling", "other").hint("merge"), [*block, "gap"])
-        .where("one < other")
-        .select(*block, "one", "other")
+        keyed.toDF("gap", "one_id")
+        .join(keyed.toDF("gap", "other_id").hint("merge"), "gap")
+        .where("one_id < other_id")
+        .select("one_id", "other_id")
         .distinct()
-        .where("levenshtein(one, other, 1) = 1")
     )

@@ -21,8 +21,7 @@ from wardlake.operators.schema import stack
 from wardlake.operators.summaries import describe
 from wardlake.plans.labs import mark_outliers
 from wardlake.plans.patients import read_merged_patients
-from wardlake.plans.risk import cohort_rows, read_cohort
-from wardlake.plans.unified import read_unified
+from wardlake.plans.risk import cohort_rows, read_unified_and_cohort
 from wardlake.sources.records import latest_ingest_date, read_arrivals, read_cleaned, read_values
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
@@ -167,6 +166,6 @@ def high_risk_patients(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Publish the high-risk cohort, with all that the unified table knows about its members."""
-    rows = cohort_rows(read_unified(spark, data_dir), read_cohort(spark, data_dir))
+    rows = cohort_rows(*read_unified_and_cohort(spark, data_dir))
     day = latest_delivery(spark, data_dir, [PATIENTS, *LINKED_DATASETS])
     return publish_analytics(Lake.at(spark, lake_dir), "high_risk_patients", rows, day)

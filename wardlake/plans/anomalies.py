@@ -12,9 +12,10 @@ from wardlake.operators.schema import stack
 from wardlake.plans.analytics import latest_delivery, publish_analytics
 from wardlake.plans.labs import extreme_thresholds, mark_extremes
 from wardlake.plans.patients import patient_ids, read_merged_patients
+from wardlake.session import concurrently
 from wardlake.sources.records import Records, read_cleaned, read_records, with_dataset_names
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import materialize, reusable
+from wardlake.storage.scratch import materialize
 
 # Results that agree in these columns belong to the same visit.
 VISIT = ("patient_id", "test_name", "collection_date")
@@ -29,13 +30,18 @@ def mark_orphans(rows: DataFrame, known_ids: DataFrame) -> DataFrame:
     return marked.selectExpr("* EXCEPT (is_known)", "NOT is_known AS is_orphan")
 
 
-def flag_labs(labs: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Every lab result with `is_extreme`, `is_duplicate_visit`, `is_orphan` and `is_anomaly`."""
+def _judge_results(labs: DataFrame) -> DataFrame:
+    """Every lab result with the flags that need no patients: `is_extreme`, `is_duplicate_visit`."""
     results = materialize(labs.select("lab_result_id", *VISIT, "test_value"))
     repeated_visits = results.groupBy(*VISIT).count().where("count > 1").select(*VISIT)
-    flagged = mark_extremes(results, extreme_thresholds(results))
-    flagged = flag_members(flagged, repeated_visits, "is_duplicate_visit")
-    return mark_orphans(flagged, known_ids).withColumn(
+    marked = mark_extremes(results, extreme_thresholds(results))
+    return flag_members(marked, repeated_visits, "is_duplicate_visit")
+
+
+def flag_labs(labs: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Every lab result with `is_extreme`, `is_duplicate_visit`, `is_orphan` and `is_anomaly`."""
+    jobs = [lambda: _judge_results(labs), lambda: materialize(known_ids)]
+    return mark_orphans(*concurrently(labs.sparkSession, jobs)).withColumn(
         "is_anomaly", F.expr("is_extreme OR is_duplicate_visit OR is_orphan")
     )
 
@@ -91,16 +97,21 @@ def find_anomalies(
     repeated = _rule(F.col("is_duplicate_visit"), "|".join(VISIT), "duplicate_visit")
     orphan = _rule(F.col("is_orphan"), "patient_id", "orphan_record", F.col("patient_id"))
 
-    patients = materialize(patients.selectExpr("'unified' AS dataset", *CRITICAL_FIELDS))
-    known_ids = reusable(patient_ids(patients))
-    labs = flag_labs(records[LABS], known_ids).withColumn("dataset", F.lit(LABS.name))
     others = {dataset: rows for dataset, rows in records.items() if dataset is not LABS}
-    other_ids = reusable(with_dataset_names(others, "patient_id"))
+    people, labs, other_ids = concurrently(
+        patients.sparkSession,
+        [
+            lambda: materialize(patients.selectExpr("'unified' AS dataset", *CRITICAL_FIELDS)),
+            lambda: _judge_results(records[LABS]).withColumn("dataset", F.lit(LABS.name)),
+            lambda: materialize(with_dataset_names(others, "patient_id")),
+        ],
+    )
+    flagged = mark_orphans(stack([labs.drop("lab_result_id"), other_ids]), patient_ids(people))
+    anomalous = flagged.where("is_extreme OR is_duplicate_visit OR is_orphan")
     return stack(
         [
-            _findings(patients, impossible_age, unidentified),
-            _findings(labs.where("is_anomaly"), extreme, repeated, orphan),
-            _findings(mark_orphans(other_ids, known_ids).where("is_orphan"), orphan),
+            _findings(people, impossible_age, unidentified),
+            _findings(anomalous, extreme, repeated, orphan),
         ]
     )
 

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.datasets import DIAGNOSES, LABS, RECORD_DATASETS
+from wardlake.datasets import DIAGNOSES, LABS, RECORD_DATASETS, Dataset
+from wardlake.functions.dates import on_dates
 from wardlake.functions.text import or_unknown
 from wardlake.operators.fences import is_outside, with_fences
 from wardlake.operators.joins import attach
 from wardlake.operators.quantiles import QUARTILES
 from wardlake.plans.analytics import with_chapter
-from wardlake.sources.records import Records, read_cleaned, read_values, with_dataset_names
+from wardlake.sources.records import (
+    Records,
+    ingest_dates,
+    read_cleaned,
+    read_values,
+    with_dataset_names,
+)
 from wardlake.storage.keyed import KeyedTable
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import reusable
@@ -27,12 +34,22 @@ def patient_sketches(lake: Lake) -> KeyedTable:
 
 
 def store_patient_sketches(lake: Lake, records: Records) -> None:
-    """Sketch the batches in `records`, and keep the sketches of all other batches.
+    """Sketch the batches in `records` that have no sketch yet.
 
-    A theta sketch keeps the smallest hashes, so it depends on neither order nor repeats.
+    Each dataset's newest batch is sketched again, as its day may not have been over. A theta sketch
+    keeps the smallest hashes, so it depends on neither order nor repeats.
     """
-    patient_sketches(lake).upsert(
-        with_dataset_names(records, "ingest_date", "patient_id")
+    sketches = patient_sketches(lake)
+
+    def unsketched(dataset: Dataset) -> DataFrame:
+        rows = records[dataset]
+        if not sketches.table.exists():
+            return rows
+        days = ingest_dates(sketches.read().where(F.col("dataset") == dataset.name))
+        return rows.where(~on_dates(days[:-1]))
+
+    sketches.upsert(
+        with_dataset_names({d: unsketched(d) for d in records}, "ingest_date", "patient_id")
         .where("patient_id IS NOT NULL")
         .groupBy("dataset", "ingest_date")
         .agg(F.theta_sketch_agg("patient_id", SKETCH_BITS).alias("sketch"))

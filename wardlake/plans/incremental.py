@@ -1,14 +1,15 @@
 """Tables that are kept current delivery by delivery, rather than rebuilt.
 
 Each job remembers the ingest dates it has applied, in the same commit as their effect. Calling it
-again, after a stop or after new deliveries, applies only the dates that are missing.
+again, after a stop or after new deliveries, applies only the dates that are missing. So a date
+should be handed over once all its files are in.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.datasets import MEDICATIONS, PATIENTS
-from wardlake.functions.dates import utc_to_micros
+from wardlake.functions.dates import on_dates, utc_to_micros
 from wardlake.functions.ranking import completeness_rank
 from wardlake.operators.schema import stack
 from wardlake.plans.patients import best_registrations
@@ -30,8 +31,7 @@ def patient_register(lake: Lake) -> KeyedTable:
 
 def _not_yet_applied(rows: DataFrame, target: KeyedTable) -> DataFrame:
     """The rows of the dates that `target` lacks, stored by date so that each is read on its own."""
-    pending = rows.where(~rows["ingest_date"].isin(sorted(target.applied_batches())))
-    return materialize(pending, ["ingest_date"])
+    return materialize(rows.where(~on_dates(target.applied_batches())), ["ingest_date"])
 
 
 def _latest_states(orders: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def apply_medications(lake: Lake, medications: DataFrame) -> None:
     set_aside = lake.table("refined/medications_without_id", ["ingest_date"])
     set_aside.replace_dates(pending.where("medication_id IS NULL").drop("versions"), days)
     for day in days:
-        arrived = pending.where(f"ingest_date = DATE '{day}' AND medication_id IS NOT NULL")
+        arrived = pending.where(on_dates([day])).where("medication_id IS NOT NULL")
         stored = orders.read(matching=arrived.select("medication_id").distinct())
         orders.upsert(_latest_states(stack([arrived, stored])), str(day))
 
@@ -79,7 +79,7 @@ def apply_registrations(lake: Lake, registrations: DataFrame) -> None:
         columns = ("person_key", "best", "merged_rows", f"array({entry}) AS history")
         register.table.replace(pending.limit(0).selectExpr(*columns))
     for day in ingest_dates(pending):
-        arrived = pending.where(f"ingest_date = DATE '{day}'")
+        arrived = pending.where(on_dates([day]))
         register.upsert(_merge_people(arrived, register.read(matching=arrived)), str(day))
 
 

@@ -1,5 +1,6 @@
 """Ingestion: judging delivered files, and storing the good ones in the write-once raw zone."""
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,13 @@ from wardlake.functions.naming import PATIENT_KEY_ALIASES, plain_header
 from wardlake.operators.joins import attach, flag_members
 from wardlake.operators.schema import named_values
 from wardlake.session import concurrently
-from wardlake.sources.deliveries import ParsedFiles, read_deliveries
-from wardlake.sources.landing import read_archive, read_landing_folder, replay_archive
+from wardlake.sources.deliveries import ParsedFiles, parse, read_deliveries
+from wardlake.sources.landing import (
+    SMALL_FILE_BYTES,
+    read_archive,
+    read_landing_folder,
+    replay_archive,
+)
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 from wardlake.storage.table import Table
@@ -59,9 +65,10 @@ def accepted_records(records: DataFrame, judged: DataFrame) -> DataFrame:
     return flag_members(records, left_out, "left_out").where("NOT left_out").drop("left_out")
 
 
-def ingest_folder(lake: Lake, landing_dir: str) -> None:
+def ingest_folder(lake: Lake, landing_dir: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
     """Take in the files of a landing folder that the lake has not seen, as one batch."""
-    _ingest(lake, read_landing_folder(lake.spark, landing_dir, lambda files: _unseen(lake, files)))
+    unseen = functools.partial(_unseen, lake)
+    _ingest(lake, read_landing_folder(lake.spark, landing_dir, unseen, small_file_bytes))
 
 
 def ingest_deliveries(lake: Lake, routed: DataFrame) -> None:
@@ -166,14 +173,29 @@ def find_schema_drift(files: DataFrame) -> DataFrame:
     )
 
 
+def ingest_bulk_folder(lake: Lake, landing_dir: str) -> DataFrame:
+    """Ingest a folder of bulk feeds, each split among tasks, and total the raw zone by dataset.
+
+    The totals are those that senders reconcile against: rows, rows with a patient id, distinct ids.
+    """
+    ingest_folder(lake, landing_dir, small_file_bytes=0)
+    ids = lake.raw_records.read().selectExpr("dataset", "fields['patient_id'] AS patient_id")
+    return ids.groupBy("dataset").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(patient_id) AS identified_rows"),
+        F.expr("count(DISTINCT patient_id) AS patient_ids"),
+    )
+
+
 def ingest_landing_files(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Ingest all deliveries from a landing folder, and return each file's verdict and row count."""
     lake = Lake.at(spark, lake_dir)
     ingest_folder(lake, replay_archive(spark, data_dir))
-    stored = f"IF({INGESTED}, record_count, 0) AS row_count"
-    return lake.ledger.read().selectExpr("file_id", "dataset", "ingest_date", "status", stored)
+    verdicts = lake.ledger.read().select("file_id", "dataset", "ingest_date", "status")
+    stored = lake.raw_records.read().groupBy("file_id").agg(F.expr("count(*) AS row_count"))
+    return verdicts.join(stored, "file_id", "left").fillna(0, ["row_count"])
 
 
 def ingestion_log(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -185,4 +207,5 @@ def ingestion_log(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
 
 def schema_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift among the archived deliveries: which columns each file lost or gained."""
-    return find_schema_drift(judge(read_deliveries(read_archive(spark, data_dir)).files))
+    files = parse(read_archive(spark, data_dir)).drop("names", "records", "duplicate_rows")
+    return find_schema_drift(judge(materialize(files)))

@@ -20,7 +20,7 @@ _PERSON_KEY = """
                 CASE lower(sex) WHEN 'female' THEN 'f' WHEN 'male' THEN 'm' ELSE lower(sex) END
             ))
         WHEN patient_id IS NOT NULL THEN to_json(array(patient_id))
-        ELSE to_json(STRUCT(*))
+        ELSE to_json(STRUCT(*), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))
     END"""
 
 

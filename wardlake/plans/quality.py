@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import ALL_DATASETS, LINKED_DATASETS, PATIENTS
+from wardlake.datasets import ALL_DATASETS, LINKED_DATASETS, PATIENTS, Dataset
 from wardlake.operators.schema import stack
 from wardlake.plans.ingestion import find_schema_drift, schema_mismatches
 from wardlake.plans.patients import merge_registrations, patient_ids, read_merged_patients
@@ -91,6 +91,13 @@ def _as_lines(sections: Mapping[str, DataFrame], generated: str | None) -> DataF
     ).select(stamp, "*")
 
 
+def _only_gaps(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Rows with the keys that the report groups by, and of other values only their presence."""
+    keys = {"patient_id", *dataset.median_keys}
+    values = [name for name in dataset.columns if name not in keys]
+    return rows.withColumns({name: F.when(F.isnotnull(name), True) for name in values})
+
+
 def total_quality(cleaning: DataFrame, orphans: DataFrame, drift: DataFrame) -> DataFrame:
     """The four headline totals, from cleaning counters, orphans per dataset and schema drift."""
     drifting = drift.select("dataset").distinct().selectExpr("1L AS schema_mismatches")
@@ -114,7 +121,12 @@ def data_quality_report(
 ) -> DataFrame:
     """Store the cleaning metrics, write the quality report, and return its rows per source file."""
     lake = Lake.at(spark, lake_dir)
-    counted = for_each(spark, ALL_DATASETS, lambda d: materialize(read_counted(spark, data_dir, d)))
+
+    def clean(dataset: Dataset) -> DataFrame:
+        rows = read_counted(spark, data_dir, dataset)
+        return materialize(rows if dataset is PATIENTS else _only_gaps(rows, dataset))
+
+    counted = for_each(spark, ALL_DATASETS, clean)
     patients = materialize(merge_registrations(counted[PATIENTS]))
     store_cleaning_metrics(lake, count_cleaning(counted), patients)
     return report_section(publish_quality_report(lake, counted, patients), "source_files")

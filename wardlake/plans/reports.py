@@ -18,7 +18,7 @@ from wardlake.plans.unified import read_unified
 from wardlake.session import for_each
 from wardlake.sources.records import read_arrivals
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import materialize
+from wardlake.storage.scratch import materialize, reusable
 
 # A report with more entries than this is stored as several documents, numbered by `page`.
 ENTRIES_PER_DOCUMENT = 10_000
@@ -166,7 +166,7 @@ def report_unified(
     as_of: datetime.date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Publish the report on the unified patient table."""
-    unified = materialize(read_unified(spark, data_dir, [LABS, VARIANTS]))
+    unified = reusable(read_unified(spark, data_dir, [LABS, VARIANTS]))
     arrivals = read_arrivals(spark, data_dir, [PATIENTS, LABS, VARIANTS])
     return publish_unified_report(Lake.at(spark, lake_dir), unified, arrivals, as_of)
 

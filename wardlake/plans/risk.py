@@ -3,16 +3,19 @@
 This is not the flag `high_risk_patient` of the unified table, which asks for any outlying result.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import LABS, VARIANTS
+from wardlake.datasets import LABS, LINKED_DATASETS, VARIANTS, Dataset
 from wardlake.functions.clinical import is_high_hba1c, is_high_risk
 from wardlake.functions.text import or_unknown
 from wardlake.operators.joins import flag_members
 from wardlake.operators.schema import stack
 from wardlake.plans.patients import patient_ids
 from wardlake.plans.unified import read_unified
+from wardlake.session import concurrently
 from wardlake.sources.records import read_values
 from wardlake.storage.scratch import materialize
 
@@ -29,6 +32,14 @@ def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_cohort(read_values(spark, data_dir, LABS), read_values(spark, data_dir, VARIANTS))
 
 
+def read_unified_and_cohort(
+    spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = LINKED_DATASETS
+) -> list[DataFrame]:
+    """`read_unified` and `read_cohort`, computed side by side."""
+    jobs = [lambda: read_unified(spark, data_dir, datasets), lambda: read_cohort(spark, data_dir)]
+    return concurrently(spark, jobs)
+
+
 def cohort_rows(patients: DataFrame, cohort: DataFrame) -> DataFrame:
     """The cohort's rows of a patient table. An id without any gets a row that holds only the id."""
     flagged = flag_members(patients, cohort, "in_cohort")
@@ -38,8 +49,8 @@ def cohort_rows(patients: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def compare_risk_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, how many patients are high-risk by the flag, the cohort, both or neither."""
-    unified = read_unified(spark, data_dir, [LABS, VARIANTS])
-    patients = flag_members(unified, read_cohort(spark, data_dir), "in_cohort")
+    unified, cohort = read_unified_and_cohort(spark, data_dir, [LABS, VARIANTS])
+    patients = flag_members(unified, cohort, "in_cohort")
     return patients.groupBy(or_unknown("site").alias("site")).agg(
         F.expr("count(*) AS patient_count"),
         F.expr("count_if(high_risk_patient AND in_cohort) AS both_count"),

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LINKED_DATASETS, PATIENTS, Dataset
+from wardlake.functions.dates import on_dates
 from wardlake.plans.consumption import read_consumable
 from wardlake.plans.patients import merge_registrations
-from wardlake.plans.unified import enrich, gather_figures
+from wardlake.plans.unified import build_unified
 from wardlake.session import for_each
 from wardlake.sources.records import Records, ingest_dates, read_arrivals
 from wardlake.storage.lake import Lake
@@ -48,13 +49,11 @@ def refresh_snapshot(lake: Lake, delivered: Records, days: list[datetime.date])
 
     def extend_history(dataset: Dataset) -> DataFrame:
         history = lake.table(f"refined/{dataset.name}_history")
-        rows = history.replace_dates(delivered[dataset], new_days)
-        return rows.where(rows["ingest_date"].isin(covered))
+        return history.replace_dates(delivered[dataset], new_days).where(on_dates(covered))
 
     records = for_each(lake.spark, SNAPSHOT_DATASETS, extend_history)
     patients = merge_registrations(records.pop(PATIENTS))
-    unified = enrich(patients, gather_figures(lake.spark, records))
-    snapshots(lake).replace(unified, ingest_dates=covered)
+    snapshots(lake).replace(build_unified(patients, records), ingest_dates=covered)
 
 
 def compare_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from wardlake.operators.schema import empty_frame, stack
 from wardlake.plans.consumption import read_consumable
 from wardlake.plans.patients import merge_registrations, read_merged_patients
 from wardlake.plans.rollups import ROLLUPS
-from wardlake.session import for_each
+from wardlake.session import concurrently, for_each
 from wardlake.sources.records import Records, read_cleaned
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
@@ -64,17 +64,29 @@ def enrich(patients: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> D
     )
 
 
+def _prepare(patients: DataFrame, records: Records) -> list[DataFrame]:
+    """The two inputs of `enrich`, computed side by side."""
+    spark = patients.sparkSession
+    jobs = [lambda: materialize(patients), lambda: gather_figures(spark, records)]
+    return concurrently(spark, jobs)
+
+
+def build_unified(patients: DataFrame, records: Records) -> DataFrame:
+    """The unified patient table of merged patients and their records."""
+    return enrich(*_prepare(patients, records))
+
+
 def read_unified(
     spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = LINKED_DATASETS
 ) -> DataFrame:
     """The unified patient table of a data folder with the figures of `datasets`, not published."""
-    figures = gather_figures(spark, read_linked(spark, data_dir, datasets))
-    return enrich(read_merged_patients(spark, data_dir), figures)
+    patients = read_merged_patients(spark, data_dir)
+    return build_unified(patients, read_linked(spark, data_dir, datasets))
 
 
 def publish_unified(lake: Lake, patients: DataFrame, records: Records) -> DataFrame:
     """Publish the unified patient table, log its risk counts, and return it as stored."""
-    figures = gather_figures(lake.spark, records)
+    patients, figures = _prepare(patients, records)
     unified = lake.unified.replace(enrich(patients, figures))
     rows = stack([figures.select("high_risk_variants_count"), unified.select("high_risk_patient")])
     lake.log("unified").replace(

@@ -40,7 +40,9 @@ def split_records(file_format: Column, payload: Column) -> Column:
 
     Text formats must already be UTF-8. A file without a format or without bytes has no records.
     """
-    return F.arrow_udf(_split_files, from_arrow_type(_CONTENTS_TYPE))(file_format, payload)
+    split = F.arrow_udf(_split_files, from_arrow_type(_CONTENTS_TYPE))
+    # This keeps Spark from copying the call into a filter, which would parse every file twice.
+    return split.asNondeterministic()(file_format, payload)
 
 
 def _split_files(formats: pa.Array, payloads: pa.Array) -> pa.Array:

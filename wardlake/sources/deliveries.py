@@ -17,6 +17,9 @@ FILE_LINEAGE = ("dataset", "file_id", "file_name", "modified_at", "ingest_date",
 
 _NAME_CLASH = "IF(size(array_distinct(names)) < size(names), 'two columns get the same name', NULL)"
 
+# Spark finds equal texts by hashing, but would compare all pairs of arrays.
+_DISTINCT_RECORDS = "size(array_distinct(transform(records, record -> to_json(record))))"
+
 _KEPT_COLUMNS = """
     filter(
         transform(names, (name, place) -> STRUCT(
@@ -33,8 +36,7 @@ class ParsedFiles:
     """Delivered files once they are read.
 
     Attributes:
-        files: One row per file: what `route` and `parse` say about it, without its contents, and
-            its `record_count` and `duplicate_rows`.
+        files: One row per file: what `route` and `parse` say about it, without its contents.
         records: One row per record of a readable file: `FILE_LINEAGE`, `record_number`, and
             `fields`, which maps column names to non-null values. So files need no common schema.
     """
@@ -60,7 +62,8 @@ def parse(routed: DataFrame) -> DataFrame:
     * `size_bytes`, `sha256`, and `encoding_fixed`: 1 if the text had to be read as Latin-1;
     * `error`: why the file is unreadable, in which case it has no columns and no records;
     * `names` and `records`: the standard column names, and each record's values as read;
-    * `columns`: `column_name`, `original_name` and `non_null_count` of the columns with a value.
+    * `columns`: `column_name`, `original_name` and `non_null_count` of the columns with a value;
+    * `record_count`, and `duplicate_rows`: the records that repeat an earlier one exactly.
     """
     content = routed["content"]
     is_text = routed["file_format"].isin(*TEXT_FORMATS)
@@ -78,20 +81,15 @@ def parse(routed: DataFrame) -> DataFrame:
         .withColumn("error", F.coalesce("split.error", F.expr(_NAME_CLASH)))
         .withColumn("records", F.expr("IF(error IS NULL, split.records, array())"))
         .withColumn("columns", F.expr(_KEPT_COLUMNS))
+        .withColumn("record_count", F.size("records").cast("bigint"))
+        .withColumn("duplicate_rows", F.expr(f"record_count - {_DISTINCT_RECORDS}"))
         .drop("content", "split")
     )
 
 
 def read_deliveries(routed: DataFrame) -> ParsedFiles:
     """Parse routed deliveries once, for both their files and their records."""
-    distinct_records = "size(array_distinct(transform(records, record -> to_json(record))))"
-    parsed = materialize(
-        parse(routed).selectExpr(
-            "*",
-            "BIGINT(size(records)) AS record_count",
-            f"BIGINT(size(records) - {distinct_records}) AS duplicate_rows",
-        )
-    )
+    parsed = materialize(parse(routed))
     exploded = parsed.selectExpr(*FILE_LINEAGE, "names", "posexplode(records) AS (place, record)")
     records = exploded.selectExpr(
         *FILE_LINEAGE,

@@ -23,12 +23,12 @@ from wardlake.sources.large_files import read_large_files
 from wardlake.sources.listing import list_files, open_store
 from wardlake.sources.records import read_table
 from wardlake.storage import filesystem
-from wardlake.storage.scratch import materialize, new_scratch_folder
+from wardlake.storage.scratch import input_bytes, materialize, new_scratch_folder
 
 # Files up to this size are parsed whole, many to a task. Larger ones are split among tasks.
-SMALL_FILE_SETTING = "spark.wardlake.landing.smallFileBytes"
-DEFAULT_SMALL_FILE_BYTES = 16 * 1024 * 1024
+SMALL_FILE_BYTES = 16 * 1024 * 1024
 
+_BYTES_PER_TASK = 32 * 1024 * 1024
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # An escaped name that is too long for a file system continues in a subfolder.
@@ -38,7 +38,10 @@ _REPLAYED = r"/(-?[0-9]+)@(-?[0-9]+)@((?:[^/]++|/\+)*)\z"
 
 
 def read_landing_folder(
-    spark: SparkSession, folder: str, wanted: Callable[[DataFrame], DataFrame] = lambda files: files
+    spark: SparkSession,
+    folder: str,
+    wanted: Callable[[DataFrame], DataFrame] = lambda files: files,
+    small_file_bytes: int = SMALL_FILE_BYTES,
 ) -> ParsedFiles:
     """Read the files below a folder, from empty ones to those that are too large for one task.
 
@@ -46,15 +49,16 @@ def read_landing_folder(
     others are never opened.
     """
     folder = filesystem.qualified(spark, folder)
-    limit = int(spark.conf.get(SMALL_FILE_SETTING, str(DEFAULT_SMALL_FILE_BYTES)))
-    is_small = f"size_bytes BETWEEN 1 AND {limit}"
+    is_small = f"size_bytes BETWEEN 1 AND {small_file_bytes}"
 
     listing = list_files(spark, [folder]).where(f"NOT {is_small}")
     others = materialize(wanted(route(identify_files(listing))))
     empty = others.where("size_bytes = 0").withColumn("content", F.lit(b""))
     loaded = _from_binary_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
     deliveries = _deliveries(loaded.where(is_small)).unionByName(_deliveries(empty))
-    small = read_deliveries(wanted(route(deliveries)))
+    # Spark would start a task for every few dozen files, however tiny they are.
+    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(loaded) // _BYTES_PER_TASK)
+    small = read_deliveries(wanted(route(deliveries)).coalesce(tasks))
 
     if others.where("size_bytes > 0").isEmpty():
         return small
@@ -123,6 +127,8 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         for file in batch.to_pylist():
             name = _CONTINUATION.join(textwrap.wrap(quote(file["file_name"], ""), _MAX_NAME_LENGTH))
             path = f"{root}/{file['day']}/{file['file_id']}@{file['micros']}@{name}"
+            if store.get_file_info(path).is_file:
+                continue
             parent = path.rpartition("/")[0]
             draft = f"{parent}/.{uuid.uuid4().hex}"
             store.create_dir(parent)

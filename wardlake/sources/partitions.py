@@ -6,17 +6,19 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.dates import on_dates
 from wardlake.storage import filesystem
 from wardlake.storage.table import Table
 
 
 def stored_dates(table: Table) -> list[datetime.date]:
     """The ingest dates of a table in order, from its folder names. No record is read."""
-    if "ingest_date" not in table.partition_by:
+    commit = table.commit()
+    if "ingest_date" not in commit.partition_by:
         return []
-    levels = "/*" * table.partition_by.index("ingest_date")
+    levels = "/*" * commit.partition_by.index("ingest_date")
     days = set()
-    for write in table.commit().writes:
+    for write in commit.writes:
         folders = filesystem.glob(table.spark, f"{table.folder(write)}{levels}/ingest_date=*")
         found = re.findall(r"ingest_date=(\d{4}-\d\d-\d\d)$", "\n".join(folders), re.MULTILINE)
         days = days.difference(write.replaced_dates).union(found)
@@ -30,7 +32,7 @@ def read_latest(table: Table, hint: str | None = None) -> DataFrame:
     """
     rows, days = table.read(), stored_dates(table)
     if days:
-        rows = rows.where(f"ingest_date = DATE '{days[-1]}'")
+        rows = rows.where(on_dates(days[-1:]))
     if hint:
         hinted = rows.where(F.lower("source_file").contains(hint.lower()))
         if not hinted.isEmpty():

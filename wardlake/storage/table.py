@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.functions.dates import on_dates
 from wardlake.operators.schema import named_values
 from wardlake.storage import filesystem
 from wardlake.storage.scratch import grouped_for_writing
@@ -41,6 +42,7 @@ class Commit:
 
     version: int = 0
     schema: dict | None = None
+    partition_by: Sequence[str] = ()
     writes: Sequence[Write] = ()
     batches: Sequence[str] = ()
     notes: dict = field(default_factory=dict)
@@ -120,7 +122,7 @@ class Table:
             return self.replace(frame)
         dates, base = [str(day) for day in days], self.commit()
         if dates or not base.version:
-            self._publish(frame.where(frame["ingest_date"].isin(dates)), base, replaced_dates=dates)
+            self._publish(frame.where(on_dates(dates)), base, replaced_dates=dates)
         return self.read()
 
     def annotate(self, **notes) -> None:
@@ -139,7 +141,11 @@ class Table:
             self.folder(write), self.format, partitionBy=list(self.partition_by)
         )
         commit = replace(
-            base, version=version, schema=frame.schema.jsonValue(), writes=[*base.writes, write]
+            base,
+            version=version,
+            schema=frame.schema.jsonValue(),
+            partition_by=self.partition_by,
+            writes=[*base.writes, write],
         )
         self._commit(commit)
         return self._scan(commit, [write]).drop(WRITE_COLUMN)

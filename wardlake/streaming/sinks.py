@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import join_null_safe
+from wardlake.functions.dates import on_dates
+from wardlake.operators.schema import stack
 from wardlake.storage import filesystem
 from wardlake.storage.lake import Lake
 from wardlake.storage.table import Table
@@ -70,18 +71,12 @@ def append_unseen(
     keys, commit = list(keys or rows.columns), table.commit()
     if batch in commit.batches:
         return table.read_batch(batch)
-    fresh = _one_per_key(rows, keys)
+    candidates = rows.withColumn("_stored", F.lit(False))
     if commit.version:
-        days = [row[day] for row in rows.select(day).distinct().collect()]
-        in_batch = F.coalesce(F.col(day).isin([str(d) for d in days if d]), F.lit(False))
-        stored = table.read().where(in_batch | F.isnull(day))
-        fresh = join_null_safe(fresh, stored.select(*keys), keys, "left_anti")
-    return table.put(fresh, batch)
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        days = [row[day] for row in rows.select(day).dropna().distinct().collect()]
+        stored = table.read().where(on_dates(days, day) | F.isnull(day))
+        candidates = stack([candidates, stored.selectExpr(*keys, "true AS _stored")])
     others = [name for name in rows.columns if name not in keys]
-    if not others:
-        return rows.distinct()
-    chosen = rows.groupBy(*keys).agg(F.max(F.struct(*others)).alias("chosen"))
-    return chosen.select(*keys, "chosen.*").select(*rows.columns)
+    chosen = [F.max(F.struct(*others))[name].alias(name) for name in others]
+    merged = candidates.groupBy(*keys).agg(F.expr("bool_or(_stored) AS _stored"), *chosen)
+    return table.put(merged.where("NOT _stored").select(*rows.columns), batch)

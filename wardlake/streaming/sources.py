@@ -9,11 +9,9 @@ from wardlake.storage import filesystem
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import input_bytes
 
-# A backlog is worked off in at least this many batches, and in more if they would get too large.
-MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 1000
-
-_FILE_BYTES = 128 * 1024 * 1024
+# A batch takes at most this share of a table's bytes, and at most this many.
+MAX_BATCH_SHARE = 0.4
+MAX_BATCH_BYTES = 256 * 1024**3
 
 
 def stream_table(lake: Lake, data_dir: str, table: str) -> DataFrame:
@@ -28,16 +26,20 @@ def stream_table(lake: Lake, data_dir: str, table: str) -> DataFrame:
         _split_file(read_table(spark, data_dir, table), source, inbox)
         source = inbox
     schema = DELIVERED_SCHEMAS[table]
-    files = len(spark.read.load(source, "parquet", schema, recursiveFileLookup=True).inputFiles())
-    per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    stored = input_bytes(spark.read.load(source, "parquet", schema, recursiveFileLookup=True))
+    per_batch = min(int(stored * MAX_BATCH_SHARE) + 1, MAX_BATCH_BYTES)
     return spark.readStream.load(
-        source, "parquet", schema, recursiveFileLookup=True, maxFilesPerTrigger=per_batch
+        source, "parquet", schema, recursiveFileLookup=True, maxBytesPerTrigger=per_batch
     )
 
 
 def _split_file(rows: DataFrame, file: str, inbox: str) -> None:
+    """Copy a file in enough parts that every batch has as many tasks as the whole file has.
+
+    A copy that broke off is made again beside its remains. The sinks count repeated rows once.
+    """
     spark, size = rows.sparkSession, input_bytes(rows)
     folder = f"{inbox}/{filesystem.modified_millis(spark, file)}-{size}"
     if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
-        parts = MIN_BATCHES * math.ceil(size / (MIN_BATCHES * _FILE_BYTES))
-        rows.repartition(parts).write.parquet(folder, "append")
+        parts = max(rows.rdd.getNumPartitions(), 1) * math.ceil(1 / MAX_BATCH_SHARE)
+        rows.write.save(folder, "parquet", "append", maxRecordsPerFile=rows.count() // parts + 1)
