@@ -19,6 +19,7 @@ from tests.support import (
 from wardlake.plans.ingestion import ingest_folder
 from wardlake.sources.landing import read_landing_folder, stream_landing_folder
 from wardlake.storage.lake import Lake, RunStopped
+from wardlake.storage.scratch import materialize
 from wardlake.streaming.ingestion import ingest_stream
 
 LABS = b"Patient,Test Name,spare\nP1,hba1c,\nP1,hba1c,\n"
@@ -86,11 +87,14 @@ def test_a_watched_folder_shares_the_ledger_with_batch_runs(spark, lake, landing
     assert lake.ledger.read().count() == 4
 
 
-def test_files_that_are_not_wanted_by_name_are_never_opened(spark, landing):
-    # Spark refuses to load a file beyond this length.
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(len(LABS))}):
-        drop(landing, "variants.csv", LABS * 2)
-        parsed = read_landing_folder(spark, str(landing), lambda f: f.where("dataset = 'labs'"))
+def test_files_that_are_not_wanted_are_never_opened(spark, landing):
+    def unseen(files):
+        listing = materialize(files)
+        # Opening this file would fail from here on.
+        (landing / "patients.json").unlink()
+        return listing.join(listing.where("dataset != 'labs'"), "file_id", "left_anti")
+
+    parsed = read_landing_folder(spark, str(landing), unseen)
     assert tuples_of(parsed.files.select("file_name", "record_count")) == [("labs 1+1.csv", 2)]
 
 
@@ -117,3 +121,33 @@ def test_large_files_are_read_like_small_ones(spark, tmp_path):
 
     assert_same_rows(ledger(large), ledger(small))
     assert_same_rows(records(large), records(small))
+
+
+def test_large_files_of_one_layout_are_read_together_and_judged_apart(spark, tmp_path):
+    for number in range(30):
+        drop(tmp_path, f"labs {number}.csv", b"patient,test_name\n" + b"P1,crp\n" * (number + 1))
+    drop(tmp_path, "labs long.csv", b"patient,test_name\nP1,crp\nP2,crp,surplus\n")
+    parsed = read_landing_folder(spark, str(tmp_path), small_file_bytes=0)
+
+    counts = dict(tuples_of(parsed.records.groupBy("file_name").count()))
+    assert counts == {f"labs {number}.csv": number + 1 for number in range(30)}
+    refused = parsed.files.where("error IS NOT NULL").select("file_name", "record_count")
+    assert tuples_of(refused) == [("labs long.csv", 0)]
+    assert len({path.rpartition("/")[0] for path in parsed.records.inputFiles()}) <= 3
+
+
+def test_one_large_file_never_makes_another_unreadable(spark, tmp_path):
+    alike = b'{"patient": "P1", "remark": "%s"}\n' % (b"x" * 1000) * 1100
+    drop(tmp_path, "labs north.json", alike + b'{"Site Name": "North"}')
+    drop(tmp_path, "labs south.json", alike + b'{"site-name": "South"}')
+    records = read_landing_folder(spark, str(tmp_path), small_file_bytes=0).records
+    assert tuples_of(records.selectExpr("fields['site_name']").dropna()) == [("North",), ("South",)]
+
+
+def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
+    drop(tmp_path, "labs.csv", b"patient\n" + b"".join(b"%d\n" % n for n in range(20_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        records = read_landing_folder(spark, str(tmp_path), small_file_bytes=0).records
+    assert len(records.inputFiles()) > 5
+    in_order = tuples_of(records.selectExpr("record_number", "INT(fields['patient_id'])"))
+    assert [patient for _, patient in in_order] == list(range(20_000))

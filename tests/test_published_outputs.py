@@ -1,8 +1,10 @@
 """What the jobs leave in the lake besides the rows they return."""
 
 from tests.support import defined_rows, deliver, documents_of, rows_of, tuples_of
-from wardlake.datasets import ALL_DATASETS, LABS, NOTES, PATIENTS, RECORD_DATASETS
+from wardlake.datasets import ALL_DATASETS, LABS, NOTES, RECORD_DATASETS
 from wardlake.plans import analytics, consumption, patients, quality, refinement, reports, unified
+from wardlake.plans.profiles import read_profile
+from wardlake.sources.records import read_values
 
 
 def lab(test_name, test_value, **more):
@@ -23,8 +25,11 @@ def test_a_rerun_replaces_the_refined_table_and_its_counters(spark, lake, tmp_pa
 
 def test_publishing_loses_no_row(spark, lake, awkward_dir):
     consumption.publish_consumption_zone(spark, awkward_dir, lake.root)
-    datasets = [row["dataset"] for row in defined_rows(awkward_dir, "cleaned_records")]
-    expected = sorted((d.name, *[datasets.count(d.name)] * 2) for d in RECORD_DATASETS)
+    expected = sorted(
+        (row["dataset"], row["rows_in"], row["duplicates_removed"], row["rows_out"])
+        for row in defined_rows(awkward_dir, "cleaning_metrics")
+        if row["dataset"] in [dataset.name for dataset in RECORD_DATASETS]
+    )
     assert tuples_of(lake.log("transformation").read()) == expected
     assert dict(lake.consumption(NOTES).read().dtypes)["is_addendum"] == "boolean"
 
@@ -107,7 +112,8 @@ def test_a_very_long_report_is_paged_without_loss(spark, lake, tmp_path, monkeyp
 
 
 def test_absent_cleaning_metrics_leave_their_sections_empty(spark, lake, awkward_dir):
-    counted = {d: refinement.read_counted(spark, awkward_dir, d) for d in ALL_DATASETS}
-    quality.publish_quality_report(lake, counted, patients.merge_registrations(counted[PATIENTS]))
+    labs = {LABS: read_values(spark, awkward_dir, LABS)}
+    orphans = quality.find_orphan_ids(labs, patients.read_merged_patients(spark, awkward_dir))
+    quality.publish_quality_report(lake, read_profile(spark, awkward_dir, ALL_DATASETS), orphans)
     sections = {line["section"] for line in documents_of(lake.report("data_quality"))}
     assert sections == {"null_profile", "orphan_records"}

@@ -4,12 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import as_if_large, files_below, stopping_at, tuples_of
+from tests.support import as_if_large, files_below, settings, stopping_at, tuples_of
 from wardlake.sources.partitions import read_latest, stored_dates
 from wardlake.storage import filesystem
 from wardlake.storage.keyed import KeyedTable
 from wardlake.storage.lake import RunStopped
-from wardlake.storage.scratch import is_small, materialize, reusable, shared_folder
+from wardlake.storage.scratch import is_small, materialize, shared_folder, sized
 
 MAY, JUNE = datetime.date(2025, 5, 2), datetime.date(2025, 6, 2)
 
@@ -120,10 +120,15 @@ def test_input_of_unknown_size_is_not_small(dated):
     assert is_small(materialize(dated(("a", MAY))))
 
 
-def test_only_large_shuffled_frames_are_stored_for_reuse(spark):
+@pytest.mark.parametrize(("limit", "fits"), [("1k", False), ("1MB", True), ("-1", False)])
+def test_the_broadcast_limit_decides_what_is_small(spark, limit, fits):
+    stored = materialize(spark.range(1000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert is_small(stored) == fits
+
+
+def test_only_frames_over_large_input_are_stored_to_be_measured(spark):
     scan = materialize(spark.range(9)).where("id > 1")
-    shuffled = scan.distinct()
-    assert reusable(shuffled) is shuffled
+    assert sized(scan) is scan
     with as_if_large(spark):
-        assert reusable(scan) is scan
-        assert not set(reusable(shuffled).inputFiles()) & set(scan.inputFiles())
+        assert not set(sized(scan).inputFiles()) & set(scan.inputFiles())

@@ -101,6 +101,11 @@ def names_test(test_name: Column | str, word: str) -> Column:
     return F.contains(F.lower(test_name), F.lit(word))
 
 
+def is_tracked(test_name: Column | str) -> Column:
+    """Whether a result counts towards any of the tracked tests."""
+    return F.greatest(*(names_test(test_name, word) for word in TRACKED_TESTS))
+
+
 def tracked_tests(test_name: Column | str) -> Column:
     """The tracked tests that a result counts towards: usually none or one."""
     return F.array_compact(

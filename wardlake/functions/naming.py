@@ -13,6 +13,9 @@ PATIENT_KEY_ALIASES = ("patient_ref", "patientid", "patient")
 # A column with one of these words in its name holds categories, in which case does not matter.
 CATEGORY_WORDS = ("category", "status", "severity")
 
+# A column with this word in its name, or with this ending, holds dates.
+DATE_WORD, DATE_ENDING = "date", "_dt"
+
 FILE_FORMATS = ("csv", "json", "parquet")
 
 # The words in a file name that route it to a dataset. The first dataset that matches wins.
@@ -25,9 +28,6 @@ ROUTING_WORDS = {
     "medications": ("medication",),
 }
 
-CATEGORY_NAME_PATTERN = "|".join(CATEGORY_WORDS)
-DATE_NAME_PATTERN = "date|_dt$"
-
 _NAME_SEPARATORS = " -."
 
 # File systems allow 255 bytes in a name, and a character can take four of them.
@@ -40,6 +40,16 @@ def standard_name(name: str) -> str:
     return "patient_id" if plain in PATIENT_KEY_ALIASES else plain
 
 
+def holds_dates(name: str) -> bool:
+    """Whether a standard column name is that of a date."""
+    return DATE_WORD in name or name.endswith(DATE_ENDING)
+
+
+def holds_categories(name: str) -> bool:
+    """Whether a standard column name is that of a category."""
+    return any(word in name for word in CATEGORY_WORDS)
+
+
 def plain_header(header: Column) -> Column:
     """A delivered header in lower case, trimmed, with underscores as its only separator."""
     return F.translate(F.lower(F.btrim(header, F.lit(WHITE_SPACE))), _NAME_SEPARATORS, "___")

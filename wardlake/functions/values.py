@@ -2,12 +2,14 @@
 
 Each rule takes a SQL expression, such as a column name, and returns one. As text the same rule fits
 a column and the body of a lambda, and a wide table's cleaning is planned in a few calls to the JVM.
-Every rule starts from the value as delivered, so none has to be nested in another.
+
+Where a condition names a costly step twice, that is on purpose. Spark then computes the step once,
+in a method of its own. Otherwise all columns share one method, which the JVM is slow to compile.
 """
 
 import re
 
-# The code points with the Unicode White_Space property.
+# The code points with the Unicode White_Space property, which is what `(?U)\s` matches.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -27,7 +29,7 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 def _whole_value(pattern: str) -> str:
     """A pattern that must match all of a text but for outer white space."""
-    return rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
+    return rf"(?U)\A\s*+(?:{pattern})\s*+\z"
 
 
 def _layout_pattern(layout: str) -> str:
@@ -49,10 +51,14 @@ def trimmed(text: str) -> str:
     return f"IF({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
+def is_missing(bare_text: str) -> str:
+    """Whether trimmed text is empty or only spells out a missing value."""
+    return f"({bare_text} = '' OR array_contains(array{NULL_WORDS}, {bare_text}))"
+
+
 def clean_text(text: str) -> str:
-    """Trimmed text, or null where it is blank or only spells out a missing value."""
-    text = trimmed(text)
-    return f"IF({text} = '' OR array_contains(array{NULL_WORDS}, {text}), NULL, {text})"
+    """Trimmed text, or null where it `is_missing`."""
+    return f"IF({is_missing(trimmed(text))}, NULL, {trimmed(text)})"
 
 
 def finite(number: str) -> str:
@@ -62,20 +68,30 @@ def finite(number: str) -> str:
 
 def parse_number(text: str) -> str:
     """The finite number that a text wholly spells. Entries like `<0.1` or `6,4` give null."""
-    number = f"TRY_CAST(btrim({text}, '{WHITE_SPACE}') AS DOUBLE)"
+    number = f"TRY_CAST({trimmed(text)} AS DOUBLE)"
     return f"IF({text} RLIKE r'{_whole_value(_DECIMAL)}', {finite(number)}, NULL)"
 
 
-def parse_date(text: str) -> str:
-    """The day that a text names in one of `DATE_LAYOUTS`; null for anything else.
+def in_iso_order(text: str) -> str:
+    """The year, month and day of a text in one of `DATE_LAYOUTS`, with hyphens between them.
 
-    One pattern puts the fields of any layout in ISO order, and leaves only the two hyphens of other
-    text. Trying one formatter after another would cost an exception for each that does not fit.
+    Of any other text only the two hyphens are left. One pattern serves all layouts, because trying
+    one formatter after another would cost an exception for each that does not fit.
     """
     pattern = _whole_value("|".join(map(_layout_pattern, DATE_LAYOUTS)) + "|(?s:.*)")
     groups = list(enumerate(re.findall("|".join(_DATE_FIELDS), " ".join(DATE_LAYOUTS)), start=1))
     iso = "-".join("".join(f"${n}" for n, held in groups if held == part) for part in _DATE_FIELDS)
-    return f"TRY_CAST(nullif(regexp_replace({text}, r'{pattern}', '{iso}'), '--') AS DATE)"
+    return f"regexp_replace({text}, r'{pattern}', '{iso}')"
+
+
+def iso_to_date(iso: str) -> str:
+    """The day that a result of `in_iso_order` names; null if there is no such day."""
+    return f"TRY_CAST(IF({iso} IS NULL OR {iso} = '--', NULL, {iso}) AS DATE)"
+
+
+def parse_date(text: str) -> str:
+    """The day that a text names in one of `DATE_LAYOUTS`; null for anything else."""
+    return iso_to_date(in_iso_order(text))
 
 
 def date_layout(text: str) -> str:

@@ -5,14 +5,27 @@ categories are lower-cased, and dates and measurements are parsed, with null for
 read. The rules apply alike to typed frames and to raw records, whose fields are held in a map.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LINEAGE_COLUMNS, NUMERIC_COLUMNS, Dataset
-from wardlake.functions.naming import CATEGORY_NAME_PATTERN, DATE_NAME_PATTERN
-from wardlake.functions.values import clean_text, finite, parse_date, parse_number
+from wardlake.functions.naming import (
+    CATEGORY_WORDS,
+    DATE_ENDING,
+    DATE_WORD,
+    holds_categories,
+    holds_dates,
+)
+from wardlake.functions.values import (
+    clean_text,
+    finite,
+    in_iso_order,
+    is_missing,
+    iso_to_date,
+    parse_date,
+    parse_number,
+    trimmed,
+)
 from wardlake.operators.schema import quoted, standardize_columns
 
 
@@ -33,11 +46,11 @@ def _rule_for(name: str, kind: str) -> str:
         return finite(value)
     if kind != "string":
         return value
-    if re.search(DATE_NAME_PATTERN, name):
+    if holds_dates(name):
         return parse_date(value)
     if name in NUMERIC_COLUMNS:
         return parse_number(value)
-    if re.search(CATEGORY_NAME_PATTERN, name):
+    if holds_categories(name):
         return f"lower({clean_text(value)})"
     return clean_text(value)
 
@@ -61,23 +74,23 @@ def conform(cleaned: DataFrame, dataset: Dataset) -> DataFrame:
     return cleaned.selectExpr(*columns, *LINEAGE_COLUMNS)
 
 
-def count_copies(frame: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of its `copies`."""
-    return frame.groupBy(*frame.columns).agg(F.expr("count(*) AS copies"))
-
-
 def clean_fields(fields: str) -> Column:
     """Clean a raw record, held as a map from column name to text, and drop its null fields.
 
     Dates and numbers come back as canonical text, so that equal values are equal fields.
     """
+    # Spark shares no steps within a lambda, so each costly one gets a lambda of its own.
+    bare = f"transform_values({fields}, (name, text) -> {trimmed('text')})"
+    present = f"map_filter({bare}, (name, text) -> NOT {is_missing('text')})"
+    day = f"transform(array({in_iso_order('text')}), iso -> {iso_to_date('iso')})[0]"
+    is_category = " OR ".join(f"contains(name, '{word}')" for word in CATEGORY_WORDS)
     # Adding zero turns -0.0 into 0.0.
     canonical = f"""
         CASE
-            WHEN name RLIKE '{DATE_NAME_PATTERN}' THEN STRING({parse_date("text")})
+            WHEN contains(name, '{DATE_WORD}') OR endswith(name, '{DATE_ENDING}') THEN STRING({day})
             WHEN name IN {NUMERIC_COLUMNS} THEN STRING({parse_number("text")} + 0D)
-            WHEN name RLIKE '{CATEGORY_NAME_PATTERN}' THEN lower({clean_text("text")})
-            ELSE {clean_text("text")}
+            WHEN {is_category} THEN lower(text)
+            ELSE text
         END"""
-    cleaned = f"transform_values({fields}, (name, text) -> {canonical})"
+    cleaned = f"transform_values({present}, (name, text) -> {canonical})"
     return F.expr(f"map_filter({cleaned}, (name, text) -> text IS NOT NULL)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import attach
-from wardlake.storage.scratch import materialize, reusable
+from wardlake.storage.scratch import materialize, sized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(links.where("node != root").distinct())
         if _only_stars(links):
             return links
-        links = _small_star(reusable(_large_star(links)))
+        links = _small_star(sized(_large_star(links)))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

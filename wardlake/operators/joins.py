@@ -1,19 +1,26 @@
-"""Looking rows up by key when one key may hold a large share of them."""
+"""Looking rows up by key when one key may hold a large share of them.
+
+A lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, and the keys
+that a sample of the rows shows to be hot are split over many tasks. The sample only decides where
+rows go, never which rows match. It reads the keys once more, so the rows should be cheap to read.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.storage.scratch import is_small, materialize, reusable, sized
+from wardlake.storage.scratch import is_small, materialize, sized
 
 # The most rows of one key that a join task should get.
 ROWS_PER_TASK_SETTING = "spark.wardlake.join.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
+DEFAULT_ROWS_PER_TASK = 250_000
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
+_SAMPLED_PER_TASK = 100
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null, as it does in a grouping. Keeps the left keys."""
@@ -25,18 +32,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of `lookup`, which holds each key at most once, to every one of `rows`.
 
-    Null keys match each other, and rows without a match get nulls. The lookup is broadcast if its
-    measured size allows. Otherwise both sides are shuffled, with hot keys split over many tasks.
-    Without keys the lookup is a single row, which is added as constants.
+    Null keys match each other, and rows without a match get nulls. Without keys the lookup is a
+    single row, which is added as constants.
     """
-    if not keys:
-        only = lookup.first() or dict.fromkeys(lookup.columns)
-        constants = {name: F.lit(only[name]).cast(kind) for name, kind in lookup.dtypes}
-        return rows.withColumns(constants)
-    lookup = sized(lookup)
-    if is_small(lookup):
-        return join_null_safe(rows, F.broadcast(lookup), keys, "left")
-    return _salted_join(reusable(rows), lookup, keys)
+    if keys:
+        return _look_up(rows, lookup, keys, "left")
+    only = lookup.first() or dict.fromkeys(lookup.columns)
+    return rows.withColumns({name: F.lit(only[name]).cast(kind) for name, kind in lookup.dtypes})
 
 
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
@@ -45,25 +47,63 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     return found.withColumn(flag, F.isnotnull(flag))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and the number of tasks that each needs."""
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_tasks"))
-    return materialize(needs.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS))
+def only_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose key is one of `members`, a frame of distinct keys."""
+    return _look_up(rows, members, members.columns, "left_semi")
+
+
+def without_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose key is none of `members`, a frame of distinct keys."""
+    return _look_up(rows, members, members.columns, "left_anti")
+
+
+def join_aggregates(
+    rows: DataFrame, aggregates: Sequence[DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    """Left-join frames that have just been grouped by `keys`. A null key matches nothing.
 
+    Grouping has already partitioned them, so unless a key is hot only `rows` is shuffled, once.
+    """
+    rows, aggregates, keys = _split_hot_keys(rows, aggregates, keys)
+    for aggregate in aggregates:
+        rows = rows.join(aggregate.hint("merge"), keys, "left")
+    return rows.drop("_salt")
+
+
+def _look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    lookup = sized(lookup)
+    if is_small(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    rows, (lookup,), keys = _split_hot_keys(rows, [lookup], keys)
+    return join_null_safe(rows, lookup, keys, how).drop("_salt")
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def _split_hot_keys(
+    rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]
+) -> tuple[DataFrame, Sequence[DataFrame], list[str]]:
+    """The sides and keys of a join, with a further key `_salt` if any key of `rows` is hot."""
     hot_keys = _hot_keys(rows, keys)
-    if hot_keys.isEmpty():
-        return join_null_safe(rows, lookup, keys, "left")
+    if is_small(rows) or hot_keys.isEmpty():
+        return rows, lookups, list(keys)
+    hot_keys = materialize(hot_keys.orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = join_null_safe(side, F.broadcast(hot_keys), keys, "left")
         return marked.withColumn("_salt", salt).drop("_tasks")
 
     # The salt is a hash of the row, not random, so that a retried task routes rows the same way.
+    # The task's number goes into it because many rows can be alike in the few columns they carry.
     tasks = F.coalesce("_tasks", F.lit(1))
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    scattered = salted(rows, F.pmod(F.xxhash64(*hashable), tasks))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return join_null_safe(scattered, repeated, [*keys, "_salt"], "left").drop("_salt")
+    scattered = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), tasks))
+    repeated = [salted(lookup, F.explode(F.sequence(F.lit(0), tasks - 1))) for lookup in lookups]
+    return scattered, repeated, [*keys, "_salt"]
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that seem to have too many rows for one task, and the `_tasks` that each needs."""
+    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    share = min(1.0, _SAMPLED_PER_TASK / limit)
+    sample = rows.select(*keys).sample(fraction=share, seed=0)
+    needs = sample.groupBy(*keys).agg(F.ceil(F.count("*") / (share * limit)).alias("_tasks"))
+    return needs.where("_tasks > 1")

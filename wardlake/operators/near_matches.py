@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import flag_members
+from wardlake.operators.joins import only_members
 from wardlake.storage.scratch import materialize
 
 
@@ -26,10 +26,7 @@ def one_edit_pairs(frame: DataFrame, block: Sequence[str], text: str) -> DataFra
         .select(*block)
     )
     candidates = materialize(
-        flag_members(spellings, varied, "varied")
-        .where("varied")
-        .distinct()
-        .withColumn("id", F.monotonically_increasing_id())
+        only_members(spellings, varied).distinct().withColumn("id", F.monotonically_increasing_id())
     )
     pairs = _sharing_a_gap(candidates, block)
     for side in ("one", "other"):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import attach
-from wardlake.storage.scratch import reusable
+from wardlake.storage.scratch import materialize
 
 
 def sample_per_group(
@@ -19,7 +19,7 @@ def sample_per_group(
     are sorted. The chance that this leaves fewer than `size` is below exp(-100).
     """
     ticket = F.xxhash64(F.lit(seed), *frame.columns) / 2.0**64 + 0.5
-    rows = reusable(frame.select(*by, *columns, ticket.alias("ticket")))
+    rows = materialize(frame.select(*by, *columns, ticket.alias("ticket")))
     sizes = rows.groupBy(*by).agg(F.expr("count(*) AS group_size"))
     order = Window.partitionBy(*by).orderBy("ticket", *columns)
     return (

@@ -1,7 +1,9 @@
 """Bringing frames with different shapes and spellings to one schema."""
 
 import functools
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,41 +12,52 @@ from pyspark.sql.types import StructType
 from wardlake.functions.naming import standard_name
 
 
+class FlatColumn(NamedTuple):
+    """A field that is not a struct: its name with those of its parents, its SQL and its type."""
+
+    header: str
+    sql: str
+    kind: str
+
+
 def quoted(*path: str) -> str:
     """A column, or the path to a nested field, as SQL that allows any characters in the names."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in path)
 
 
-def _leaves(schema: StructType, parents: Sequence[str] = ()) -> Iterator[tuple[str, ...]]:
+def flat_columns(schema: StructType, parents: Sequence[str] = ()) -> list[FlatColumn]:
+    """All fields of a schema that are not structs, at any depth. Dots join nested names."""
+    columns = []
     for field in schema:
         path = (*parents, field.name)
         if isinstance(field.dataType, StructType):
-            yield from _leaves(field.dataType, path)
+            columns.extend(flat_columns(field.dataType, path))
         else:
-            yield path
-
+            columns.append(FlatColumn(".".join(path), quoted(*path), field.dataType.simpleString()))
+    return columns
 
-def flat_names(schema: StructType) -> list[str]:
-    """The names of all fields that are not structs, nested ones joined by dots."""
-    return [".".join(path) for path in _leaves(schema)]
-
-
-def standardize_columns(frame: DataFrame) -> DataFrame:
-    """Flatten structs at any depth and give every column its standard name.
 
-    `Name.Given` becomes `name_given`, and any alias of the patient key becomes `patient_id`.
+def standard_names(headers: Iterable[str]) -> list[str]:
+    """The standard spelling of each header.
 
     Raises:
         ValueError: If two columns would get the same name.
     """
-    paths = list(_leaves(frame.schema))
-    names = [standard_name(name) for name in flat_names(frame.schema)]
-    clashes = sorted({name for name in names if names.count(name) > 1})
+    names = [standard_name(header) for header in headers]
+    clashes = sorted(name for name, count in Counter(names).items() if count > 1)
     if clashes:
         raise ValueError(f"Several columns would be named {', '.join(clashes)}")
-    return frame.selectExpr(
-        *(f"{quoted(*path)} AS {quoted(name)}" for path, name in zip(paths, names))
-    )
+    return names
+
+
+def standardize_columns(frame: DataFrame) -> DataFrame:
+    """Flatten structs at any depth and give the columns their `standard_names`.
+
+    `Name.Given` becomes `name_given`, and any alias of the patient key becomes `patient_id`.
+    """
+    columns = flat_columns(frame.schema)
+    names = standard_names(column.header for column in columns)
+    return frame.selectExpr(*(f"{old.sql} AS {quoted(new)}" for old, new in zip(columns, names)))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

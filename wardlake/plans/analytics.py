@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import DIAGNOSES, LABS, LINKED_DATASETS, PATIENTS, VARIANTS, Dataset
-from wardlake.functions.clinical import icd10_block, icd10_chapter, is_high_risk, tracked_tests
+from wardlake.functions.clinical import icd10_block, icd10_chapter, tracked_tests
 from wardlake.functions.dates import (
     AGE_BUCKETS,
     DEFAULT_AS_OF,
@@ -19,9 +19,10 @@ from wardlake.functions.text import or_unknown
 from wardlake.operators.frequencies import Tally, tally
 from wardlake.operators.schema import stack
 from wardlake.operators.summaries import describe
-from wardlake.plans.labs import mark_outliers
+from wardlake.plans.labs import MEASUREMENT, mark_outliers
 from wardlake.plans.patients import read_merged_patients
-from wardlake.plans.risk import cohort_rows, read_unified_and_cohort
+from wardlake.plans.risk import read_cohort_rows
+from wardlake.plans.rollups import high_risk_variants
 from wardlake.sources.records import latest_ingest_date, read_arrivals, read_cleaned, read_values
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
@@ -58,9 +59,11 @@ def summarize_patients(patients: DataFrame, as_of: datetime.date = DEFAULT_AS_OF
 
 
 def summarize_labs(labs: DataFrame) -> DataFrame:
-    """A `stat` row for each test, and a `trend` row for each month of each tracked test."""
-    measured = labs.where("test_name IS NOT NULL AND test_value IS NOT NULL")
-    values = materialize(measured.select("test_name", "test_value", "collection_date"))
+    """A `stat` row for each test, and a `trend` row for each month of each tracked test.
+
+    Reads `labs` three times.
+    """
+    values = labs.where("test_name IS NOT NULL AND test_value IS NOT NULL")
     statistics = (
         mark_outliers(values)
         .groupBy("test_name")
@@ -96,7 +99,7 @@ def rank_chapters(diagnoses: DataFrame) -> DataFrame:
 
 def find_hotspots(variants: DataFrame) -> DataFrame:
     """The genes with the most measured high-risk variants, and their allele frequencies."""
-    high_risk = variants.where(is_high_risk("clinical_significance")).where("gene IS NOT NULL")
+    high_risk = high_risk_variants(variants).where("gene IS NOT NULL")
     quantiles = {"median": 0.5, "p25": 0.25, "p75": 0.75}
     return (
         describe(high_risk, "allele_frequency", ["gene"], quantiles)
@@ -123,7 +126,7 @@ def latest_delivery(
 
 def icd10_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every diagnosis code in use, with its ICD-10 chapter and its number of diagnoses."""
-    codes = read_cleaned(spark, data_dir, DIAGNOSES).groupBy("icd10_code").count()
+    codes = read_cleaned(spark, data_dir, DIAGNOSES, ["icd10_code"]).groupBy("icd10_code").count()
     return with_chapter(codes).selectExpr("icd10_code", "chapter", "count AS diagnosis_count")
 
 
@@ -141,7 +144,8 @@ def patient_summary(
 
 def lab_statistics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish statistics and outlier counts per lab test, with monthly trends."""
-    rows = summarize_labs(read_cleaned(spark, data_dir, LABS))
+    labs = read_cleaned(spark, data_dir, LABS, [*MEASUREMENT, "collection_date"])
+    rows = summarize_labs(materialize(labs))
     day = latest_delivery(spark, data_dir, [LABS])
     return publish_analytics(Lake.at(spark, lake_dir), "lab_statistics", rows, day)
 
@@ -157,7 +161,8 @@ def diagnosis_frequency(
 
 def variant_hotspots(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the five genes with the most pathogenic variants."""
-    rows = find_hotspots(read_cleaned(spark, data_dir, VARIANTS))
+    columns = ("gene", "clinical_significance", "allele_frequency")
+    rows = find_hotspots(read_cleaned(spark, data_dir, VARIANTS, columns))
     day = latest_delivery(spark, data_dir, [VARIANTS])
     return publish_analytics(Lake.at(spark, lake_dir), "variant_hotspots", rows, day)
 
@@ -166,6 +171,6 @@ def high_risk_patients(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Publish the high-risk cohort, with all that the unified table knows about its members."""
-    rows = cohort_rows(*read_unified_and_cohort(spark, data_dir))
+    rows = read_cohort_rows(spark, data_dir)
     day = latest_delivery(spark, data_dir, [PATIENTS, *LINKED_DATASETS])
     return publish_analytics(Lake.at(spark, lake_dir), "high_risk_patients", rows, day)

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import LABS, LINKED_DATASETS, PATIENTS
 from wardlake.functions.dates import DEFAULT_AS_OF, MAX_AGE, age_in_years
-from wardlake.operators.joins import flag_members
+from wardlake.operators.joins import flag_members, without_members
+from wardlake.operators.repeats import drop_repeats
 from wardlake.operators.schema import stack
 from wardlake.plans.analytics import latest_delivery, publish_analytics
 from wardlake.plans.labs import extreme_thresholds, mark_extremes
 from wardlake.plans.patients import patient_ids, read_merged_patients
 from wardlake.session import concurrently
-from wardlake.sources.records import Records, read_cleaned, read_records, with_dataset_names
+from wardlake.sources.records import read_cleaned, read_values, with_dataset_names
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import materialize
+from wardlake.storage.scratch import materialize, sized
 
 # Results that agree in these columns belong to the same visit.
 VISIT = ("patient_id", "test_name", "collection_date")
+FLAGGED_COLUMNS = ("lab_result_id", *VISIT, "test_value")
+
+CHECKED_FOR_ORPHANS_ONLY = tuple(dataset for dataset in LINKED_DATASETS if dataset is not LABS)
 
 # A patient cannot be identified without these.
 CRITICAL_FIELDS = ("patient_id", "date_of_birth")
@@ -30,18 +34,16 @@ def mark_orphans(rows: DataFrame, known_ids: DataFrame) -> DataFrame:
     return marked.selectExpr("* EXCEPT (is_known)", "NOT is_known AS is_orphan")
 
 
-def _judge_results(labs: DataFrame) -> DataFrame:
-    """Every lab result with the flags that need no patients: `is_extreme`, `is_duplicate_visit`."""
-    results = materialize(labs.select("lab_result_id", *VISIT, "test_value"))
-    repeated_visits = results.groupBy(*VISIT).count().where("count > 1").select(*VISIT)
-    marked = mark_extremes(results, extreme_thresholds(results))
-    return flag_members(marked, repeated_visits, "is_duplicate_visit")
-
-
 def flag_labs(labs: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Every lab result with `is_extreme`, `is_duplicate_visit`, `is_orphan` and `is_anomaly`."""
-    jobs = [lambda: _judge_results(labs), lambda: materialize(known_ids)]
-    return mark_orphans(*concurrently(labs.sparkSession, jobs)).withColumn(
+    """Every lab result with `is_extreme`, `is_duplicate_visit`, `is_orphan` and `is_anomaly`.
+
+    Reads `labs` three times.
+    """
+    repeated = labs.groupBy(*VISIT).count().where("count > 1").select(*VISIT)
+    jobs = [lambda: extreme_thresholds(labs), lambda: sized(repeated)]
+    thresholds, repeated = concurrently(labs.sparkSession, jobs)
+    marked = mark_extremes(labs.select(*FLAGGED_COLUMNS), thresholds)
+    return mark_orphans(flag_members(marked, repeated, "is_duplicate_visit"), known_ids).withColumn(
         "is_anomaly", F.expr("is_extreme OR is_duplicate_visit OR is_orphan")
     )
 
@@ -67,14 +69,23 @@ def _rule(
 
 def _findings(rows: DataFrame, *rules: Column) -> DataFrame:
     """One row for each rule that a record breaks, from a single pass over the records."""
-    broken = F.inline(F.array_compact(F.array(*rules)))
-    return rows.select("dataset", "patient_id", broken, F.expr("true AS is_anomaly"))
+    found = rows.select("dataset", "patient_id", F.inline(F.array(*rules)))
+    return found.where("field IS NOT NULL").withColumn("is_anomaly", F.lit(True))
 
 
 def find_anomalies(
-    patients: DataFrame, records: Records, as_of: datetime.date = DEFAULT_AS_OF
+    patients: DataFrame,
+    flagged_labs: DataFrame,
+    other_orphans: DataFrame,
+    as_of: datetime.date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The anomaly table over the merged patients and the records that are linked to them."""
+    """The anomaly table: one row for each record and rule that it breaks.
+
+    Args:
+        patients: The merged patients.
+        flagged_labs: The result of `flag_labs`.
+        other_orphans: `dataset` and `patient_id` of each orphan in `CHECKED_FOR_ORPHANS_ONLY`.
+    """
     impossible_age = _rule(
         ~age_in_years("date_of_birth", as_of).between(0, MAX_AGE),
         field="date_of_birth",
@@ -97,29 +108,33 @@ def find_anomalies(
     repeated = _rule(F.col("is_duplicate_visit"), "|".join(VISIT), "duplicate_visit")
     orphan = _rule(F.col("is_orphan"), "patient_id", "orphan_record", F.col("patient_id"))
 
-    others = {dataset: rows for dataset, rows in records.items() if dataset is not LABS}
-    people, labs, other_ids = concurrently(
-        patients.sparkSession,
-        [
-            lambda: materialize(patients.selectExpr("'unified' AS dataset", *CRITICAL_FIELDS)),
-            lambda: _judge_results(records[LABS]).withColumn("dataset", F.lit(LABS.name)),
-            lambda: materialize(with_dataset_names(others, "patient_id")),
-        ],
-    )
-    flagged = mark_orphans(stack([labs.drop("lab_result_id"), other_ids]), patient_ids(people))
-    anomalous = flagged.where("is_extreme OR is_duplicate_visit OR is_orphan")
+    people = patients.withColumn("dataset", F.lit("unified"))
+    labs = flagged_labs.where("is_anomaly").withColumn("dataset", F.lit(LABS.name))
     return stack(
         [
             _findings(people, impossible_age, unidentified),
-            _findings(anomalous, extreme, repeated, orphan),
+            _findings(labs, extreme, repeated, orphan),
+            _findings(other_orphans.withColumn("is_orphan", F.lit(True)), orphan),
         ]
     )
 
 
+def _read_checked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The merged patients of a data folder, their ids, and its lab results with their flags."""
+
+    def read_patients() -> tuple[DataFrame, DataFrame]:
+        patients = materialize(read_merged_patients(spark, data_dir).select(*CRITICAL_FIELDS))
+        return patients, sized(patient_ids(patients))
+
+    labs = read_cleaned(spark, data_dir, LABS, FLAGGED_COLUMNS)
+    (patients, known_ids), labs = concurrently(spark, [read_patients, lambda: materialize(labs)])
+    return patients, known_ids, flag_labs(labs, known_ids)
+
+
 def flag_lab_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lab result, flagged in place as extreme, part of a repeated visit, or an orphan."""
-    known_ids = patient_ids(read_merged_patients(spark, data_dir))
-    return flag_labs(read_cleaned(spark, data_dir, LABS), known_ids)
+    *_, flagged_labs = _read_checked(spark, data_dir)
+    return flagged_labs
 
 
 def anomaly_detection(
@@ -129,7 +144,9 @@ def anomaly_detection(
     as_of: datetime.date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Publish the anomaly table, with one row for each record and rule that it breaks."""
-    records = read_records(spark, data_dir, LINKED_DATASETS)
-    rows = find_anomalies(read_merged_patients(spark, data_dir), records, as_of)
+    patients, known_ids, flagged_labs = _read_checked(spark, data_dir)
+    others = {d: read_values(spark, data_dir, d, ["patient_id"]) for d in CHECKED_FOR_ORPHANS_ONLY}
+    orphans = drop_repeats(without_members(with_dataset_names(others, "*"), known_ids))
+    rows = find_anomalies(patients, flagged_labs, orphans, as_of)
     day = latest_delivery(spark, data_dir, [PATIENTS, *LINKED_DATASETS])
     return publish_analytics(Lake.at(spark, lake_dir), "anomaly_detection", rows, day)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LABS, RECORD_DATASETS, VARIANTS
-from wardlake.plans.refinement import read_counted, with_full_partition, with_layout
+from wardlake.plans.refinement import with_full_partition, with_layout
 from wardlake.sources.partitions import read_latest, stored_dates
-from wardlake.sources.records import Records, read_cleaned, with_dataset_names
+from wardlake.sources.records import Records, read_cleaned, read_counted, with_dataset_names
 from wardlake.storage.keyed import KeyedTable
 from wardlake.storage.lake import Lake
 
@@ -39,7 +39,8 @@ def latest_batch_metrics(
 ) -> DataFrame:
     """Log the counters of every batch, and return each dataset's newest entry with its totals."""
     lake = Lake.at(spark, lake_dir)
-    log_batches(lake, {d: read_counted(spark, data_dir, d) for d in RECORD_DATASETS})
+    columns = ("ingest_date", "source_file")
+    log_batches(lake, {d: read_counted(spark, data_dir, d, columns) for d in RECORD_DATASETS})
     history = batch_history(lake).read()
     entry = F.struct(*history.drop("dataset").columns)
     return (

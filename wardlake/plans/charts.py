@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.datasets import DIAGNOSES, LABS, VARIANTS
-from wardlake.functions.clinical import TRACKED_TESTS, significance_class, tracked_tests
+from wardlake.functions.clinical import TRACKED_TESTS, is_tracked, significance_class, tracked_tests
 from wardlake.functions.dates import DEFAULT_AS_OF, MAX_AGE, age_in_years
 from wardlake.operators.frequencies import tally
 from wardlake.operators.sampling import sample_per_group
 from wardlake.operators.schema import named_values, stack
 from wardlake.operators.summaries import histogram
 from wardlake.plans.analytics import by_sex, rank_chapters
+from wardlake.plans.labs import MEASUREMENT
 from wardlake.plans.patients import read_merged_patients
 from wardlake.plans.risk import cohort_rows, read_cohort
+from wardlake.session import concurrently
 from wardlake.sources.records import read_cleaned, read_values
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
@@ -22,6 +24,7 @@ from wardlake.storage.scratch import materialize
 POINTS_PER_CLASS = 1000
 
 _POINT = ("variant_id", "allele_frequency", "read_depth")
+_PLOTTED = (*_POINT, "clinical_significance")
 
 
 def age_bins(patients: DataFrame, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
@@ -32,7 +35,8 @@ def age_bins(patients: DataFrame, as_of: datetime.date = DEFAULT_AS_OF) -> DataF
 
 def lab_bins(labs: DataFrame) -> DataFrame:
     """A histogram of each tracked test, with its normal range."""
-    values = labs.select(F.explode(tracked_tests("test_name")).alias("test"), "test_value")
+    tracked = labs.where(is_tracked("test_name"))
+    values = tracked.select(F.explode(tracked_tests("test_name")).alias("test"), "test_value")
     ranges = named_values({test: F.lit(list(bounds)) for test, bounds in TRACKED_TESTS.items()})
     bounds = F.try_element_at(ranges, "test")
     return histogram(values, "test_value", ["test"]).withColumns(
@@ -86,7 +90,7 @@ def chart_lab_histograms(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Publish the histograms of HbA1c and creatinine."""
-    bins = lab_bins(read_cleaned(spark, data_dir, LABS))
+    bins = lab_bins(read_cleaned(spark, data_dir, LABS, MEASUREMENT))
     return Lake.at(spark, lake_dir).chart("lab_histograms").replace(bins)
 
 
@@ -94,7 +98,7 @@ def chart_variant_scatter(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Publish all points of the genomics chart."""
-    points = variant_points(read_cleaned(spark, data_dir, VARIANTS))
+    points = variant_points(read_cleaned(spark, data_dir, VARIANTS, _PLOTTED))
     return Lake.at(spark, lake_dir).chart("variant_scatter").replace(points)
 
 
@@ -102,14 +106,18 @@ def sample_variant_scatter(
     spark: SparkSession, data_dir: str, size: int = POINTS_PER_CLASS, seed: int = 0
 ) -> DataFrame:
     """A repeatable sample of the genomics chart's points for each class, small enough to draw."""
-    variants = _plottable(read_cleaned(spark, data_dir, VARIANTS))
+    # The fingerprints stay, so that different calls on the same point are drawn independently.
+    variants = _plottable(read_values(spark, data_dir, VARIANTS, _PLOTTED).distinct())
     sample = sample_per_group(variants, ["significance_class"], _POINT, size, seed)
     return sample.withColumnRenamed("group_size", "class_size")
 
 
 def chart_bar_series(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the bars for sex, diagnosis chapters, and high-risk against other patients."""
-    patients = materialize(read_merged_patients(spark, data_dir).select("patient_id", "sex"))
+    merged = read_merged_patients(spark, data_dir).select("patient_id", "sex")
+    patients, cohort = concurrently(
+        spark, [lambda: materialize(merged), lambda: read_cohort(spark, data_dir)]
+    )
     chapters = rank_chapters(read_values(spark, data_dir, DIAGNOSES))
-    bars = bar_series(patients, chapters, cohort_rows(patients, read_cohort(spark, data_dir)))
+    bars = bar_series(patients, chapters, cohort_rows(patients, cohort))
     return Lake.at(spark, lake_dir).chart("bar_series").replace(bars)

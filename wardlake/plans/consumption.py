@@ -10,51 +10,64 @@ from wardlake.datasets import LABS, NOTES, RECORD_DATASETS, Dataset
 from wardlake.functions.clinical import rule_category
 from wardlake.functions.text import or_unknown, parse_flag
 from wardlake.operators.frequencies import ALL
+from wardlake.operators.repeats import count_copies
+from wardlake.operators.schema import stack
 from wardlake.plans.refinement import with_layout
 from wardlake.session import for_each
-from wardlake.sources.records import Records, read_cleaned, read_records, with_dataset_names
+from wardlake.sources.records import Columns, Records, read_cleaned, read_values, with_dataset_names
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import reusable
 
 # The Y/N columns that become booleans.
 FLAG_COLUMNS = ("is_primary", "is_addendum")
 
 
-def for_consumption(cleaned: DataFrame, dataset: Dataset) -> DataFrame:
-    """Cleaned rows with booleans for their Y/N flags, and notes with their `standard_category`."""
-    changes = {name: parse_flag(name) for name in FLAG_COLUMNS if name in dataset.columns}
-    if dataset is NOTES:
-        changes["standard_category"] = rule_category("note_category")
-    return cleaned.withColumns(changes) if changes else cleaned
+def with_booleans(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows with booleans in the place of whichever Y/N flags they have."""
+    flags = {name: parse_flag(name) for name in FLAG_COLUMNS if name in cleaned.columns}
+    return cleaned.withColumns(flags) if flags else cleaned
 
 
 def read_consumable(
-    spark: SparkSession, data_dir: str, dataset: Dataset, optional: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    dataset: Dataset,
+    columns: Columns = (),
+    optional: bool = False,
 ) -> DataFrame:
-    """A delivered dataset as the consumption zone would hold it, without publishing it."""
-    return for_consumption(read_cleaned(spark, data_dir, dataset, optional), dataset)
+    """`read_cleaned` with the types of the consumption zone, without publishing anything."""
+    return with_booleans(read_cleaned(spark, data_dir, dataset, columns, optional))
 
 
 def publish_records(
-    lake: Lake, cleaned: Records, days: Sequence[datetime.date] | None = None
-) -> dict[Dataset, DataFrame]:
-    """Publish cleaned datasets, log their rows before and after, and return them as stored.
+    lake: Lake, counted: Records, days: Sequence[datetime.date] | None = None
+) -> Records:
+    """Publish cleaned datasets with booleans and standard note categories; return them as stored.
 
-    With `days`, only those ingest dates are replaced. The log covers all dates either way.
+    With `days`, only those ingest dates are replaced.
     """
-    cleaned = for_each(lake.spark, cleaned, lambda dataset: reusable(cleaned[dataset]))
 
     def publish(dataset: Dataset) -> DataFrame:
-        rows = with_layout(for_consumption(cleaned[dataset], dataset), dataset)
+        rows = with_layout(with_booleans(counted[dataset]), dataset)
+        if dataset is NOTES:
+            rows = rows.withColumn("standard_category", rule_category("note_category"))
         return lake.consumption(dataset).replace_dates(rows, days)
 
-    stored = for_each(lake.spark, cleaned, publish)
-    before = with_dataset_names(cleaned).withColumn("stored", F.lit(False))
-    after = with_dataset_names(stored).withColumn("stored", F.lit(True))
-    counts = ("count_if(NOT stored) AS rows_before", "count_if(stored) AS rows_after")
-    totals = before.union(after).groupBy("dataset").agg(*map(F.expr, counts))
-    lake.log("transformation").replace(totals)
-    return stored
+    return for_each(lake.spark, counted, publish)
+
+
+def log_publication(lake: Lake, sources: Records, stored: Records) -> None:
+    """Log each dataset's delivered `rows_before`, and its published `repeats` and `rows_after`.
+
+    Both sides say how many delivered `copies` a row stands for. No row was lost if the last two
+    figures, which are read from what is stored, add up to the first.
+    """
+    before = with_dataset_names(sources, "copies").withColumnRenamed("copies", "rows_before")
+    after = with_dataset_names(stored, "copies").selectExpr(
+        "dataset", "copies - 1 AS repeats", "1 AS rows_after"
+    )
+    figures = ("rows_before", "repeats", "rows_after")
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures)
+    lake.log("transformation").replace(stack([before, after]).groupBy("dataset").agg(*totals))
 
 
 def publish_consumption_zone(
@@ -64,8 +77,11 @@ def publish_consumption_zone(
 
     The segment is the test for labs and the standard category for notes.
     """
-    cleaned = read_records(spark, data_dir, RECORD_DATASETS)
-    rows = with_dataset_names(publish_records(Lake.at(spark, lake_dir), cleaned), "*")
+    lake = Lake.at(spark, lake_dir)
+    values = {dataset: read_values(spark, data_dir, dataset) for dataset in RECORD_DATASETS}
+    stored = publish_records(lake, {d: count_copies(values[d]) for d in values})
+    log_publication(lake, {d: values[d].selectExpr("1L AS copies") for d in values}, stored)
+    rows = with_dataset_names(stored, "*")
     test = F.when(rows["dataset"] == LABS.name, or_unknown("test_name"))
     segments = rows.withColumns(
         {

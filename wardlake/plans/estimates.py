@@ -10,6 +10,7 @@ from wardlake.operators.fences import is_outside, with_fences
 from wardlake.operators.joins import attach
 from wardlake.operators.quantiles import QUARTILES
 from wardlake.plans.analytics import with_chapter
+from wardlake.plans.labs import MEASUREMENT
 from wardlake.sources.records import (
     Records,
     ingest_dates,
@@ -19,7 +20,7 @@ from wardlake.sources.records import (
 )
 from wardlake.storage.keyed import KeyedTable
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import reusable
+from wardlake.storage.scratch import materialize
 
 # An estimated quantile is off by at most 1 / QUANTILE_ACCURACY of the values, in rank.
 QUANTILE_ACCURACY = 2000
@@ -70,8 +71,7 @@ def estimate_growth(sketches: DataFrame) -> DataFrame:
 
 def approx_lab_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of each lab test, and the exact number of values outside their fences."""
-    labs = read_cleaned(spark, data_dir, LABS)
-    values = reusable(labs.select("test_name", "test_value").dropna())
+    values = materialize(read_cleaned(spark, data_dir, LABS, MEASUREMENT).dropna())
     found = F.percentile_approx("test_value", list(QUARTILES.values()), QUANTILE_ACCURACY)
     quartiles = values.groupBy("test_name").agg(
         F.expr("count(*) AS value_count"),
@@ -91,8 +91,9 @@ def approx_chapter_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     The subtotals are unions of the sketches below them, so the rows are read only once.
     """
     sketch = F.hll_sketch_agg("patient_id", SKETCH_BITS).alias("sketch")
+    diagnoses = read_cleaned(spark, data_dir, DIAGNOSES, ["icd10_code", "severity", "patient_id"])
     cells = (
-        with_chapter(read_cleaned(spark, data_dir, DIAGNOSES))
+        with_chapter(diagnoses)
         .groupBy("chapter", or_unknown("severity").alias("severity"))
         .agg(F.expr("count(*) AS diagnoses"), sketch)
     )

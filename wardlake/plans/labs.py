@@ -12,9 +12,10 @@ from wardlake.operators.joins import attach
 from wardlake.operators.quantiles import QUARTILES, exact_quantiles
 from wardlake.operators.trimming import trim_outliers
 from wardlake.sources.records import read_cleaned, read_table
-from wardlake.storage.scratch import reusable
+from wardlake.storage.scratch import materialize
 
-RESULT_COLUMNS = ("lab_result_id", "patient_id", "test_name", "test_value")
+MEASUREMENT = ("test_name", "test_value")
+RESULT_COLUMNS = ("lab_result_id", "patient_id", *MEASUREMENT)
 
 DELAY_QUANTILES = {"median_days": 0.5, "p95_days": 0.95, "p99_days": 0.99}
 
@@ -67,27 +68,26 @@ def grade_against_ranges(labs: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def mark_lab_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lab result, with its test's interquartile fences and whether it lies outside them."""
-    labs = reusable(read_cleaned(spark, data_dir, LABS).select(*RESULT_COLUMNS))
+    labs = materialize(read_cleaned(spark, data_dir, LABS, RESULT_COLUMNS))
     return mark_outliers(labs).drop("median")
 
 
 def lab_reference_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lab result, graded low, normal or high against its test's normal range."""
-    labs = read_cleaned(spark, data_dir, LABS).select(*RESULT_COLUMNS)
+    labs = read_cleaned(spark, data_dir, LABS, RESULT_COLUMNS)
     return grade_against_ranges(labs, read_table(spark, data_dir, "lab_reference_ranges"))
 
 
 def iterated_lab_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal limits per test that error codes and slips cannot stretch: see `trim_outliers`."""
-    labs = read_cleaned(spark, data_dir, LABS).where("test_name IS NOT NULL")
+    labs = read_cleaned(spark, data_dir, LABS, MEASUREMENT).dropna()
     return trim_outliers(labs, "test_value", ["test_name"])
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per laboratory, the days from collection to delivery: how long incremental jobs must wait."""
-    delays = read_cleaned(spark, data_dir, LABS).withColumns(
-        {"site_name": or_unknown("site_name"), "days": F.datediff("ingest_date", "collection_date")}
-    )
+    site, days = or_unknown("site_name"), F.datediff("ingest_date", "collection_date")
+    delays = read_cleaned(spark, data_dir, LABS, [site.alias("site_name"), days.alias("days")])
     spread = exact_quantiles(delays, "days", ["site_name"], {**DELAY_QUANTILES, "longest": 1.0})
     return spread.selectExpr(
         "site_name", "value_count AS result_count", *DELAY_QUANTILES, "INT(longest) AS max_days"

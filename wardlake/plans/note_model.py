@@ -88,8 +88,9 @@ def note_category_model(
 ) -> DataFrame:
     """Train and store the model, classify every note, and log the accuracy on held-out notes."""
     lake = Lake.at(spark, lake_dir)
-    notes = with_split(read_cleaned(spark, data_dir, NOTES), test_from)
-    notes = materialize(notes.select("note_id", "note_category", "expected_category", "split"))
+    columns = ("note_id", "note_category", "expected_category", "ingest_date")
+    notes = with_split(read_cleaned(spark, data_dir, NOTES, columns), test_from)
+    notes = materialize(notes.drop("ingest_date"))
     train_classifier(lake, notes.where("split = 'train'"))
     classified = lake.table("consumption/note_predictions").replace(classify(lake, notes))
     lake.log("note_model_accuracy").replace(

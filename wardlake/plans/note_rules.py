@@ -37,17 +37,21 @@ def apply_labels(notes: DataFrame, labels: DataFrame, origin: str) -> DataFrame:
     return decided.drop("label")
 
 
+def read_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `note_id` and the title, `note_category`, of every cleaned note."""
+    return read_cleaned(spark, data_dir, NOTES, ["note_id", "note_category"])
+
+
 def note_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note with the standard category that the keyword rules give its title."""
-    notes = read_cleaned(spark, data_dir, NOTES).select("note_id", "note_category")
+    notes = read_titles(spark, data_dir)
     return notes.withColumn("standard_category", rule_category("note_category"))
 
 
 def note_category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note with its category from `category_overrides`, or else from the keyword rules."""
-    notes = read_cleaned(spark, data_dir, NOTES).select("note_id", "note_category")
     overrides = current_overrides(read_table(spark, data_dir, "category_overrides"))
-    return apply_labels(notes, overrides, "lookup")
+    return apply_labels(read_titles(spark, data_dir), overrides, "lookup")
 
 
 def note_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def note_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     On its diagonal, `share_of_expected` is the recall and `share_of_predicted` the precision.
     """
-    notes = read_cleaned(spark, data_dir, NOTES)
+    notes = read_cleaned(spark, data_dir, NOTES, ["note_category", "expected_category"])
     cells = (
         notes.where(notes["expected_category"].isin(*NOTE_CATEGORIES))
         .groupBy("expected_category", rule_category("note_category").alias("standard_category"))

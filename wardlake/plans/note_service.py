@@ -16,14 +16,12 @@ from http.client import HTTPException
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.datasets import NOTES
 from wardlake.functions.clinical import NOTE_CATEGORIES
 from wardlake.functions.values import trimmed
 from wardlake.operators.schema import empty_frame
-from wardlake.plans.note_rules import apply_labels
-from wardlake.sources.records import read_cleaned
+from wardlake.plans.note_rules import apply_labels, read_titles
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import reusable
+from wardlake.storage.scratch import materialize
 
 # Takes a title and returns the model's reply, or None if the model could not be reached.
 Labeller = Callable[[str], str | None]
@@ -96,7 +94,7 @@ def label_with_model(
         return cache.read() if cache.exists() else empty_frame(lake.spark, _REPLY_SCHEMA)
 
     if labeller:
-        notes = reusable(notes)
+        notes = materialize(notes)
         titles = notes.select("note_category").dropna().distinct()
         new_titles = titles.join(replies(), "note_category", "left_anti")
         cache.put(ask_model(new_titles, labeller, connections))
@@ -111,6 +109,6 @@ def note_category_llm(
     labeller: Labeller | None = None,
 ) -> DataFrame:
     """Every note with its category from the language model, or else from the keyword rules."""
-    notes = read_cleaned(spark, data_dir, NOTES).select("note_id", "note_category")
+    notes = read_titles(spark, data_dir)
     labeller = labeller or ChatLabeller.from_settings(spark)
     return label_with_model(Lake.at(spark, lake_dir), notes, labeller)

@@ -1,69 +1,60 @@
 """Validation: whether records find their patients, and the report of all quality signals."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import ALL_DATASETS, LINKED_DATASETS, PATIENTS, Dataset
+from wardlake.datasets import ALL_DATASETS, LINKED_DATASETS
+from wardlake.operators.joins import without_members
+from wardlake.operators.repeats import FINGERPRINT, drop_repeats
 from wardlake.operators.schema import stack
+from wardlake.plans.anomalies import mark_orphans
 from wardlake.plans.ingestion import find_schema_drift, schema_mismatches
-from wardlake.plans.patients import merge_registrations, patient_ids, read_merged_patients
-from wardlake.plans.profiles import profile_files
+from wardlake.plans.patients import patient_ids, read_merged_patients
+from wardlake.plans.profiles import NULL_PROFILE, read_profile
 from wardlake.plans.refinement import (
     COUNTERS,
     count_cleaning,
-    read_counted,
     store_cleaning_metrics,
     total_cleaning,
 )
 from wardlake.plans.reports import report_header
-from wardlake.session import concurrently, for_each
-from wardlake.sources.records import Records, read_records, read_values, with_dataset_names
+from wardlake.session import concurrently
+from wardlake.sources.records import Records, read_values, with_dataset_names
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 
 
-def count_orphans(records: Records, known_ids: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per dataset and group: `row_count`, `orphan_rows`, and the distinct unknown `orphan_ids`.
+def find_orphan_ids(records: Records, patients: DataFrame) -> DataFrame:
+    """Each `dataset`, `source_file` and `patient_id` in it that none of `patients` has, once."""
+    named = with_dataset_names(records, "source_file", "patient_id").where("patient_id IS NOT NULL")
+    return materialize(without_members(named, patient_ids(patients)).distinct())
 
-    Rows are counted by id first, so that even a hot id is looked up only once per group.
-    """
-    keys = ["dataset", *by]
-    ids = with_dataset_names(records, *by, "patient_id").groupBy(*keys, "patient_id").count()
-    return (
-        ids.join(known_ids.withColumn("is_known", F.lit(True)), "patient_id", "left")
-        .withColumn("is_orphan", F.isnull("is_known"))
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(is_orphan, count, 0)) AS orphan_rows"),
-            F.expr("count(patient_id) FILTER (WHERE is_orphan) AS orphan_ids"),
-        )
-    )
+
+def count_orphan_ids(orphans: DataFrame) -> DataFrame:
+    """For each dataset that has any, the number of distinct `orphan_ids` over all its files."""
+    return orphans.groupBy("dataset").agg(F.expr("count(DISTINCT patient_id) AS orphan_ids"))
 
 
-def publish_quality_report(lake: Lake, counted: Records, patients: DataFrame) -> DataFrame:
-    """Write the quality report from cleaned rows, merged patients and the lake's stored logs.
+def publish_quality_report(lake: Lake, profile: DataFrame, orphans: DataFrame) -> DataFrame:
+    """Write the quality report from `profile_files`, `find_orphan_ids` and the lake's stored logs.
 
     The report is one JSON Lines table, as most sections grow with the number of files. Each line
     has `generated`, a `section`, and its entry under that section's name. A section whose log is
     absent has no lines.
     """
-    linked = {dataset: counted[dataset] for dataset in LINKED_DATASETS}
-    known_ids = materialize(patient_ids(patients))
     sections = {
-        "null_profile": profile_files(counted),
-        "orphan_records": count_orphans(linked, known_ids),
+        "null_profile": profile.select(*NULL_PROFILE),
+        "orphan_records": count_orphan_ids(orphans),
     }
     if lake.ledger.exists():
         sections["ingestion"] = lake.log("ingestion").read_batch()
         sections["schema_mismatches"] = find_schema_drift(lake.ledger.read())
     if lake.log("cleaning").exists():
         sections["cleaning"] = lake.log("cleaning").read().drop("processed_at")
-        orphans = count_orphans(linked, known_ids, ["source_file"])
         sections["source_files"] = _rate_files(lake.log("cleaning_files").read(), orphans)
-    generated = report_header(with_dataset_names(counted, "received_at")).first()["generated"]
+    generated = report_header(profile).first()["generated"]
     return lake.report("data_quality").replace(_as_lines(sections, generated))
 
 
@@ -78,7 +69,7 @@ def _rate_files(counters: DataFrame, orphans: DataFrame) -> DataFrame:
         .groupBy("dataset", "source_file")
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in COUNTERS),
-            F.expr("coalesce(sum(orphan_ids), 0) AS orphan_records_found"),
+            F.expr("count(patient_id) AS orphan_records_found"),
         )
     )
 
@@ -91,13 +82,6 @@ def _as_lines(sections: Mapping[str, DataFrame], generated: str | None) -> DataF
     ).select(stamp, "*")
 
 
-def _only_gaps(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Rows with the keys that the report groups by, and of other values only their presence."""
-    keys = {"patient_id", *dataset.median_keys}
-    values = [name for name in dataset.columns if name not in keys]
-    return rows.withColumns({name: F.when(F.isnotnull(name), True) for name in values})
-
-
 def total_quality(cleaning: DataFrame, orphans: DataFrame, drift: DataFrame) -> DataFrame:
     """The four headline totals, from cleaning counters, orphans per dataset and schema drift."""
     drifting = drift.select("dataset").distinct().selectExpr("1L AS schema_mismatches")
@@ -107,12 +91,40 @@ def total_quality(cleaning: DataFrame, orphans: DataFrame, drift: DataFrame) ->
     return totals.unpivot([], None, "metric", "value")
 
 
+def _examine(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The file profile, the sizes of the merged patients, and the orphan ids of a data folder."""
+
+    def match_records() -> tuple[DataFrame, DataFrame]:
+        merged = read_merged_patients(spark, data_dir).select("patient_id", "merged_rows")
+        merged = materialize(merged)
+        records = {dataset: read_values(spark, data_dir, dataset) for dataset in LINKED_DATASETS}
+        return merged, find_orphan_ids(records, merged)
+
+    profile = read_profile(spark, data_dir, ALL_DATASETS)
+    (merged, orphans), profile = concurrently(spark, [match_records, lambda: materialize(profile)])
+    return profile, merged, orphans
+
+
 def orphan_ids_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and ingest date: orphan rows and ids, and the share that finds its patient."""
     known_ids = patient_ids(read_merged_patients(spark, data_dir))
-    records = read_records(spark, data_dir, LINKED_DATASETS)
-    return count_orphans(records, known_ids, ["ingest_date"]).withColumn(
-        "hit_rate", F.expr("(row_count - orphan_rows) / row_count")
+    columns = ("ingest_date", "patient_id")
+    records = {d: read_values(spark, data_dir, d, columns) for d in LINKED_DATASETS}
+    marked = mark_orphans(with_dataset_names(records, *columns, *FINGERPRINT), known_ids)
+    per_id = (
+        drop_repeats(marked)
+        .withColumn("patient_id", F.expr("IF(is_orphan, patient_id, NULL)"))
+        .groupBy("dataset", *columns, "is_orphan")
+        .count()
+    )
+    return (
+        per_id.groupBy("dataset", "ingest_date")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(IF(is_orphan, count, 0)) AS orphan_rows"),
+            F.expr("count(patient_id) AS orphan_ids"),
+        )
+        .withColumn("hit_rate", F.expr("(row_count - orphan_rows) / row_count"))
     )
 
 
@@ -121,29 +133,15 @@ def data_quality_report(
 ) -> DataFrame:
     """Store the cleaning metrics, write the quality report, and return its rows per source file."""
     lake = Lake.at(spark, lake_dir)
-
-    def clean(dataset: Dataset) -> DataFrame:
-        rows = read_counted(spark, data_dir, dataset)
-        return materialize(rows if dataset is PATIENTS else _only_gaps(rows, dataset))
-
-    counted = for_each(spark, ALL_DATASETS, clean)
-    patients = materialize(merge_registrations(counted[PATIENTS]))
-    store_cleaning_metrics(lake, count_cleaning(counted), patients)
-    return report_section(publish_quality_report(lake, counted, patients), "source_files")
+    profile, merged, orphans = _examine(spark, data_dir)
+    store_cleaning_metrics(lake, count_cleaning(profile), merged)
+    return report_section(publish_quality_report(lake, profile, orphans), "source_files")
 
 
 def quality_overview(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the overview chart's table: gaps filled, repeats, orphan ids, drifting datasets."""
-    counted = {dataset: read_counted(spark, data_dir, dataset) for dataset in ALL_DATASETS}
-    patients, files, drift = concurrently(
-        spark,
-        [
-            lambda: materialize(merge_registrations(counted[PATIENTS])),
-            lambda: materialize(count_cleaning(counted)),
-            lambda: schema_mismatches(spark, data_dir),
-        ],
-    )
-    linked = {dataset: read_values(spark, data_dir, dataset) for dataset in LINKED_DATASETS}
-    orphans = count_orphans(linked, patient_ids(patients))
-    totals = total_quality(total_cleaning(files, patients), orphans, drift)
+    jobs = [lambda: _examine(spark, data_dir), lambda: schema_mismatches(spark, data_dir)]
+    (profile, merged, orphans), drift = concurrently(spark, jobs)
+    cleaning = total_cleaning(count_cleaning(profile), merged)
+    totals = total_quality(cleaning, count_orphan_ids(orphans), drift)
     return Lake.at(spark, lake_dir).chart("quality_overview").replace(totals)

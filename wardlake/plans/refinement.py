@@ -18,11 +18,11 @@ from wardlake.datasets import (
 )
 from wardlake.functions.dates import format_seconds, utc_now
 from wardlake.functions.naming import folder_name, partition_value
-from wardlake.operators.cleaning import count_copies
-from wardlake.operators.imputation import count_fillable, impute, imputed_cells
+from wardlake.operators.imputation import impute, imputed_cells
 from wardlake.operators.schema import stack
-from wardlake.plans.patients import count_merged, merge_registrations
-from wardlake.sources.records import Records, read_cleaned, read_values, with_dataset_names
+from wardlake.plans.patients import count_merged, read_merged_patients
+from wardlake.plans.profiles import read_profile
+from wardlake.sources.records import read_cleaned, read_counted
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 
@@ -41,11 +41,6 @@ def with_full_partition(labs: DataFrame) -> DataFrame:
     return labs.withColumn("test_partition", partition_value("test_name"))
 
 
-def read_counted(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """A dataset's cleaned rows, each with the number of `copies` that were delivered."""
-    return count_copies(read_values(spark, data_dir, dataset))
-
-
 def write_refined(
     lake: Lake,
     dataset: Dataset,
@@ -72,13 +67,13 @@ def count_refined(refined: DataFrame, file_key: str, *further: Column) -> DataFr
     )
 
 
-def count_cleaning(counted: Records) -> DataFrame:
-    """The `COUNTERS` that refining would give for each file, without refining anything."""
-    files = {dataset: count_fillable(rows, dataset) for dataset, rows in counted.items()}
-    return (
-        with_dataset_names(files, "*")
-        .withColumn("duplicates_removed", F.expr("rows_in - rows_out"))
-        .select("dataset", "source_file", *COUNTERS)
+def count_cleaning(profile: DataFrame) -> DataFrame:
+    """The `COUNTERS` that refining would give for each profiled file, without refining anything."""
+    return profile.groupBy("dataset", "source_file").agg(
+        F.expr("max(row_count) AS rows_in"),
+        F.expr("max(row_count - duplicate_rows) AS rows_out"),
+        F.expr("max(duplicate_rows) AS duplicates_removed"),
+        F.expr("sum(fillable_cells) AS nulls_handled"),
     )
 
 
@@ -146,6 +141,6 @@ def refine_notes(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 def cleaning_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rows in and out, repeats removed and gaps filled, for each dataset and the patient merge."""
     lake = Lake.at(spark, lake_dir)
-    counted = {dataset: read_counted(spark, data_dir, dataset) for dataset in ALL_DATASETS}
-    store_cleaning_metrics(lake, count_cleaning(counted), merge_registrations(counted[PATIENTS]))
+    files = count_cleaning(read_profile(spark, data_dir, ALL_DATASETS))
+    store_cleaning_metrics(lake, files, read_merged_patients(spark, data_dir))
     return lake.log("cleaning").read().drop("processed_at")

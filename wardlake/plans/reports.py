@@ -14,11 +14,11 @@ from wardlake.operators.joins import attach
 from wardlake.operators.schema import stack
 from wardlake.plans.consumption import read_consumable
 from wardlake.plans.report_metrics import REPORTS, registration_metrics, unified_metrics
-from wardlake.plans.unified import read_unified
+from wardlake.plans.unified import RISK_COUNTS, build_unified, read_patients_and_records
 from wardlake.session import for_each
 from wardlake.sources.records import read_arrivals
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import materialize, reusable
+from wardlake.storage.scratch import materialize
 
 # A report with more entries than this is stored as several documents, numbered by `page`.
 ENTRIES_PER_DOCUMENT = 10_000
@@ -111,9 +111,9 @@ def publish_file_reports(lake: Lake, dataset: Dataset, rows: DataFrame) -> DataF
     return index.select(F.lit(dataset.name).alias("dataset"), *columns)
 
 
-def _report_input(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    rows = read_consumable(spark, data_dir, dataset)
-    return materialize(rows.select(*REPORTS[dataset].columns, "source_file", "received_at"))
+def _report_input(spark: SparkSession, data_dir: str, dataset: Dataset, *by: str) -> DataFrame:
+    columns = (*by, *REPORTS[dataset].columns, "received_at")
+    return materialize(read_consumable(spark, data_dir, dataset, columns))
 
 
 def _report_on(lake: Lake, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -155,7 +155,7 @@ def report_patients(
 ) -> DataFrame:
     """Publish the report on registrations before merging."""
     columns = ("sex", "blood_group", "site", "date_of_birth", "received_at")
-    rows = materialize(read_consumable(spark, data_dir, PATIENTS).select(*columns))
+    rows = materialize(read_consumable(spark, data_dir, PATIENTS, columns))
     return publish_patient_report(Lake.at(spark, lake_dir), rows, as_of)
 
 
@@ -166,7 +166,9 @@ def report_unified(
     as_of: datetime.date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Publish the report on the unified patient table."""
-    unified = reusable(read_unified(spark, data_dir, [LABS, VARIANTS]))
+    unified = build_unified(*read_patients_and_records(spark, data_dir, [LABS, VARIANTS]))
+    columns = ("site", "date_of_birth", *RISK_COUNTS, "high_risk_patient")
+    unified = materialize(unified.select(*columns))
     arrivals = read_arrivals(spark, data_dir, [PATIENTS, LABS, VARIANTS])
     return publish_unified_report(Lake.at(spark, lake_dir), unified, arrivals, as_of)
 
@@ -178,6 +180,7 @@ def reports_per_source_file(
     lake = Lake.at(spark, lake_dir)
 
     def publish(dataset: Dataset) -> DataFrame:
-        return publish_file_reports(lake, dataset, _report_input(spark, data_dir, dataset))
+        rows = _report_input(spark, data_dir, dataset, "source_file")
+        return publish_file_reports(lake, dataset, rows)
 
     return stack(for_each(spark, REPORTS, publish).values())

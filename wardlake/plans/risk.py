@@ -3,19 +3,22 @@
 This is not the flag `high_risk_patient` of the unified table, which asks for any outlying result.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import LABS, LINKED_DATASETS, VARIANTS, Dataset
-from wardlake.functions.clinical import is_high_hba1c, is_high_risk
+from wardlake.datasets import DIAGNOSES, LABS, MEDICATIONS, VARIANTS, Dataset
+from wardlake.functions.clinical import is_high_hba1c
 from wardlake.functions.text import or_unknown
-from wardlake.operators.joins import flag_members
+from wardlake.operators.joins import flag_members, only_members
+from wardlake.operators.repeats import drop_repeats
 from wardlake.operators.schema import stack
+from wardlake.plans.consumption import with_booleans
+from wardlake.plans.labs import mark_outliers
 from wardlake.plans.patients import patient_ids
-from wardlake.plans.unified import read_unified
-from wardlake.session import concurrently
+from wardlake.plans.rollups import ROLLUP_COLUMNS, ROLLUPS, high_risk_variants, roll_up_marked_labs
+from wardlake.plans.unified import build_unified, enrich, read_patients_and_records
 from wardlake.sources.records import read_values
 from wardlake.storage.scratch import materialize
 
@@ -23,8 +26,19 @@ from wardlake.storage.scratch import materialize
 def find_cohort(labs: DataFrame, variants: DataFrame) -> DataFrame:
     """The distinct `patient_id` values of the cohort, whether or not they are registered."""
     diabetic = patient_ids(labs.where(is_high_hba1c("test_name", labs["test_value"])))
-    carriers = patient_ids(variants.where(is_high_risk("clinical_significance")))
-    return materialize(diabetic.join(carriers, "patient_id"))
+    return materialize(diabetic.join(patient_ids(high_risk_variants(variants)), "patient_id"))
+
+
+def cohort_rows(
+    patients: DataFrame, cohort: DataFrame, rollups: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """The cohort's rows of a patient table, enriched with `rollups` if there are any.
+
+    An id without a row there gets one that holds only the id.
+    """
+    members = materialize(only_members(patients, cohort))
+    unregistered = cohort.join(patient_ids(members), "patient_id", "left_anti")
+    return stack([enrich(members, rollups) if rollups else members, unregistered])
 
 
 def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,26 +46,32 @@ def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_cohort(read_values(spark, data_dir, LABS), read_values(spark, data_dir, VARIANTS))
 
 
-def read_unified_and_cohort(
-    spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = LINKED_DATASETS
-) -> list[DataFrame]:
-    """`read_unified` and `read_cohort`, computed side by side."""
-    jobs = [lambda: read_unified(spark, data_dir, datasets), lambda: read_cohort(spark, data_dir)]
-    return concurrently(spark, jobs)
+def read_cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's rows of the unified table, without building that table for everyone else."""
+    patients, records = read_patients_and_records(spark, data_dir, [LABS, VARIANTS])
+    cohort = find_cohort(records[LABS], records[VARIANTS])
 
+    def roll_up(dataset: Dataset) -> DataFrame:
+        delivered = read_values(spark, data_dir, dataset, ROLLUP_COLUMNS[dataset])
+        return ROLLUPS[dataset](with_booleans(drop_repeats(only_members(delivered, cohort))))
 
-def cohort_rows(patients: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The cohort's rows of a patient table. An id without any gets a row that holds only the id."""
-    flagged = flag_members(patients, cohort, "in_cohort")
-    members = materialize(flagged.where("in_cohort").drop("in_cohort"))
-    return stack([members, cohort.join(patient_ids(members), "patient_id", "left_anti")])
+    rollups = [
+        # Everyone's results shape the fences, so they are marked before the cohort's are picked.
+        roll_up_marked_labs(only_members(mark_outliers(records[LABS]), cohort)),
+        ROLLUPS[VARIANTS](only_members(records[VARIANTS], cohort)),
+        roll_up(DIAGNOSES),
+        roll_up(MEDICATIONS),
+    ]
+    return cohort_rows(patients, cohort, rollups)
 
 
 def compare_risk_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, how many patients are high-risk by the flag, the cohort, both or neither."""
-    unified, cohort = read_unified_and_cohort(spark, data_dir, [LABS, VARIANTS])
-    patients = flag_members(unified, cohort, "in_cohort")
-    return patients.groupBy(or_unknown("site").alias("site")).agg(
+    patients, records = read_patients_and_records(spark, data_dir, [LABS, VARIANTS])
+    flagged = build_unified(patients, records).select("patient_id", "site", "high_risk_patient")
+    cohort = find_cohort(records[LABS], records[VARIANTS])
+    compared = flag_members(materialize(flagged), cohort, "in_cohort")
+    return compared.groupBy(or_unknown("site").alias("site")).agg(
         F.expr("count(*) AS patient_count"),
         F.expr("count_if(high_risk_patient AND in_cohort) AS both_count"),
         F.expr("count_if(high_risk_patient AND NOT in_cohort) AS flag_only_count"),

@@ -9,28 +9,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import DIAGNOSES, LABS, MEDICATIONS, VARIANTS
+from wardlake.datasets import DIAGNOSES, LABS, MEDICATIONS, VARIANTS, Dataset
 from wardlake.functions.clinical import is_high_risk
 from wardlake.operators.frequencies import most_frequent
 from wardlake.plans.consumption import read_consumable
 from wardlake.plans.labs import mark_outliers
-from wardlake.storage.scratch import reusable
+from wardlake.storage.scratch import materialize
 
 # What decides, in turn, which of two lab results is the later one. A null always loses.
 RECENCY = ("collection_date", "received_at", "lab_result_id", "test_name", "test_value")
 
+# The columns that each rollup reads.
+ROLLUP_COLUMNS = {
+    LABS: ("patient_id", *RECENCY),
+    DIAGNOSES: ("patient_id", "icd10_code", "is_primary"),
+    MEDICATIONS: ("patient_id", "medication_name", "status"),
+    VARIANTS: ("patient_id", "gene", "clinical_significance"),
+}
+
 
 def roll_up_labs(labs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of results and of outliers, and the date, value and test of the latest result."""
-    results = reusable(labs.select(*by, "patient_id", *RECENCY))
-    per_patient = (
-        mark_outliers(results, by)
-        .groupBy(*by, "patient_id")
-        .agg(
-            F.expr("count(*) AS labs_count"),
-            F.max(F.struct(*RECENCY)).alias("latest"),
-            F.expr("count_if(is_outlier) AS abnormal_lab_count"),
-        )
+    """The number of results and of outliers, and the latest result. Reads `labs` twice."""
+    return roll_up_marked_labs(mark_outliers(labs, by), by)
+
+
+def roll_up_marked_labs(marked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`roll_up_labs` for results that `mark_outliers` has already judged."""
+    per_patient = marked.groupBy(*by, "patient_id").agg(
+        F.expr("count(*) AS labs_count"),
+        F.max(F.struct(*RECENCY)).alias("latest"),
+        F.expr("count_if(is_outlier) AS abnormal_lab_count"),
     )
     return per_patient.selectExpr(
         *by,
@@ -62,9 +70,8 @@ def roll_up_medications(medications: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def roll_up_variants(variants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For patients with high-risk variants: their number, and the gene most often hit."""
-    high_risk = variants.where(is_high_risk("clinical_significance"))
     counters = {"high_risk_variants_count": F.lit(True)}
-    figures = most_frequent(high_risk, "gene", [*by, "patient_id"], counters)
+    figures = most_frequent(high_risk_variants(variants), "gene", [*by, "patient_id"], counters)
     return figures.withColumnRenamed("top_value", "top_gene").drop("top_count")
 
 
@@ -76,21 +83,30 @@ ROLLUPS = {
 }
 
 
+def high_risk_variants(variants: DataFrame) -> DataFrame:
+    """The pathogenic and likely pathogenic variants, which alone count towards any figure."""
+    return variants.where(is_high_risk("clinical_significance"))
+
+
+def _rollup_input(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    return read_consumable(spark, data_dir, dataset, ROLLUP_COLUMNS[dataset])
+
+
 def patient_lab_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient: how many lab results, how many abnormal ones, and the latest."""
-    return roll_up_labs(read_consumable(spark, data_dir, LABS))
+    return roll_up_labs(materialize(_rollup_input(spark, data_dir, LABS)))
 
 
 def patient_diagnosis_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient: how many diagnoses, how many primary ones, and the most frequent code."""
-    return roll_up_diagnoses(read_consumable(spark, data_dir, DIAGNOSES))
+    return roll_up_diagnoses(_rollup_input(spark, data_dir, DIAGNOSES))
 
 
 def patient_medication_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient: how many medication records, how many active, and the most frequent drug."""
-    return roll_up_medications(read_consumable(spark, data_dir, MEDICATIONS))
+    return roll_up_medications(_rollup_input(spark, data_dir, MEDICATIONS))
 
 
 def patient_variant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient: how many high-risk variants, and the gene most often hit."""
-    return roll_up_variants(read_consumable(spark, data_dir, VARIANTS))
+    return roll_up_variants(_rollup_input(spark, data_dir, VARIANTS))

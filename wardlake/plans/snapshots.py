@@ -1,8 +1,8 @@
 """Refreshing the unified patient table with new deliveries, and seeing what that changed.
 
-Each delivery is cleaned once and added to a stored history. The figures are then recomputed from
-the few columns of the history that they need. That cannot be limited to patients with new records,
-because every delivery moves the outlier fences for everyone.
+Each delivery is cleaned once, and the few columns that the figures need are added to a stored
+history. The figures are then recomputed from it. That cannot be limited to patients with new
+records, because every delivery moves the outlier fences for everyone.
 """
 
 import datetime
@@ -14,10 +14,12 @@ from wardlake.datasets import LINKED_DATASETS, PATIENTS, Dataset
 from wardlake.functions.dates import on_dates
 from wardlake.plans.consumption import read_consumable
 from wardlake.plans.patients import merge_registrations
+from wardlake.plans.rollups import ROLLUP_COLUMNS
 from wardlake.plans.unified import build_unified
 from wardlake.session import for_each
 from wardlake.sources.records import Records, ingest_dates, read_arrivals
 from wardlake.storage.lake import Lake
+from wardlake.storage.scratch import materialize
 from wardlake.storage.table import Table
 
 SNAPSHOT_DATASETS = (PATIENTS, *LINKED_DATASETS)
@@ -52,7 +54,7 @@ def refresh_snapshot(lake: Lake, delivered: Records, days: list[datetime.date])
         return history.replace_dates(delivered[dataset], new_days).where(on_dates(covered))
 
     records = for_each(lake.spark, SNAPSHOT_DATASETS, extend_history)
-    patients = merge_registrations(records.pop(PATIENTS))
+    patients = materialize(merge_registrations(records.pop(PATIENTS)).select(*PATIENTS.columns))
     snapshots(lake).replace(build_unified(patients, records), ingest_dates=covered)
 
 
@@ -86,7 +88,9 @@ def incremental_patient_360(
 ) -> DataFrame:
     """Refresh the unified table with the newest delivery, and list the patients that it changed."""
     lake = Lake.at(spark, lake_dir)
-    delivered = {d: read_consumable(spark, data_dir, d) for d in SNAPSHOT_DATASETS}
+    delivered = {PATIENTS: read_consumable(spark, data_dir, PATIENTS)}
+    for dataset, columns in ROLLUP_COLUMNS.items():
+        delivered[dataset] = read_consumable(spark, data_dir, dataset, [*columns, "ingest_date"])
     days = ingest_dates(read_arrivals(spark, data_dir, SNAPSHOT_DATASETS))
     refresh_snapshot(lake, delivered, days[:-1])
     refresh_snapshot(lake, delivered, days)

@@ -21,19 +21,22 @@ from wardlake.datasets import (
 )
 from wardlake.functions.dates import DEFAULT_AS_OF
 from wardlake.operators.imputation import observed
+from wardlake.operators.joins import without_members
 from wardlake.plans import analytics, charts, quality, reports
-from wardlake.plans.anomalies import find_anomalies
-from wardlake.plans.consumption import publish_records
+from wardlake.plans.anomalies import CHECKED_FOR_ORPHANS_ONLY, find_anomalies, flag_labs
+from wardlake.plans.consumption import log_publication, publish_records
 from wardlake.plans.ingestion import INGESTED, batch_id, ingest_folder
 from wardlake.plans.manifests import write_zone_manifest
-from wardlake.plans.patients import merge_registrations
+from wardlake.plans.patients import merge_registrations, patient_ids
+from wardlake.plans.profiles import profile_files
 from wardlake.plans.raw_cleaning import clean_raw_zone
 from wardlake.plans.refinement import store_cleaning_metrics
 from wardlake.plans.risk import cohort_rows, find_cohort
 from wardlake.plans.unified import publish_unified
 from wardlake.session import concurrently, for_each
-from wardlake.sources.records import ingest_dates, latest_ingest_date
+from wardlake.sources.records import ingest_dates, latest_ingest_date, with_dataset_names
 from wardlake.storage.lake import ZONES, Lake
+from wardlake.storage.scratch import materialize, sized
 from wardlake.storage.table import Table
 
 STAGES = (
@@ -107,7 +110,13 @@ class Run:
         lake, refined = self.lake, {d: self._observed(d) for d in RECORD_DATASETS}
         stored = publish_records(lake, refined, self._days_to_redo(lake.unified))
         linked = {dataset: stored[dataset] for dataset in LINKED_DATASETS}
-        publish_unified(lake, lake.merged_patients.read(), linked)
+        concurrently(
+            lake.spark,
+            [
+                partial(publish_unified, lake, lake.merged_patients.read(), linked),
+                partial(log_publication, lake, refined, stored),
+            ],
+        )
         lake.unified.annotate(**lake.merged_patients.commit().notes)
 
     def analytics(self) -> None:
@@ -141,13 +150,21 @@ class Run:
 
     def validation(self) -> None:
         """The data quality report."""
-        counted = {dataset: self._observed(dataset) for dataset in ALL_DATASETS}
-        quality.publish_quality_report(self.lake, counted, self.lake.merged_patients.read())
+        lake, counted = self.lake, {dataset: self._observed(dataset) for dataset in ALL_DATASETS}
+        linked = {dataset: counted[dataset] for dataset in LINKED_DATASETS}
+        jobs = [
+            lambda: materialize(profile_files(counted)),
+            lambda: quality.find_orphan_ids(linked, lake.merged_patients.read()),
+        ]
+        quality.publish_quality_report(lake, *concurrently(lake.spark, jobs))
 
     def anomaly(self) -> None:
         """The anomaly table."""
-        records = self._published(LINKED_DATASETS)
-        found = find_anomalies(self.lake.unified.read(), records, self.as_of)
+        patients = self.lake.unified.read()
+        known_ids = sized(patient_ids(patients))
+        labs = flag_labs(self.lake.consumption(LABS).read(), known_ids)
+        others = with_dataset_names(self._published(CHECKED_FOR_ORPHANS_ONLY), "patient_id")
+        found = find_anomalies(patients, labs, without_members(others, known_ids), self.as_of)
         day = latest_ingest_date(self._arrivals())
         analytics.publish_analytics(self.lake, "anomaly_detection", found, day)
 

@@ -5,14 +5,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import LINKED_DATASETS, PATIENTS, Dataset
-from wardlake.operators.joins import attach
-from wardlake.operators.schema import empty_frame, stack
+from wardlake.datasets import LABS, LINKED_DATASETS, PATIENTS, VARIANTS, Dataset
+from wardlake.operators.joins import join_aggregates
+from wardlake.operators.schema import stack
 from wardlake.plans.consumption import read_consumable
 from wardlake.plans.patients import merge_registrations, read_merged_patients
-from wardlake.plans.rollups import ROLLUPS
+from wardlake.plans.rollups import ROLLUP_COLUMNS, ROLLUPS, high_risk_variants
 from wardlake.session import concurrently, for_each
-from wardlake.sources.records import Records, read_cleaned
+from wardlake.sources.records import Records, read_cleaned, read_values
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 
@@ -34,75 +34,77 @@ FIGURES = {
 RISK_COUNTS = ("abnormal_lab_count", "high_risk_variants_count")
 
 
-def read_linked(
-    spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = LINKED_DATASETS
-) -> dict[Dataset, DataFrame]:
-    """The records that are joined to patients. A dataset that was not delivered counts as empty."""
-    return {d: read_consumable(spark, data_dir, d, optional=True) for d in datasets}
-
-
-def gather_figures(spark: SparkSession, records: Records, by: Sequence[str] = ()) -> DataFrame:
-    """All rollups side by side, one row per patient id. Those of an absent dataset are null."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in FIGURES.items())
-    rollups = for_each(spark, records, lambda dataset: ROLLUPS[dataset](records[dataset], by))
-    stacked = stack([*rollups.values(), empty_frame(spark, f"patient_id string, {schema}")])
-    figures = (F.expr(f"any_value({name}, true) AS {name}") for name in FIGURES)
-    return materialize(stacked.groupBy(*by, "patient_id").agg(*figures))
-
-
-def enrich(patients: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def enrich(patients: DataFrame, rollups: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Give each merged patient the figures of their id, and the flag `high_risk_patient`.
 
     The flag marks an outlying lab result together with a high-risk variant. A patient without an id
-    matches no records.
+    matches no records, and a figure that none of `rollups` has is missing for everyone.
     """
-    identified = figures.where("patient_id IS NOT NULL")
+    columns = [*by, *PATIENTS.columns]
+    joined = join_aggregates(patients.select(*columns), rollups, [*by, "patient_id"])
+    figures = (
+        name if name in joined.columns else f"CAST(NULL AS {kind}) AS {name}"
+        for name, kind in FIGURES.items()
+    )
     return (
-        attach(patients.select(*by, *PATIENTS.columns), identified, [*by, "patient_id"])
+        joined.selectExpr(*columns, *figures)
         .fillna(0, list(RISK_COUNTS))
         .withColumn("high_risk_patient", F.least(*RISK_COUNTS) > 0)
     )
 
 
-def _prepare(patients: DataFrame, records: Records) -> list[DataFrame]:
-    """The two inputs of `enrich`, computed side by side."""
-    spark = patients.sparkSession
-    jobs = [lambda: materialize(patients), lambda: gather_figures(spark, records)]
-    return concurrently(spark, jobs)
-
-
-def build_unified(patients: DataFrame, records: Records) -> DataFrame:
-    """The unified patient table of merged patients and their records."""
-    return enrich(*_prepare(patients, records))
-
-
-def read_unified(
-    spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = LINKED_DATASETS
-) -> DataFrame:
-    """The unified patient table of a data folder with the figures of `datasets`, not published."""
-    patients = read_merged_patients(spark, data_dir)
-    return build_unified(patients, read_linked(spark, data_dir, datasets))
+def build_unified(patients: DataFrame, records: Records, by: Sequence[str] = ()) -> DataFrame:
+    """The unified table of merged patients and their records. Reads patients and labs twice."""
+    return enrich(patients, [ROLLUPS[dataset](rows, by) for dataset, rows in records.items()], by)
 
 
 def publish_unified(lake: Lake, patients: DataFrame, records: Records) -> DataFrame:
     """Publish the unified patient table, log its risk counts, and return it as stored."""
-    patients, figures = _prepare(patients, records)
-    unified = lake.unified.replace(enrich(patients, figures))
-    rows = stack([figures.select("high_risk_variants_count"), unified.select("high_risk_patient")])
+    unified = lake.unified.replace(build_unified(patients, records))
+    variants = high_risk_variants(records[VARIANTS]).select("clinical_significance")
     lake.log("unified").replace(
-        rows.selectExpr(
+        stack([variants, unified.select("high_risk_patient")]).selectExpr(
             "count(high_risk_patient) AS patients",
             "count_if(high_risk_patient) AS high_risk_patients",
-            "coalesce(sum(high_risk_variants_count), 0) AS variants_kept",
+            "count(clinical_significance) AS variants_kept",
         )
     )
     return unified
 
 
+def read_linked(
+    spark: SparkSession,
+    data_dir: str,
+    datasets: Iterable[Dataset] = LINKED_DATASETS,
+    by: Sequence[str] = (),
+) -> Records:
+    """What the rollups need of the delivered records. A dataset that is absent counts as empty.
+
+    Labs and high-risk variants are read more than once, and so are stored first.
+    """
+
+    def read(dataset: Dataset) -> DataFrame:
+        columns = [*by, *ROLLUP_COLUMNS[dataset]]
+        rows = read_consumable(spark, data_dir, dataset, columns, optional=True)
+        if dataset is VARIANTS:
+            return materialize(high_risk_variants(rows))
+        return materialize(rows) if dataset is LABS else rows
+
+    return for_each(spark, datasets, read)
+
+
+def read_patients_and_records(
+    spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = LINKED_DATASETS
+) -> tuple[DataFrame, Records]:
+    """The two inputs of `build_unified` from a data folder, prepared side by side."""
+    merged = read_merged_patients(spark, data_dir).select(*PATIENTS.columns)
+    jobs = [lambda: materialize(merged), lambda: read_linked(spark, data_dir, datasets)]
+    return tuple(concurrently(spark, jobs))
+
+
 def patient_360(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build and publish the unified patient table from all deliveries together."""
-    patients = read_merged_patients(spark, data_dir)
-    return publish_unified(Lake.at(spark, lake_dir), patients, read_linked(spark, data_dir))
+    return publish_unified(Lake.at(spark, lake_dir), *read_patients_and_records(spark, data_dir))
 
 
 def patient_360_per_ingest_date(
@@ -115,9 +117,15 @@ def patient_360_per_ingest_date(
     """
     lake, by = Lake.at(spark, lake_dir), ["ingest_date"]
     merged = merge_registrations(read_cleaned(spark, data_dir, PATIENTS), by)
-    patients = lake.table("refined/patients_unified_by_date", by).replace(merged)
-    records = read_linked(spark, data_dir)
-    delivered = stack(rows.select(*by).distinct() for rows in records.values())
-    lake.log("dates_without_patients").replace(delivered.subtract(patients.select(*by).distinct()))
-    unified = enrich(patients, gather_figures(spark, records, by), by)
+    patients, records = concurrently(
+        spark,
+        [
+            lambda: lake.table("refined/patients_unified_by_date", by).replace(merged),
+            lambda: read_linked(spark, data_dir, by=by),
+        ],
+    )
+    days = stack(read_values(spark, data_dir, d, optional=True).select(*by) for d in records)
+    skipped = days.distinct().join(patients.select(*by).distinct(), by, "left_anti")
+    lake.log("dates_without_patients").replace(skipped)
+    unified = build_unified(patients, records, by)
     return lake.table("consumption/unified_by_date", by).replace(unified)

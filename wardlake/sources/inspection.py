@@ -1,11 +1,11 @@
-"""Checksums and Parquet footers of files of any size."""
+"""Looking into listed files of any size from inside tasks: checksums and Parquet footers."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -21,6 +21,25 @@ _DETAILS_TYPE = pa.struct(
 )
 
 
+def from_each_file(
+    root: str, read: Callable[[pa.NativeFile, str], object], result_type: pa.DataType
+) -> Column:
+    """What `read(stream, file_name)` returns for each row of a listing of `root`."""
+
+    def read_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        store, base = open_store(root)
+        for paths, names in batches:
+            results = []
+            for path, name in zip(paths.to_pylist(), names.to_pylist()):
+                with store.open_input_file(base + path.removeprefix(root)) as stream:
+                    results.append(read(stream, name))
+            yield pa.array(results, result_type)
+
+    # This keeps Spark from copying the call into a filter, which would read every file twice.
+    reader = F.arrow_udf(read_all, from_arrow_type(result_type)).asNondeterministic()
+    return reader("path", "file_name")
+
+
 def describe_files(files: DataFrame, root: str, verify: bool) -> DataFrame:
     """Add `sha256`, `row_count` and `schema` to a listing, and make `path` relative to `root`.
 
@@ -28,36 +47,29 @@ def describe_files(files: DataFrame, root: str, verify: bool) -> DataFrame:
     footer of a Parquet file and are null for any other. With `verify`, its pages must decode too.
     """
 
-    def inspect(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        store, base = open_store(root)
-        for paths, names in batches:
-            details = []
-            for path, name in zip(paths.to_pylist(), names.to_pylist()):
-                with store.open_input_file(f"{base}/{path}") as stream:
-                    entry = {"sha256": _checksum(stream)}
-                    if name.lower().endswith(".parquet"):
-                        entry.update(_parquet_details(stream, verify))
-                details.append(entry)
-            yield pa.array(details, _DETAILS_TYPE)
-
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    details = F.arrow_udf(inspect, from_arrow_type(_DETAILS_TYPE))
+    def describe(stream: pa.NativeFile, name: str) -> dict:
+        digest = hashlib.sha256()
+        for chunk in chunks(stream):
+            digest.update(chunk)
+        footer = parquet_details(stream, verify) if name.lower().endswith(".parquet") else {}
+        return {"sha256": digest.hexdigest(), **footer}
+
     return (
-        files.withColumn("path", F.substr("path", F.lit(len(root) + 2)))
-        .repartition(tasks, "path")
-        .withColumn("details", details("path", "file_name"))
+        files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+        .withColumn("details", from_each_file(root, describe, _DETAILS_TYPE))
         .select(*files.columns, "details.*")
+        .withColumn("path", F.substr("path", F.lit(len(root) + 2)))
     )
 
 
-def _checksum(stream: pa.NativeFile) -> str:
-    digest = hashlib.sha256()
+def chunks(stream: pa.NativeFile) -> Iterator[bytes]:
+    """The rest of a file in pieces of bounded size."""
     while chunk := stream.read(min(_CHUNK_BYTES, stream.size())):
-        digest.update(chunk)
-    return digest.hexdigest()
+        yield chunk
 
 
-def _parquet_details(stream: pa.NativeFile, verify: bool) -> dict:
+def parquet_details(stream: pa.NativeFile, verify: bool) -> dict:
+    """The `row_count` and `schema` of a Parquet file; nothing if it is damaged."""
     try:
         file = pq.ParquetFile(stream)
         rows = file.scan_contents() if verify else file.metadata.num_rows

@@ -13,22 +13,26 @@ from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_from_micros, utc_to_micros
 from wardlake.operators.schema import stack
 from wardlake.sources.deliveries import ParsedFiles, read_deliveries, route
+from wardlake.sources.inspection import from_each_file
 from wardlake.sources.large_files import read_large_files
-from wardlake.sources.listing import list_files, open_store
+from wardlake.sources.listing import list_files, listed_path, open_store
 from wardlake.sources.records import read_table
 from wardlake.storage import filesystem
-from wardlake.storage.scratch import input_bytes, materialize, new_scratch_folder
+from wardlake.storage.scratch import materialize, new_scratch_folder
 
 # Files up to this size are parsed whole, many to a task. Larger ones are split among tasks.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
+# A task gets small files of about this total size. Opening a file counts as a few bytes more.
 _BYTES_PER_TASK = 32 * 1024 * 1024
+_BYTES_PER_OPENING = 8 * 1024
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # An escaped name that is too long for a file system continues in a subfolder.
@@ -45,24 +49,24 @@ def read_landing_folder(
 ) -> ParsedFiles:
     """Read the files below a folder, from empty ones to those that are too large for one task.
 
-    `wanted` chooses among the routed files before they are parsed. If it goes by their names, the
-    others are never opened.
+    `wanted` chooses among the routed rows of the listing. The other files are never opened.
     """
     folder = filesystem.qualified(spark, folder)
-    is_small = f"size_bytes BETWEEN 1 AND {small_file_bytes}"
-
-    listing = list_files(spark, [folder]).where(f"NOT {is_small}")
-    others = materialize(wanted(route(identify_files(listing))))
-    empty = others.where("size_bytes = 0").withColumn("content", F.lit(b""))
-    loaded = _from_binary_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
-    deliveries = _deliveries(loaded.where(is_small)).unionByName(_deliveries(empty))
-    # Spark would start a task for every few dozen files, however tiny they are.
-    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(loaded) // _BYTES_PER_TASK)
-    small = read_deliveries(wanted(route(deliveries)).coalesce(tasks))
-
-    if others.where("size_bytes > 0").isEmpty():
+    listing = materialize(wanted(route(identify_files(list_files(spark, [folder])))))
+    is_small = f"size_bytes <= {small_file_bytes}"
+    work, large_files = listing.selectExpr(
+        f"coalesce(sum(size_bytes + {_BYTES_PER_OPENING}) FILTER (WHERE {is_small}), 0)",
+        f"count_if(NOT {is_small})",
+    ).first()
+    small = read_deliveries(
+        listing.where(is_small)
+        .repartition(max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK), "path")
+        .withColumn("content", from_each_file(folder, lambda file, _: file.read(), pa.binary()))
+        .drop("path", "size_bytes", "modified_micros")
+    )
+    if not large_files:
         return small
-    large = read_large_files(others.where("size_bytes > 0"), folder)
+    large = read_large_files(listing.where(f"NOT {is_small}"), folder)
     return ParsedFiles(stack([small.files, large.files]), stack([small.records, large.records]))
 
 
@@ -80,7 +84,13 @@ def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
     )
-    return _deliveries(_from_binary_files(files))
+    listing = files.select(
+        listed_path("_metadata.file_path").alias("path"),
+        F.expr("length AS size_bytes"),
+        F.expr("unix_micros(modificationTime) AS modified_micros"),
+        "content",
+    )
+    return identify_files(listing).select("file_id", "file_name", "modified_at", "content")
 
 
 def identify_files(files: DataFrame) -> DataFrame:
@@ -136,20 +146,3 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
                 stream.write(file["content"])
             store.move(draft, path)
         yield batch.select(["file_id"])
-
-
-def _unescaped(uri: Column | str) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def _from_binary_files(files: DataFrame) -> DataFrame:
-    return files.select(
-        _unescaped("_metadata.file_path").alias("path"),
-        F.expr("length AS size_bytes"),
-        F.expr("unix_micros(modificationTime) AS modified_micros"),
-        "content",
-    )
-
-
-def _deliveries(files: DataFrame) -> DataFrame:
-    return identify_files(files).select("file_id", "file_name", "modified_at", "content")

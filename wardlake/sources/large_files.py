@@ -1,10 +1,13 @@
 """Deliveries that are too large for one task, read by Spark's own readers across the cluster.
 
-CSV with line breaks inside fields, and JSON that is one document, cannot be split by anyone. Spark
-streams such a file through one task, so it still needs no more memory than a record does.
+Files of the same layout are read together and judged by aggregates per file, so the number of Spark
+jobs follows the number of layouts, not of files. CSV with line breaks inside fields, and JSON that
+is one document, cannot be split by anyone. Spark streams each such file through one task.
 """
 
-import re
+import json
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -12,73 +15,152 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from wardlake.operators.joins import attach
-from wardlake.operators.schema import flat_names, named_values, quoted, standardize_columns
+from wardlake.operators.repeats import abridge, count_copies
+from wardlake.operators.schema import FlatColumn, flat_columns, named_values, standard_names
 from wardlake.session import for_each
-from wardlake.sources.deliveries import FILE_LINEAGE, TEXT_FORMATS, ParsedFiles
-from wardlake.sources.inspection import describe_files
+from wardlake.sources.deliveries import FILE_LINEAGE, ParsedFiles
+from wardlake.sources.layouts import LAYOUT, find_layouts
+from wardlake.sources.listing import listed_path, literal_patterns
 from wardlake.storage.scratch import materialize, new_scratch_folder
 
-_RECORD_SCHEMA = "record_number bigint, fields map<string, string>, file_id bigint"
-_FINDINGS_SCHEMA = """
-    file_id bigint, encoding_fixed int, error string, record_count bigint, duplicate_rows bigint,
-    columns array<struct<column_name: string, original_name: string, non_null_count: bigint>>"""
-
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
-_CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\r?\z"
+_STORED_SCHEMA = "uri string, record_number bigint, malformed boolean, fields map<string, string>"
+_OUTCOME_SCHEMA = "path string, folder string, headers map<string, string>, refusal string"
 _MALFORMED = "_corrupt_record"
 
+# A split of a text file has fewer records than bytes, so this number rises through the file.
+_PLACE_IN_TEXT = "_metadata.file_block_start + monotonically_increasing_id() % shiftleft(1L, 33)"
+
+# A frame with `uri`, `place` and `malformed` for each record, and where in it the values are.
+Opened = tuple[DataFrame, Sequence[FlatColumn]]
 
-def read_large_files(routed: DataFrame, root: str) -> ParsedFiles:
-    """Read the routed rows of a listing of `root`, each file with its own schema and jobs."""
-    spark = routed.sparkSession
-    files = materialize(describe_files(routed, root, verify=True))
-    folder = new_scratch_folder(spark)
 
-    def read(file: Row) -> tuple:
-        path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{file.path}")
-        try:
-            delivered, is_utf8 = _open(spark, path, file)
-            profile = _store_records(delivered, f"{folder}/file_id={file.file_id}")
-        except (ValueError, AnalysisException) as error:
-            return file.file_id, 0, str(error), 0, 0, []
-        return file.file_id, int(not is_utf8), None, *profile
-
-    to_read = files.select("file_id", "path", "file_format", "row_count").toLocalIterator()
-    findings = spark.createDataFrame(for_each(spark, to_read, read).values(), _FINDINGS_SCHEMA)
-    records = spark.read.schema(_RECORD_SCHEMA).parquet(folder)
+def read_large_files(routed: DataFrame, root: str) -> ParsedFiles:
+    """Read the routed rows of a listing of `root`."""
+    spark, files = routed.sparkSession, find_layouts(routed, root)
+    readable = files.where("file_format IS NOT NULL AND error IS NULL")
+    alike = defaultdict(list)
+    for layout, path in readable.select(F.struct(*LAYOUT), "path").toLocalIterator():
+        alike[layout].append(path)
+    stored = for_each(spark, alike, lambda layout: _store_records(spark, layout, alike[layout]))
+    outcomes = [outcome for group in stored.values() for outcome in group]
+    folders = {folder for _, folder, *_ in outcomes if folder}
+    records = spark.read.schema(_STORED_SCHEMA).parquet(*folders)
+
+    files = materialize(
+        files.join(spark.createDataFrame(outcomes, _OUTCOME_SCHEMA), "path", "left")
+        .join(_count_records(records), "path", "left")
+        .withColumn("error", F.expr("coalesce(error, refusal, malformed)"))
+    )
+    columns = """transform(IF(error IS NULL, coalesce(counts, array()), array()), kept -> STRUCT(
+        kept.column_name, headers[kept.column_name] AS original_name, kept.count AS non_null_count
+    )) AS columns"""
+    totals = (
+        f"IF(error IS NULL, coalesce({name}, 0), 0) AS {name}"
+        for name in ("record_count", "duplicate_rows")
+    )
+    details = ("file_format", "size_bytes", "encoding_fixed", "error", columns, *totals)
+    accepted = files.where("error IS NULL AND uri IS NOT NULL").select("uri", *FILE_LINEAGE)
     return ParsedFiles(
-        files.select(*FILE_LINEAGE, "file_format", "size_bytes").join(findings, "file_id"),
-        attach(records, files.select(*FILE_LINEAGE), ["file_id"]),
+        files.selectExpr(*FILE_LINEAGE, *details),
+        attach(records, accepted, ["uri"]).where("file_id IS NOT NULL").drop("uri", "malformed"),
+    )
+
+
+def _store_records(spark: SparkSession, layout: Row, paths: Sequence[str]) -> list[tuple]:
+    """Store the records of files of one layout, and return a row of `_OUTCOME_SCHEMA` for each."""
+    try:
+        records, columns = _open(spark, layout, literal_patterns(paths))
+        names = standard_names([column.header for column in columns])
+    except (ValueError, AnalysisException) as error:
+        if layout.file_format != "json" or len(paths) == 1:
+            return [(path, None, None, str(error)) for path in paths]
+        # Keys that first occur late in JSON files may clash only between files, not within one.
+        return [row for n in (0, 1) for row in _store_records(spark, layout, paths[n::2])]
+    texts = {name: F.expr(_as_text(column)) for name, column in zip(names, columns)}
+    fields = named_values(texts).cast("map<string, string>")
+    folder = new_scratch_folder(spark)
+    records.select(
+        "uri",
+        F.expr("place + 1 AS record_number"),
+        "malformed",
+        F.map_filter(fields, lambda _, text: F.isnotnull(text)).alias("fields"),
+    ).write.parquet(folder, "append")
+    headers = {name: column.header for name, column in zip(names, columns)}
+    return [(path, folder, headers, None) for path in paths]
+
+
+def _count_records(records: DataFrame) -> DataFrame:
+    """Per file: its records and repeats, whether any is `malformed`, and each column's values."""
+    rows = records.select("uri", "malformed", F.map_entries("fields").alias("fields"))
+    totals = (
+        count_copies(abridge(rows, ["uri", "malformed"]))
+        .groupBy("uri")
+        .agg(
+            F.expr("sum(copies) AS record_count"),
+            F.expr("sum(copies - 1) AS duplicate_rows"),
+            F.expr("IF(bool_or(malformed), 'a record is malformed', NULL) AS malformed"),
+        )
+    )
+    values = (
+        records.selectExpr("uri", "explode(map_keys(fields)) AS column_name")
+        .groupBy("uri", "column_name")
+        .count()
+        .groupBy("uri")
+        .agg(F.expr("sort_array(collect_list(STRUCT(column_name, count))) AS counts"))
     )
+    return totals.join(values, "uri", "left").withColumn("path", listed_path("uri"))
 
 
-def _open(spark: SparkSession, path: str, file: Row) -> tuple[DataFrame, bool]:
-    """A file's records under their delivered names, and whether it was valid UTF-8."""
-    if file.file_format not in TEXT_FORMATS:
-        if file.row_count is None:
-            raise ValueError("not a valid Parquet file")
-        return spark.read.parquet(path), True
-    lines = spark.read.text(path, lineSep="\n")
-    is_utf8 = lines.where("NOT is_valid_utf8(value)").isEmpty()
+def _open(spark: SparkSession, layout: Row, paths: list[str]) -> Opened:
+    if layout.file_format == "parquet":
+        return _located(spark.read.parquet(*paths), "_metadata.row_index", "false")
+    # Left to detect line ends, Spark would also rewrite those inside CSV fields.
     reader = spark.read.options(
-        encoding="UTF-8" if is_utf8 else "ISO-8859-1", columnNameOfCorruptRecord=_MALFORMED
+        encoding="ISO-8859-1" if layout.encoding_fixed else "UTF-8",
+        lineSep="\n",
+        multiLine=layout.multi_line,
+        columnNameOfCorruptRecord=_MALFORMED,
     )
-    open_text = _open_json if file.file_format == "json" else _open_csv
-    return open_text(reader, path, lines), is_utf8
-
-
-def _open_json(reader: DataFrameReader, path: str, lines: DataFrame) -> DataFrame:
-    """The first line tells one object per line from a single document."""
-    first = "".join(row.value.strip() for row in lines.where(r"value RLIKE r'\S'").take(1))
-    is_document = not (first.startswith("{") and first.endswith("}"))
-    # Spark would read the first of several documents and pass over the others in silence.
-    if first and is_document and lines.where(lines["value"].startswith(first[0])).count() > 1:
-        raise ValueError("more than one JSON document")
-    reader = reader.options(lineSep="\n", multiLine=is_document)
-    inferred = reader.json(path).schema
-    if _MALFORMED in inferred.names:
+    if layout.file_format == "csv":
+        return _open_csv(reader, paths, json.loads(layout.names))
+    return _open_json(reader, paths, layout.multi_line)
+
+
+def _open_json(reader: DataFrameReader, paths: list[str], are_documents: bool) -> Opened:
+    inferred = reader.json(paths).schema
+    has_malformed = _MALFORMED in inferred.names
+    # To mark a broken document as malformed, Spark would load all of it into one row.
+    if has_malformed and (are_documents or len(inferred) == 1):
         raise ValueError("a record is not a JSON object")
-    return reader.json(path, _with_text_leaves(inferred))
+    malformed = f"{_MALFORMED} IS NOT NULL" if has_malformed else "false"
+    return _located(reader.json(paths, _with_text_leaves(inferred)), _PLACE_IN_TEXT, malformed)
+
+
+def _open_csv(reader: DataFrameReader, paths: list[str], headers: Sequence[str]) -> Opened:
+    places = [f"_c{place}" for place in range(len(headers))]
+    schema = ", ".join(f"{name} string" for name in [*places, _MALFORMED])
+    delivered = reader.csv(paths, schema, header=True, escape='"')
+    # Spark marks short records, which are fine, as well as long ones.
+    commas = f"""regexp_count(regexp_replace({_MALFORMED}, '"[^"]*"', ''), ',')"""
+    not_blank = delivered.where(r"_c0 IS DISTINCT FROM '\r'")
+    records, columns = _located(not_blank, _PLACE_IN_TEXT, f"{commas} >= {len(places)}")
+    return records, [
+        FlatColumn(header, rf"nullif(trim(TRAILING '\r' FROM {column.sql}), '')", column.kind)
+        for header, column in zip(headers, columns)
+    ]
+
+
+def _located(delivered: DataFrame, place: str, malformed: str) -> Opened:
+    """Move the delivered columns into a struct, where their names cannot clash with any other."""
+    values = F.struct(delivered["*"]).alias("record")
+    records = delivered.select(
+        F.expr("_metadata.file_path AS uri"),
+        F.expr(f"{place} AS place"),
+        F.expr(f"{malformed} AS malformed"),
+        values,
+    )
+    columns = flat_columns(delivered.drop(_MALFORMED).schema)
+    return records, [column._replace(sql=f"record.{column.sql}") for column in columns]
 
 
 def _with_text_leaves(kind: DataType) -> DataType:
@@ -88,51 +170,11 @@ def _with_text_leaves(kind: DataType) -> DataType:
     return StructType([StructField(f.name, _with_text_leaves(f.dataType)) for f in kind])
 
 
-def _open_csv(reader: DataFrameReader, path: str, lines: DataFrame) -> DataFrame:
-    splittable, quotes = lines.agg(
-        F.bool_and(lines["value"].rlike(_CSV_RECORD)), F.sum(F.regexp_count("value", F.lit('"')))
-    ).first()
-    if quotes % 2 and not splittable:
-        raise ValueError("a quoted field is never closed")
-    # Left to detect line ends, Spark would also rewrite those inside fields. So lines are split at
-    # line feeds, and the carriage return that may remain is taken off here.
-    reader = reader.options(escape='"', lineSep="\n", multiLine=not splittable)
-    headers = [(name or "").rstrip("\r") for name in reader.csv(path).first() or [""]]
-    columns = [f"_c{place}" for place in range(len(headers))]
-    schema = ", ".join(f"{name} string" for name in [*columns, _MALFORMED])
-    not_blank = r"_c0 IS DISTINCT FROM '\r'"
-    records = materialize(reader.csv(path, schema, header=True).where(not_blank))
-    # Spark marks short records, which are fine, as well as long ones.
-    commas = F.regexp_count(F.regexp_replace(_MALFORMED, '"[^"]*"', ""), F.lit(","))
-    if not records.where(commas >= len(headers)).isEmpty():
-        raise ValueError("a record has more fields than the header")
-    values = (rf"nullif(trim(TRAILING '\r' FROM {name}), '')" for name in columns)
-    return records.selectExpr(*values).toDF(*headers)
-
-
-def _as_text(name: str, kind: str) -> str:
-    value = quoted(name)
+def _as_text(column: FlatColumn) -> str:
+    value, kind = column.sql, column.kind
     if kind in ("double", "float"):
         return f"STRING(nanvl(DOUBLE({value}), NULL))"
     if kind.startswith("timestamp"):
         utc = value if kind == "timestamp_ntz" else f"convert_timezone('UTC', {value})"
         return f"concat(replace(left(STRING({utc}), 19), ' ', 'T'), 'Z')"
     return f"to_json({value})" if kind.startswith(("array", "map")) else f"STRING({value})"
-
-
-def _store_records(delivered: DataFrame, folder: str) -> tuple[int, int, list[tuple]]:
-    """Store a file's records as `fields`, and return their number, repeats and kept columns."""
-    standard = standardize_columns(delivered)
-    texts = {name: F.expr(_as_text(name, kind)) for name, kind in standard.dtypes}
-    fields = named_values(texts).cast("map<string, string>")
-    standard.select(
-        (F.monotonically_increasing_id() + 1).alias("record_number"),
-        F.map_filter(fields, lambda _, text: F.isnotnull(text)).alias("fields"),
-    ).write.parquet(folder)
-
-    stored = delivered.sparkSession.read.parquet(folder)
-    counts = (F.count(stored["fields"][name]) for name in texts)
-    records, *values = stored.agg(F.count("*"), *counts).first()
-    repeats = records - stored.select(F.map_entries("fields")).distinct().count()
-    columns = zip(texts, flat_names(delivered.schema), values)
-    return records, repeats, [(name, header, count) for name, header, count in columns if count]

@@ -1,0 +1,121 @@
+"""Finding out how each large file must be read, so that files alike can be read together."""
+
+import codecs
+import csv
+import hashlib
+import io
+import itertools
+import json
+import re
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlake.sources.inspection import chunks, from_each_file, parquet_details
+from wardlake.sources.listing import listed_path, literal_patterns
+from wardlake.storage.scratch import materialize
+
+# Files that agree in these columns can be read with one schema and one set of options.
+LAYOUT = ("dataset", "file_format", "encoding_fixed", "multi_line", "names")
+
+# The column names of a text file are looked for in this many bytes at its start.
+_HEAD_BYTES = 1024 * 1024
+
+_JSON_KEY = re.compile(r'("[^"]*+")\s*+:\s*+(\{?)')
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\r?\z"
+
+_FINDINGS_TYPE = pa.struct(
+    {
+        "sha256": pa.string(),
+        "encoding_fixed": pa.int32(),
+        "multi_line": pa.bool_(),
+        "names": pa.string(),
+        "error": pa.string(),
+    }
+)
+
+
+def find_layouts(routed: DataFrame, root: str) -> DataFrame:
+    """Add `sha256` and the rest of `LAYOUT` to a listing, or the `error` that rules a file out.
+
+    `names` is a JSON list: the header of a CSV file, and a mere signature for other formats.
+    `multi_line` marks a file whose records span lines, so that it cannot be split at line ends.
+    """
+    spark = routed.sparkSession
+    files = materialize(
+        routed.repartition(spark.sparkContext.defaultParallelism, "path")
+        .withColumn("found", from_each_file(root, _examine, _FINDINGS_TYPE))
+        .select(*routed.columns, "found.*")
+    )
+    tables = files.where("file_format = 'csv' AND error IS NULL").select("path")
+    paths = literal_patterns(row.path for row in tables.toLocalIterator())
+    if not paths:
+        return files
+    quoting = _check_quoting(spark.read.text(paths, lineSep="\n"))
+    findings = {
+        "multi_line": F.coalesce("spans_lines", "multi_line"),
+        "error": F.expr("IF(spans_lines AND odd_quotes, 'a quoted field is never closed', error)"),
+    }
+    checked = files.join(quoting, "path", "left").withColumns(findings)
+    return materialize(checked.select(*files.columns))
+
+
+def _check_quoting(lines: DataFrame) -> DataFrame:
+    """For each CSV file with any quotes: whether some line is no whole record, and their parity."""
+    quoted = lines.where(lines["value"].contains('"'))
+    files = quoted.groupBy(F.col("_metadata.file_path").alias("path")).agg(
+        F.bool_or(~lines["value"].rlike(_CSV_RECORD)).alias("spans_lines"),
+        (F.sum(F.regexp_count("value", F.lit('"'))) % 2 == 1).alias("odd_quotes"),
+    )
+    return files.withColumn("path", listed_path("path"))
+
+
+def _examine(stream: pa.NativeFile, file_name: str) -> dict:
+    """What can be learnt about a file in the one pass that its checksum needs anyway."""
+    head = stream.read(_HEAD_BYTES).removeprefix(codecs.BOM_UTF8)
+    opening = b"\n" + head.lstrip()[:1]
+    digest, decoder = hashlib.sha256(), codecs.getincrementaldecoder("utf-8")()
+    is_utf8, openings, previous = True, 0, b"\n"
+    stream.seek(0)
+    for chunk in itertools.chain(chunks(stream), [b""]):
+        digest.update(chunk)
+        openings, previous = openings + (previous + chunk).count(opening), chunk[-1:]
+        try:
+            decoder.decode(chunk, final=not chunk)
+        except UnicodeDecodeError:
+            is_utf8 = False
+
+    text = head.decode("utf-8" if is_utf8 else "latin-1", errors="ignore")
+    match file_name.lower().rpartition(".")[2]:
+        case "csv":
+            layout = {"encoding_fixed": int(not is_utf8), **_csv_layout(text)}
+        case "json":
+            layout = {"encoding_fixed": int(not is_utf8), **_json_layout(text, openings)}
+        case _:
+            layout = {"encoding_fixed": 0, **_parquet_layout(stream)}
+    return {"sha256": digest.hexdigest(), **layout}
+
+
+def _csv_layout(head: str) -> dict:
+    try:
+        header = next(filter(None, csv.reader(io.StringIO(head, newline="\n"), strict=True)), [""])
+    except csv.Error as error:
+        return {"error": f"invalid header: {error}"}
+    return {"multi_line": False, "names": json.dumps(header)}
+
+
+def _json_layout(head: str, openings: int) -> dict:
+    """The first line tells one object per line from a single document."""
+    first = head.strip().partition("\n")[0].strip()
+    is_document = bool(first) and not (first.startswith("{") and first.endswith("}"))
+    # Spark would read the first of several documents and pass over the others in silence.
+    if is_document and openings > 1:
+        return {"error": "more than one JSON document"}
+    return {"multi_line": is_document, "names": json.dumps(sorted(set(_JSON_KEY.findall(head))))}
+
+
+def _parquet_layout(stream: pa.NativeFile) -> dict:
+    details = parquet_details(stream, verify=True)
+    return {"names": json.dumps(details["schema"])} if details else {"error": "invalid parquet"}

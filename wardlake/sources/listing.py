@@ -1,16 +1,17 @@
 """Listing and opening files from inside tasks.
 
-Spark's file sources pass over empty files and hold a file's bytes in one row. An audit must see
-every file and cope with any size, so it goes to the store directly.
+Spark's file sources pass over empty files, keep the whole listing in the memory of one machine, and
+read a file before a join can rule it out. Ingestion and audits must see every one of millions of
+files and open only some, so they treat the listing as a table and go to the store directly.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -58,6 +59,16 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
 
 
+def listed_path(uri: Column | str) -> Column:
+    """The path under which `list_files` shows the file that a Spark reader names by `uri`."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def literal_patterns(paths: Iterable[str]) -> list[str]:
+    """Listed paths for Spark's readers, which would take some characters as wildcards."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def _expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
     """Replace every folder by what it holds, and pass files on."""
     for batch in batches:

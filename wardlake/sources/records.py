@@ -1,17 +1,19 @@
 """The delivered tables in a data folder, each stored there as `<name>.parquet`."""
 
 import datetime
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import DIAGNOSES, LABS, MEDICATIONS, NOTES, PATIENTS, VARIANTS, Dataset
 from wardlake.operators.cleaning import clean_values, conform
+from wardlake.operators.repeats import abridge, count_copies, drop_repeats
 from wardlake.operators.schema import empty_frame, stack
 from wardlake.storage import filesystem
 
 Records = Mapping[Dataset, DataFrame]
+Columns = Sequence[Column | str]
 
 _ARRIVAL = "source_file string, received_at timestamp_ntz"
 
@@ -74,27 +76,42 @@ def read_table(spark: SparkSession, data_dir: str, table: str, optional: bool =
 
 
 def read_values(
-    spark: SparkSession, data_dir: str, dataset: Dataset, optional: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    dataset: Dataset,
+    columns: Columns = (),
+    optional: bool = False,
 ) -> DataFrame:
-    """Every delivered row of a dataset, repeats included, cleaned and in standard columns."""
-    return stack(
+    """Every delivered row of a dataset, repeats included, cleaned and in standard columns.
+
+    With `columns`, the rows are abridged to those, which makes removing repeats much cheaper.
+    """
+    rows = stack(
         conform(clean_values(read_table(spark, data_dir, table, optional)), dataset)
         for table in DELIVERED_TABLES[dataset]
     )
+    return abridge(rows, columns) if columns else rows
 
 
 def read_cleaned(
-    spark: SparkSession, data_dir: str, dataset: Dataset, optional: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    dataset: Dataset,
+    columns: Columns = (),
+    optional: bool = False,
 ) -> DataFrame:
-    """A dataset's cleaned rows. Repeats in a file count once; a resend in another file stays."""
-    return read_values(spark, data_dir, dataset, optional).distinct()
+    """A dataset's cleaned rows, or only some `columns` of them.
 
+    Rows that are equal throughout count once, so a record resent in another file stays.
+    """
+    return drop_repeats(read_values(spark, data_dir, dataset, columns, optional))
 
-def read_records(
-    spark: SparkSession, data_dir: str, datasets: Iterable[Dataset], optional: bool = False
-) -> dict[Dataset, DataFrame]:
-    """`read_cleaned` for several datasets."""
-    return {dataset: read_cleaned(spark, data_dir, dataset, optional) for dataset in datasets}
+
+def read_counted(
+    spark: SparkSession, data_dir: str, dataset: Dataset, columns: Columns = ()
+) -> DataFrame:
+    """The rows of `read_cleaned`, each with the number of `copies` that were delivered."""
+    return count_copies(read_values(spark, data_dir, dataset, columns))
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset]) -> DataFrame:

@@ -46,8 +46,9 @@ def is_small(frame: DataFrame) -> bool:
 
     For a frame that filters or aggregates its input, this bounds the frame itself.
     """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(frame) <= limit
+    limit = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
+    return input_bytes(frame) <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def grouped_for_writing(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -75,14 +76,6 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
 
 
-def reusable(frame: DataFrame) -> DataFrame:
-    """A frame for several steps to read: materialized if reading it would shuffle large data."""
-    if is_small(frame):
-        return frame
-    shuffles = re.search(r"\bExchange ", frame._jdf.queryExecution().executedPlan().toString())
-    return materialize(frame) if shuffles else frame
-
-
 def sized(frame: DataFrame) -> DataFrame:
     """A frame whose size is known, so that `is_small` sees how far it has reduced a large input."""
     return frame if is_small(frame) else materialize(frame)
