@@ -2,15 +2,12 @@
 
 import contextlib
 import datetime
-import importlib
-import inspect
 import itertools
 import json
 import math
 import os
-import pkgutil
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -20,7 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake import plans, streaming
+from wardlake.catalog import all_jobs
 from wardlake.operators.joins import ROWS_PER_TASK_SETTING
 from wardlake.sources.records import DELIVERED_SCHEMAS
 from wardlake.sql_definitions import sql_definition
@@ -32,20 +29,6 @@ def supplied_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the library that makes a frame from just a session and a data folder."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [p.name for p in parameters if p.default is p.empty]
-                if function.__module__ == found.name and required == ["spark", "data_dir"]:
-                    jobs[name] = function
-    return jobs
-
-
 def run_jobs(
     spark: SparkSession, data_dir: str, names: Iterable[str], jobs: dict | None = None
 ) -> dict[str, Future]:

@@ -13,9 +13,10 @@ from wardlake.operators.cleaning import clean_values, conform
 from wardlake.operators.components import connected_components
 from wardlake.operators.frequencies import Tally, most_frequent, rows_where, tally
 from wardlake.operators.imputation import impute, observed
-from wardlake.operators.joins import attach
+from wardlake.operators.joins import attach, join_aggregates, only_members, without_members
 from wardlake.operators.near_matches import one_edit_pairs
 from wardlake.operators.quantiles import exact_quantiles
+from wardlake.operators.repeats import abridge, count_copies
 from wardlake.operators.sampling import sample_per_group
 from wardlake.operators.schema import standardize_columns
 from wardlake.operators.summaries import describe, histogram
@@ -104,6 +105,33 @@ def test_attach_keeps_every_row_once(frame, any_size):
     assert tuples_of(attached) == [(n, key, labels.get(key)) for n, key in enumerate(keys)]
 
 
+def test_members_and_others_make_up_all_rows(frame, any_size):
+    keys = ["hot"] * 300 + [None] * 100 + ["cold", "unmatched"] + ["hot, unmatched"] * 50
+    rows = frame(enumerate(keys), "n int, key string")
+    members = frame([("hot",), ("cold",), ("unused",)], "key string")
+    inside = [(n, key) for n, key in enumerate(keys) if key in ("hot", "cold")]
+    assert tuples_of(only_members(rows, members)) == inside
+    assert tuples_of(without_members(rows, members)) == sorted(set(enumerate(keys)) - set(inside))
+
+
+def test_joined_aggregates_never_match_a_null_key(frame, any_size):
+    keys = ["hot"] * 300 + [None] * 100 + ["cold"]
+    rows = frame(enumerate(keys), "n int, key string")
+    aggregates = [rows.groupBy("key").count(), rows.where("n < 350").groupBy("key").max("n")]
+    figures = {"hot": (300, 299), None: (None, None), "cold": (1, None)}
+    joined = join_aggregates(rows, aggregates, ["key"]).drop("key")
+    assert tuples_of(joined) == [(n, *figures[key]) for n, key in enumerate(keys)]
+
+
+@pytest.mark.parametrize("kept", [["a"], ["a", "b", "c"], ["a", "b", "c", "x", "y"]])
+def test_abridged_rows_repeat_exactly_where_whole_rows_do(frame, kept):
+    texts, numbers = [None, "", "p", "q", "pq"], [None, 0.0, -0.0, 1.0]
+    rows = [*itertools.product(texts, texts, texts, numbers, numbers)] * 2
+    whole = frame(rows, "a string, b string, c string, x double, y double")
+    expected = Counter((*row[: len(kept)], copies) for row, copies in Counter(rows).items())
+    assert Counter(tuples_of(count_copies(abridge(whole, kept)))) == expected
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, frame):
     rows = frame(((n, "hot") for n in range(1000)), "n int, key string")
     with as_if_large(spark), settings(spark, NO_COALESCING):

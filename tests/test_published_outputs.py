@@ -3,8 +3,9 @@
 from tests.support import defined_rows, deliver, documents_of, rows_of, tuples_of
 from wardlake.datasets import ALL_DATASETS, LABS, NOTES, RECORD_DATASETS
 from wardlake.plans import analytics, consumption, patients, quality, refinement, reports, unified
+from wardlake.plans.note_service import ChatLabeller
 from wardlake.plans.profiles import read_profile
-from wardlake.sources.records import read_values
+from wardlake.sources.records import read_counted, read_values
 
 
 def lab(test_name, test_value, **more):
@@ -34,6 +35,16 @@ def test_publishing_loses_no_row(spark, lake, awkward_dir):
     assert dict(lake.consumption(NOTES).read().dtypes)["is_addendum"] == "boolean"
 
 
+def test_published_notes_take_a_configured_models_category(spark, lake, tmp_path, monkeypatch):
+    # These replies of a model are made up for the test. It has none for the second title.
+    monkeypatch.setattr(ChatLabeller, "from_settings", lambda _: {"daily": "Procedure"}.get)
+    titles = [{"note_category": "Daily"}, {"note_category": "Intake"}]
+    deliver(tmp_path, "clinical_notes", "2025-02-02", titles)
+    stored = consumption.publish_records(lake, {NOTES: read_counted(spark, tmp_path, NOTES)})
+    categories = tuples_of(stored[NOTES].select("note_category", "standard_category"))
+    assert categories == [("daily", "procedure"), ("intake", "admission")]
+
+
 def test_analytics_keep_one_edition_per_ingest_date(spark, lake, tmp_path):
     for day, patient in [("2025-02-02", "P1"), ("2025-03-02", "P2"), ("2025-03-02", "P3")]:
         deliver(tmp_path, "diagnoses", day, [{"patient_id": patient, "icd10_code": "L20"}])

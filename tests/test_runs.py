@@ -1,6 +1,8 @@
 """Whole runs: their tables, their manifests, restarts, and later deliveries."""
 
 import hashlib
+import os
+import shutil
 from collections import Counter
 
 import pytest
@@ -19,6 +21,7 @@ from tests.support import (
 from wardlake.__main__ import main
 from wardlake.datasets import LABS, PATIENTS
 from wardlake.plans import runs
+from wardlake.plans.manifests import write_zone_manifest
 from wardlake.plans.stages import STAGES, Run, stages_between
 from wardlake.session import concurrently
 from wardlake.storage.lake import ZONES, Lake, RunStopped
@@ -151,6 +154,35 @@ def test_a_later_run_redoes_only_dates_with_new_files(spark, awkward_dir, tmp_pa
     assert tuples_of(lake.unified.read().where("patient_id = 'L3'").select("labs_count")) == [(2,)]
 
 
+def test_a_later_manifest_reads_only_new_files(spark, lake):
+    def checksums(**options):
+        manifest = write_zone_manifest(lake, "refined", **options)
+        return dict(tuples_of(manifest.select("table", "sha256")))
+
+    for name in ("kept", "replaced"):
+        lake.table(f"refined/{name}").replace(spark.range(0, 1, 1, 1))
+    before = checksums()
+    # Damage made up for the test, which leaves the file's size and time as they were.
+    (file,) = local_path(lake.root).glob("refined/kept/*/*.parquet")
+    status = file.stat()
+    file.write_bytes(bytes(status.st_size))
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    lake.table("refined/replaced").replace(spark.range(5, 6, 1, 1))
+
+    after = checksums()
+    assert {table for table in after if after[table] != before[table]} == {"replaced"}
+    assert lake.manifest("refined").read().count() == 2
+    assert checksums(reread=True)["kept"] == hashlib.sha256(file.read_bytes()).hexdigest()
+
+
+def test_analytics_can_report_on_every_file(unbroken, ingested, tmp_path):
+    lake = Lake.at(unbroken.spark, shutil.copytree(local_path(unbroken.root), tmp_path / "copy"))
+    Run(lake, file_reports=True).execute("analytics", "analytics")
+    documents = documents_of(lake.report("labs_by_file"))
+    names = {file.file_name for file in ingested if file.dataset == "labs"}
+    assert sorted(document["_metadata"]["source_file"] for document in documents) == sorted(names)
+
+
 def test_ranges_of_stages():
     assert stages_between() == STAGES
     assert stages_between("cleaning", "analytics") == ("cleaning", "transformation", "analytics")
@@ -170,6 +202,17 @@ def test_the_command_line_lists_stages(capsys):
     assert tuple(line.split()[0] for line in capsys.readouterr().out.splitlines()) == STAGES
 
 
+def test_the_command_line_runs_a_single_job(spark, awkward_dir, lake, tmp_path, capsys):
+    main(["jobs"])
+    assert "diagnosis_frequency" in capsys.readouterr().out
+    output = str(tmp_path / "result")
+    main(["job", "diagnosis_frequency", awkward_dir, "--lake", lake.root, "--output", output])
+    assert_same_rows(spark.read.parquet(output), defined_rows(awkward_dir, "diagnosis_frequency"))
+    assert lake.analytics("diagnosis_frequency").exists()
+    with pytest.raises(SystemExit):
+        main(["job", "diagnosis_frequency", awkward_dir])
+
+
 @pytest.mark.parametrize("options", [[], ["--first", "washing"]])
 def test_the_command_line_refuses_an_impossible_run(options, tmp_path):
     with pytest.raises(SystemExit):

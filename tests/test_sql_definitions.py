@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import all_jobs, as_if_large, assert_same_rows, defined_rows, run_jobs
+from tests.support import as_if_large, assert_same_rows, defined_rows, run_jobs
+from wardlake.catalog import all_jobs
 from wardlake.sql_definitions import sql_names
 
 DEFINED = sorted(set(sql_names()) & set(all_jobs()))

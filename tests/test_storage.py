@@ -5,11 +5,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import as_if_large, files_below, settings, stopping_at, tuples_of
-from wardlake.sources.partitions import read_latest, stored_dates
+from wardlake.session import concurrently
+from wardlake.sources.partitions import read_latest
 from wardlake.storage import filesystem
 from wardlake.storage.keyed import KeyedTable
 from wardlake.storage.lake import RunStopped
-from wardlake.storage.scratch import is_small, materialize, shared_folder, sized
+from wardlake.storage.scratch import is_small, materialize, scratch_scope, shared_folder, sized
 
 MAY, JUNE = datetime.date(2025, 5, 2), datetime.date(2025, 6, 2)
 
@@ -63,7 +64,9 @@ def test_a_date_is_replaced_in_every_folder_and_no_file_is_touched(lake, dated):
     assert before.items() <= files_below(table.path).items()
 
     table.replace_dates(foldered(), [JUNE])
-    assert stored_dates(table) == [MAY]
+    assert table.dates() == [MAY]
+    assert tuples_of(table.read_dates([MAY, JUNE]).drop("folder")) == [("a", MAY)]
+    assert table.read_dates([JUNE]).isEmpty()
 
 
 def test_the_latest_date_is_read_without_opening_older_files(lake, dated):
@@ -109,6 +112,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_its_own_intermediate_results_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inner,) = concurrently(spark, [lambda: materialize(earlier)])
+    later = materialize(earlier)
+    assert inner.inputFiles() and not any(filesystem.exists(spark, f) for f in inner.inputFiles())
+    assert earlier.count() == later.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

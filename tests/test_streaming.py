@@ -7,13 +7,13 @@ import pytest
 
 from tests.support import (
     add_file,
-    all_jobs,
     assert_same_rows,
     defined_rows,
     files_below,
     local_path,
     rows_of,
 )
+from wardlake.catalog import all_jobs
 from wardlake.plans.anomalies import VISIT
 from wardlake.session import for_each
 from wardlake.storage.lake import Lake

@@ -1,10 +1,11 @@
-"""Command line: run the stages from a landing folder into a lake."""
+"""Command line: run the stages from a landing folder into a lake, or run a single job."""
 
 import argparse
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from wardlake.catalog import all_jobs, stores_output
 from wardlake.plans.stages import STAGES, Run, stages_between
 from wardlake.session import build_session
 from wardlake.storage.lake import Lake
@@ -14,6 +15,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("stages", help="show the stages in order, with what each one writes")
+    commands.add_parser("jobs", help="show the single jobs, with what each one does")
+
     run = commands.add_parser("run", help="run all stages, or a range of them")
     run.add_argument("lake", help="the root folder of the lake")
     run.add_argument("--landing", help="the folder of delivered files; needed for ingestion")
@@ -26,28 +29,63 @@ def _parser() -> argparse.ArgumentParser:
         help="the day on which ages are taken (default: today)",
     )
     run.add_argument("--rebuild", action="store_true", help="redo dates without new files too")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    run.add_argument("--file-reports", action="store_true", help="report on each source file too")
+
+    job = commands.add_parser("job", help="run one job over delivered tables")
+    job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="see `jobs`")
+    job.add_argument("data_dir", help="the folder that holds the delivered tables")
+    job.add_argument("--lake", help="the lake to publish to, for a job that stores its output")
+    job.add_argument("--output", help="a new folder for the result; otherwise its start is shown")
+
+    for command in (run, job):
+        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "stages":
-        for stage in STAGES:
-            print(f"{stage:<15}{getattr(Run, stage).__doc__}")
-        return
+def _show_purposes(functions: Mapping[str, Callable]) -> None:
+    width = max(map(len, functions)) + 2
+    for name, function in functions.items():
+        print(f"{name:<{width}}{function.__doc__.splitlines()[0]}")
+
+
+def _run_stages(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     try:
         stages = stages_between(options.first, options.last)
     except ValueError as error:
         parser.error(str(error))
     if "ingestion" in stages and not options.landing:
         parser.error("ingestion needs --landing")
+    lake = Lake.at(build_session(options.master), options.lake)
+    run = Run(lake, options.landing, options.as_of, options.rebuild, options.file_reports)
+    run.execute(options.first, options.last)
+
+
+def _run_job(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    job = all_jobs()[options.name]
+    if stores_output(job) != bool(options.lake):
+        parser.error(f"{options.name} {'takes no' if options.lake else 'needs'} --lake")
+    lake = {"lake_dir": options.lake} if options.lake else {}
+    result = job(build_session(options.master), options.data_dir, **lake)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardlake").setLevel(logging.INFO)
-    lake = Lake.at(build_session(options.master), options.lake)
-    Run(lake, options.landing, options.as_of, options.rebuild).execute(options.first, options.last)
+    match options.command:
+        case "stages":
+            _show_purposes({stage: getattr(Run, stage) for stage in STAGES})
+        case "jobs":
+            _show_purposes(all_jobs())
+        case "run":
+            _run_stages(parser, options)
+        case "job":
+            _run_job(parser, options)
 
 
 if __name__ == "__main__":

@@ -1,6 +1,6 @@
 """Batch jobs.
 
-Each module holds steps that take and return DataFrames, followed by the jobs composed of them. A
+Each module holds steps that take and return DataFrames, followed by the `JOBS` composed of them. A
 job is called as `job(spark, data_dir)`, where `data_dir` holds the delivered tables. Jobs that
 store something also take `lake_dir`; without it they write to a new lake in the shared folder.
 """

@@ -174,3 +174,13 @@ def high_risk_patients(
     rows = read_cohort_rows(spark, data_dir)
     day = latest_delivery(spark, data_dir, [PATIENTS, *LINKED_DATASETS])
     return publish_analytics(Lake.at(spark, lake_dir), "high_risk_patients", rows, day)
+
+
+JOBS = (
+    icd10_chapters,
+    patient_summary,
+    lab_statistics,
+    diagnosis_frequency,
+    variant_hotspots,
+    high_risk_patients,
+)

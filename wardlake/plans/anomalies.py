@@ -150,3 +150,6 @@ def anomaly_detection(
     rows = find_anomalies(patients, flagged_labs, orphans, as_of)
     day = latest_delivery(spark, data_dir, [PATIENTS, *LINKED_DATASETS])
     return publish_analytics(Lake.at(spark, lake_dir), "anomaly_detection", rows, day)
+
+
+JOBS = (flag_lab_anomalies, anomaly_detection)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import LABS, RECORD_DATASETS, VARIANTS
 from wardlake.plans.refinement import with_full_partition, with_layout
-from wardlake.sources.partitions import read_latest, stored_dates
+from wardlake.sources.partitions import read_latest
 from wardlake.sources.records import Records, read_cleaned, read_counted, with_dataset_names
 from wardlake.storage.keyed import KeyedTable
 from wardlake.storage.lake import Lake
@@ -79,10 +79,13 @@ def rerun_ingest_date(
     labs = with_layout(read_cleaned(spark, data_dir, LABS), LABS)
     if not store.exists():
         store.replace(labs.withColumn("run", F.lit(1)))
-    days = [day] if day else stored_dates(store)[:1]
+    days = [day] if day else store.dates()[:1]
     store.replace_dates(labs.withColumn("run", F.lit(store.commit().version + 1)), days)
     return (
         with_full_partition(store.read())
         .groupBy(*LABS.layout, "run")
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT patient_id) AS patient_count"))
     )
+
+
+JOBS = (latest_batch_metrics, latest_partition_scan, rerun_ingest_date)

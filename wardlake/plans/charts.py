@@ -121,3 +121,12 @@ def chart_bar_series(spark: SparkSession, data_dir: str, lake_dir: str | None =
     chapters = rank_chapters(read_values(spark, data_dir, DIAGNOSES))
     bars = bar_series(patients, chapters, cohort_rows(patients, cohort))
     return Lake.at(spark, lake_dir).chart("bar_series").replace(bars)
+
+
+JOBS = (
+    chart_age_histogram,
+    chart_lab_histograms,
+    chart_variant_scatter,
+    sample_variant_scatter,
+    chart_bar_series,
+)

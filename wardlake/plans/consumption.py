@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LABS, NOTES, RECORD_DATASETS, Dataset
-from wardlake.functions.clinical import rule_category
 from wardlake.functions.text import or_unknown, parse_flag
 from wardlake.operators.frequencies import ALL
 from wardlake.operators.repeats import count_copies
 from wardlake.operators.schema import stack
+from wardlake.plans.note_service import with_standard_category
 from wardlake.plans.refinement import with_layout
 from wardlake.session import for_each
 from wardlake.sources.records import Columns, Records, read_cleaned, read_values, with_dataset_names
@@ -49,7 +49,7 @@ def publish_records(
     def publish(dataset: Dataset) -> DataFrame:
         rows = with_layout(with_booleans(counted[dataset]), dataset)
         if dataset is NOTES:
-            rows = rows.withColumn("standard_category", rule_category("note_category"))
+            rows = with_standard_category(lake, rows)
         return lake.consumption(dataset).replace_dates(rows, days)
 
     return for_each(lake.spark, counted, publish)
@@ -94,3 +94,6 @@ def publish_consumption_zone(
         F.expr("count_if(flag) AS true_count"),
         F.expr("count_if(NOT flag) AS false_count"),
     )
+
+
+JOBS = (publish_consumption_zone,)

@@ -96,3 +96,13 @@ def read_mixed_labs(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     lake, landing_dir = Lake.at(spark, lake_dir), replay_archive(spark, data_dir)
     labs = read_dataset_files(lake, landing_dir, LABS, FILE_FORMATS, LABS.columns)
     return labs.withColumn("test_value", F.expr(parse_number("test_value")))
+
+
+JOBS = (
+    route_landing_files,
+    repair_file_encoding,
+    normalize_column_names,
+    read_csv_diagnoses,
+    read_json_patients,
+    read_mixed_labs,
+)

@@ -114,3 +114,6 @@ def approx_patient_growth(
     lake = Lake.at(spark, lake_dir)
     store_patient_sketches(lake, {d: read_values(spark, data_dir, d) for d in RECORD_DATASETS})
     return estimate_growth(patient_sketches(lake).read())
+
+
+JOBS = (approx_lab_quartiles, approx_chapter_patients, approx_patient_growth)

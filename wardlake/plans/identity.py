@@ -164,3 +164,11 @@ def fuzzy_patient_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of ids that follow a person through changes of surname and email address."""
     return cluster_identities(read_values(spark, data_dir, PATIENTS))
+
+
+JOBS = (
+    patient_id_crosswalk,
+    recover_merged_orphans,
+    fuzzy_patient_matches,
+    patient_identity_clusters,
+)

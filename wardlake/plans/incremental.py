@@ -132,3 +132,6 @@ def incremental_patient_merge(
     # This window has no partitions, but it sees only one row per delivery day.
     so_far = Window.orderBy("ingest_date")
     return per_date.withColumn("total_patients", F.sum("inserted").over(so_far))
+
+
+JOBS = (upsert_medication_orders, incremental_patient_merge)

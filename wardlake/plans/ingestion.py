@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_now
 from wardlake.functions.naming import PATIENT_KEY_ALIASES, plain_header
-from wardlake.operators.joins import attach, flag_members
+from wardlake.operators.joins import attach, without_members
 from wardlake.operators.schema import named_values
 from wardlake.session import concurrently
 from wardlake.sources.deliveries import ParsedFiles, parse, read_deliveries
@@ -62,7 +62,7 @@ def judge(files: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
 def accepted_records(records: DataFrame, judged: DataFrame) -> DataFrame:
     """The records of the ingested files. Only the few files to leave out are looked up."""
     left_out = judged.where(f"record_count > 0 AND NOT {INGESTED}").select("file_id")
-    return flag_members(records, left_out, "left_out").where("NOT left_out").drop("left_out")
+    return without_members(records, left_out)
 
 
 def ingest_folder(lake: Lake, landing_dir: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
@@ -209,3 +209,6 @@ def schema_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift among the archived deliveries: which columns each file lost or gained."""
     files = parse(read_archive(spark, data_dir)).drop("names", "records", "duplicate_rows")
     return find_schema_drift(judge(materialize(files)))
+
+
+JOBS = (ingest_landing_files, ingestion_log, schema_mismatches)

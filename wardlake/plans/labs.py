@@ -92,3 +92,6 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.selectExpr(
         "site_name", "value_count AS result_count", *DELAY_QUANTILES, "INT(longest) AS max_days"
     )
+
+
+JOBS = (mark_lab_outliers, lab_reference_flags, iterated_lab_fences, late_arrival_audit)

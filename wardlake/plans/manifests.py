@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import format_seconds, utc_from_micros
+from wardlake.operators.schema import stack
 from wardlake.sources.inspection import describe_files
 from wardlake.sources.landing import identify_files, replay_archive
 from wardlake.sources.listing import list_files
 from wardlake.storage import filesystem
 from wardlake.storage.lake import Lake
+from wardlake.storage.scratch import materialize
 
 MANIFEST_NAME = "manifest.json"
 
 
-def write_zone_manifest(lake: Lake, zone: str) -> DataFrame:
-    """List the data files of all tables now published in a zone, and return the stored manifest."""
+def write_zone_manifest(lake: Lake, zone: str, reread: bool = False) -> DataFrame:
+    """List the data files of all tables now published in a zone, and return the stored manifest.
+
+    Published files never change. So one that the last manifest shows with the same size and time
+    keeps its entry and is not read again, unless `reread` is set.
+    """
+    root, manifest = f"{lake.root}/{zone}", lake.manifest(zone)
     folders = [folder for table in lake.tables_in(zone) for folder in table.folders()]
     files = list_files(lake.spark, folders).select(
         "path",
@@ -22,16 +29,24 @@ def write_zone_manifest(lake: Lake, zone: str) -> DataFrame:
         "size_bytes",
         format_seconds(utc_from_micros(F.col("modified_micros"))).alias("modified"),
     )
-    manifest = describe_files(files, f"{lake.root}/{zone}", verify=False).selectExpr(
-        f"'{zone}' AS zone", "substring_index(path, '/write=', 1) AS table", "* EXCEPT (file_name)"
+    entries = []
+    if manifest.exists() and not reread:
+        files, unchanged = materialize(files), ["path", "size_bytes", "modified"]
+        listed = manifest.read().withColumn("path", F.concat(F.lit(f"{root}/"), "path"))
+        entries.append(listed.join(files, unchanged, "left_semi").drop("zone", "table"))
+        files = files.join(listed, unchanged, "left_anti")
+    entries.append(describe_files(files, root, verify=False).drop("file_name"))
+    return manifest.replace(
+        _relative_to(root, stack(entries)).selectExpr(
+            f"'{zone}' AS zone", "substring_index(path, '/write=', 1) AS table", "*"
+        )
     )
-    return lake.manifest(zone).replace(manifest)
 
 
 def write_folder_manifest(lake: Lake, folder: str, name: str) -> DataFrame:
     """List a folder of delivered files, whatever their type or state, and return the manifest."""
-    folder = filesystem.qualified(lake.spark, folder)
-    files = identify_files(list_files(lake.spark, [folder]))
+    root = filesystem.qualified(lake.spark, folder)
+    files = identify_files(list_files(lake.spark, [root]))
     files = files.where(files["file_name"] != MANIFEST_NAME).select(
         "path",
         "file_id",
@@ -39,7 +54,11 @@ def write_folder_manifest(lake: Lake, folder: str, name: str) -> DataFrame:
         "size_bytes",
         format_seconds(files["modified_at"]).alias("modified"),
     )
-    return lake.manifest(name).replace(describe_files(files, folder, verify=True))
+    return lake.manifest(name).replace(_relative_to(root, describe_files(files, root, verify=True)))
+
+
+def _relative_to(root: str, files: DataFrame) -> DataFrame:
+    return files.withColumn("path", F.substr("path", F.lit(len(root) + 2)))
 
 
 def file_manifest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -49,3 +68,6 @@ def file_manifest(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     return manifest.withColumn("column_names", F.array_join("schema.name", ",")).select(
         "file_id", "file_name", "size_bytes", "sha256", "modified", "row_count", "column_names"
     )
+
+
+JOBS = (file_manifest,)

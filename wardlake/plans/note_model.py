@@ -99,3 +99,6 @@ def note_category_model(
         )
     )
     return classified
+
+
+JOBS = (note_category_model,)

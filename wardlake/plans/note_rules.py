@@ -72,3 +72,6 @@ def note_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
             for share, margin in margins.items()
         }
     )
+
+
+JOBS = (note_category_rules, note_category_lookup, note_rule_evaluation)

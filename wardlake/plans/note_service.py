@@ -16,7 +16,7 @@ from http.client import HTTPException
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.clinical import NOTE_CATEGORIES
+from wardlake.functions.clinical import NOTE_CATEGORIES, rule_category
 from wardlake.functions.values import trimmed
 from wardlake.operators.schema import empty_frame
 from wardlake.plans.note_rules import apply_labels, read_titles
@@ -94,7 +94,6 @@ def label_with_model(
         return cache.read() if cache.exists() else empty_frame(lake.spark, _REPLY_SCHEMA)
 
     if labeller:
-        notes = materialize(notes)
         titles = notes.select("note_category").dropna().distinct()
         new_titles = titles.join(replies(), "note_category", "left_anti")
         cache.put(ask_model(new_titles, labeller, connections))
@@ -102,6 +101,13 @@ def label_with_model(
     return apply_labels(notes, labels, "model")
 
 
+def with_standard_category(lake: Lake, notes: DataFrame) -> DataFrame:
+    """Add `standard_category`: by the model if the session names one, or else by the rules."""
+    if labeller := ChatLabeller.from_settings(lake.spark):
+        return label_with_model(lake, notes, labeller).drop("decided_by")
+    return notes.withColumn("standard_category", rule_category("note_category"))
+
+
 def note_category_llm(
     spark: SparkSession,
     data_dir: str,
@@ -110,5 +116,9 @@ def note_category_llm(
 ) -> DataFrame:
     """Every note with its category from the language model, or else from the keyword rules."""
     notes = read_titles(spark, data_dir)
-    labeller = labeller or ChatLabeller.from_settings(spark)
+    if labeller := labeller or ChatLabeller.from_settings(spark):
+        notes = materialize(notes)
     return label_with_model(Lake.at(spark, lake_dir), notes, labeller)
+
+
+JOBS = (note_category_llm,)

@@ -84,3 +84,6 @@ def unify_patients(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     merged = lake.merged_patients.replace(read_merged_patients(spark, data_dir))
     lake.log("patient_merge").replace(count_merged(merged))
     return merged
+
+
+JOBS = (align_patient_sources, unify_patients)

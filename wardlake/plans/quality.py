@@ -145,3 +145,6 @@ def quality_overview(spark: SparkSession, data_dir: str, lake_dir: str | None =
     cleaning = total_cleaning(count_cleaning(profile), merged)
     totals = total_quality(cleaning, count_orphan_ids(orphans), drift)
     return Lake.at(spark, lake_dir).chart("quality_overview").replace(totals)
+
+
+JOBS = (orphan_ids_by_dataset, data_quality_report, quality_overview)

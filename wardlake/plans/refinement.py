@@ -144,3 +144,15 @@ def cleaning_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None =
     files = count_cleaning(read_profile(spark, data_dir, ALL_DATASETS))
     store_cleaning_metrics(lake, files, read_merged_patients(spark, data_dir))
     return lake.log("cleaning").read().drop("processed_at")
+
+
+JOBS = (
+    clean_records,
+    refine_patients,
+    refine_labs,
+    refine_diagnoses,
+    refine_medications,
+    refine_variants,
+    refine_notes,
+    cleaning_metrics,
+)

@@ -184,3 +184,15 @@ def reports_per_source_file(
         return publish_file_reports(lake, dataset, rows)
 
     return stack(for_each(spark, REPORTS, publish).values())
+
+
+JOBS = (
+    report_labs,
+    report_diagnoses,
+    report_medications,
+    report_variants,
+    report_notes,
+    report_patients,
+    report_unified,
+    reports_per_source_file,
+)

@@ -78,3 +78,6 @@ def compare_risk_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(NOT high_risk_patient AND in_cohort) AS cohort_only_count"),
         F.expr("count_if(NOT high_risk_patient AND NOT in_cohort) AS neither_count"),
     )
+
+
+JOBS = (compare_risk_definitions,)

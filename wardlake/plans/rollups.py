@@ -110,3 +110,11 @@ def patient_medication_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_variant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient: how many high-risk variants, and the gene most often hit."""
     return roll_up_variants(_rollup_input(spark, data_dir, VARIANTS))
+
+
+JOBS = (
+    patient_lab_rollup,
+    patient_diagnosis_rollup,
+    patient_medication_rollup,
+    patient_variant_rollup,
+)

@@ -84,3 +84,6 @@ def zone_manifests(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     run.execute(last="transformation")
     run.manifest()
     return total_manifests(run.lake)
+
+
+JOBS = (end_to_end_run, resume_stopped_run, zone_manifests)

@@ -96,3 +96,6 @@ def incremental_patient_360(
     refresh_snapshot(lake, delivered, days)
     table = snapshots(lake)
     return compare_snapshots(table.read(max(table.commit().version - 1, 1)), table.read())
+
+
+JOBS = (incremental_patient_360,)

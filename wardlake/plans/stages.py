@@ -36,7 +36,7 @@ from wardlake.plans.unified import publish_unified
 from wardlake.session import concurrently, for_each
 from wardlake.sources.records import ingest_dates, latest_ingest_date, with_dataset_names
 from wardlake.storage.lake import ZONES, Lake
-from wardlake.storage.scratch import materialize, sized
+from wardlake.storage.scratch import materialize, scratch_scope, sized
 from wardlake.storage.table import Table
 
 STAGES = (
@@ -75,20 +75,23 @@ class Run:
     Attributes:
         landing_dir: Only ingestion needs it.
         as_of: The day on which ages are taken.
-        rebuild: Whether cleaning and transformation redo all ingest dates, as after a change of
-            rules. Otherwise they redo only the dates that have got new files.
+        rebuild: Whether to redo all ingest dates and checksums, as after a change of rules.
+            Otherwise only the dates that have got new files are redone.
+        file_reports: Whether analytics reports on every source file, besides every dataset.
     """
 
     lake: Lake
     landing_dir: str | None = None
     as_of: datetime.date = DEFAULT_AS_OF
     rebuild: bool = False
+    file_reports: bool = False
 
     def execute(self, first: str = STAGES[0], last: str = STAGES[-1]) -> None:
         """Run a range of stages. A failure ends the run, which can be restarted at that stage."""
         for stage in stages_between(first, last):
             started = time.monotonic()
-            getattr(self, stage)()
+            with scratch_scope(self.lake.spark):
+                getattr(self, stage)()
             _log.info("Finished %s in %.1f s", stage, time.monotonic() - started)
 
     def ingestion(self) -> None:
@@ -138,9 +141,11 @@ class Run:
         def publish_table(name: str) -> None:
             analytics.publish_analytics(lake, name, tables[name](), day)
 
+        by_file = RECORD_DATASETS if self.file_reports else ()
         concurrently(
             lake.spark,
             [
+                *(partial(reports.publish_file_reports, lake, d, records[d]) for d in by_file),
                 *(partial(reports.publish_dataset_report, lake, d, records[d]) for d in records),
                 *(partial(publish_table, name) for name in tables),
                 partial(reports.publish_patient_report, lake, registrations, as_of),
@@ -190,7 +195,8 @@ class Run:
 
     def manifest(self) -> None:
         """One manifest for each zone."""
-        for_each(self.lake.spark, ZONES, partial(write_zone_manifest, self.lake))
+        write = partial(write_zone_manifest, self.lake, reread=self.rebuild)
+        for_each(self.lake.spark, ZONES, write)
 
     def _days_to_redo(self, output: Table) -> list[datetime.date] | None:
         """The dates of the batches that a stage's `output` does not cover yet; None for all."""

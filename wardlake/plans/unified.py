@@ -129,3 +129,6 @@ def patient_360_per_ingest_date(
     lake.log("dates_without_patients").replace(skipped)
     unified = build_unified(patients, records, by)
     return lake.table("consumption/unified_by_date", by).replace(unified)
+
+
+JOBS = (patient_360, patient_360_per_ingest_date)

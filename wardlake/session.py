@@ -1,5 +1,6 @@
 """Session set-up, and running independent Spark jobs side by side."""
 
+import contextvars
 import functools
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -42,7 +43,10 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     Results come in the order of `jobs`. A failure is raised once all the others have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job))
+            for job in jobs
+        ]
     return [job.result() for job in running]
 
 

@@ -41,7 +41,7 @@ def from_each_file(
 
 
 def describe_files(files: DataFrame, root: str, verify: bool) -> DataFrame:
-    """Add `sha256`, `row_count` and `schema` to a listing, and make `path` relative to `root`.
+    """Add `sha256`, `row_count` and `schema` to a listing of `root`.
 
     Tasks read the files in chunks, so their size does not matter. Rows and schema come from the
     footer of a Parquet file and are null for any other. With `verify`, its pages must decode too.
@@ -58,7 +58,6 @@ def describe_files(files: DataFrame, root: str, verify: bool) -> DataFrame:
         files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
         .withColumn("details", from_each_file(root, describe, _DETAILS_TYPE))
         .select(*files.columns, "details.*")
-        .withColumn("path", F.substr("path", F.lit(len(root) + 2)))
     )
 
 

@@ -20,7 +20,8 @@ from wardlake.operators.schema import FlatColumn, flat_columns, named_values, st
 from wardlake.session import for_each
 from wardlake.sources.deliveries import FILE_LINEAGE, ParsedFiles
 from wardlake.sources.layouts import LAYOUT, find_layouts
-from wardlake.sources.listing import listed_path, literal_patterns
+from wardlake.sources.listing import listed_path
+from wardlake.storage.filesystem import literal_patterns
 from wardlake.storage.scratch import materialize, new_scratch_folder
 
 _STORED_SCHEMA = "uri string, record_number bigint, malformed boolean, fields map<string, string>"

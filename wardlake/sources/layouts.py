@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.sources.inspection import chunks, from_each_file, parquet_details
-from wardlake.sources.listing import listed_path, literal_patterns
+from wardlake.sources.listing import listed_path
+from wardlake.storage.filesystem import literal_patterns
 from wardlake.storage.scratch import materialize
 
 # Files that agree in these columns can be read with one schema and one set of options.

@@ -1,38 +1,18 @@
 """Reading only the newest ingest date of a stored table."""
 
-import datetime
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import on_dates
-from wardlake.storage import filesystem
 from wardlake.storage.table import Table
 
 
-def stored_dates(table: Table) -> list[datetime.date]:
-    """The ingest dates of a table in order, from its folder names. No record is read."""
-    commit = table.commit()
-    if "ingest_date" not in commit.partition_by:
-        return []
-    levels = "/*" * commit.partition_by.index("ingest_date")
-    days = set()
-    for write in commit.writes:
-        folders = filesystem.glob(table.spark, f"{table.folder(write)}{levels}/ingest_date=*")
-        found = re.findall(r"ingest_date=(\d{4}-\d\d-\d\d)$", "\n".join(folders), re.MULTILINE)
-        days = days.difference(write.replaced_dates).union(found)
-    return sorted(map(datetime.date.fromisoformat, days))
-
-
 def read_latest(table: Table, hint: str | None = None) -> DataFrame:
     """All rows of a table's newest ingest date. A table without date folders is read whole.
 
     With a `hint`, only source files with that text in their name are kept, if there are any.
     """
-    rows, days = table.read(), stored_dates(table)
-    if days:
-        rows = rows.where(on_dates(days[-1:]))
+    days = table.dates()
+    rows = table.read_dates(days[-1:]) if days else table.read()
     if hint:
         hinted = rows.where(F.lower("source_file").contains(hint.lower()))
         if not hinted.isEmpty():

@@ -1,6 +1,9 @@
 """The few file operations needed between Spark jobs, on any store that Spark is set up for."""
 
+import contextlib
+import re
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +40,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in store.globStatus(path) or []]
 
 
+def literal_patterns(locations: Iterable[str]) -> list[str]:
+    """Locations for Spark's readers, which would take some of their characters as wildcards."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in locations]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last location of a `glob`, without fetching the others."""
     store, path = _locate(spark, pattern)
@@ -73,3 +81,14 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     store.mkdirs(path)
     store.deleteOnExit(path)
     return location
+
+
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in `parent`, and remove that folder alone when the block ends."""
+    location = create_temporary_folder(spark, parent)
+    store, path = _locate(spark, location)
+    try:
+        yield location
+    finally:
+        store.delete(path, True)

@@ -1,9 +1,11 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import contextlib
 import functools
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from wardlake.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 @functools.cache
 def _single_machine_folder() -> str:
@@ -31,8 +35,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return filesystem.create_temporary_folder(spark, f"{shared_folder(spark)}/scratch")
+    """A new folder on shared storage. It lasts for the `scratch_scope`, or else the application."""
+    parent = _scope_folder.get() or f"{shared_folder(spark)}/scratch"
+    return filesystem.create_temporary_folder(spark, parent)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of a block when it ends. Only published tables outlast it."""
+    with filesystem.temporary_folder(spark, f"{shared_folder(spark)}/scratch") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def input_bytes(frame: DataFrame) -> int:

@@ -8,7 +8,8 @@ it was, and earlier versions stay readable. A table has one writer at a time.
 import datetime
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ from wardlake.storage.scratch import grouped_for_writing
 COMMITS_FOLDER = "_commits"
 WRITE_COLUMN = "write"
 
+# The folder name that Spark gives to a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Write:
@@ -95,6 +99,18 @@ class Table:
         writes = [write for write in commit.writes if batch in (None, write.batch)]
         return self._scan(commit, writes[-1:]).drop(WRITE_COLUMN)
 
+    def dates(self) -> list[datetime.date]:
+        """The ingest dates in order, from the names of the folders. No record is read."""
+        return sorted(day for day in self._date_folders("ingest_date") if day)
+
+    def read_dates(
+        self, days: Iterable[datetime.date | None], column: str = "ingest_date"
+    ) -> DataFrame:
+        """The rows in the folders of some days. The files of other days are not even listed."""
+        stored = self._date_folders(column)
+        folders = [folder for day in set(days) for folder in stored.get(day, ())]
+        return self._load(self.commit(), folders).drop(WRITE_COLUMN)
+
     def replace(self, frame: DataFrame, **notes) -> DataFrame:
         """Make `frame` the whole table, and return it as stored."""
         return self._publish(frame, replace(self.commit(), writes=(), notes=notes))
@@ -156,14 +172,35 @@ class Table:
         location = f"{self.path}/{COMMITS_FOLDER}/{commit.version:08d}.json"
         filesystem.create_text(self.spark, location, json.dumps(asdict(commit)))
 
+    def _date_folders(self, column: str) -> dict[datetime.date | None, list[str]]:
+        """The folders in force for each value of a date column that the table is stored by."""
+        commit, folders = self.commit(), defaultdict(list)
+        if column not in commit.partition_by:
+            return {}
+        levels = "/*" * commit.partition_by.index(column)
+        for write in commit.writes:
+            for day in write.replaced_dates:
+                folders.pop(datetime.date.fromisoformat(day), None)
+            for folder in filesystem.glob(self.spark, f"{self.folder(write)}{levels}/{column}=*"):
+                name = folder.rpartition("=")[2]
+                day = None if name == _NULL_FOLDER else datetime.date.fromisoformat(name)
+                folders[day].append(folder)
+        return folders
+
     def _scan(self, commit: Commit, writes: Sequence[Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"No such table, version or batch is published at {self.path}")
-        schema = StructType.fromJson(commit.schema).add(WRITE_COLUMN, "string")
-        folders = [self.folder(write) for write in writes]
-        rows = self.spark.read.load(folders, self.format, schema, basePath=self.path)
+        rows = self._load(commit, [self.folder(write) for write in writes])
         newest = {day: F.lit(write.id) for write in writes[1:] for day in write.replaced_dates}
-        if newest:
-            counts_from = F.try_element_at(named_values(newest), F.expr("STRING(ingest_date)"))
-            rows = rows.where(rows[WRITE_COLUMN] >= F.coalesce(counts_from, F.lit("")))
+        if not newest:
+            return rows
+        counts_from = F.try_element_at(named_values(newest), F.expr("STRING(ingest_date)"))
+        return rows.where(rows[WRITE_COLUMN] >= F.coalesce(counts_from, F.lit("")))
+
+    def _load(self, commit: Commit, folders: list[str]) -> DataFrame:
+        if not commit.version:
+            raise FileNotFoundError(f"No table is published at {self.path}")
+        schema = StructType.fromJson(commit.schema).add(WRITE_COLUMN, "string")
+        patterns = filesystem.literal_patterns(folders)
+        rows = self.spark.read.load(patterns, self.format, schema, basePath=self.path)
         return rows.select(*schema.names)

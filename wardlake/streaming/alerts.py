@@ -80,3 +80,6 @@ def stream_high_risk_alerts(
     matches = match_risk_factors(stream_labs(lake, data_dir), variants)
     drain(lake, "high_risk_alerts", matches, alerts.upsert, "update")
     return alerts.read()
+
+
+JOBS = (stream_extreme_lab_alerts, stream_high_risk_alerts)

@@ -23,3 +23,6 @@ def stream_incremental_ingest(
     ingest_stream(lake, stream_table(lake, data_dir, "landing_files"))
     records = lake.raw_records.read().withColumnRenamed("source_file", "file_name")
     return records.groupBy("file_name", "sha256", "dataset").agg(F.expr("count(*) AS row_count"))
+
+
+JOBS = (stream_incremental_ingest,)

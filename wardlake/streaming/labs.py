@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import LABS
 from wardlake.operators.cleaning import clean_values
+from wardlake.operators.repeats import abridge
 from wardlake.operators.schema import stack
 from wardlake.plans.anomalies import VISIT
 from wardlake.plans.refinement import with_full_partition, with_layout
@@ -88,10 +89,11 @@ def stream_daily_lab_stats(
     totals = KeyedTable(lake.table("consumption/daily_lab_statistics"), _TEST_DAY)
 
     def update(results: DataFrame, batch: str) -> None:
-        add_to_daily_totals(totals, append_unseen(counted, results, batch, "ingest_date"), batch)
+        unseen = append_unseen(counted, results.dropna(), batch, "ingest_date")
+        add_to_daily_totals(totals, unseen, batch)
 
-    complete = stream_labs(lake, data_dir).dropna(subset=[*_TEST_DAY, "test_value"])
-    drain(lake, "daily_lab_statistics", complete, update)
+    results = abridge(stream_labs(lake, data_dir), [*_TEST_DAY, "test_value", "ingest_date"])
+    drain(lake, "daily_lab_statistics", results, update)
     return totals.read().drop("value_sum")
 
 
@@ -111,3 +113,6 @@ def stream_latest_lab_upsert(
     )
     drain(lake, "latest_lab_values", updates, latest.upsert, "update")
     return latest.read()
+
+
+JOBS = (stream_lab_ingest, stream_visit_dedup, stream_daily_lab_stats, stream_latest_lab_upsert)

@@ -10,10 +10,10 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import on_dates
 from wardlake.operators.schema import stack
 from wardlake.storage import filesystem
 from wardlake.storage.lake import Lake
+from wardlake.storage.scratch import scratch_scope
 from wardlake.storage.table import Table
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -33,7 +33,12 @@ def drain(
     one empty batch, so that its tables exist.
     """
     spark, checkpoint = lake.spark, f"{lake.root}/checkpoints/{name}"
-    writer = stream.writeStream.foreachBatch(lambda rows, number: sink(rows, f"{number:08d}"))
+
+    def store_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(spark):
+            sink(rows, f"{number:08d}")
+
+    writer = stream.writeStream.foreachBatch(store_batch)
     with _state_on_disk(spark):
         query = writer.trigger(availableNow=True).start(
             outputMode=output_mode, checkpointLocation=checkpoint
@@ -73,8 +78,8 @@ def append_unseen(
         return table.read_batch(batch)
     candidates = rows.withColumn("_stored", F.lit(False))
     if commit.version:
-        days = [row[day] for row in rows.select(day).dropna().distinct().collect()]
-        stored = table.read().where(on_dates(days, day) | F.isnull(day))
+        days = [row[day] for row in rows.select(day).distinct().collect()]
+        stored = table.read_dates(days, day)
         candidates = stack([candidates, stored.selectExpr(*keys, "true AS _stored")])
     others = [name for name in rows.columns if name not in keys]
     chosen = [F.max(F.struct(*others))[name].alias(name) for name in others]
