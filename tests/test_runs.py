@@ -1,7 +1,6 @@
 """Whole runs: their tables, their manifests, restarts, and later deliveries."""
 
 import hashlib
-import os
 import shutil
 from collections import Counter
 
@@ -21,7 +20,7 @@ from tests.support import (
 from wardlake.__main__ import main
 from wardlake.datasets import LABS, PATIENTS
 from wardlake.plans import runs
-from wardlake.plans.manifests import write_zone_manifest
+from wardlake.plans.manifests import audit_zone, write_zone_manifest
 from wardlake.plans.stages import STAGES, Run, stages_between
 from wardlake.session import concurrently
 from wardlake.storage.lake import ZONES, Lake, RunStopped
@@ -154,25 +153,31 @@ def test_a_later_run_redoes_only_dates_with_new_files(spark, awkward_dir, tmp_pa
     assert tuples_of(lake.unified.read().where("patient_id = 'L3'").select("labs_count")) == [(2,)]
 
 
-def test_a_later_manifest_reads_only_new_files(spark, lake):
-    def checksums(**options):
-        manifest = write_zone_manifest(lake, "refined", **options)
-        return dict(tuples_of(manifest.select("table", "sha256")))
+def test_a_later_manifest_reads_only_new_files_and_an_audit_all(spark, lake):
+    def checksums():
+        return dict(tuples_of(write_zone_manifest(lake, "refined").select("table", "sha256")))
 
-    for name in ("kept", "replaced"):
+    for name in ("damaged", "lost", "replaced"):
         lake.table(f"refined/{name}").replace(spark.range(0, 1, 1, 1))
     before = checksums()
-    # Damage made up for the test, which leaves the file's size and time as they were.
-    (file,) = local_path(lake.root).glob("refined/kept/*/*.parquet")
-    status = file.stat()
-    file.write_bytes(bytes(status.st_size))
-    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    damaged, lost, _ = sorted(local_path(lake.root).glob("refined/*/*/*.parquet"))
+    # Damage made up for the test.
+    damaged.write_bytes(bytes(damaged.stat().st_size))
     lake.table("refined/replaced").replace(spark.range(5, 6, 1, 1))
 
     after = checksums()
     assert {table for table in after if after[table] != before[table]} == {"replaced"}
-    assert lake.manifest("refined").read().count() == 2
-    assert checksums(reread=True)["kept"] == hashlib.sha256(file.read_bytes()).hexdigest()
+    assert lake.manifest("refined").read().count() == 3
+
+    lost.unlink()
+    lake.table("refined/new").replace(spark.range(0, 1, 1, 1))
+    findings = audit_zone(lake, "refined").selectExpr("substring_index(path, '/', 1)", "finding")
+    assert tuples_of(findings) == [("damaged", "changed"), ("lost", "missing"), ("new", "unlisted")]
+
+
+def test_a_finished_run_passes_its_audit(unbroken):
+    main(["audit", unbroken.root])
+    assert documents_of(unbroken.report("audit")) == []
 
 
 def test_analytics_can_report_on_every_file(unbroken, ingested, tmp_path):

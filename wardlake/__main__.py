@@ -1,4 +1,4 @@
-"""Command line: run the stages from a landing folder into a lake, or run a single job."""
+"""Command line: run the stages from a landing folder into a lake, audit it, or run one job."""
 
 import argparse
 import datetime
@@ -6,9 +6,11 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from wardlake.catalog import all_jobs, stores_output
+from wardlake.operators.schema import stack
+from wardlake.plans.manifests import audit_zone
 from wardlake.plans.stages import STAGES, Run, stages_between
 from wardlake.session import build_session
-from wardlake.storage.lake import Lake
+from wardlake.storage.lake import ZONES, Lake
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -31,13 +33,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rebuild", action="store_true", help="redo dates without new files too")
     run.add_argument("--file-reports", action="store_true", help="report on each source file too")
 
+    audit = commands.add_parser("audit", help="check every stored file against the manifests")
+    audit.add_argument("lake", help="the root folder of the lake")
+
     job = commands.add_parser("job", help="run one job over delivered tables")
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="see `jobs`")
     job.add_argument("data_dir", help="the folder that holds the delivered tables")
     job.add_argument("--lake", help="the lake to publish to, for a job that stores its output")
     job.add_argument("--output", help="a new folder for the result; otherwise its start is shown")
 
-    for command in (run, job):
+    for command in (run, audit, job):
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
@@ -60,6 +65,14 @@ def _run_stages(parser: argparse.ArgumentParser, options: argparse.Namespace) ->
     run.execute(options.first, options.last)
 
 
+def _audit(options: argparse.Namespace) -> None:
+    lake = Lake.at(build_session(options.master), options.lake)
+    findings = lake.report("audit").replace(stack(audit_zone(lake, zone) for zone in ZONES))
+    if count := findings.count():
+        findings.show(truncate=False)
+        raise SystemExit(f"{count} files disagree with the manifests; all are in reports/audit")
+
+
 def _run_job(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     job = all_jobs()[options.name]
     if stores_output(job) != bool(options.lake):
@@ -73,6 +86,7 @@ def _run_job(parser: argparse.ArgumentParser, options: argparse.Namespace) -> No
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out the command in `arguments`, which default to those of the process."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -84,6 +98,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             _show_purposes(all_jobs())
         case "run":
             _run_stages(parser, options)
+        case "audit":
+            _audit(options)
         case "job":
             _run_job(parser, options)
 

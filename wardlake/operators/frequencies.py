@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.schema import named_values, stack
+from wardlake.operators.schema import stack
 from wardlake.storage.scratch import materialize
 
 ALL = "all"
@@ -35,9 +35,10 @@ def rows_where(condition: Column) -> Tally:
 def tally(frame: DataFrame, metrics: Mapping[str, Tally], by: Sequence[str] = ()) -> DataFrame:
     """Count all `metrics` in one pass, as rows of `metric`, `category` and `value` per group."""
     keys = [*by, "metric", "category"]
-    categories = named_values({name: metric.category for name, metric in metrics.items()})
     counts = (
-        frame.select(*by, F.explode(categories).alias("metric", "category"))
+        frame.select(*by, *(metric.category for metric in metrics.values()))
+        .toDF(*by, *metrics)
+        .unpivot(list(by), None, "metric", "category")
         .groupBy(*keys)
         .agg(F.expr("count(*) AS value"))
     )

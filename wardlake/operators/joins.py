@@ -36,25 +36,31 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     single row, which is added as constants.
     """
     if keys:
-        return _look_up(rows, lookup, keys, "left")
+        return _look_up(rows, sized(lookup), keys, "left")
     only = lookup.first() or dict.fromkeys(lookup.columns)
     return rows.withColumns({name: F.lit(only[name]).cast(kind) for name, kind in lookup.dtypes})
 
 
-def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean `flag`: whether a row's key is one of `members`, a frame of distinct keys."""
-    found = attach(rows, members.withColumn(flag, F.lit(True)), members.columns)
+def flag_members(
+    rows: DataFrame, members: DataFrame, flag: str, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Add a boolean `flag`: whether a row's key is one of `members`, a frame of distinct keys.
+
+    If `rows` are costly to read, `sample_from` may name a cheaper frame with the same keys.
+    """
+    flags = sized(members).withColumn(flag, F.lit(True))
+    found = _look_up(rows, flags, members.columns, "left", sample_from)
     return found.withColumn(flag, F.isnotnull(flag))
 
 
 def only_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows whose key is one of `members`, a frame of distinct keys."""
-    return _look_up(rows, members, members.columns, "left_semi")
+    return _look_up(rows, sized(members), members.columns, "left_semi")
 
 
 def without_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows whose key is none of `members`, a frame of distinct keys."""
-    return _look_up(rows, members, members.columns, "left_anti")
+    return _look_up(rows, sized(members), members.columns, "left_anti")
 
 
 def join_aggregates(
@@ -64,28 +70,32 @@ def join_aggregates(
 
     Grouping has already partitioned them, so unless a key is hot only `rows` is shuffled, once.
     """
-    rows, aggregates, keys = _split_hot_keys(rows, aggregates, keys)
+    rows, aggregates, keys = _salt(rows, aggregates, keys, _hot_keys(rows, keys))
     for aggregate in aggregates:
         rows = rows.join(aggregate.hint("merge"), keys, "left")
     return rows.drop("_salt")
 
 
-def _look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    lookup = sized(lookup)
-    if is_small(lookup):
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    rows, (lookup,), keys = _split_hot_keys(rows, [lookup], keys)
+def _look_up(
+    rows: DataFrame,
+    measured: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    if is_small(measured):
+        return join_null_safe(rows, F.broadcast(measured), keys, how)
+    hot_keys = _hot_keys(rows if sample_from is None else sample_from, keys)
+    rows, (lookup,), keys = _salt(rows, [measured], keys, hot_keys)
     return join_null_safe(rows, lookup, keys, how).drop("_salt")
 
 
-def _split_hot_keys(
-    rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]
+def _salt(
+    rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], hot_keys: DataFrame | None
 ) -> tuple[DataFrame, Sequence[DataFrame], list[str]]:
-    """The sides and keys of a join, with a further key `_salt` if any key of `rows` is hot."""
-    hot_keys = _hot_keys(rows, keys)
-    if is_small(rows) or hot_keys.isEmpty():
+    """The sides and keys of a join, with a further key `_salt` if there are hot keys to split."""
+    if hot_keys is None:
         return rows, lookups, list(keys)
-    hot_keys = materialize(hot_keys.orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = join_null_safe(side, F.broadcast(hot_keys), keys, "left")
@@ -100,10 +110,13 @@ def _split_hot_keys(
     return scattered, repeated, [*keys, "_salt"]
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that seem to have too many rows for one task, and the `_tasks` that each needs."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that seem too frequent for one task, with the `_tasks` that each needs, if any."""
+    if is_small(rows):
+        return None
     limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     share = min(1.0, _SAMPLED_PER_TASK / limit)
     sample = rows.select(*keys).sample(fraction=share, seed=0)
     needs = sample.groupBy(*keys).agg(F.ceil(F.count("*") / (share * limit)).alias("_tasks"))
-    return needs.where("_tasks > 1")
+    hot = materialize(needs.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS))
+    return None if hot.isEmpty() else hot

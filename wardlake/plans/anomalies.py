@@ -28,9 +28,11 @@ CHECKED_FOR_ORPHANS_ONLY = tuple(dataset for dataset in LINKED_DATASETS if datas
 CRITICAL_FIELDS = ("patient_id", "date_of_birth")
 
 
-def mark_orphans(rows: DataFrame, known_ids: DataFrame) -> DataFrame:
+def mark_orphans(
+    rows: DataFrame, known_ids: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Add `is_orphan`: the row has no patient id, or one that is not among `known_ids`."""
-    marked = flag_members(rows, known_ids, "is_known")
+    marked = flag_members(rows, known_ids, "is_known", sample_from)
     return marked.selectExpr("* EXCEPT (is_known)", "NOT is_known AS is_orphan")
 
 
@@ -43,7 +45,8 @@ def flag_labs(labs: DataFrame, known_ids: DataFrame) -> DataFrame:
     jobs = [lambda: extreme_thresholds(labs), lambda: sized(repeated)]
     thresholds, repeated = concurrently(labs.sparkSession, jobs)
     marked = mark_extremes(labs.select(*FLAGGED_COLUMNS), thresholds)
-    return mark_orphans(flag_members(marked, repeated, "is_duplicate_visit"), known_ids).withColumn(
+    marked = flag_members(marked, repeated, "is_duplicate_visit", sample_from=labs)
+    return mark_orphans(marked, known_ids, sample_from=labs).withColumn(
         "is_anomaly", F.expr("is_extreme OR is_duplicate_visit OR is_orphan")
     )
 

@@ -16,6 +16,7 @@ from wardlake.plans.refinement import with_layout
 from wardlake.session import for_each
 from wardlake.sources.records import Columns, Records, read_cleaned, read_values, with_dataset_names
 from wardlake.storage.lake import Lake
+from wardlake.storage.scratch import grouped_for_writing
 
 # The Y/N columns that become booleans.
 FLAG_COLUMNS = ("is_primary", "is_addendum")
@@ -43,11 +44,12 @@ def publish_records(
 ) -> Records:
     """Publish cleaned datasets with booleans and standard note categories; return them as stored.
 
-    With `days`, only those ingest dates are replaced.
+    The rows should come grouped by their dataset's folder columns, as the refined zone holds them,
+    since they are not shuffled. With `days`, only those ingest dates are replaced.
     """
 
     def publish(dataset: Dataset) -> DataFrame:
-        rows = with_layout(with_booleans(counted[dataset]), dataset)
+        rows = with_booleans(counted[dataset])
         if dataset is NOTES:
             rows = with_standard_category(lake, rows)
         return lake.consumption(dataset).replace_dates(rows, days)
@@ -79,7 +81,8 @@ def publish_consumption_zone(
     """
     lake = Lake.at(spark, lake_dir)
     values = {dataset: read_values(spark, data_dir, dataset) for dataset in RECORD_DATASETS}
-    stored = publish_records(lake, {d: count_copies(values[d]) for d in values})
+    counted = {d: with_layout(count_copies(values[d]), d) for d in values}
+    stored = publish_records(lake, {d: grouped_for_writing(counted[d], d.layout) for d in counted})
     log_publication(lake, {d: values[d].selectExpr("1L AS copies") for d in values}, stored)
     rows = with_dataset_names(stored, "*")
     test = F.when(rows["dataset"] == LABS.name, or_unknown("test_name"))

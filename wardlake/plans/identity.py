@@ -7,6 +7,7 @@ from wardlake.datasets import LINKED_DATASETS, PATIENTS, Dataset
 from wardlake.operators.components import connected_components
 from wardlake.operators.joins import attach
 from wardlake.operators.near_matches import one_edit_pairs
+from wardlake.operators.schema import stack
 from wardlake.plans.patients import (
     best_registrations,
     patient_ids,
@@ -27,18 +28,14 @@ def build_crosswalk(registrations: DataFrame) -> DataFrame:
     """
     registrations = materialize(registrations)
     kept = best_registrations(registrations).selectExpr("person_key", "best.patient_id AS kept_id")
-    members = (
-        with_person_key(registrations.where("patient_id IS NOT NULL"))
-        .groupBy("person_key", "patient_id")
-        .count()
-    )
+    members = with_person_key(registrations.where("patient_id IS NOT NULL"))
     return (
-        attach(members, kept, ["person_key"])
+        attach(members.select("person_key", "patient_id"), kept, ["person_key"])
         .groupBy("patient_id")
         .agg(
             F.expr("count_if(kept_id = patient_id) = 0 AS merged_away"),
             F.expr("min(kept_id) AS successor"),
-            F.expr("sum(count) AS registrations"),
+            F.expr("count(*) AS registrations"),
         )
         .selectExpr(
             "patient_id",
@@ -130,13 +127,14 @@ def cluster_identities(registrations: DataFrame) -> DataFrame:
     hubs = traits.groupBy("trait").agg(F.expr("min(patient_id) AS hub"), F.expr("count(*) AS ids"))
     links = attach(traits, hubs.where("ids > 1"), ["trait"]).where("patient_id != hub")
     roots = connected_components(links.select("patient_id", "hub")).toDF("patient_id", "cluster_id")
-    members = (
+    sizes = roots.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
+    smallest = sizes.withColumnRenamed("cluster_id", "patient_id")
+    return (
         patient_ids(traits)
-        .join(roots, "patient_id", "left")
+        .join(stack([attach(roots, sizes, ["cluster_id"]), smallest]), "patient_id", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "patient_id"))
+        .fillna(1, ["cluster_size"])
     )
-    sizes = roots.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
-    return attach(members, sizes, ["cluster_id"]).fillna(1, ["cluster_size"])
 
 
 def patient_id_crosswalk(

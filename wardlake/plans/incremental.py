@@ -16,7 +16,7 @@ from wardlake.plans.patients import best_registrations
 from wardlake.sources.records import ingest_dates, read_cleaned
 from wardlake.storage.keyed import KeyedTable
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import materialize
+from wardlake.storage.scratch import grouped_for_writing, materialize
 
 
 def current_orders(lake: Lake) -> KeyedTable:
@@ -31,7 +31,8 @@ def patient_register(lake: Lake) -> KeyedTable:
 
 def _not_yet_applied(rows: DataFrame, target: KeyedTable) -> DataFrame:
     """The rows of the dates that `target` lacks, stored by date so that each is read on its own."""
-    return materialize(rows.where(~on_dates(target.applied_batches())), ["ingest_date"])
+    pending, by = rows.where(~on_dates(target.applied_batches())), ["ingest_date"]
+    return materialize(grouped_for_writing(pending, by), by)
 
 
 def _latest_states(orders: DataFrame) -> DataFrame:

@@ -77,7 +77,9 @@ def ingest_deliveries(lake: Lake, routed: DataFrame) -> None:
 
 
 def _unseen(lake: Lake, files: DataFrame) -> DataFrame:
-    return files.join(lake.ledger.read(), "file_id", "left_anti") if lake.ledger.exists() else files
+    if not lake.ledger.exists():
+        return files
+    return files.join(lake.ledger.read(), ["file_id", "file_name"], "left_anti")
 
 
 def _ingest(lake: Lake, parsed: ParsedFiles) -> None:

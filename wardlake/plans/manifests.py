@@ -15,26 +15,19 @@ from wardlake.storage.scratch import materialize
 MANIFEST_NAME = "manifest.json"
 
 
-def write_zone_manifest(lake: Lake, zone: str, reread: bool = False) -> DataFrame:
+def write_zone_manifest(lake: Lake, zone: str) -> DataFrame:
     """List the data files of all tables now published in a zone, and return the stored manifest.
 
-    Published files never change. So one that the last manifest shows with the same size and time
-    keeps its entry and is not read again, unless `reread` is set.
+    Published files must never change. So a file keeps the entry that it first got and is not read
+    again, and `audit_zone` can tell later damage.
     """
     root, manifest = f"{lake.root}/{zone}", lake.manifest(zone)
-    folders = [folder for table in lake.tables_in(zone) for folder in table.folders()]
-    files = list_files(lake.spark, folders).select(
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "size_bytes",
-        format_seconds(utc_from_micros(F.col("modified_micros"))).alias("modified"),
-    )
-    entries = []
-    if manifest.exists() and not reread:
-        files, unchanged = materialize(files), ["path", "size_bytes", "modified"]
+    files, entries = _published_files(lake, zone), []
+    if manifest.exists():
+        files = materialize(files)
         listed = manifest.read().withColumn("path", F.concat(F.lit(f"{root}/"), "path"))
-        entries.append(listed.join(files, unchanged, "left_semi").drop("zone", "table"))
-        files = files.join(listed, unchanged, "left_anti")
+        entries.append(listed.join(files, "path", "left_semi").drop("zone", "table"))
+        files = files.join(listed, "path", "left_anti")
     entries.append(describe_files(files, root, verify=False).drop("file_name"))
     return manifest.replace(
         _relative_to(root, stack(entries)).selectExpr(
@@ -43,6 +36,24 @@ def write_zone_manifest(lake: Lake, zone: str, reread: bool = False) -> DataFram
     )
 
 
+def audit_zone(lake: Lake, zone: str) -> DataFrame:
+    """Read a whole zone again, and list each `path` that disagrees with the zone's manifest.
+
+    The `finding` is `changed`, `missing`, or `unlisted` for a file that the manifest lacks.
+    """
+    root = f"{lake.root}/{zone}"
+    found = _relative_to(root, describe_files(_published_files(lake, zone), root, verify=False))
+    listed = lake.manifest(zone).read().selectExpr("path", "sha256 AS listed")
+    finding = """
+        CASE
+            WHEN sha256 IS NULL THEN 'missing'
+            WHEN listed IS NULL THEN 'unlisted'
+            WHEN sha256 != listed THEN 'changed'
+        END AS finding"""
+    compared = found.join(listed, "path", "full")
+    return compared.selectExpr(f"'{zone}' AS zone", "path", finding).dropna()
+
+
 def write_folder_manifest(lake: Lake, folder: str, name: str) -> DataFrame:
     """List a folder of delivered files, whatever their type or state, and return the manifest."""
     root = filesystem.qualified(lake.spark, folder)
@@ -57,6 +68,16 @@ def write_folder_manifest(lake: Lake, folder: str, name: str) -> DataFrame:
     return lake.manifest(name).replace(_relative_to(root, describe_files(files, root, verify=True)))
 
 
+def _published_files(lake: Lake, zone: str) -> DataFrame:
+    folders = [folder for table in lake.tables_in(zone) for folder in table.folders()]
+    return list_files(lake.spark, folders).select(
+        "path",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "size_bytes",
+        format_seconds(utc_from_micros(F.col("modified_micros"))).alias("modified"),
+    )
+
+
 def _relative_to(root: str, files: DataFrame) -> DataFrame:
     return files.withColumn("path", F.substr("path", F.lit(len(root) + 2)))
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardlake.sources.listing import open_store
+from wardlake.sources.listing import open_store, spread_files
+from wardlake.storage.scratch import materialize
 
 _CHUNK_BYTES = 8 * 1024 * 1024
 _DETAILS_TYPE = pa.struct(
@@ -55,7 +56,7 @@ def describe_files(files: DataFrame, root: str, verify: bool) -> DataFrame:
         return {"sha256": digest.hexdigest(), **footer}
 
     return (
-        files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+        spread_files(materialize(files))
         .withColumn("details", from_each_file(root, describe, _DETAILS_TYPE))
         .select(*files.columns, "details.*")
     )

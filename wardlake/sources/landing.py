@@ -21,7 +21,7 @@ from wardlake.operators.schema import stack
 from wardlake.sources.deliveries import ParsedFiles, read_deliveries, route
 from wardlake.sources.inspection import from_each_file
 from wardlake.sources.large_files import read_large_files
-from wardlake.sources.listing import list_files, listed_path, open_store
+from wardlake.sources.listing import list_files, listed_path, open_store, spread_files
 from wardlake.sources.records import read_table
 from wardlake.storage import filesystem
 from wardlake.storage.scratch import materialize, new_scratch_folder
@@ -29,10 +29,6 @@ from wardlake.storage.scratch import materialize, new_scratch_folder
 # Files up to this size are parsed whole, many to a task. Larger ones are split among tasks.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
-# A task gets small files of about this total size. Opening a file counts as a few bytes more.
-_BYTES_PER_TASK = 32 * 1024 * 1024
-_BYTES_PER_OPENING = 8 * 1024
-
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # An escaped name that is too long for a file system continues in a subfolder.
@@ -53,20 +49,15 @@ def read_landing_folder(
     """
     folder = filesystem.qualified(spark, folder)
     listing = materialize(wanted(route(identify_files(list_files(spark, [folder])))))
-    is_small = f"size_bytes <= {small_file_bytes}"
-    work, large_files = listing.selectExpr(
-        f"coalesce(sum(size_bytes + {_BYTES_PER_OPENING}) FILTER (WHERE {is_small}), 0)",
-        f"count_if(NOT {is_small})",
-    ).first()
+    is_small = listing["size_bytes"] <= small_file_bytes
     small = read_deliveries(
-        listing.where(is_small)
-        .repartition(max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK), "path")
+        spread_files(listing.where(is_small))
         .withColumn("content", from_each_file(folder, lambda file, _: file.read(), pa.binary()))
         .drop("path", "size_bytes", "modified_micros")
     )
-    if not large_files:
+    if listing.where(~is_small).isEmpty():
         return small
-    large = read_large_files(listing.where(f"NOT {is_small}"), folder)
+    large = read_large_files(listing.where(~is_small), folder)
     return ParsedFiles(stack([small.files, large.files]), stack([small.records, large.records]))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.sources.inspection import chunks, from_each_file, parquet_details
-from wardlake.sources.listing import listed_path
+from wardlake.sources.listing import listed_path, spread_files
 from wardlake.storage.filesystem import literal_patterns
 from wardlake.storage.scratch import materialize
 
@@ -44,9 +44,8 @@ def find_layouts(routed: DataFrame, root: str) -> DataFrame:
     `names` is a JSON list: the header of a CSV file, and a mere signature for other formats.
     `multi_line` marks a file whose records span lines, so that it cannot be split at line ends.
     """
-    spark = routed.sparkSession
     files = materialize(
-        routed.repartition(spark.sparkContext.defaultParallelism, "path")
+        spread_files(routed)
         .withColumn("found", from_each_file(root, _examine, _FINDINGS_TYPE))
         .select(*routed.columns, "found.*")
     )
@@ -54,7 +53,7 @@ def find_layouts(routed: DataFrame, root: str) -> DataFrame:
     paths = literal_patterns(row.path for row in tables.toLocalIterator())
     if not paths:
         return files
-    quoting = _check_quoting(spark.read.text(paths, lineSep="\n"))
+    quoting = _check_quoting(routed.sparkSession.read.text(paths, lineSep="\n"))
     findings = {
         "multi_line": F.coalesce("spans_lines", "multi_line"),
         "error": F.expr("IF(spans_lines AND odd_quotes, 'a quoted field is never closed', error)"),

@@ -25,6 +25,10 @@ _ENTRY = pa.schema(
 )
 _LOCATION = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 
+# A task gets files of about this total size. Opening a file counts as a few bytes more.
+_BYTES_PER_TASK = 32 * 1024 * 1024
+_BYTES_PER_OPENING = 8 * 1024
+
 # Hadoop's names for the stores that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -59,6 +63,17 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
 
 
+def spread_files(listing: DataFrame) -> DataFrame:
+    """Share a stored listing out among as many tasks as reading its files calls for.
+
+    Spark would go by the size of the listing, which says nothing about that of the files.
+    """
+    files, size = listing.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
+    needed = (size + files * _BYTES_PER_OPENING) // _BYTES_PER_TASK
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, needed)
+    return listing.repartition(min(tasks, files) or 1)
+
+
 def listed_path(uri: Column | str) -> Column:
     """The path under which `list_files` shows the file that a Spark reader names by `uri`."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

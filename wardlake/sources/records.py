@@ -64,6 +64,7 @@ DELIVERED_TABLES = {
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a delivered table lies, be it one file or a folder of files."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -130,6 +131,7 @@ def with_dataset_names(records: Records, *columns: str) -> DataFrame:
 
 
 def latest_ingest_date(rows: DataFrame) -> datetime.date | None:
+    """The last day on which rows arrived; None without rows."""
     return rows.agg(F.max("ingest_date")).first()[0]
 
 

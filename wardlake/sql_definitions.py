@@ -40,6 +40,7 @@ def _statements() -> dict[str, str]:
 
 
 def sql_names() -> list[str]:
+    """The names of all definitions, both of jobs and of the steps that they share."""
     return sorted(_statements())
 
 

@@ -20,16 +20,19 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
     store, path = _locate(spark, location)
     return store.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is a file rather than a folder."""
     store, path = _locate(spark, location)
     return store.getFileStatus(path).isFile()
 
 
 def modified_millis(spark: SparkSession, location: str) -> int:
+    """When a file was last changed, in milliseconds since the epoch."""
     store, path = _locate(spark, location)
     return store.getFileStatus(path).getModificationTime()
 
@@ -53,6 +56,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """The whole of a small UTF-8 file."""
     store, path = _locate(spark, location)
     stream = store.open(path)
     try:

@@ -70,22 +70,27 @@ class Lake:
         return self.table("consumption/unified")
 
     def refined(self, dataset: Dataset) -> Table:
+        """A dataset's distinct cleaned rows, with their gaps filled."""
         return self.table(f"refined/{dataset.name}", dataset.layout)
 
     def consumption(self, dataset: Dataset) -> Table:
-        return self.table(f"consumption/{dataset.name}", dataset.layout)
+        """A dataset's observed values for analysts, in the same folders as in the refined zone."""
+        return self.table(f"consumption/{dataset.name}", dataset.layout, regroup=False)
 
     def analytics(self, name: str) -> Table:
         """An analytics table, with one edition for each ingest date that it was computed on."""
         return self.table(f"consumption/analytics/{name}", ("ingest_date",), regroup=False)
 
     def chart(self, name: str) -> Table:
+        """The table behind a chart."""
         return self.table(f"consumption/charts/{name}")
 
     def report(self, name: str) -> Table:
+        """A report on the data, as JSON Lines."""
         return self.table(f"reports/{name}", format="json")
 
     def log(self, name: str) -> Table:
+        """A job's account of its own work, as JSON Lines."""
         return self.table(f"logs/{name}", format="json")
 
     def manifest(self, name: str) -> Table:

@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from wardlake.storage import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 @functools.cache
@@ -88,10 +90,12 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """
     spark = frame.sparkSession
     folder = new_scratch_folder(spark)
-    grouped_for_writing(frame, partition_by).write.parquet(folder, "append", list(partition_by))
-    return spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
+    frame.write.parquet(folder, "append", list(partition_by))
+    stored = spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
+    _materialized.add(stored)
+    return stored
 
 
 def sized(frame: DataFrame) -> DataFrame:
     """A frame whose size is known, so that `is_small` sees how far it has reduced a large input."""
-    return frame if is_small(frame) else materialize(frame)
+    return frame if frame in _materialized or is_small(frame) else materialize(frame)

@@ -58,7 +58,7 @@ class Table:
 
     Attributes:
         partition_by: The folder levels below each write.
-        regroup: Whether rows are shuffled by folder first. Pointless if a write fills one folder.
+        regroup: Whether rows are shuffled by folder first. Pointless if they come that way.
         before_commit: Called between writing and publishing; raising there abandons the write.
     """
 
