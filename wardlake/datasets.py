@@ -36,6 +36,11 @@ class Dataset:
         """The columns that narrow any of the imputation medians."""
         return sorted({key for keys in self.median_within.values() for key in keys})
 
+    @property
+    def known_names(self) -> list[str]:
+        """The `spellings` of all standard columns."""
+        return [name for column in self.columns for name in self.spellings(column)]
+
     def spellings(self, column: str) -> tuple[str, ...]:
         """A standard column's own name, followed by its aliases."""
         return (column, *self.aliases.get(column, ()))

@@ -1,5 +1,7 @@
 """What the names of columns, files and folders mean, and their standard spellings."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from wardlake.functions.values import WHITE_SPACE
 PATIENT_KEY_ALIASES = ("patient_ref", "patientid", "patient")
 
 # A column with one of these words in its name holds categories, in which case does not matter.
-CATEGORY_WORDS = ("category", "status", "severity")
+CATEGORY_NAME_PATTERN = "category|status|severity"
 
 # A column with this word in its name, or with this ending, holds dates.
-DATE_WORD, DATE_ENDING = "date", "_dt"
+DATE_NAME_PATTERN = "date|_dt$"
 
 FILE_FORMATS = ("csv", "json", "parquet")
 
@@ -42,12 +44,12 @@ def standard_name(name: str) -> str:
 
 def holds_dates(name: str) -> bool:
     """Whether a standard column name is that of a date."""
-    return DATE_WORD in name or name.endswith(DATE_ENDING)
+    return bool(re.search(DATE_NAME_PATTERN, name))
 
 
 def holds_categories(name: str) -> bool:
     """Whether a standard column name is that of a category."""
-    return any(word in name for word in CATEGORY_WORDS)
+    return bool(re.search(CATEGORY_NAME_PATTERN, name))
 
 
 def plain_header(header: Column) -> Column:

@@ -51,14 +51,10 @@ def trimmed(text: str) -> str:
     return f"IF({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
-def is_missing(bare_text: str) -> str:
-    """Whether trimmed text is empty or only spells out a missing value."""
-    return f"({bare_text} = '' OR array_contains(array{NULL_WORDS}, {bare_text}))"
-
-
 def clean_text(text: str) -> str:
-    """Trimmed text, or null where it `is_missing`."""
-    return f"IF({is_missing(trimmed(text))}, NULL, {trimmed(text)})"
+    """Trimmed text, or null where it is blank or only spells out a missing value."""
+    text = trimmed(text)
+    return f"IF({text} = '' OR array_contains(array{NULL_WORDS}, {text}), NULL, {text})"
 
 
 def finite(number: str) -> str:
@@ -72,28 +68,19 @@ def parse_number(text: str) -> str:
     return f"IF({text} RLIKE r'{_whole_value(_DECIMAL)}', {finite(number)}, NULL)"
 
 
-def in_iso_order(text: str) -> str:
-    """The year, month and day of a text in one of `DATE_LAYOUTS`, with hyphens between them.
+def parse_date(text: str) -> str:
+    """The day that a text names in one of `DATE_LAYOUTS`; null for anything else.
 
-    Of any other text only the two hyphens are left. One pattern serves all layouts, because trying
-    one formatter after another would cost an exception for each that does not fit.
+    One pattern puts the fields of any layout in ISO order, and leaves only the two hyphens of other
+    text. Trying one formatter after another would cost an exception for each that does not fit.
     """
     pattern = _whole_value("|".join(map(_layout_pattern, DATE_LAYOUTS)) + "|(?s:.*)")
     groups = list(enumerate(re.findall("|".join(_DATE_FIELDS), " ".join(DATE_LAYOUTS)), start=1))
-    iso = "-".join("".join(f"${n}" for n, held in groups if held == part) for part in _DATE_FIELDS)
-    return f"regexp_replace({text}, r'{pattern}', '{iso}')"
-
-
-def iso_to_date(iso: str) -> str:
-    """The day that a result of `in_iso_order` names; null if there is no such day."""
+    fields = ("".join(f"${n}" for n, held in groups if held == part) for part in _DATE_FIELDS)
+    iso = f"regexp_replace({text}, r'{pattern}', '{'-'.join(fields)}')"
     return f"TRY_CAST(IF({iso} IS NULL OR {iso} = '--', NULL, {iso}) AS DATE)"
 
 
-def parse_date(text: str) -> str:
-    """The day that a text names in one of `DATE_LAYOUTS`; null for anything else."""
-    return iso_to_date(in_iso_order(text))
-
-
 def date_layout(text: str) -> str:
     """The name of the layout that a text is written in, whether or not the day exists."""
     cases = (

@@ -5,27 +5,19 @@ categories are lower-cased, and dates and measurements are parsed, with null for
 read. The rules apply alike to typed frames and to raw records, whose fields are held in a map.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LINEAGE_COLUMNS, NUMERIC_COLUMNS, Dataset
 from wardlake.functions.naming import (
-    CATEGORY_WORDS,
-    DATE_ENDING,
-    DATE_WORD,
+    CATEGORY_NAME_PATTERN,
+    DATE_NAME_PATTERN,
     holds_categories,
     holds_dates,
 )
-from wardlake.functions.values import (
-    clean_text,
-    finite,
-    in_iso_order,
-    is_missing,
-    iso_to_date,
-    parse_date,
-    parse_number,
-    trimmed,
-)
+from wardlake.functions.values import clean_text, finite, parse_date, parse_number
 from wardlake.operators.schema import quoted, standardize_columns
 
 
@@ -55,42 +47,54 @@ def _rule_for(name: str, kind: str) -> str:
     return clean_text(value)
 
 
-def conform(cleaned: DataFrame, dataset: Dataset) -> DataFrame:
-    """Cleaned rows in a dataset's standard columns, followed by the lineage columns.
+def clean_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """Clean raw records, whose `fields` map column names to text.
+
+    Each name that the dataset knows becomes a typed column. The other fields stay in the map
+    `extra_fields`, so that drift never widens the table. Dates and numbers among them become
+    canonical text, and null ones are left out.
+    """
+    # Adding zero turns -0.0 into 0.0.
+    canonical = f"""
+        CASE
+            WHEN name RLIKE '{DATE_NAME_PATTERN}' THEN STRING({parse_date("text")})
+            WHEN name IN {NUMERIC_COLUMNS} THEN STRING({parse_number("text")} + 0D)
+            WHEN name RLIKE '{CATEGORY_NAME_PATTERN}' THEN lower({clean_text("text")})
+            ELSE {clean_text("text")}
+        END"""
+    known = tuple(dataset.known_names)
+    extra = f"map_filter(fields, (name, text) -> name NOT IN {known})"
+    extra = f"transform_values({extra}, (name, text) -> {canonical})"
+    spread = records.selectExpr(
+        "* EXCEPT (fields)",
+        *(f"try_element_at(fields, '{name}') AS {name}" for name in known),
+        f"map_filter({extra}, (name, text) -> text IS NOT NULL) AS extra_fields",
+    )
+    return spread.withColumns({name: F.expr(_rule_for(name, "string")) for name in known})
+
+
+def conform(
+    cleaned: DataFrame, dataset: Dataset, carried: Sequence[str] = LINEAGE_COLUMNS
+) -> DataFrame:
+    """Cleaned rows in a dataset's standard columns, followed by the `carried` ones.
 
     A column takes, row by row, the first value among its spellings, and is null if it has none.
+    A count that was parsed from text stays a double, so that no fraction is cut off unseen.
     """
     kinds = dict(cleaned.dtypes)
 
     def converted(name: str, kind: str) -> str:
-        is_date_text = (kinds[name], kind) == ("string", "date")
-        return parse_date(name) if is_date_text else f"TRY_CAST({name} AS {kind})"
+        match kinds[name], kind:
+            case "string", "date":
+                return parse_date(name)
+            case "double", "bigint":
+                return name
+            case _:
+                return f"TRY_CAST({name} AS {kind})"
 
     def standard(column: str, kind: str) -> str:
         values = [converted(name, kind) for name in dataset.spellings(column) if name in kinds]
-        return f"CAST(coalesce({', '.join(values) or 'NULL'}) AS {kind}) AS {column}"
+        return f"coalesce({', '.join(values) or f'CAST(NULL AS {kind})'}) AS {column}"
 
     columns = (standard(column, kind) for column, kind in dataset.columns.items())
-    return cleaned.selectExpr(*columns, *LINEAGE_COLUMNS)
-
-
-def clean_fields(fields: str) -> Column:
-    """Clean a raw record, held as a map from column name to text, and drop its null fields.
-
-    Dates and numbers come back as canonical text, so that equal values are equal fields.
-    """
-    # Spark shares no steps within a lambda, so each costly one gets a lambda of its own.
-    bare = f"transform_values({fields}, (name, text) -> {trimmed('text')})"
-    present = f"map_filter({bare}, (name, text) -> NOT {is_missing('text')})"
-    day = f"transform(array({in_iso_order('text')}), iso -> {iso_to_date('iso')})[0]"
-    is_category = " OR ".join(f"contains(name, '{word}')" for word in CATEGORY_WORDS)
-    # Adding zero turns -0.0 into 0.0.
-    canonical = f"""
-        CASE
-            WHEN contains(name, '{DATE_WORD}') OR endswith(name, '{DATE_ENDING}') THEN STRING({day})
-            WHEN name IN {NUMERIC_COLUMNS} THEN STRING({parse_number("text")} + 0D)
-            WHEN {is_category} THEN lower(text)
-            ELSE text
-        END"""
-    cleaned = f"transform_values({present}, (name, text) -> {canonical})"
-    return F.expr(f"map_filter({cleaned}, (name, text) -> text IS NOT NULL)")
+    return cleaned.selectExpr(*columns, *carried)

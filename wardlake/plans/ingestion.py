@@ -67,13 +67,13 @@ def accepted_records(records: DataFrame, judged: DataFrame) -> DataFrame:
 
 def ingest_folder(lake: Lake, landing_dir: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
     """Take in the files of a landing folder that the lake has not seen, as one batch."""
-    unseen = functools.partial(_unseen, lake)
-    _ingest(lake, read_landing_folder(lake.spark, landing_dir, unseen, small_file_bytes))
+    unseen, layout = functools.partial(_unseen, lake), lake.raw_records.partition_by
+    _ingest(lake, read_landing_folder(lake.spark, landing_dir, unseen, small_file_bytes, layout))
 
 
 def ingest_deliveries(lake: Lake, routed: DataFrame) -> None:
     """Take in the routed deliveries that the lake has not seen, as one batch."""
-    _ingest(lake, read_deliveries(_unseen(lake, routed)))
+    _ingest(lake, read_deliveries(_unseen(lake, routed), lake.raw_records.partition_by))
 
 
 def _unseen(lake: Lake, files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
-"""From delivered files to their columns and records, without a shuffle."""
+"""From delivered files to their columns and records."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.naming import file_format, routed_dataset, standard_header
 from wardlake.functions.text import decoded_text, is_utf8
 from wardlake.sources.decoding import split_records
-from wardlake.storage.scratch import materialize
+from wardlake.storage.scratch import grouped_for_writing, materialize
 
 TEXT_FORMATS = ("csv", "json")
 
@@ -87,10 +88,16 @@ def parse(routed: DataFrame) -> DataFrame:
     )
 
 
-def read_deliveries(routed: DataFrame) -> ParsedFiles:
-    """Parse routed deliveries once, for both their files and their records."""
+def read_deliveries(routed: DataFrame, grouped_by: Sequence[str] = ()) -> ParsedFiles:
+    """Parse routed deliveries once, for both their files and their records.
+
+    Records that are to be stored in folders come `grouped_by` those columns. They are moved while
+    a whole file is still one compact row.
+    """
     parsed = materialize(parse(routed))
-    exploded = parsed.selectExpr(*FILE_LINEAGE, "names", "posexplode(records) AS (place, record)")
+    exploded = grouped_for_writing(parsed, grouped_by).selectExpr(
+        *FILE_LINEAGE, "names", "posexplode(records) AS (place, record)"
+    )
     records = exploded.selectExpr(
         *FILE_LINEAGE,
         "place + 1L AS record_number",

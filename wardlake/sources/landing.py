@@ -9,7 +9,7 @@ name and time.
 
 import textwrap
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -42,19 +42,22 @@ def read_landing_folder(
     folder: str,
     wanted: Callable[[DataFrame], DataFrame] = lambda files: files,
     small_file_bytes: int = SMALL_FILE_BYTES,
+    grouped_by: Sequence[str] = (),
 ) -> ParsedFiles:
     """Read the files below a folder, from empty ones to those that are too large for one task.
 
     `wanted` chooses among the routed rows of the listing. The other files are never opened.
+    `grouped_by` applies to the small files, as in `read_deliveries`; a large one fills tasks alone.
     """
     folder = filesystem.qualified(spark, folder)
     listing = materialize(wanted(route(identify_files(list_files(spark, [folder])))))
     is_small = listing["size_bytes"] <= small_file_bytes
-    small = read_deliveries(
+    deliveries = (
         spread_files(listing.where(is_small))
         .withColumn("content", from_each_file(folder, lambda file, _: file.read(), pa.binary()))
         .drop("path", "size_bytes", "modified_micros")
     )
+    small = read_deliveries(deliveries, grouped_by)
     if listing.where(~is_small).isEmpty():
         return small
     large = read_large_files(listing.where(~is_small), folder)

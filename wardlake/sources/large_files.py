@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from wardlake.operators.joins import attach
 from wardlake.operators.repeats import abridge, count_copies
-from wardlake.operators.schema import FlatColumn, flat_columns, named_values, standard_names
+from wardlake.operators.schema import FlatColumn, flat_columns, named_values, quoted, standard_names
 from wardlake.session import for_each
 from wardlake.sources.deliveries import FILE_LINEAGE, ParsedFiles
 from wardlake.sources.layouts import LAYOUT, find_layouts
@@ -138,17 +138,14 @@ def _open_json(reader: DataFrameReader, paths: list[str], are_documents: bool) -
 
 
 def _open_csv(reader: DataFrameReader, paths: list[str], headers: Sequence[str]) -> Opened:
-    places = [f"_c{place}" for place in range(len(headers))]
-    schema = ", ".join(f"{name} string" for name in [*places, _MALFORMED])
+    schema = StructType([StructField(name, StringType()) for name in [*headers, _MALFORMED]])
     delivered = reader.csv(paths, schema, header=True, escape='"')
     # Spark marks short records, which are fine, as well as long ones.
     commas = f"""regexp_count(regexp_replace({_MALFORMED}, '"[^"]*"', ''), ',')"""
-    not_blank = delivered.where(r"_c0 IS DISTINCT FROM '\r'")
-    records, columns = _located(not_blank, _PLACE_IN_TEXT, f"{commas} >= {len(places)}")
-    return records, [
-        FlatColumn(header, rf"nullif(trim(TRAILING '\r' FROM {column.sql}), '')", column.kind)
-        for header, column in zip(headers, columns)
-    ]
+    not_blank = delivered.where(rf"{quoted(headers[0])} IS DISTINCT FROM '\r'")
+    records, columns = _located(not_blank, _PLACE_IN_TEXT, f"{commas} >= {len(headers)}")
+    bare = r"nullif(trim(TRAILING '\r' FROM {}), '')"
+    return records, [column._replace(sql=bare.format(column.sql)) for column in columns]
 
 
 def _located(delivered: DataFrame, place: str, malformed: str) -> Opened:

@@ -52,7 +52,7 @@ class Lake:
     @property
     def raw_records(self) -> Table:
         """Every ingested record as it was delivered. Write-once."""
-        return self.table("raw/records", ("dataset", "ingest_date"))
+        return self.table("raw/records", ("dataset", "ingest_date"), regroup=False)
 
     @property
     def ledger(self) -> Table:

@@ -13,6 +13,9 @@ from wardlake.storage.scratch import input_bytes
 MAX_BATCH_SHARE = 0.4
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# Less than this is not worth a task of its own.
+_BYTES_PER_TASK = 2 * 1024**2
+
 
 def stream_table(lake: Lake, data_dir: str, table: str) -> DataFrame:
     """A delivered table as a stream with a declared schema.
@@ -34,12 +37,13 @@ def stream_table(lake: Lake, data_dir: str, table: str) -> DataFrame:
 
 
 def _split_file(rows: DataFrame, file: str, inbox: str) -> None:
-    """Copy a file in enough parts that every batch has as many tasks as the whole file has.
+    """Copy a file in enough parts that every batch can keep all cores busy.
 
     A copy that broke off is made again beside its remains. The sinks count repeated rows once.
     """
     spark, size = rows.sparkSession, input_bytes(rows)
     folder = f"{inbox}/{filesystem.modified_millis(spark, file)}-{size}"
     if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
-        parts = max(rows.rdd.getNumPartitions(), 1) * math.ceil(1 / MAX_BATCH_SHARE)
+        tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK + 1)
+        parts = tasks * math.ceil(1 / MAX_BATCH_SHARE)
         rows.write.save(folder, "parquet", "append", maxRecordsPerFile=rows.count() // parts + 1)
