@@ -42,9 +42,12 @@ VALUES = {
     **dict.fromkeys(["is_primary", "is_addendum"], FLAGS),
     "test_name": [
         *["hba1c", "hba1c", "HbA1c", "hba1c/creatinine", "vitamin d", "vitamin-d", "unknown"],
-        *["a=b:c%20", "β-hcg", "long " * 80, "1"],
+        *["a=b:c%20", "β-hcg", "long " * 80, "1", "a*[b]{c}", "..", "_x", "a\\b", "2025-01-01"],
+    ],
+    "test_value": [
+        *[7.0, 7.0, 7.5, 5.0, 6.25, 0.0, -0.0, -1.0, 9999.0],
+        *[math.nan, math.inf, -math.inf],
     ],
-    "test_value": [7.0, 7.0, 7.5, 5.0, 6.25, 0.0, -1.0, 9999.0, math.nan, math.inf, -math.inf],
     "icd10_code": ["D48", "d49.1", "D7", "D", "H59", "h6x0", "H", "U07", "4A1", "E11.9", "É11"],
     "severity": ["Mild", "SEVERE", "unknown"],
     "status": ["active", "ACTIVE", "on-hold", "unknown"],

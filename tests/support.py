@@ -68,7 +68,7 @@ def _ordered(rows: Iterable[dict]) -> list[dict]:
     def key(row: dict) -> tuple:
         values = [row[name] for name in sorted(row)]
         exact = [repr(None if isinstance(value, float) else value) for value in values]
-        return exact, [f"{value:.6g}" if isinstance(value, float) else "" for value in values]
+        return exact, [f"{value:z.6g}" if isinstance(value, float) else "" for value in values]
 
     return sorted(rows, key=key)
 

@@ -1,5 +1,6 @@
 """Ingestion from a real landing folder. The files, damaged ones too, are made up for the tests."""
 
+import codecs
 import datetime
 import os
 from pathlib import Path
@@ -151,3 +152,24 @@ def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
     assert len(records.inputFiles()) > 5
     in_order = tuples_of(records.selectExpr("record_number", "INT(fields['patient_id'])"))
     assert [patient for _, patient in in_order] == list(range(20_000))
+
+
+def test_a_batch_of_only_bad_large_files_stores_no_record(lake, tmp_path):
+    drop(tmp_path / "landing", "labs.parquet", b"PAR1")
+    drop(tmp_path / "landing", "labs.json", codecs.BOM_UTF8 + b'[{"a": 1}]\n[{"a": 2}]')
+    ingest_folder(lake, str(tmp_path / "landing"), small_file_bytes=0)
+    assert tuples_of(lake.ledger.read().select("status")) == [("unreadable",)] * 2
+    assert lake.raw_records.read().isEmpty()
+
+
+def test_large_files_with_a_huge_record_or_a_nameless_column(spark, tmp_path):
+    drop(tmp_path, "notes.json", b'{"patient": "%s"}\n' % (b"x" * 2_000_000) * 2)
+    drop(tmp_path, "notes.csv", b",Patient,a.b`c\n0,P1,\n")
+    records = read_landing_folder(spark, str(tmp_path), small_file_bytes=0).records
+    lengths = tuples_of(records.selectExpr("length(fields['patient_id'])"))
+    assert lengths == [(2,), (2_000_000,), (2_000_000,)]
+
+
+def test_a_missing_landing_folder_is_an_error(lake, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no landing folder"):
+        ingest_folder(lake, str(tmp_path / "nowhere"))

@@ -12,10 +12,12 @@ DEFINED = sorted(set(sql_names()) & set(all_jobs()))
 SIZE_DEPENDENT = [
     "anomaly_detection",
     "chart_lab_histograms",
+    "data_quality_report",
     "fuzzy_patient_matches",
     "high_risk_patients",
     "late_arrival_audit",
     "note_category_lookup",
+    "orphan_ids_by_dataset",
     "patient_360_per_ingest_date",
     "recover_merged_orphans",
     "refine_labs",

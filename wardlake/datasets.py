@@ -13,6 +13,8 @@ class Dataset:
     Attributes:
         name: Its name in the lake and in reports.
         columns: Its standard columns, with their types after cleaning.
+        record_id: The column that names a record. It can be missing, and can repeat.
+        event_date: The column that says when the recorded event took place or began.
         never_filled: Columns that identify a record or a person, and so are never imputed.
         aliases: Other names that senders use for a standard column, in order of preference.
         median_within: For a column, what narrows its imputation median beyond the source file.
@@ -21,6 +23,8 @@ class Dataset:
 
     name: str
     columns: Mapping[str, str]
+    record_id: str
+    event_date: str
     never_filled: tuple[str, ...]
     aliases: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     median_within: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
@@ -61,6 +65,8 @@ PATIENTS = Dataset(
         "contact_email": "string",
         "site": "string",
     },
+    record_id="patient_id",
+    event_date="admission_dt",
     never_filled=("patient_id", "date_of_birth"),
     aliases={
         "first_name": ("firstname", "given_name", "name_given"),
@@ -86,6 +92,8 @@ LABS = Dataset(
         "ordering_physician": "string",
         "site_name": "string",
     },
+    record_id="lab_result_id",
+    event_date="collection_date",
     never_filled=("lab_result_id", "patient_id"),
     median_within={"test_value": ("test_name",)},
     layout=("test_partition", "ingest_date"),
@@ -104,6 +112,8 @@ DIAGNOSES = Dataset(
         "severity": "string",
         "status": "string",
     },
+    record_id="diagnosis_id",
+    event_date="diagnosis_date",
     never_filled=("diagnosis_id", "patient_id"),
 )
 
@@ -121,6 +131,8 @@ MEDICATIONS = Dataset(
         "prescribing_physician": "string",
         "status": "string",
     },
+    record_id="medication_id",
+    event_date="start_date",
     never_filled=("medication_id", "patient_id"),
 )
 
@@ -141,6 +153,8 @@ VARIANTS = Dataset(
         "sample_date": "date",
         "sequencing_platform": "string",
     },
+    record_id="variant_id",
+    event_date="sample_date",
     never_filled=("variant_id", "patient_id"),
 )
 
@@ -156,6 +170,8 @@ NOTES = Dataset(
         "word_count": "bigint",
         "is_addendum": "string",
     },
+    record_id="note_id",
+    event_date="note_date",
     never_filled=("note_id", "patient_id"),
 )
 

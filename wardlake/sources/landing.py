@@ -50,6 +50,8 @@ def read_landing_folder(
     `grouped_by` applies to the small files, as in `read_deliveries`; a large one fills tasks alone.
     """
     folder = filesystem.qualified(spark, folder)
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"There is no landing folder at {folder}")
     listing = materialize(wanted(route(identify_files(list_files(spark, [folder])))))
     is_small = listing["size_bytes"] <= small_file_bytes
     deliveries = (

@@ -81,7 +81,8 @@ def _examine(stream: pa.NativeFile, file_name: str) -> dict:
     stream.seek(0)
     for chunk in itertools.chain(chunks(stream), [b""]):
         digest.update(chunk)
-        openings, previous = openings + (previous + chunk).count(opening), chunk[-1:]
+        openings += (previous + chunk.removeprefix(codecs.BOM_UTF8)).count(opening)
+        previous = chunk[-1:]
         try:
             decoder.decode(chunk, final=not chunk)
         except UnicodeDecodeError:
@@ -107,9 +108,13 @@ def _csv_layout(head: str) -> dict:
 
 
 def _json_layout(head: str, openings: int) -> dict:
-    """The first line tells one object per line from a single document."""
-    first = head.strip().partition("\n")[0].strip()
-    is_document = bool(first) and not (first.startswith("{") and first.endswith("}"))
+    """The first line tells one object per line from a single document.
+
+    `openings` is the number of lines that begin with the same character as the file.
+    """
+    first, _, rest = head.strip().partition("\n")
+    is_whole_object = first.startswith("{") and (first.rstrip().endswith("}") or not rest)
+    is_document = bool(first) and not is_whole_object
     # Spark would read the first of several documents and pass over the others in silence.
     if is_document and openings > 1:
         return {"error": "more than one JSON document"}
