@@ -37,7 +37,6 @@ from wardlake.session import concurrently, for_each
 from wardlake.sources.records import ingest_dates, latest_ingest_date, with_dataset_names
 from wardlake.storage.lake import ZONES, Lake
 from wardlake.storage.scratch import materialize, scratch_scope, sized
-from wardlake.storage.table import Table
 
 STAGES = (
     "ingestion",
@@ -103,15 +102,15 @@ class Run:
     def cleaning(self) -> None:
         """The refined zone, the merged patients and the cleaning metrics."""
         lake, batches = self.lake, self.lake.ledger.commit().version
-        files = clean_raw_zone(lake, self._days_to_redo(lake.merged_patients))
+        files = clean_raw_zone(lake, self._days_to_redo("cleaning"))
         merged = lake.merged_patients.replace(merge_registrations(self._observed(PATIENTS)))
         store_cleaning_metrics(lake, files, merged)
-        lake.merged_patients.annotate(batches=batches)
+        lake.progress("cleaning").annotate(batches=batches)
 
     def transformation(self) -> None:
         """The consumption zone and the unified patient table, from observed values only."""
         lake, refined = self.lake, {d: self._observed(d) for d in RECORD_DATASETS}
-        stored = publish_records(lake, refined, self._days_to_redo(lake.unified))
+        stored = publish_records(lake, refined, self._days_to_redo("transformation"))
         linked = {dataset: stored[dataset] for dataset in LINKED_DATASETS}
         concurrently(
             lake.spark,
@@ -120,7 +119,7 @@ class Run:
                 partial(log_publication, lake, refined, stored),
             ],
         )
-        lake.unified.annotate(**lake.merged_patients.commit().notes)
+        lake.progress("transformation").annotate(**lake.progress("cleaning").commit().notes)
 
     def analytics(self) -> None:
         """The five analytics tables and the dataset reports."""
@@ -197,9 +196,9 @@ class Run:
         """One manifest for each zone."""
         for_each(self.lake.spark, ZONES, partial(write_zone_manifest, self.lake))
 
-    def _days_to_redo(self, output: Table) -> list[datetime.date] | None:
-        """The dates of the batches that a stage's `output` does not cover yet; None for all."""
-        covered = output.commit().notes.get("batches")
+    def _days_to_redo(self, stage: str) -> list[datetime.date] | None:
+        """The dates of the batches that a stage has not finished yet; None for all."""
+        covered = self.lake.progress(stage).commit().notes.get("batches")
         if self.rebuild or covered is None:
             return None
         return ingest_dates(self._arrivals().where(f"batch_id > '{batch_id(covered)}'"))

@@ -97,6 +97,10 @@ class Lake:
         """The manifest of a zone. It lies outside the zone, and so never lists itself."""
         return self.table(f"manifests/{name}", format="json")
 
+    def progress(self, stage: str) -> Table:
+        """A table without rows, whose notes say how far a stage got when it last finished."""
+        return self.table(f"progress/{stage}")
+
     def _check_stop(self, name: str) -> None:
         if self.should_stop and self.should_stop(name):
             raise RunStopped(f"Stopped before publishing {name}")
