@@ -62,7 +62,8 @@ def _quantiles_by_rank(
         counts.repartitionByRange(*by, "value").withColumn("slice", F.spark_partition_id())
     )
     group = Window.partitionBy(*by)
-    slices = (
+    # Once their size is known, the wanted slices can be picked out without shuffling the others.
+    slices = materialize(
         sliced.groupBy(*by, "slice")
         .agg(F.sum("weight").alias("slice_size"))
         .withColumn("slice_end", F.sum("slice_size").over(group.orderBy("slice")))

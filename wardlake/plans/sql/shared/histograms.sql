@@ -8,11 +8,13 @@ WITH points AS (
     WHERE test_value IS NOT NULL
 ), spans AS (
     SELECT series, if(min(x) = max(x), 0.5, 0) AS margin, min(x) - margin AS low,
-           (max(x) + margin - low) / 20 AS width, unnest(range(1, 21))::INTEGER AS bin
+           max(x) + margin AS high, (high - low) / 20 AS width, unnest(range(1, 21))::INTEGER AS bin
     FROM points
     GROUP BY series
 ), bins AS (
-    SELECT series, bin, low + (bin - 1) * width AS bin_low, low + bin * width AS bin_high FROM spans
+    SELECT series, bin, low + (bin - 1) * width AS bin_low,
+           if(bin = 20, high, low + bin * width) AS bin_high
+    FROM spans
 )
 SELECT bins.*, count(x) AS count
 FROM bins
