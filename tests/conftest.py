@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests do not run in UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -106,6 +106,7 @@ def test_large_files_are_read_like_small_ones(spark, tmp_path):
         if name.isascii() and name[:1].isalpha() and name not in excepted:
             drop(tmp_path / "landing", name, content)
     drop(tmp_path / "landing", "labs [a]*.csv", "patient,site\nP1,Süd\nP2\n".encode("latin-1"))
+    drop(tmp_path / "landing", "south wing/labs #1 100%?.csv", LABS)
     drop(tmp_path / "landing", "labs latin.json", '{"site": "Süd"}\n'.encode("latin-1") * 2)
     small, large = (Lake.at(spark, str(tmp_path / name)) for name in ("small", "large"))
     ingest_folder(small, str(tmp_path / "landing"))

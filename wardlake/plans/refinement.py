@@ -22,6 +22,7 @@ from wardlake.operators.imputation import impute, imputed_cells
 from wardlake.operators.schema import stack
 from wardlake.plans.patients import count_merged, read_merged_patients
 from wardlake.plans.profiles import read_profile
+from wardlake.session import concurrently
 from wardlake.sources.records import read_cleaned, read_counted
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
@@ -142,7 +143,9 @@ def cleaning_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Rows in and out, repeats removed and gaps filled, for each dataset and the patient merge."""
     lake = Lake.at(spark, lake_dir)
     files = count_cleaning(read_profile(spark, data_dir, ALL_DATASETS))
-    store_cleaning_metrics(lake, files, read_merged_patients(spark, data_dir))
+    merged = read_merged_patients(spark, data_dir).select("merged_rows")
+    jobs = [lambda: materialize(files), lambda: materialize(merged)]
+    store_cleaning_metrics(lake, *concurrently(spark, jobs))
     return lake.log("cleaning").read().drop("processed_at")
 
 

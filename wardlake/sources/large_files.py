@@ -8,6 +8,7 @@ is one document, cannot be split by anyone. Spark streams each such file through
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -35,48 +36,73 @@ _PLACE_IN_TEXT = "_metadata.file_block_start + monotonically_increasing_id() % s
 Opened = tuple[DataFrame, Sequence[FlatColumn]]
 
 
+class Outcome(NamedTuple):
+    """What became of a file: where its records are stored, or why Spark's reader refused it."""
+
+    path: str
+    folder: str | None = None
+    headers: dict[str, str] | None = None
+    refusal: str | None = None
+
+
 def read_large_files(routed: DataFrame, root: str) -> ParsedFiles:
     """Read the routed rows of a listing of `root`."""
     spark, files = routed.sparkSession, find_layouts(routed, root)
-    readable = files.where("file_format IS NOT NULL AND error IS NULL")
-    alike = defaultdict(list)
-    for layout, path in readable.select(F.struct(*LAYOUT), "path").toLocalIterator():
-        alike[layout].append(path)
-    stored = for_each(spark, alike, lambda layout: _store_records(spark, layout, alike[layout]))
-    outcomes = [outcome for group in stored.values() for outcome in group]
-    folders = {folder for _, folder, *_ in outcomes if folder}
+    outcomes = _store_by_layout(files.where("file_format IS NOT NULL AND error IS NULL"))
+    folders = {outcome.folder for outcome in outcomes if outcome.folder}
     records = spark.read.schema(_STORED_SCHEMA).parquet(*folders)
-
     files = materialize(
         files.join(spark.createDataFrame(outcomes, _OUTCOME_SCHEMA), "path", "left")
-        .join(_count_records(records), "path", "left")
+        .join(_count_records(records), "path", "full")
         .withColumn("error", F.expr("coalesce(error, refusal, malformed)"))
     )
-    columns = """transform(IF(error IS NULL, coalesce(counts, array()), array()), kept -> STRUCT(
-        kept.column_name, headers[kept.column_name] AS original_name, kept.count AS non_null_count
-    )) AS columns"""
-    totals = (
-        f"IF(error IS NULL, coalesce({name}, 0), 0) AS {name}"
-        for name in ("record_count", "duplicate_rows")
-    )
-    details = ("file_format", "size_bytes", "encoding_fixed", "error", columns, *totals)
+    if stray := files.where("file_id IS NULL").select("uri").first():
+        raise RuntimeError(f"Spark read {stray.uri}, but the listing of {root} has no such path")
     accepted = files.where("error IS NULL AND uri IS NOT NULL").select("uri", *FILE_LINEAGE)
     return ParsedFiles(
-        files.selectExpr(*FILE_LINEAGE, *details),
+        _summarize(files),
         attach(records, accepted, ["uri"]).where("file_id IS NOT NULL").drop("uri", "malformed"),
     )
 
 
-def _store_records(spark: SparkSession, layout: Row, paths: Sequence[str]) -> list[tuple]:
-    """Store the records of files of one layout, and return a row of `_OUTCOME_SCHEMA` for each."""
+def _summarize(files: DataFrame) -> DataFrame:
+    """The same columns as small files have. An unreadable file has no records and no columns."""
+    columns = """
+        transform(IF(error IS NULL, coalesce(counts, array()), array()), kept -> STRUCT(
+            kept.column_name AS column_name,
+            headers[kept.column_name] AS original_name,
+            kept.count AS non_null_count
+        )) AS columns"""
+    totals = (
+        f"IF(error IS NULL, coalesce({name}, 0), 0) AS {name}"
+        for name in ("record_count", "duplicate_rows")
+    )
+    details = ("file_format", "size_bytes", "encoding_fixed", "error")
+    return files.selectExpr(*FILE_LINEAGE, *details, columns, *totals)
+
+
+def _store_by_layout(files: DataFrame) -> list[Outcome]:
+    """Only paths are fetched here, since Spark's readers take them as a list."""
+    spark, alike = files.sparkSession, defaultdict(list)
+    for layout, path in files.select(F.struct(*LAYOUT), "path").toLocalIterator():
+        alike[layout].append(path)
+    stored = for_each(spark, alike, lambda layout: _store_records(spark, layout, alike[layout]))
+    return [outcome for group in stored.values() for outcome in group]
+
+
+def _store_records(spark: SparkSession, layout: Row, paths: Sequence[str]) -> list[Outcome]:
+    """Store the records of some files of one layout as rows of `_STORED_SCHEMA`."""
     try:
         records, columns = _open(spark, layout, literal_patterns(paths))
-        names = standard_names([column.header for column in columns])
+        names = standard_names(column.header for column in columns)
     except (ValueError, AnalysisException) as error:
+        # A file that has vanished says nothing about the others, and a verdict would be final.
+        if isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND":
+            raise
         if layout.file_format != "json" or len(paths) == 1:
-            return [(path, None, None, str(error)) for path in paths]
+            return [Outcome(path, refusal=str(error).partition("\n")[0]) for path in paths]
         # Keys that first occur late in JSON files may clash only between files, not within one.
-        return [row for n in (0, 1) for row in _store_records(spark, layout, paths[n::2])]
+        return [outcome for n in (0, 1) for outcome in _store_records(spark, layout, paths[n::2])]
     texts = {name: F.expr(_as_text(column)) for name, column in zip(names, columns)}
     fields = named_values(texts).cast("map<string, string>")
     folder = new_scratch_folder(spark)
@@ -87,7 +113,7 @@ def _store_records(spark: SparkSession, layout: Row, paths: Sequence[str]) -> li
         F.map_filter(fields, lambda _, text: F.isnotnull(text)).alias("fields"),
     ).write.parquet(folder, "append")
     headers = {name: column.header for name, column in zip(names, columns)}
-    return [(path, folder, headers, None) for path in paths]
+    return [Outcome(path, folder, headers) for path in paths]
 
 
 def _count_records(records: DataFrame) -> DataFrame:
