@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from wardlake.llm import byte_bpe
 from wardlake.llm.columns import whole_text
 from wardlake.llm.decontamination import decontaminate
+from wardlake.llm.license_model import train_license_model
+from wardlake.llm.license_scan import scan_licenses
 from wardlake.llm.line_dedup import drop_common_lines
+from wardlake.llm.personal_data import find_personal_data, train_tagger
+from wardlake.llm.personal_examples import made_up_examples
+from wardlake.llm.personal_patterns import KINDS
+from wardlake.llm.quality_classifier import score_quality, train_quality_model
+from wardlake.llm.quality_rules import apply_quality_rules, fit_references
+from wardlake.llm.simhash import near_duplicate_groups
+from wardlake.llm.suffix_dedup import remove_repeated_passages
 from wardlake.llm.token_files import read_token_files, write_token_files
 from wardlake.storage.scratch import new_scratch_folder
 
@@ -31,6 +40,25 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from; a fifth of the documents is held out to test it."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence family, or "unknown", with all the families that it gives notice of."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"), train_license_model())
+    return found.select(
+        "doc_id",
+        "license",
+        "confidence",
+        F.get("findings", 0)["template_match"].alias("template_match"),
+        F.get("findings", 0)["paragraph"].alias("paragraph"),
+        _joined(F.col("licenses")).alias("licenses"),
+        _count(F.col("findings")).alias("n_notices"),
+    )
+
+
 def packed_token_report(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -49,6 +77,26 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what the patterns find, counted and digested, and all spans with the tagger's."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, train_tagger(made_up_examples(docs)))
+    matched = F.filter("spans", lambda span: ~span["learned"])
+
+    def count(kind: str) -> Column:
+        return _count(F.filter(matched, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return _joined(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        _sha256(listed(matched)).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def byte_bpe_report(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -63,6 +111,19 @@ def byte_bpe_report(
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and the group that it falls into."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
+
+
+def quality_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distance from the corpus's languages, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return apply_quality_rules(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten words in a row of a benchmark item, and of which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -76,6 +137,28 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _count(F.col("spans")).alias("n_spans"),
+        _sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
+def quality_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether training held its label out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, train_quality_model(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def _sha256(content: Column) -> Column:
     return F.sha2(content, 256)
 

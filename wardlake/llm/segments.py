@@ -1,7 +1,7 @@
 """Tokenising each distinct word once, however often a task meets it."""
 
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +13,22 @@ _LONGEST_CACHED = 48
 
 # The first bytes of UTF-8 characters that are certainly not white space.
 _STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 class SegmentEncoder:
     """Encodes texts as the concatenated ids of their segments, which it remembers.
 
-    A segment begins at the space before a word. The cuts change nothing for a tokenizer that drops
-    white space or attaches it to the next word. For any other, turn `cut_at_spaces` off.
+    Texts are cut at the space before a word and at the punctuation after one. That changes nothing
+    for a tokenizer that never joins across those places. For any other, turn `by_word` off.
     """
 
     def __init__(
-        self, encode: Callable[[list[str]], Iterable[Sequence[int]]], cut_at_spaces: bool = True
+        self, encode: Callable[[list[str]], Iterable[Sequence[int]]], by_word: bool = True
     ):
         self._encode = encode
-        self._cut_at_spaces = cut_at_spaces
+        self._by_word = by_word
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -40,9 +42,11 @@ class SegmentEncoder:
 
     def _cuts(self, texts: Texts) -> np.ndarray:
         is_cut = np.zeros(len(texts.data) + 1, bool)
-        if self._cut_at_spaces:
+        if self._by_word:
             spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
             is_cut[spaces] = _STARTS_VISIBLE[texts.data[spaces + 1]]
+            before_marks = np.flatnonzero(_ENDS_WORD.take(texts.data[1:]))
+            is_cut[before_marks + 1] = _IS_LETTER[texts.data[before_marks]]
         is_cut[texts.bounds] = True
         return np.flatnonzero(is_cut)
 
@@ -57,3 +61,16 @@ class SegmentEncoder:
             if len(segments[index]) <= _LONGEST_CACHED:
                 self._known[segments[index]] = found[index]
         return found
+
+
+def joinable(segments: Iterable[str], most: int) -> Iterator[list[str]]:
+    """Runs of segments that can be written one after another without changing their tokens."""
+    run: list[str] = []
+    for segment in segments:
+        begins_word = segment[:1] == " " and segment[1:2].strip()
+        if run and (len(run) == most or not begins_word):
+            yield run
+            run = []
+        run.append(segment)
+    if run:
+        yield run

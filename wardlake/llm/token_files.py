@@ -5,10 +5,9 @@ attempt of a task writes a file of its own, and only the attempts that Spark com
 manifest. So a lost executor can leave a stray file behind, but never one that is read.
 """
 
-import os
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +17,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardlake.llm.chunks import Texts, row_slices
+from wardlake.llm.chunks import Texts, bounds_of, row_slices
 from wardlake.llm.columns import text_bytes
 from wardlake.llm.packed_shard import ShardReader, ShardWriter, id_width
-from wardlake.llm.segments import SegmentEncoder
+from wardlake.llm.segments import SegmentEncoder, joinable
 from wardlake.sources.listing import open_store
 from wardlake.storage import filesystem
 
 _SHARD_COLUMNS = "shard int, file string, first_doc_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENT_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _IDS_PER_READ = 1 << 20
+_SEGMENTS_PER_CALL = 200
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, cut_at_spaces: bool = True
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = True
 ) -> None:
     """Store the ids of every text, followed by `end_id`, in a new folder in ascending doc_id order.
 
     There is one shard per shuffle partition. A null or empty text is just the end id. Rows that
     share a doc_id are all written, ordered by text; rows without one have no place in the order
-    and are left out, as are other columns. For `cut_at_spaces`, see `SegmentEncoder`.
+    and are left out, as are other columns. For `by_word`, see `SegmentEncoder`.
     """
     spark = docs.sparkSession
     folder = filesystem.qualified(spark, folder)
@@ -50,7 +50,7 @@ def write_token_files(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encoder = _encoder(definition.value, cut_at_spaces)
+        encoder = _encoder(definition.value, by_word)
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}.bin"
         store, path = _created(folder)
@@ -104,15 +104,18 @@ def _created(folder: str) -> tuple[FileSystem, str]:
     return store, path
 
 
-def _encoder(definition: str, cut_at_spaces: bool) -> SegmentEncoder:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+def _encoder(definition: str, by_word: bool) -> SegmentEncoder:
     tokenizer = Tokenizer.from_str(definition)
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        return (found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def encode(segments: list[str]) -> Iterator[list[int]]:
+        # A call costs as much as a word, so words go in together and are told apart by offsets.
+        for together in joinable(segments, _SEGMENTS_PER_CALL if by_word else 1):
+            found = tokenizer.encode("".join(together), add_special_tokens=False)
+            ids, ends = found.ids, [end for _, end in found.offsets]
+            cuts = np.searchsorted(ends, bounds_of(list(map(len, together)))[1:-1], "right")
+            yield from (ids[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(ids)]))
 
-    return SegmentEncoder(encode, cut_at_spaces)
+    return SegmentEncoder(encode, by_word)
 
 
 def _documents(shard: ShardReader, shard_start: int) -> Iterator[pa.RecordBatch]:
