@@ -47,8 +47,8 @@ class Limit:
         return (length < self.min_length) | within
 
 
-CHARACTER_LIMIT = Limit(distance=0.2, slack=15, min_length=100)
-WORD_LIMIT = Limit(distance=0.32, slack=3, min_length=40)
+CHARACTER_LIMIT = Limit(distance=0.12, slack=18, min_length=100)
+WORD_LIMIT = Limit(distance=0.25, slack=5, min_length=40)
 
 
 def fit_references(
@@ -199,7 +199,8 @@ def _commonest_words(texts: DataFrame, languages: list[str | None], count: int)
     words = texts.where(described).select("lang", F.explode("words").alias("word"))
     # Spark applies the limit on the rank in every task, before it brings a language together.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = words.groupBy("lang", "word").count().withColumn("rank", rank)
+    counted = words.groupBy("lang", "word").count().where(F.col("word").rlike(r"\p{L}"))
+    ranked = counted.withColumn("rank", rank)
     return sorted(ranked.where(F.col("rank") <= count).drop("rank").collect(), key=lambda r: r.word)
 
 
