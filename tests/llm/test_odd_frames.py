@@ -18,6 +18,8 @@ from wardlake.session import concurrently
 
 CLASHING = "ids Spans score kept n_words n_lines row batch start fingerprint root words".split()
 
+QUALITY_MODEL = QualityModel(Dictionaries(b"", prose(0, 30).encode()), [0, 1, 1])
+
 OPERATORS = {
     "encoding": lambda docs: byte_bpe.encode(
         docs, byte_bpe.Vocabulary.from_rank_file(tokenizer_file(BYTE_RANKS)), round_trip=True
@@ -27,7 +29,7 @@ OPERATORS = {
     ),
     "lines": lambda docs: drop_common_lines(docs, min_docs=2, batches=1),
     "personal data": lambda docs: find_personal_data(docs, train_tagger([("plain", [])], steps=5)),
-    "classifier": lambda docs: score_quality(docs, QualityModel(Dictionaries(b"", b"ba"), [0, 1, 1])),
+    "classifier": lambda docs: score_quality(docs, QUALITY_MODEL),
     "rules": lambda docs: apply_quality_rules(docs, []),
     "near duplicates": drop_near_duplicates,
     "passages": remove_repeated_passages,

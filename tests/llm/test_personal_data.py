@@ -121,13 +121,13 @@ def test_the_tagger_adds_to_the_patterns(spark, tagger):
     assert all(not row["spans"] and row["redacted"] == (row["text"] or "") for row in rows.values())
 
 
-def test_report_keeps_all_pattern_spans_and_leaves_clean_documents_alone(spark, tagger, monkeypatch):
+def test_report_keeps_pattern_spans_and_leaves_clean_documents_alone(spark, tagger, monkeypatch):
     monkeypatch.setattr(queries, "train_tagger", lambda _: tagger)
     found = by_id(queries.personal_data_report(spark, supplied_tables("sf0.01")))
     for doc_id, text in supplied_texts().items():
         row, spans = found[doc_id], plain_spans(text)
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == k for s in spans) for k in KINDS]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in KINDS)
         assert set(listed) <= set(row["spans"].split(","))
         assert spans or re.search(r"\b\d{16}\b", text) or not row["spans"]

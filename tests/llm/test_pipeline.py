@@ -46,8 +46,9 @@ def steps(spark, original, tmp_path_factory):
 
         return run
 
+    stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "STAGES", [(n, watched(s)) for n, s in corpus_pipeline.STAGES])
+        patch.setattr(corpus_pipeline, "STAGES", stages)
         encoded = by_id(corpus_pipeline.run(spark, str(folder)))
     return [*seen, encoded]
 

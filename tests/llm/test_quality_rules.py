@@ -52,9 +52,10 @@ def test_distances_are_taken_to_the_nearest_language_and_spare_short_texts(spark
     texts.append(" ".join(f"{n}###" for n in range(60)))
     rows = by_id(apply_quality_rules(documents(spark, texts), [german, english]))
     assert rows[0]["nearest_language"] == "en"
-    assert rows[0]["word_distance"] == pytest.approx(plain_distance([0.2, 0.4, 0.4], [0.1, 0.3, 0.6]))
-    classes = np.array([4, 10, 1, 1, 1]) / 17
-    assert rows[0]["character_distance"] == pytest.approx(plain_distance(classes, english.class_shares))
+    in_words = plain_distance([0.2, 0.4, 0.4], [0.1, 0.3, 0.6])
+    in_classes = plain_distance(np.array([4, 10, 1, 1, 1]) / 17, english.class_shares)
+    assert rows[0]["word_distance"] == pytest.approx(in_words)
+    assert rows[0]["character_distance"] == pytest.approx(in_classes)
     assert (rows[1]["kept"], rows[2]["base_failed"], rows[2]["kept"]) == (True, False, False)
 
 
@@ -67,7 +68,8 @@ def test_references_count_all_documents_of_a_language_even_a_nameless_one(spark)
 
 def test_report_agrees_with_labels_that_it_never_saw(spark):
     rows = by_id(quality_rules_report(spark, supplied_tables("sf0.01")))
-    assert all(plain_counts(text).items() <= rows[n].items() for n, text in supplied_texts().items())
+    for doc_id, text in supplied_texts().items():
+        assert plain_counts(text).items() <= rows[doc_id].items()
     judged = [(rows[label["doc_id"]], label["quality"]) for label in supplied("labels")]
     verdicts = Counter((good, row["kept"]) for row, good in judged if not row["base_failed"])
     assert verdicts[1, False] == 0

@@ -37,7 +37,8 @@ def wandering_fingerprints():
     for _ in range(25):
         values.append(draw.getrandbits(64))
         for _ in range(12):
-            values.append(values[-1] ^ sum(1 << b for b in draw.sample(range(64), draw.randrange(5))))
+            flipped = draw.sample(range(64), draw.randrange(5))
+            values.append(values[-1] ^ sum(1 << bit for bit in flipped))
     return np.array(values, np.uint64)
 
 

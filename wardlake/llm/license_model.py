@@ -92,7 +92,8 @@ def train_license_model(examples: Iterable[tuple[str, str]] | None = None) -> Li
     features = _presence([paragraph for paragraph, _ in examples], vocabulary)
     classes = np.array([[*families, UNKNOWN].index(family) for _, family in examples])
     held_out = np.arange(len(examples)) % 4 == 0
-    weights, intercepts = _regress(features[~held_out], np.eye(len(families) + 1)[classes[~held_out]])
+    targets = np.eye(len(families) + 1)[classes]
+    weights, intercepts = _regress(features[~held_out], targets[~held_out])
 
     chances = softmax((features[held_out] @ weights + intercepts).astype(float))[:, :-1]
     best = np.clip(chances.max(axis=1), 1e-9, 1 - 1e-9)

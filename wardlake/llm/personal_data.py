@@ -125,7 +125,7 @@ def _all_spans(tagger: Tagger, chunk: Texts) -> Iterator[list[tuple]]:
 
 
 def _laid_out(texts: Sequence[str], core: int, margin: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of texts, each padded to whole cores and set between margins, and their starts."""
+    """The symbols of texts, padded to whole cores and set between margins, and their starts."""
     sizes = np.array([len(text) for text in texts], np.int64)
     bounds = margin + bounds_of(sizes + -sizes % core + margin)
     symbols = np.zeros(bounds[-1], np.uint8)

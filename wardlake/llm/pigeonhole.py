@@ -1,19 +1,19 @@
 """Linking 64-bit fingerprints within a Hamming distance, by the generalised pigeonhole principle.
 
-If the bits are cut into m partitions and given thresholds that add up to distance - m + 1, two close
-fingerprints are within the threshold in at least one partition; -1 skips a partition (Qin et al.,
-"GPH: Similarity Search in Hamming Space", 2018). Each fingerprint picks the thresholds that promise
-it the least work. The statistics steer only the cost: any choice finds every link.
+If the bits are cut into m partitions and given thresholds that add up to distance - m + 1, two
+close fingerprints are within the threshold in at least one partition; -1 skips a partition (Qin et
+al., "GPH: Similarity Search in Hamming Space", 2018). Each fingerprint picks the thresholds that
+promise it the least work. The statistics steer only the cost: any choice finds every link.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import attach
@@ -150,10 +150,10 @@ def close_fingerprints(
     A neighbour may be listed more than once. A crowded bucket is cut into slices that go to
     different tasks, and every probe of it visits them all.
     """
-    distinct = distinct.select("fingerprint")
+    distinct, own = distinct.select("fingerprint"), F.col("fingerprint")
     planner = _fit_planner(distinct, distance, partitions)
-    keys = F.array(*(F.col("fingerprint").bitwiseAND(p.mask) for p in planner.partitions))
-    entries = distinct.select(F.col("fingerprint").alias("member"), F.posexplode(keys).alias(*_BUCKET))
+    keys = F.array(*(own.bitwiseAND(partition.mask) for partition in planner.partitions))
+    entries = distinct.select(own.alias("member"), F.posexplode(keys).alias(*_BUCKET))
     probes = distinct.mapInArrow(planner.probes, "fingerprint bigint, partition int, key bigint")
 
     sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / members_per_slice).alias("slices"))
@@ -167,9 +167,11 @@ def close_fingerprints(
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     visits = attach(probes, crowded, _BUCKET).withColumn("slice", every_slice)
 
-    own = F.col("fingerprint")
-    verified = F.filter("members", lambda m: (m < own) & (F.bit_count(m.bitwiseXOR(own)) <= distance))
-    found = visits.join(buckets, [*_BUCKET, "slice"]).select(own, verified.alias("neighbours"))
+    def is_neighbour(member: Column) -> Column:
+        return (member < own) & (F.bit_count(member.bitwiseXOR(own)) <= distance)
+
+    neighbours = F.filter("members", is_neighbour).alias("neighbours")
+    found = visits.join(buckets, [*_BUCKET, "slice"]).select(own, neighbours)
     return found.where(F.size("neighbours") > 0)
 
 
@@ -193,7 +195,7 @@ def _fit_planner(distinct: DataFrame, distance: int, partitions: int | None) ->
     return Planner(fitted, size, distance)
 
 
-def _summed(distinct: DataFrame, count_in, shape: tuple[int, int]) -> np.ndarray:
+def _summed(distinct: DataFrame, count_in: Callable, shape: tuple[int, int]) -> np.ndarray:
     """Add up a fixed-size table of counts over all fingerprints, first in tasks, then by cell."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -159,7 +159,7 @@ def _repeated_words(words: Column) -> Column:
         return total(F.transform(places, own))
 
     def count(texts: Column) -> Column:
-        placed = F.transform(texts, lambda text, at: F.struct(text.alias("words"), at.alias("start")))
+        placed = F.transform(texts, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
         covered = let(let(F.sort_array(placed), repeated_starts), words_covered)
         return F.when(F.size(F.array_distinct(texts)) < F.size(texts), covered)
 
@@ -267,7 +267,8 @@ def _best_match(
         return let(distances, verdict)
 
     languages = F.array(*map(_as_constant, references))
-    return let(profile, lambda text: F.array_min(F.transform(languages, lambda x: compare(text, x))))
+    matches = let(profile, lambda text: F.transform(languages, lambda one: compare(text, one)))
+    return F.array_min(matches)
 
 
 def _as_constant(reference: LanguageReference) -> Column:

@@ -46,7 +46,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence family, or "unknown", with all the families that it gives notice of."""
+    """Each document's licence family, or "unknown", and all families that it gives notice of."""
     found = scan_licenses(read_table(spark, data_dir, "documents"), train_license_model())
     return found.select(
         "doc_id",
@@ -78,7 +78,7 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: what the patterns find, counted and digested, and all spans with the tagger's."""
+    """Per document: counts and a digest of what the patterns find, and a list of all spans."""
     docs = read_table(spark, data_dir, "documents")
     found = find_personal_data(docs, train_tagger(made_up_examples(docs)))
     matched = F.filter("spans", lambda span: ~span["learned"])

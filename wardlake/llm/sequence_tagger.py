@@ -18,8 +18,12 @@ _MAX_TRANSITION = 2.0
 
 @dataclass(frozen=True)
 class Tagger:
-    """The parameters. `gates` maps (embedding, 1, state) to the input, forget and output gates and
-    the new content; `transitions[a, b]` scores tag b after tag a."""
+    """The network's parameters.
+
+    Attributes:
+        gates: Maps (embedding, 1, state) to the input, forget and output gates and the new content.
+        transitions: At [a, b], the score of tag b after tag a.
+    """
 
     embedding: np.ndarray
     gates: np.ndarray
@@ -60,7 +64,8 @@ class Tagger:
         of each whole text.
         """
         moves = self.transitions
-        gain = (moves - moves[:, [OUTSIDE]]).max(0).clip(0) + (moves - moves[OUTSIDE]).max(1).clip(0)
+        on_entry, on_exit = (moves - moves[:, [OUTSIDE]]).max(0), (moves - moves[OUTSIDE]).max(1)
+        gain = on_entry.clip(0) + on_exit.clip(0)
         in_doubt = (scores[1:] + gain[1:, None]).max(axis=0) >= scores[OUTSIDE]
         is_edge = np.zeros(len(in_doubt) + 1, bool)
         is_edge[starts] = is_edge[-1] = True
@@ -100,7 +105,8 @@ class Tagger:
         d_embedding = np.zeros_like(self.embedding)
         np.add.at(d_embedding, symbols, (d_embedded[:, 0] + d_embedded[::-1, 1]).mT)
         d_weights = (d_gates @ inputs[:-1].mT).sum(axis=0)
-        return loss, [d_embedding, d_weights, d_output, d_scores.sum((0, 2))[:, None], d_transitions]
+        d_bias = d_scores.sum(axis=(0, 2))[:, None]
+        return loss, [d_embedding, d_weights, d_output, d_bias, d_transitions]
 
     def _run(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
         """What the gates see at each position, and at one more: embedding, 1 and last state."""

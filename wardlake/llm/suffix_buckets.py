@@ -122,13 +122,12 @@ class Buckets:
         compress = zstandard.ZstdCompressor(level=_LEVEL).compress
         firsts = np.flatnonzero(run_starts(buckets))
         cuts = list(pairwise([*firsts.tolist(), len(buckets)]))
-        return pa.record_batch(
-            {
-                "bucket": buckets[firsts],
-                "numbers": pa.array([compress(planes[:, a:b].tobytes()) for a, b in cuts], "binary"),
-                "content": pa.array([compress(content[places[a] : places[b]]) for a, b in cuts], "binary"),
-            }
-        )
+        blocks = {
+            "numbers": [compress(planes[:, first:stop].tobytes()) for first, stop in cuts],
+            "content": [compress(content[places[first] : places[stop]]) for first, stop in cuts],
+        }
+        columns = {name: pa.array(values, pa.binary()) for name, values in blocks.items()}
+        return pa.record_batch({"bucket": buckets[firsts], **columns})
 
     def _stretches(self, texts: Texts) -> np.ndarray:
         """Rows of: text number, first window, number of windows, bytes before the anchor."""

@@ -1,8 +1,8 @@
 """Removing passages that an earlier document already has, by a distributed sparse suffix array.
 
 Splitters drawn from a sample range-partition the suffixes, each bucket is sorted by multikey
-quicksort, and equal strings are read off the common prefixes of neighbours; `suffix_buckets` has the
-details. The bytes themselves are compared, so the result is exact, and the sample decides only
+quicksort, and equal strings are read off the common prefixes of neighbours; `suffix_buckets` has
+the details. The bytes themselves are compared, so the result is exact, and the sample decides only
 where the work is done.
 """
 
@@ -76,7 +76,9 @@ def _splitters(texts: DataFrame, length: int, bucket_bytes: int) -> np.ndarray:
     stride = max(1, bucket_bytes // _SAMPLES_PER_BUCKET)
     first, last = F.pmod(F.xxhash64("doc_id"), stride) + 1, F.length("text") - length + 1
     starts = F.when(first <= last, F.sequence(first, last, F.lit(stride)))
-    windows = let(F.col("text"), lambda t: F.transform(starts, lambda at: F.substring(t, at, length)))
+
+    def windows(text: Column) -> Column:
+        return F.transform(starts, lambda start: F.substring(text, start, length))
 
     def to_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +88,7 @@ def _splitters(texts: DataFrame, length: int, bucket_bytes: int) -> np.ndarray:
             whole = Texts(keys.view(np.uint8), np.arange(len(keys) + 1) * keys.itemsize)
             yield pa.record_batch({"key": whole.to_arrow().cast(pa.binary())})
 
-    sample = texts.select("doc_id", F.explode(windows).alias("window"))
+    sample = texts.select("doc_id", F.explode(let(F.col("text"), windows)).alias("window"))
     sample = materialize(sample.mapInArrow(to_keys, "key binary"))
     size = sample.count()
     step = max(_SAMPLES_PER_BUCKET, math.ceil(size / MAX_BUCKETS))
