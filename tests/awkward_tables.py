@@ -78,6 +78,7 @@ def _damaged_pages() -> bytes:
 
 
 _PEOPLE = "Patient,Surname,Last Name,firstname,dob\nL1,Ek,,Ann,01/02/1980\nL1,Ek,,Ann,1980-01-02\n"
+_ODD_HEADER = "imputed,Source File,file id,,a`b 'c',größe,update"
 _DOCUMENT = {"patientId": "L2", "name": {"given": "Zoë", "family": {"x": 1}}, "tags": [1, "a"]}
 
 FILES = [
@@ -127,6 +128,7 @@ FILES = [
     ("lab damaged.PARQUET", _damaged_pages()),
     ("lab cut.parquet", _damaged_pages()[:60]),
     ("variants.csv", b"patient,clinical_significance,gene,position\nL1,Pathogenic,G1,12\n"),
+    ("notes odd names.csv", f"{_ODD_HEADER}\n1,2,,,5,,x\n,,3,4,,6,".encode()),
     ("notes.csv", b""),
     ("notes.txt", b""),
     ("upload.csv", b"a\n1\n"),

@@ -15,6 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.catalog import all_jobs
@@ -26,6 +27,8 @@ from wardlake.storage.table import Table
 
 
 def supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -110,11 +113,11 @@ def as_if_large(spark: SparkSession) -> contextlib.AbstractContextManager:
     return settings(spark, large)
 
 
-def deliver(data_dir: Path, table: str, day: str, rows: list[dict]) -> None:
-    """Add one file of rows, received at noon on `day`, to a table of a data folder."""
+def deliver(data_dir: Path, table: str, day: str, rows: list[dict], hour: int = 12) -> None:
+    """Add one file of rows, received at an hour of `day`, to a table of a data folder."""
     schema = pq.read_schema(f"{supplied_tables('sf0.001')}/{table}.parquet")
-    noon = datetime.datetime.fromisoformat(f"{day} 12:00")
-    stamped = [{"source_file": f"{table}-{day}", "received_at": noon} | row for row in rows]
+    arrival = datetime.datetime.fromisoformat(day).replace(hour=hour)
+    stamped = [{"source_file": f"{table}-{day}", "received_at": arrival} | row for row in rows]
     add_file(data_dir, table, pa.Table.from_pylist(stamped, schema))
 
 

@@ -7,18 +7,20 @@ from pathlib import Path
 
 import pytest
 
+from tests import brute_force
 from tests.awkward_tables import FILES
 from tests.support import (
     assert_same_rows,
     documents_of,
     files_below,
     rows_of,
-    settings,
     stopping_at,
+    supplied_tables,
     tuples_of,
 )
-from wardlake.plans.ingestion import ingest_folder
-from wardlake.sources.landing import read_landing_folder, stream_landing_folder
+from wardlake.plans.ingestion import ingest_bulk_files, ingest_bulk_folder, ingest_folder
+from wardlake.plans.manifests import write_folder_manifest
+from wardlake.sources.landing import read_landing_folder, replay_archive, stream_landing_folder
 from wardlake.storage.lake import Lake, RunStopped
 from wardlake.storage.scratch import materialize
 from wardlake.streaming.ingestion import ingest_stream
@@ -41,7 +43,6 @@ def landing(tmp_path):
     drop(folder, "north/labs 1+1.csv", LABS)
     drop(folder, "notes.csv", b"")
     drop(folder, "patients.json", b"{")
-    drop(folder, ".labs-still-uploading.csv", LABS)
     return folder
 
 
@@ -100,73 +101,96 @@ def test_files_that_are_not_wanted_are_never_opened(spark, landing):
 
 
 def test_large_files_are_read_like_small_ones(spark, tmp_path):
-    # Spark's readers are more lenient about these two oddities.
-    excepted = ("icd quote.csv", "patient surrogate.json")
     for name, content in FILES:
-        if name.isascii() and name[:1].isalpha() and name not in excepted:
+        if name.isascii() and name[:1].isalpha():
             drop(tmp_path / "landing", name, content)
     drop(tmp_path / "landing", "labs [a]*.csv", "patient,site\nP1,Süd\nP2\n".encode("latin-1"))
     drop(tmp_path / "landing", "south wing/labs #1 100%?.csv", LABS)
     drop(tmp_path / "landing", "labs latin.json", '{"site": "Süd"}\n'.encode("latin-1") * 2)
     small, large = (Lake.at(spark, str(tmp_path / name)) for name in ("small", "large"))
     ingest_folder(small, str(tmp_path / "landing"))
-    ingest_folder(large, str(tmp_path / "landing"), small_file_bytes=0)
+    ingest_folder(large, str(tmp_path / "landing"), piece_bytes=24)
 
     def ledger(lake):
-        files = lake.ledger.read().where("status != 'unreadable'")
+        files = lake.ledger.read()
         kept = "sort_array(columns) AS kept"
         return rows_of(files.selectExpr("* EXCEPT (reason, columns)", kept))
 
     def records(lake):
         fields = "sort_array(map_entries(fields)) AS fields"
-        return rows_of(lake.raw_records.read().selectExpr("source_file", "sha256", fields))
+        return rows_of(lake.raw_records.read().selectExpr("sha256", "record_number", fields))
 
     assert_same_rows(ledger(large), ledger(small))
     assert_same_rows(records(large), records(small))
 
 
-def test_large_files_of_one_layout_are_read_together_and_judged_apart(spark, tmp_path):
+def test_large_files_are_read_together_and_judged_apart(spark, tmp_path):
     for number in range(30):
         drop(tmp_path, f"labs {number}.csv", b"patient,test_name\n" + b"P1,crp\n" * (number + 1))
     drop(tmp_path, "labs long.csv", b"patient,test_name\nP1,crp\nP2,crp,surplus\n")
-    parsed = read_landing_folder(spark, str(tmp_path), small_file_bytes=0)
+    parsed = read_landing_folder(spark, str(tmp_path), piece_bytes=20)
 
     counts = dict(tuples_of(parsed.records.groupBy("file_name").count()))
     assert counts == {f"labs {number}.csv": number + 1 for number in range(30)}
     refused = parsed.files.where("error IS NOT NULL").select("file_name", "record_count")
     assert tuples_of(refused) == [("labs long.csv", 0)]
-    assert len({path.rpartition("/")[0] for path in parsed.records.inputFiles()}) <= 3
 
 
 def test_one_large_file_never_makes_another_unreadable(spark, tmp_path):
     alike = b'{"patient": "P1", "remark": "%s"}\n' % (b"x" * 1000) * 1100
     drop(tmp_path, "labs north.json", alike + b'{"Site Name": "North"}')
     drop(tmp_path, "labs south.json", alike + b'{"site-name": "South"}')
-    records = read_landing_folder(spark, str(tmp_path), small_file_bytes=0).records
+    records = read_landing_folder(spark, str(tmp_path), piece_bytes=100_000).records
     assert tuples_of(records.selectExpr("fields['site_name']").dropna()) == [("North",), ("South",)]
 
 
-def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
-    drop(tmp_path, "labs.csv", b"patient\n" + b"".join(b"%d\n" % n for n in range(20_000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        records = read_landing_folder(spark, str(tmp_path), small_file_bytes=0).records
+def test_a_file_with_quoted_line_breaks_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
+    lines = (b'%d,"a line\n0,that looks like a record"\n' % n for n in range(1, 20_000))
+    drop(tmp_path, "labs.csv", b"patient,remark\n" + b"".join(lines))
+    records = read_landing_folder(spark, str(tmp_path), piece_bytes=20_000).records
     assert len(records.inputFiles()) > 5
     in_order = tuples_of(records.selectExpr("record_number", "INT(fields['patient_id'])"))
-    assert [patient for _, patient in in_order] == list(range(20_000))
+    assert in_order == [(n, n) for n in range(1, 20_000)]
+
+
+def test_files_are_found_under_any_name_and_at_any_depth(lake, tmp_path):
+    names = ["_labs.csv", ".labs.csv", "_batch/a/b/c/d/deep labs.csv", "_SUCCESS"]
+    for name in names:
+        drop(tmp_path / "landing", name, LABS)
+    totals = ingest_bulk_folder(lake, str(tmp_path / "landing"))
+    assert tuples_of(totals) == [("labs", 6, 6, 1)]
+    assert tuples_of(lake.ledger.read().select("status")) == [("ignored",), *[("ingested",)] * 3]
+    manifest = write_folder_manifest(lake, str(tmp_path / "landing"), "landing")
+    assert [path for (path,) in tuples_of(manifest.select("path"))] == sorted(names)
+
+
+def test_full_exports_get_the_verdicts_of_reading_them_whole(spark, tmp_path):
+    (tmp_path / "tables").mkdir()
+    for table in Path(supplied_tables("sf0.001")).iterdir():
+        source = table.with_name("bulk_files.parquet") if table.stem == "landing_files" else table
+        (tmp_path / "tables" / table.name).symlink_to(source)
+    files = brute_force.read_files(str(tmp_path / "tables"))
+    lake = Lake.at(spark, str(tmp_path / "lake"))
+    ingest_folder(lake, replay_archive(spark, str(tmp_path / "tables")), piece_bytes=30_000)
+    found = ingest_bulk_files(spark, supplied_tables("sf0.001"), lake.root)
+    assert tuples_of(found.select("file_id", "status", "row_count")) == sorted(
+        (file.file_id, file.status, len(file.records) * (file.status == "ingested"))
+        for file in files
+    )
 
 
 def test_a_batch_of_only_bad_large_files_stores_no_record(lake, tmp_path):
     drop(tmp_path / "landing", "labs.parquet", b"PAR1")
     drop(tmp_path / "landing", "labs.json", codecs.BOM_UTF8 + b'[{"a": 1}]\n[{"a": 2}]')
-    ingest_folder(lake, str(tmp_path / "landing"), small_file_bytes=0)
+    ingest_folder(lake, str(tmp_path / "landing"), piece_bytes=3)
     assert tuples_of(lake.ledger.read().select("status")) == [("unreadable",)] * 2
     assert lake.raw_records.read().isEmpty()
 
 
 def test_large_files_with_a_huge_record_or_a_nameless_column(spark, tmp_path):
     drop(tmp_path, "notes.json", b'{"patient": "%s"}\n' % (b"x" * 2_000_000) * 2)
-    drop(tmp_path, "notes.csv", b",Patient,a.b`c\n0,P1,\n")
-    records = read_landing_folder(spark, str(tmp_path), small_file_bytes=0).records
+    drop(tmp_path, "notes.csv", b",Patient,a.b`c\n0,P1," + b"\n" * 200_000)
+    records = read_landing_folder(spark, str(tmp_path), piece_bytes=100_000).records
     lengths = tuples_of(records.selectExpr("length(fields['patient_id'])"))
     assert lengths == [(2,), (2_000_000,), (2_000_000,)]
 

@@ -144,3 +144,12 @@ def test_only_frames_over_large_input_are_stored_to_be_measured(spark):
     assert sized(scan) is scan
     with as_if_large(spark):
         assert not set(sized(scan).inputFiles()) & set(scan.inputFiles())
+
+
+def test_a_plain_read_of_a_rerun_table_fails_instead_of_doubling_rows(spark, lake):
+    table = lake.table("t")
+    for _ in range(2):
+        table.replace(spark.range(3))
+    assert table.read().count() == spark.read.parquet(*table.folders()).count() == 3
+    with pytest.raises(Exception, match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(table.path).count()

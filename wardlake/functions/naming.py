@@ -18,7 +18,8 @@ CATEGORY_NAME_PATTERN = "category|status|severity"
 # A column with this word in its name, or with this ending, holds dates.
 DATE_NAME_PATTERN = "date|_dt$"
 
-FILE_FORMATS = ("csv", "json", "parquet")
+SPREADSHEET_FORMATS = ("xlsx", "xls")
+FILE_FORMATS = ("csv", "json", "parquet", *SPREADSHEET_FORMATS)
 
 # The words in a file name that route it to a dataset. The first dataset that matches wins.
 ROUTING_WORDS = {
@@ -32,8 +33,9 @@ ROUTING_WORDS = {
 
 _NAME_SEPARATORS = " -."
 
-# File systems allow 255 bytes in a name, and a character can take four of them.
-_MAX_FOLDER_LENGTH = 56
+# File systems allow 255 bytes in a name. Spark writes these characters as three bytes each.
+_MAX_NAME_BYTES = 255
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 def standard_name(name: str) -> str:
@@ -85,6 +87,8 @@ def partition_value(text: Column | str) -> Column:
     return F.translate(F.lower(or_unknown(text)), " /-", "___")
 
 
-def folder_name(value: Column) -> Column:
-    """A `partition_value` that any file system can hold: an overlong one becomes its hash."""
-    return F.when(F.length(value) <= _MAX_FOLDER_LENGTH, value).otherwise(F.sha1(value))
+def folder_name(column: str, value: Column) -> Column:
+    """A `partition_value` as stored: itself, or its hash if no file system could hold the name."""
+    escapes = 2 * F.regexp_count(value, F.lit(_ESCAPED_IN_FOLDERS))
+    fits = len(f"{column}=") + F.octet_length(value) + escapes <= _MAX_NAME_BYTES
+    return F.when(fits, value).otherwise(F.sha1(value))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import attach
-from wardlake.storage.scratch import materialize, sized
+from wardlake.storage.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    while True:
-        links = materialize(links.where("node != root").distinct())
-        if _only_stars(links):
-            return links
-        links = _small_star(sized(_large_star(links)))
+    links = materialize(links.where("node != root").distinct())
+    while not _only_stars(links):
+        moved = materialize(_large_star(links))
+        release(links)
+        links = materialize(_small_star(moved).where("node != root").distinct())
+        release(moved)
+    return links
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from wardlake.operators.fences import is_outside, with_fences
 from wardlake.operators.joins import attach
 from wardlake.operators.quantiles import QUARTILES, count_values, weighted_quantiles
 from wardlake.operators.schema import stack
-from wardlake.storage.scratch import materialize
+from wardlake.storage.scratch import materialize, release
 
 
 def trim_outliers(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -40,7 +40,8 @@ def trim_outliers(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
             F.isnotnull("rounds") & ~is_outside("value", "keep_low", "keep_high")
         )
         narrowed = _one_pass(remaining, carried).withColumns(advance)
-        groups = materialize(stack([groups.where("settled"), narrowed]))
+        before, groups = groups, materialize(stack([groups.where("settled"), narrowed]))
+        release(before)
     removed = "total - kept_count AS removed_count"
     return groups.selectExpr(*by, "rounds", "kept_count", removed, "fence_low", "fence_high")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import DIAGNOSES, LABS, PATIENTS, Dataset
-from wardlake.functions.naming import FILE_FORMATS, safe_name
+from wardlake.functions.naming import safe_name
 from wardlake.functions.text import decoded_text, is_utf8
 from wardlake.functions.values import parse_number
 from wardlake.sources.deliveries import TEXT_FORMATS, parse
@@ -92,9 +92,9 @@ def read_json_patients(
 
 
 def read_mixed_labs(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The records of lab files in every format, with `test_value` as a number where it is one."""
+    """The records of Parquet, CSV and JSON lab files, with `test_value` as a number."""
     lake, landing_dir = Lake.at(spark, lake_dir), replay_archive(spark, data_dir)
-    labs = read_dataset_files(lake, landing_dir, LABS, FILE_FORMATS, LABS.columns)
+    labs = read_dataset_files(lake, landing_dir, LABS, ["parquet", *TEXT_FORMATS], LABS.columns)
     return labs.withColumn("test_value", F.expr(parse_number("test_value")))
 
 

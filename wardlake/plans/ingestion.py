@@ -7,17 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_now
-from wardlake.functions.naming import PATIENT_KEY_ALIASES, plain_header
+from wardlake.functions.naming import (
+    PATIENT_KEY_ALIASES,
+    SPREADSHEET_FORMATS,
+    file_format,
+    plain_header,
+)
 from wardlake.operators.joins import attach, without_members
 from wardlake.operators.schema import named_values
 from wardlake.session import concurrently
 from wardlake.sources.deliveries import ParsedFiles, parse, read_deliveries
-from wardlake.sources.landing import (
-    SMALL_FILE_BYTES,
-    read_archive,
-    read_landing_folder,
-    replay_archive,
-)
+from wardlake.sources.landing import PIECE_BYTES, read_archive, read_landing_folder, replay_archive
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 from wardlake.storage.table import Table
@@ -65,10 +65,10 @@ def accepted_records(records: DataFrame, judged: DataFrame) -> DataFrame:
     return without_members(records, left_out)
 
 
-def ingest_folder(lake: Lake, landing_dir: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+def ingest_folder(lake: Lake, landing_dir: str, piece_bytes: int = PIECE_BYTES) -> None:
     """Take in the files of a landing folder that the lake has not seen, as one batch."""
     unseen, layout = functools.partial(_unseen, lake), lake.raw_records.partition_by
-    _ingest(lake, read_landing_folder(lake.spark, landing_dir, unseen, small_file_bytes, layout))
+    _ingest(lake, read_landing_folder(lake.spark, landing_dir, unseen, piece_bytes, layout))
 
 
 def ingest_deliveries(lake: Lake, routed: DataFrame) -> None:
@@ -175,12 +175,12 @@ def find_schema_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def ingest_bulk_folder(lake: Lake, landing_dir: str) -> DataFrame:
-    """Ingest a folder of bulk feeds, each split among tasks, and total the raw zone by dataset.
+def ingest_bulk_folder(lake: Lake, landing_dir: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Ingest a folder of bulk feeds, and total the raw zone by dataset.
 
     The totals are those that senders reconcile against: rows, rows with a patient id, distinct ids.
     """
-    ingest_folder(lake, landing_dir, small_file_bytes=0)
+    ingest_folder(lake, landing_dir, piece_bytes)
     ids = lake.raw_records.read().selectExpr("dataset", "fields['patient_id'] AS patient_id")
     return ids.groupBy("dataset").agg(
         F.expr("count(*) AS row_count"),
@@ -195,6 +195,35 @@ def ingest_landing_files(
     """Ingest all deliveries from a landing folder, and return each file's verdict and row count."""
     lake = Lake.at(spark, lake_dir)
     ingest_folder(lake, replay_archive(spark, data_dir))
+    return _verdicts(lake)
+
+
+def ingest_bulk_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Ingest the full exports of large senders, and return each file's verdict and row count."""
+    lake = Lake.at(spark, lake_dir)
+    ingest_folder(lake, replay_archive(spark, data_dir, "bulk_files"))
+    return _verdicts(lake)
+
+
+def ingest_spreadsheets(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Ingest the delivered workbooks, and return every stored cell as a text or as a number."""
+    lake = Lake.at(spark, lake_dir)
+    ingest_folder(lake, replay_archive(spark, data_dir, "spreadsheet_files"))
+    records = lake.raw_records.read().where(file_format("source_file").isin(*SPREADSHEET_FORMATS))
+    is_number = "array_contains(number_fields, column_name)"
+    return records.selectExpr("*", "explode(fields) AS (column_name, cell)").selectExpr(
+        "file_id",
+        "dataset",
+        "record_number + 1 AS sheet_row",
+        "column_name",
+        f"IF({is_number}, NULL, cell) AS text_value",
+        f"IF({is_number}, DOUBLE(cell), NULL) AS number_value",
+    )
+
+
+def _verdicts(lake: Lake) -> DataFrame:
     verdicts = lake.ledger.read().select("file_id", "dataset", "ingest_date", "status")
     stored = lake.raw_records.read().groupBy("file_id").agg(F.expr("count(*) AS row_count"))
     return verdicts.join(stored, "file_id", "left").fillna(0, ["row_count"])
@@ -209,8 +238,14 @@ def ingestion_log(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
 
 def schema_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift among the archived deliveries: which columns each file lost or gained."""
-    files = parse(read_archive(spark, data_dir)).drop("names", "records", "duplicate_rows")
+    files = parse(read_archive(spark, data_dir)).drop("split", "duplicate_rows")
     return find_schema_drift(judge(materialize(files)))
 
 
-JOBS = (ingest_landing_files, ingestion_log, schema_mismatches)
+JOBS = (
+    ingest_landing_files,
+    ingest_bulk_files,
+    ingest_spreadsheets,
+    ingestion_log,
+    schema_mismatches,
+)

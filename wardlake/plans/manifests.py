@@ -31,7 +31,7 @@ def write_zone_manifest(lake: Lake, zone: str) -> DataFrame:
     entries.append(describe_files(files, root, verify=False).drop("file_name"))
     return manifest.replace(
         _relative_to(root, stack(entries)).selectExpr(
-            f"'{zone}' AS zone", "substring_index(path, '/write=', 1) AS table", "*"
+            f"'{zone}' AS zone", "regexp_extract(path, '^(.*?)/[^/]+/write=') AS table", "*"
         )
     )
 
@@ -70,12 +70,14 @@ def write_folder_manifest(lake: Lake, folder: str, name: str) -> DataFrame:
 
 def _published_files(lake: Lake, zone: str) -> DataFrame:
     folders = [folder for table in lake.tables_in(zone) for folder in table.folders()]
-    return list_files(lake.spark, folders).select(
+    files = list_files(lake.spark, folders, usual_depth=3).select(
         "path",
         F.substring_index("path", "/", -1).alias("file_name"),
         "size_bytes",
         format_seconds(utc_from_micros(F.col("modified_micros"))).alias("modified"),
     )
+    # Spark's success markers and checksum files hold no data.
+    return files.where("NOT file_name RLIKE '^[._]'")
 
 
 def _relative_to(root: str, files: DataFrame) -> DataFrame:

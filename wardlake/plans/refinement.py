@@ -29,12 +29,21 @@ from wardlake.storage.scratch import materialize
 
 COUNTERS = ("rows_in", "rows_out", "duplicates_removed", "nulls_handled")
 
+# These are counted only for records that came as files.
+FILE_COUNTERS = ("added_cells_filled", "encoding_fixed", "schema_mismatches_fixed")
+
+
+def counters_in(files: DataFrame) -> list[str]:
+    """The `COUNTERS`, and those `FILE_COUNTERS` that a frame has."""
+    return [*COUNTERS, *(name for name in FILE_COUNTERS if name in files.columns)]
+
 
 def with_layout(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Add the folder column of labs. It stands beside `test_name`, as tests can share a folder."""
     if "test_partition" not in dataset.layout:
         return rows
-    return rows.withColumn("test_partition", folder_name(partition_value("test_name")))
+    folder = folder_name("test_partition", partition_value("test_name"))
+    return rows.withColumn("test_partition", folder)
 
 
 def with_full_partition(labs: DataFrame) -> DataFrame:
@@ -84,7 +93,7 @@ def total_cleaning(files: DataFrame, merged: DataFrame | None = None) -> DataFra
     parts = [files, files.sparkSession.range(0, 1, 1, 1).select(names)]
     if merged is not None:
         parts.append(count_merged(merged))
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTERS)
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counters_in(files))
     return stack(parts).groupBy("dataset").agg(*sums)
 
 

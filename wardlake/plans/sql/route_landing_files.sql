@@ -1,4 +1,4 @@
-SELECT file_id, nullif(regexp_extract(name, '\.(csv|json|parquet)$', 1), '') AS file_format,
+SELECT file_id, nullif(regexp_extract(name, '\.(csv|json|parquet|xlsx|xls)$', 1), '') AS file_format,
        CASE
            WHEN regexp_matches(name, 'note') THEN 'notes'
            WHEN regexp_matches(name, 'diagnos|icd') THEN 'diagnoses'

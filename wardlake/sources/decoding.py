@@ -1,126 +1,53 @@
-"""Splitting the bytes of one small delivery into column names and records of text.
+"""Splitting the bytes of deliveries into column names and records of text, inside tasks.
 
-Spark's own readers need one schema for all files and judge them line by line. Small deliveries each
-bring their own columns and are accepted or refused whole, so this one step runs in Python, inside
-the tasks. Everything before and after it is a Spark expression.
+Spark's own readers need one schema for all files and judge them line by line. Deliveries each bring
+their own columns and are accepted or refused whole, so this one step runs in Python. Each format
+has one reader, which gets either a whole file or, from `pieces`, a run of its records.
 """
 
-import csv
-import datetime
-import io
-import json
-import math
-import re
-import sys
-from collections.abc import Iterator
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-Contents = tuple[list[str], list[list[str | None]]]
-
-_CONTENTS_TYPE = pa.struct(
-    {
-        "headers": pa.list_(pa.string()),
-        "records": pa.list_(pa.list_(pa.string())),
-        "error": pa.string(),
-    }
-)
-_MALFORMED = (ValueError, OverflowError, RecursionError, OSError, csv.Error, pa.ArrowException)
-
-# A lone carriage return is data, but `csv` would end a record there. No decoded text holds this.
-_RETURN_STAND_IN = chr(0xD800)
+from wardlake.sources.contents import BLOCK_TYPE, MALFORMED, Block, no_records, refusal
+from wardlake.sources.csv_records import read_csv
+from wardlake.sources.json_records import read_json
+from wardlake.sources.parquet_records import read_parquet
+from wardlake.sources.sheet_records import read_sheet
 
 
 def split_records(file_format: Column, payload: Column) -> Column:
-    """A struct of a file's `headers` and `records`, or the `error` that makes it unreadable.
+    """A whole file as one value of `BLOCK_TYPE`: its records, or why it is unreadable.
 
     Text formats must already be UTF-8. A file without a format or without bytes has no records.
     """
-    split = F.arrow_udf(_split_files, from_arrow_type(_CONTENTS_TYPE))
+    split = F.arrow_udf(_split_files, from_arrow_type(BLOCK_TYPE))
     # This keeps Spark from copying the call into a filter, which would parse every file twice.
     return split.asNondeterministic()(file_format, payload)
 
 
 def _split_files(formats: pa.Array, payloads: pa.Array) -> pa.Array:
     files = [_split_file(kind.as_py(), data.as_py()) for kind, data in zip(formats, payloads)]
-    return pa.concat_arrays([pa.array([], _CONTENTS_TYPE), *files])
+    return pa.concat_arrays([pa.array([], BLOCK_TYPE), *files])
 
 
 def _split_file(file_format: str | None, payload: bytes | None) -> pa.Array:
-    readers = {"csv": _read_csv, "json": _read_json, "parquet": _read_parquet}
-    try:
-        headers, records = readers[file_format](payload) if file_format and payload else ([], [])
-        return pa.array([(headers, records, None)], _CONTENTS_TYPE)
-    except _MALFORMED as error:
-        return pa.array([([], [], f"invalid {file_format}: {str(error)!a}")], _CONTENTS_TYPE)
-
-
-def _read_csv(payload: bytes) -> Contents:
-    """A header and records. Empty fields and missing trailing ones are null."""
-    csv.field_size_limit(sys.maxsize)
-    text, lone_returns = re.subn("\r(?!\n)", _RETURN_STAND_IN, payload.decode())
-    lines = filter(None, csv.reader(io.StringIO(text, newline="\n"), strict=True))
-    if lone_returns:
-        lines = ([field.replace(_RETURN_STAND_IN, "\r") for field in line] for line in lines)
-    headers = next(lines, [])
-    records = []
-    for fields in lines:
-        if len(fields) > len(headers):
-            raise ValueError(f"record {len(records) + 1} has more fields than the header")
-        records.append([field or None for field in fields] + [None] * (len(headers) - len(fields)))
-    return headers, records
-
-
-def _read_json(payload: bytes) -> Contents:
-    """One object per line, or else a document that is one object or an array of objects."""
-    text = payload.decode()
+    if not (file_format and payload):
+        return no_records()
     try:
-        document = json.loads(text)
-        objects = document if isinstance(document, list) else [document]
-    except ValueError:
-        objects = [json.loads(line) for line in text.split("\n") if line.strip()]
-    if not all(isinstance(entry, dict) for entry in objects):
-        raise ValueError("a record is not an object")
-    records = [dict(_leaves(entry)) for entry in objects]
-    paths = dict.fromkeys(path for record in records for path in record)
-    # A null in the place of an object stands for that object's fields, not for a column.
-    for parent in {path[:depth] for path in paths for depth in range(1, len(path))}:
-        if all(record.get(parent) is None for record in records):
-            paths.pop(parent, None)
-    return [".".join(path) for path in paths], [list(map(row.get, paths)) for row in records]
-
-
-def _leaves(entry: dict, parents: tuple = ()) -> Iterator[tuple[tuple, str | None]]:
-    for key, value in entry.items():
-        if isinstance(value, dict):
-            yield from _leaves(value, (*parents, key))
-        else:
-            yield (*parents, key), _as_text(value)
-
-
-def _read_parquet(payload: bytes) -> Contents:
-    table = pq.ParquetFile(pa.BufferReader(payload)).read(use_threads=False)
-    while any(pa.types.is_struct(field.type) for field in table.schema):
-        table = table.flatten()
-    columns = [map(_as_text, column.to_pylist()) for column in table.columns]
-    return table.column_names, [list(record) for record in zip(*columns)]
-
-
-def _as_text(value) -> str | None:
-    """A typed value as text that cleaning reads back. NaN is null."""
-    if value is None or isinstance(value, str):
-        return value
-    if isinstance(value, float):
-        return None if math.isnan(value) else repr(value).replace("inf", "Infinity")
-    if isinstance(value, bytes):
-        return value.decode(errors="backslashreplace")
-    if isinstance(value, datetime.datetime):
-        utc = value.replace(tzinfo=None) - (value.utcoffset() or datetime.timedelta())
-        return f"{utc.isoformat(timespec='seconds')}Z"
-    if isinstance(value, (bool, list)):
-        return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=str)
-    return str(value)
+        return _read(file_format, payload).to_arrow()
+    except MALFORMED as error:
+        return no_records(refusal(file_format, error))
+
+
+def _read(file_format: str, payload: bytes) -> Block:
+    match file_format:
+        case "csv":
+            return read_csv(payload.decode())
+        case "json":
+            return read_json(payload.decode())
+        case "parquet":
+            return read_parquet(pq.ParquetFile(pa.BufferReader(payload)).read(use_threads=False))
+    return read_sheet(pa.BufferReader(payload))

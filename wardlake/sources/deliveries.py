@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.naming import file_format, routed_dataset, standard_header
@@ -16,20 +16,8 @@ TEXT_FORMATS = ("csv", "json")
 # What every record carries of its file.
 FILE_LINEAGE = ("dataset", "file_id", "file_name", "modified_at", "ingest_date", "sha256")
 
-_NAME_CLASH = "IF(size(array_distinct(names)) < size(names), 'two columns get the same name', NULL)"
-
 # Spark finds equal texts by hashing, but would compare all pairs of arrays.
-_DISTINCT_RECORDS = "size(array_distinct(transform(records, record -> to_json(record))))"
-
-_KEPT_COLUMNS = """
-    filter(
-        transform(names, (name, place) -> STRUCT(
-            name AS column_name,
-            split.headers[place] AS original_name,
-            BIGINT(size(filter(records, record -> record[place] IS NOT NULL))) AS non_null_count
-        )),
-        column -> column.non_null_count > 0
-    )"""
+_DISTINCT_RECORDS = "size(array_distinct(transform(split.records, record -> to_json(record))))"
 
 
 @dataclass(frozen=True)
@@ -40,6 +28,7 @@ class ParsedFiles:
         files: One row per file: what `route` and `parse` say about it, without its contents.
         records: One row per record of a readable file: `FILE_LINEAGE`, `record_number`, and
             `fields`, which maps column names to non-null values. So files need no common schema.
+            For a spreadsheet, `number_fields` names the fields whose cells held numbers.
     """
 
     files: DataFrame
@@ -62,7 +51,7 @@ def parse(routed: DataFrame) -> DataFrame:
 
     * `size_bytes`, `sha256`, and `encoding_fixed`: 1 if the text had to be read as Latin-1;
     * `error`: why the file is unreadable, in which case it has no columns and no records;
-    * `names` and `records`: the standard column names, and each record's values as read;
+    * `split`: its contents as read, for `as_records`;
     * `columns`: `column_name`, `original_name` and `non_null_count` of the columns with a value;
     * `record_count`, and `duplicate_rows`: the records that repeat an earlier one exactly.
     """
@@ -77,14 +66,52 @@ def parse(routed: DataFrame) -> DataFrame:
             "split": split_records(routed["file_format"], payload),
         }
     )
-    return (
-        split.withColumn("names", F.transform("split.headers", standard_header))
-        .withColumn("error", F.coalesce("split.error", F.expr(_NAME_CLASH)))
-        .withColumn("records", F.expr("IF(error IS NULL, split.records, array())"))
-        .withColumn("columns", F.expr(_KEPT_COLUMNS))
-        .withColumn("record_count", F.size("records").cast("bigint"))
-        .withColumn("duplicate_rows", F.expr(f"record_count - {_DISTINCT_RECORDS}"))
-        .drop("content", "split")
+    records = "BIGINT(size(split.records))"
+    return judge_columns(split, split["split.headers"], split["split.error"]).selectExpr(
+        "* EXCEPT (content)",
+        f"IF(error IS NULL, {records}, 0) AS record_count",
+        f"IF(error IS NULL, {records} - {_DISTINCT_RECORDS}, 0) AS duplicate_rows",
+    )
+
+
+def judge_columns(files: DataFrame, headers: Column, error: Column) -> DataFrame:
+    """Add `columns` and `error`, given all headers of each file and what its reader objected to."""
+
+    def is_column(header: Column) -> Column:
+        # A null in the place of an object stands for that object's fields.
+        keys = F.array_remove(headers["key"], header["key"])
+        is_object = F.exists(keys, lambda key: key.startswith(header["key"]))
+        return (header["non_null_count"] > 0) | ~is_object
+
+    def described(header: Column) -> Column:
+        name, count = header["original_name"], header["non_null_count"]
+        return F.struct(
+            standard_header(name).alias("column_name"),
+            name.alias("original_name"),
+            count.alias("non_null_count"),
+        )
+
+    named = files.withColumn("columns", F.transform(F.filter(headers, is_column), described))
+    clash = F.expr("size(array_distinct(columns.column_name)) < size(columns)")
+    judged = named.withColumn("error", F.coalesce(error, F.when(clash, "two columns get one name")))
+    kept = "filter(columns, kept -> kept.non_null_count > 0 AND error IS NULL)"
+    return judged.withColumn("columns", F.expr(f"coalesce({kept}, array())"))
+
+
+def as_records(blocks: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """A row for each record in `split`, numbered on from the file's `earlier` records."""
+    names = F.transform("split.headers.original_name", standard_header).alias("names")
+    paired = F.expr("posexplode(arrays_zip(records, numbers)) AS (place, record)")
+    lists = F.col("split.records"), F.expr("coalesce(split.numbers, array()) AS numbers")
+    exploded = blocks.select(*carried, "earlier", names, *lists).select(
+        *carried, "earlier", "names", paired
+    )
+    cells = "filter(arrays_zip(names, record.records), cell -> cell.records IS NOT NULL)"
+    return exploded.selectExpr(
+        *carried,
+        "earlier + place + 1L AS record_number",
+        f"map_from_entries({cells}) AS fields",
+        "transform(record.numbers, position -> names[position]) AS number_fields",
     )
 
 
@@ -95,12 +122,6 @@ def read_deliveries(routed: DataFrame, grouped_by: Sequence[str] = ()) -> Parsed
     a whole file is still one compact row.
     """
     parsed = materialize(parse(routed))
-    exploded = grouped_for_writing(parsed, grouped_by).selectExpr(
-        *FILE_LINEAGE, "names", "posexplode(records) AS (place, record)"
-    )
-    records = exploded.selectExpr(
-        *FILE_LINEAGE,
-        "place + 1L AS record_number",
-        "map_filter(map_from_arrays(names, record), (name, text) -> text IS NOT NULL) AS fields",
-    )
-    return ParsedFiles(parsed.drop("names", "records"), records)
+    readable = grouped_for_writing(parsed.where("record_count > 0"), grouped_by)
+    records = as_records(readable.withColumn("earlier", F.lit(0)), FILE_LINEAGE)
+    return ParsedFiles(parsed.drop("split"), records)

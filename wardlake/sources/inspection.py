@@ -1,7 +1,7 @@
 """Looking into listed files of any size from inside tasks: checksums and Parquet footers."""
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,23 +22,24 @@ _DETAILS_TYPE = pa.struct(
 )
 
 
-def from_each_file(
-    root: str, read: Callable[[pa.NativeFile, str], object], result_type: pa.DataType
-) -> Column:
-    """What `read(stream, file_name)` returns for each row of a listing of `root`."""
+def opened(root: str, rows: Iterable[dict]) -> Iterator[tuple[pa.NativeFile, dict]]:
+    """Inside a task: each row of a listing of `root` with its file, open until the next row."""
+    store, base = open_store(root)
+    for row in rows:
+        with store.open_input_file(base + row["path"].removeprefix(root)) as file:
+            yield file, row
 
-    def read_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        store, base = open_store(root)
-        for paths, names in batches:
-            results = []
-            for path, name in zip(paths.to_pylist(), names.to_pylist()):
-                with store.open_input_file(base + path.removeprefix(root)) as stream:
-                    results.append(read(stream, name))
-            yield pa.array(results, result_type)
+
+def from_each_file(root: str, read: Callable, result_type: pa.DataType, *arguments: str) -> Column:
+    """What `read(file, *arguments)` returns for each row of a listing of `root`."""
+
+    def read_all(rows: pa.Array) -> pa.Array:
+        files = opened(root, rows.to_pylist())
+        return pa.array([read(file, *map(row.get, arguments)) for file, row in files], result_type)
 
     # This keeps Spark from copying the call into a filter, which would read every file twice.
     reader = F.arrow_udf(read_all, from_arrow_type(result_type)).asNondeterministic()
-    return reader("path", "file_name")
+    return reader(F.struct("path", *arguments))
 
 
 def describe_files(files: DataFrame, root: str, verify: bool) -> DataFrame:
@@ -57,7 +58,7 @@ def describe_files(files: DataFrame, root: str, verify: bool) -> DataFrame:
 
     return (
         spread_files(materialize(files))
-        .withColumn("details", from_each_file(root, describe, _DETAILS_TYPE))
+        .withColumn("details", from_each_file(root, describe, _DETAILS_TYPE, "file_name"))
         .select(*files.columns, "details.*")
     )
 

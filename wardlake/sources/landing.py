@@ -8,7 +8,6 @@ name and time.
 """
 
 import textwrap
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote
 
@@ -26,8 +25,8 @@ from wardlake.sources.records import read_table
 from wardlake.storage import filesystem
 from wardlake.storage.scratch import materialize, new_scratch_folder
 
-# Files up to this size are parsed whole, many to a task. Larger ones are split among tasks.
-SMALL_FILE_BYTES = 16 * 1024 * 1024
+# Files up to this size are parsed whole, many to a task. Larger ones are cut into such pieces.
+PIECE_BYTES = 4 * 1024 * 1024
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -41,7 +40,7 @@ def read_landing_folder(
     spark: SparkSession,
     folder: str,
     wanted: Callable[[DataFrame], DataFrame] = lambda files: files,
-    small_file_bytes: int = SMALL_FILE_BYTES,
+    piece_bytes: int = PIECE_BYTES,
     grouped_by: Sequence[str] = (),
 ) -> ParsedFiles:
     """Read the files below a folder, from empty ones to those that are too large for one task.
@@ -53,16 +52,16 @@ def read_landing_folder(
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There is no landing folder at {folder}")
     listing = materialize(wanted(route(identify_files(list_files(spark, [folder])))))
-    is_small = listing["size_bytes"] <= small_file_bytes
+    is_small = listing["size_bytes"] <= piece_bytes
     deliveries = (
         spread_files(listing.where(is_small))
-        .withColumn("content", from_each_file(folder, lambda file, _: file.read(), pa.binary()))
+        .withColumn("content", from_each_file(folder, lambda file: file.read(), pa.binary()))
         .drop("path", "size_bytes", "modified_micros")
     )
     small = read_deliveries(deliveries, grouped_by)
     if listing.where(~is_small).isEmpty():
         return small
-    large = read_large_files(listing.where(~is_small), folder)
+    large = read_large_files(listing.where(~is_small), folder, piece_bytes)
     return ParsedFiles(stack([small.files, large.files]), stack([small.records, large.records]))
 
 
@@ -72,7 +71,11 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A folder of small files as a stream of deliveries. Spark does not report empty files."""
+    """A folder of small files as a stream of deliveries.
+
+    Spark's stream does not report empty files or names that begin with a dot or an underscore. A
+    batch run over the same folder and lake takes in whatever the stream has passed over.
+    """
     files = spark.readStream.load(
         folder,
         "binaryFile",
@@ -120,10 +123,10 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     written.write.save(format="noop", mode="append")
 
 
-def replay_archive(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the `landing_files` archive of a data folder, and return the new landing folder."""
+def replay_archive(spark: SparkSession, data_dir: str, archive: str = "landing_files") -> str:
+    """Unpack an archive of a data folder, and return the new landing folder."""
     folder = filesystem.qualified(spark, new_scratch_folder(spark))
-    unpack_deliveries(read_table(spark, data_dir, "landing_files"), folder)
+    unpack_deliveries(read_table(spark, data_dir, archive), folder)
     return folder
 
 
@@ -133,12 +136,9 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         for file in batch.to_pylist():
             name = _CONTINUATION.join(textwrap.wrap(quote(file["file_name"], ""), _MAX_NAME_LENGTH))
             path = f"{root}/{file['day']}/{file['file_id']}@{file['micros']}@{name}"
-            if store.get_file_info(path).is_file:
-                continue
-            parent = path.rpartition("/")[0]
-            draft = f"{parent}/.{uuid.uuid4().hex}"
-            store.create_dir(parent)
-            with store.open_output_stream(draft, compression=None) as stream:
-                stream.write(file["content"])
-            store.move(draft, path)
+            # A file that a failed attempt left unfinished is written again.
+            if store.get_file_info(path).size != len(file["content"]):
+                store.create_dir(path.rpartition("/")[0])
+                with store.open_output_stream(path, compression=None) as stream:
+                    stream.write(file["content"])
         yield batch.select(["file_id"])

@@ -1,204 +1,121 @@
-"""Deliveries that are too large for one task, read by Spark's own readers across the cluster.
+"""Deliveries that are too large for one task, read piece by piece across the cluster.
 
-Files of the same layout are read together and judged by aggregates per file, so the number of Spark
-jobs follows the number of layouts, not of files. CSV with line breaks inside fields, and JSON that
-is one document, cannot be split by anyone. Spark streams each such file through one task.
+Files, byte ranges and pieces are all rows of tables, so the number of jobs is the same for one file
+as for millions. The pieces go through the same readers as small files do, and nothing is shared
+between files: size decides only how the work is divided.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from wardlake.operators.joins import attach
 from wardlake.operators.repeats import abridge, count_copies
-from wardlake.operators.schema import FlatColumn, flat_columns, named_values, quoted, standard_names
-from wardlake.session import for_each
-from wardlake.sources.deliveries import FILE_LINEAGE, ParsedFiles
-from wardlake.sources.layouts import LAYOUT, find_layouts
-from wardlake.sources.listing import listed_path
-from wardlake.storage.filesystem import literal_patterns
-from wardlake.storage.scratch import materialize, new_scratch_folder
-
-_STORED_SCHEMA = "uri string, record_number bigint, malformed boolean, fields map<string, string>"
-_OUTCOME_SCHEMA = "path string, folder string, headers map<string, string>, refusal string"
-_MALFORMED = "_corrupt_record"
-
-# A split of a text file has fewer records than bytes, so this number rises through the file.
-_PLACE_IN_TEXT = "_metadata.file_block_start + monotonically_increasing_id() % shiftleft(1L, 33)"
-
-# A frame with `uri`, `place` and `malformed` for each record, and where in it the values are.
-Opened = tuple[DataFrame, Sequence[FlatColumn]]
-
-
-class Outcome(NamedTuple):
-    """What became of a file: where its records are stored, or why Spark's reader refused it."""
-
-    path: str
-    folder: str | None = None
-    headers: dict[str, str] | None = None
-    refusal: str | None = None
-
-
-def read_large_files(routed: DataFrame, root: str) -> ParsedFiles:
-    """Read the routed rows of a listing of `root`."""
-    spark, files = routed.sparkSession, find_layouts(routed, root)
-    outcomes = _store_by_layout(files.where("file_format IS NOT NULL AND error IS NULL"))
-    folders = {outcome.folder for outcome in outcomes if outcome.folder}
-    records = spark.read.schema(_STORED_SCHEMA).parquet(*folders)
-    files = materialize(
-        files.join(spark.createDataFrame(outcomes, _OUTCOME_SCHEMA), "path", "left")
-        .join(_count_records(records), "path", "full")
-        .withColumn("error", F.expr("coalesce(error, refusal, malformed)"))
+from wardlake.sources.contents import BLOCK_TYPE
+from wardlake.sources.deliveries import FILE_LINEAGE, ParsedFiles, as_records, judge_columns
+from wardlake.sources.inspection import from_each_file, opened
+from wardlake.sources.listing import spread_files
+from wardlake.sources.pieces import Scan, Survey, chain_scans, read_piece, scan_range, survey_file
+from wardlake.storage.scratch import materialize
+
+_SURVEY_TYPE = pa.struct(zip(Survey._fields, ["string", "string", "int32", "int64", "int64"]))
+_SCANS_TYPE = pa.list_(pa.struct(zip(Scan._fields, ["bool", "int64", "int64", "int64"])))
+_PIECES_TYPE = pa.list_(pa.struct({"start": "int64", "end": "int64"}))
+_BLOCKS = pa.schema({"file_id": "int64", "start": "int64", "block": "int64", "split": BLOCK_TYPE})
+_BLOCK_KEY = ["file_id", "start", "block"]
+
+
+def read_large_files(routed: DataFrame, root: str, piece_bytes: int) -> ParsedFiles:
+    """Read the routed rows of a listing of `root`, in pieces of about `piece_bytes`."""
+    survey = from_each_file(root, survey_file, _SURVEY_TYPE, "file_format")
+    files = materialize(spread_files(routed).withColumn("survey", survey))
+    files = files.select("*", "survey.sha256", "survey.encoding_fixed")
+    pieces = _cut(files.where("file_format IS NOT NULL"), root, piece_bytes)
+    blocks = materialize(_parse(spread_files(pieces), root))
+
+    so_far = F.sum("record_count").over(Window.partitionBy("file_id").orderBy("start", "block"))
+    places = blocks.select(*_BLOCK_KEY, (so_far - F.col("record_count")).alias("earlier"))
+    judged = materialize(_judge(files, blocks))
+    readable = judged.where("error IS NULL").select(*FILE_LINEAGE)
+    placed = attach(blocks, places.join(readable, "file_id"), _BLOCK_KEY)
+    return ParsedFiles(judged, as_records(placed.where("earlier IS NOT NULL"), FILE_LINEAGE))
+
+
+def _cut(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
+    """One row for each piece of each file, with its `start` and its own `size_bytes`."""
+
+    def scan(file: pa.NativeFile, survey: dict, start: int) -> list[Scan]:
+        return scan_range(file, Survey(**survey), start, start + piece_bytes)
+
+    @F.arrow_udf(from_arrow_type(_PIECES_TYPE))
+    def chained(scanned: pa.Array) -> pa.Array:
+        def pieces(survey: dict, size: int, ranges: list[dict]) -> list[tuple[int, int]]:
+            scans = [[Scan(**scan) for scan in one["scans"]] for one in ranges]
+            return chain_scans(Survey(**survey), size, scans)
+
+        return pa.array([pieces(**file) for file in scanned.to_pylist()], _PIECES_TYPE)
+
+    file = ["file_id", "path", "file_format", "survey"]
+    ranges = files.selectExpr(
+        *file,
+        "size_bytes AS size",
+        f"explode(sequence(0L, size_bytes - 1, {piece_bytes})) AS start",
+        f"{piece_bytes} AS size_bytes",
     )
-    if stray := files.where("file_id IS NULL").select("uri").first():
-        raise RuntimeError(f"Spark read {stray.uri}, but the listing of {root} has no such path")
-    accepted = files.where("error IS NULL AND uri IS NOT NULL").select("uri", *FILE_LINEAGE)
-    return ParsedFiles(
-        _summarize(files),
-        attach(records, accepted, ["uri"]).where("file_id IS NOT NULL").drop("uri", "malformed"),
+    return materialize(
+        spread_files(ranges)
+        .withColumn("scans", from_each_file(root, scan, _SCANS_TYPE, "survey", "start"))
+        .groupBy(*file, "size")
+        .agg(F.expr("sort_array(collect_list(STRUCT(start, scans))) AS ranges"))
+        .select(*file, F.inline(chained(F.struct("survey", "size", "ranges"))))
+        .withColumn("size_bytes", F.expr("end - start"))
     )
 
 
-def _summarize(files: DataFrame) -> DataFrame:
-    """The same columns as small files have. An unreadable file has no records and no columns."""
-    columns = """
-        transform(IF(error IS NULL, coalesce(counts, array()), array()), kept -> STRUCT(
-            kept.column_name AS column_name,
-            headers[kept.column_name] AS original_name,
-            kept.count AS non_null_count
-        )) AS columns"""
-    totals = (
-        f"IF(error IS NULL, coalesce({name}, 0), 0) AS {name}"
-        for name in ("record_count", "duplicate_rows")
+def _parse(pieces: DataFrame, root: str) -> DataFrame:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, piece in opened(root, (row for batch in batches for row in batch.to_pylist())):
+            survey, start = Survey(**piece["survey"]), piece["start"]
+            blocks = read_piece(file, piece["file_format"], survey, start, piece["end"])
+            for number, block in enumerate(blocks):
+                yield pa.record_batch([[piece["file_id"]], [start], [number], block], _BLOCKS)
+
+    blocks = pieces.mapInArrow(read_all, from_arrow_schema(_BLOCKS))
+    return blocks.withColumn("record_count", F.size("split.records").cast("bigint"))
+
+
+def _judge(files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """What `parse` says about a small file, gathered from the blocks of each large one."""
+    totals = blocks.groupBy("file_id").agg(
+        F.expr("sum(record_count) AS records"),
+        F.expr("min_by(split.error, IF(split.error IS NULL, NULL, start)) AS error"),
     )
-    details = ("file_format", "size_bytes", "encoding_fixed", "error")
-    return files.selectExpr(*FILE_LINEAGE, *details, columns, *totals)
-
-
-def _store_by_layout(files: DataFrame) -> list[Outcome]:
-    """Only paths are fetched here, since Spark's readers take them as a list."""
-    spark, alike = files.sparkSession, defaultdict(list)
-    for layout, path in files.select(F.struct(*LAYOUT), "path").toLocalIterator():
-        alike[layout].append(path)
-    stored = for_each(spark, alike, lambda layout: _store_records(spark, layout, alike[layout]))
-    return [outcome for group in stored.values() for outcome in group]
-
-
-def _store_records(spark: SparkSession, layout: Row, paths: Sequence[str]) -> list[Outcome]:
-    """Store the records of some files of one layout as rows of `_STORED_SCHEMA`."""
-    try:
-        records, columns = _open(spark, layout, literal_patterns(paths))
-        names = standard_names(column.header for column in columns)
-    except (ValueError, AnalysisException) as error:
-        # A file that has vanished says nothing about the others, and a verdict would be final.
-        if isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND":
-            raise
-        if layout.file_format != "json" or len(paths) == 1:
-            return [Outcome(path, refusal=str(error).partition("\n")[0]) for path in paths]
-        # Keys that first occur late in JSON files may clash only between files, not within one.
-        return [outcome for n in (0, 1) for outcome in _store_records(spark, layout, paths[n::2])]
-    texts = {name: F.expr(_as_text(column)) for name, column in zip(names, columns)}
-    fields = named_values(texts).cast("map<string, string>")
-    folder = new_scratch_folder(spark)
-    records.select(
-        "uri",
-        F.expr("place + 1 AS record_number"),
-        "malformed",
-        F.map_filter(fields, lambda _, text: F.isnotnull(text)).alias("fields"),
-    ).write.parquet(folder, "append")
-    headers = {name: column.header for name, column in zip(names, columns)}
-    return [Outcome(path, folder, headers) for path in paths]
-
-
-def _count_records(records: DataFrame) -> DataFrame:
-    """Per file: its records and repeats, whether any is `malformed`, and each column's values."""
-    rows = records.select("uri", "malformed", F.map_entries("fields").alias("fields"))
-    totals = (
-        count_copies(abridge(rows, ["uri", "malformed"]))
-        .groupBy("uri")
+    headers = (
+        blocks.selectExpr("file_id", "start", "posexplode(split.headers) AS (place, header)")
+        .groupBy("file_id", "header.key", "header.original_name")
         .agg(
-            F.expr("sum(copies) AS record_count"),
-            F.expr("sum(copies - 1) AS duplicate_rows"),
-            F.expr("IF(bool_or(malformed), 'a record is malformed', NULL) AS malformed"),
+            F.expr("sum(header.non_null_count) AS non_null_count"),
+            F.expr("min(STRUCT(start, place)) AS seen"),
         )
+        .groupBy("file_id")
+        .agg(F.expr("collect_list(STRUCT(seen, key, original_name, non_null_count)) AS headers"))
     )
-    values = (
-        records.selectExpr("uri", "explode(map_keys(fields)) AS column_name")
-        .groupBy("uri", "column_name")
-        .count()
-        .groupBy("uri")
-        .agg(F.expr("sort_array(collect_list(STRUCT(column_name, count))) AS counts"))
-    )
-    return totals.join(values, "uri", "left").withColumn("path", listed_path("uri"))
-
-
-def _open(spark: SparkSession, layout: Row, paths: list[str]) -> Opened:
-    if layout.file_format == "parquet":
-        return _located(spark.read.parquet(*paths), "_metadata.row_index", "false")
-    # Left to detect line ends, Spark would also rewrite those inside CSV fields.
-    reader = spark.read.options(
-        encoding="ISO-8859-1" if layout.encoding_fixed else "UTF-8",
-        lineSep="\n",
-        multiLine=layout.multi_line,
-        columnNameOfCorruptRecord=_MALFORMED,
-    )
-    if layout.file_format == "csv":
-        return _open_csv(reader, paths, json.loads(layout.names))
-    return _open_json(reader, paths, layout.multi_line)
-
-
-def _open_json(reader: DataFrameReader, paths: list[str], are_documents: bool) -> Opened:
-    inferred = reader.json(paths).schema
-    has_malformed = _MALFORMED in inferred.names
-    # To mark a broken document as malformed, Spark would load all of it into one row.
-    if has_malformed and (are_documents or len(inferred) == 1):
-        raise ValueError("a record is not a JSON object")
-    malformed = f"{_MALFORMED} IS NOT NULL" if has_malformed else "false"
-    return _located(reader.json(paths, _with_text_leaves(inferred)), _PLACE_IN_TEXT, malformed)
-
-
-def _open_csv(reader: DataFrameReader, paths: list[str], headers: Sequence[str]) -> Opened:
-    schema = StructType([StructField(name, StringType()) for name in [*headers, _MALFORMED]])
-    delivered = reader.csv(paths, schema, header=True, escape='"')
-    # Spark marks short records, which are fine, as well as long ones.
-    commas = f"""regexp_count(regexp_replace({_MALFORMED}, '"[^"]*"', ''), ',')"""
-    not_blank = delivered.where(rf"{quoted(headers[0])} IS DISTINCT FROM '\r'")
-    records, columns = _located(not_blank, _PLACE_IN_TEXT, f"{commas} >= {len(headers)}")
-    bare = r"nullif(trim(TRAILING '\r' FROM {}), '')"
-    return records, [column._replace(sql=bare.format(column.sql)) for column in columns]
-
-
-def _located(delivered: DataFrame, place: str, malformed: str) -> Opened:
-    """Move the delivered columns into a struct, where their names cannot clash with any other."""
-    values = F.struct(delivered["*"]).alias("record")
-    records = delivered.select(
-        F.expr("_metadata.file_path AS uri"),
-        F.expr(f"{place} AS place"),
-        F.expr(f"{malformed} AS malformed"),
-        values,
+    values = "sort_array(filter(arrays_zip(key, text), cell -> cell.text IS NOT NULL)) AS cells"
+    records = blocks.selectExpr("file_id", "split.headers.key", "explode(split.records) AS text")
+    records = records.selectExpr("file_id", values)
+    repeats = count_copies(abridge(records, ["file_id"])).groupBy("file_id")
+    gathered = files
+    for part in (totals, headers, repeats.agg(F.expr("sum(copies - 1) AS repeats"))):
+        gathered = gathered.join(part, "file_id", "left")
+
+    unclosed = "concat('invalid ', file_format, ': a quote or bracket is never closed')"
+    error = F.expr(f"IF(records IS NULL, {unclosed}, error)")
+    return judge_columns(gathered, F.sort_array("headers"), error).selectExpr(
+        *FILE_LINEAGE,
+        *("file_format", "size_bytes", "encoding_fixed", "error", "columns"),
+        "IF(error IS NULL, zeroifnull(records), 0) AS record_count",
+        "IF(error IS NULL, zeroifnull(repeats), 0) AS duplicate_rows",
     )
-    columns = flat_columns(delivered.drop(_MALFORMED).schema)
-    return records, [column._replace(sql=f"record.{column.sql}") for column in columns]
-
-
-def _with_text_leaves(kind: DataType) -> DataType:
-    """A schema under which numbers, booleans and arrays are read as their JSON text."""
-    if not isinstance(kind, StructType):
-        return StringType()
-    return StructType([StructField(f.name, _with_text_leaves(f.dataType)) for f in kind])
-
-
-def _as_text(column: FlatColumn) -> str:
-    value, kind = column.sql, column.kind
-    if kind in ("double", "float"):
-        return f"STRING(nanvl(DOUBLE({value}), NULL))"
-    if kind.startswith("timestamp"):
-        utc = value if kind == "timestamp_ntz" else f"convert_timezone('UTC', {value})"
-        return f"concat(replace(left(STRING({utc}), 19), ' ', 'T'), 'Z')"
-    return f"to_json({value})" if kind.startswith(("array", "map")) else f"STRING({value})"

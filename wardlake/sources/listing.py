@@ -1,12 +1,13 @@
 """Listing and opening files from inside tasks.
 
-Spark's file sources pass over empty files, keep the whole listing in the memory of one machine, and
-read a file before a join can rule it out. Ingestion and audits must see every one of millions of
-files and open only some, so they treat the listing as a table and go to the store directly.
+Spark's file sources pass over empty files and names that begin with a dot or an underscore, keep
+the listing on one machine, and read a file before a join can rule it out. Ingestion and audits must
+see every one of millions of files and open only some, so they treat the listing as a table.
 """
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardlake.operators.schema import stack
+from wardlake.storage.scratch import materialize
+
 _ENTRY = pa.schema(
     {
         "path": pa.string(),
@@ -24,6 +28,7 @@ _ENTRY = pa.schema(
     }
 )
 _LOCATION = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
+_ENTRIES_PER_BATCH = 10_000
 
 # A task gets files of about this total size. Opening a file counts as a few bytes more.
 _BYTES_PER_TASK = 32 * 1024 * 1024
@@ -42,25 +47,25 @@ def open_store(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
 
 
-def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def list_files(spark: SparkSession, folders: Sequence[str], usual_depth: int = 2) -> DataFrame:
     """Every file below some qualified folders: `path`, `size_bytes` and `modified_micros`.
 
-    The subfolders are spread over the cluster. Names that begin with a dot or an underscore mark
-    bookkeeping files and unfinished uploads, and are left out as they are by Spark.
+    The tree is walked level by level, with each level's folders spread over the cluster. Whether
+    any folders are left is checked after every `usual_depth` levels.
     """
-    tasks = spark.sparkContext.defaultParallelism
-    schema = from_arrow_schema(_ENTRY)
-    roots = spark.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(folders)).cast("array<string>")).alias("path"),
-        F.expr("true AS is_folder"),
-    )
-    return (
-        roots.mapInArrow(lambda batches: _expand(batches, recursive=False), schema)
-        .repartition(tasks, "path")
-        .mapInArrow(lambda batches: _expand(batches, recursive=True), schema)
-        .where("NOT is_folder")
-        .drop("is_folder")
-    )
+    tasks, schema = spark.sparkContext.defaultParallelism, from_arrow_schema(_ENTRY)
+    roots = F.explode(F.lit(list(folders)).cast("array<string>")).alias("path")
+    entries, files = spark.range(0, 1, 1, 1).select(roots, F.expr("true AS is_folder")), []
+    while True:
+        for level in range(usual_depth):
+            if files or level or len(folders) > 1:
+                entries = entries.repartition(tasks, "path")
+            entries = entries.mapInArrow(_expand, schema)
+        entries = materialize(entries)
+        files.append(entries.where("NOT is_folder").drop("is_folder"))
+        entries = entries.where("is_folder")
+        if entries.isEmpty():
+            return stack(files)
 
 
 def spread_files(listing: DataFrame) -> DataFrame:
@@ -79,22 +84,20 @@ def listed_path(uri: Column | str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace every folder by what it holds, and pass files on."""
-    for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY)
-        for folder in (entry["path"] for entry in entries if entry["is_folder"]):
-            yield pa.RecordBatch.from_pylist(list(_children(folder, recursive)), _ENTRY)
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    found = chain.from_iterable(_children(e["path"]) if e["is_folder"] else [e] for e in entries)
+    while some := list(islice(found, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
 
-def _children(folder: str, recursive: bool) -> Iterator[dict]:
+def _children(folder: str) -> Iterator[dict]:
     store, base = open_store(folder)
-    for found in store.get_file_info(fs.FileSelector(base, recursive=recursive)):
-        relative = found.path.removeprefix(base)
-        if not re.search("/[._]", relative):
+    for found in store.get_file_info(fs.FileSelector(base)):
+        if found.type in (fs.FileType.File, fs.FileType.Directory):
             yield {
-                "path": folder + relative,
+                "path": folder + found.path.removeprefix(base),
                 "is_folder": not found.is_file,
                 "size_bytes": found.size,
                 "modified_micros": found.mtime_ns // 1000 if found.is_file else None,

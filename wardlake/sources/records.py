@@ -16,6 +16,7 @@ Records = Mapping[Dataset, DataFrame]
 Columns = Sequence[Column | str]
 
 _ARRIVAL = "source_file string, received_at timestamp_ntz"
+_ARCHIVE = "file_id bigint, file_name string, modified_at timestamp_ntz, content binary"
 
 DELIVERED_SCHEMAS = {
     "patients_flat": f"""
@@ -47,10 +48,13 @@ DELIVERED_SCHEMAS = {
     "clinical_notes": f"""
         note_id string, patient_id string, note_category string, expected_category string,
         note_date string, author string, word_count bigint, is_addendum string, {_ARRIVAL}""",
-    "landing_files": "file_id bigint, file_name string, modified_at timestamp_ntz, content binary",
+    "landing_files": _ARCHIVE,
+    "bulk_files": _ARCHIVE,
+    "spreadsheet_files": _ARCHIVE,
     "lab_reference_ranges": """
         test_name string, test_unit string, range_low double, range_high double""",
     "category_overrides": "phrase string, category string, updated_at timestamp_ntz",
+    "model_replies": "title string, model string, reply string, asked_at timestamp_ntz",
 }
 
 DELIVERED_TABLES = {
@@ -116,10 +120,10 @@ def read_counted(
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset]) -> DataFrame:
-    """Only `received_at` and `ingest_date` of all delivered rows of some datasets."""
+    """Only the lineage columns of all delivered rows of some datasets."""
     tables = [table for dataset in datasets for table in DELIVERED_TABLES[dataset]]
     rows = spark.read.schema(_ARRIVAL).parquet(*(table_path(data_dir, table) for table in tables))
-    return rows.selectExpr("received_at", "DATE(received_at) AS ingest_date")
+    return rows.selectExpr("*", "DATE(received_at) AS ingest_date")
 
 
 def with_dataset_names(records: Records, *columns: str) -> DataFrame:

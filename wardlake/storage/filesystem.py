@@ -87,12 +87,18 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
+def remove_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder now, provided that `create_temporary_folder` made it in this application."""
+    store, path = _locate(spark, location)
+    if store.cancelDeleteOnExit(path):
+        store.delete(path, True)
+
+
 @contextlib.contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder in `parent`, and remove that folder alone when the block ends."""
     location = create_temporary_folder(spark, parent)
-    store, path = _locate(spark, location)
     try:
         yield location
     finally:
-        store.delete(path, True)
+        remove_temporary_folder(spark, location)

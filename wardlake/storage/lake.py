@@ -69,6 +69,11 @@ class Lake:
         """One wide row per person, with figures from all their records."""
         return self.table("consumption/unified")
 
+    @property
+    def lab_quartiles(self) -> Table:
+        """The quartiles of every test over the published lab results."""
+        return self.table("statistics/lab_quartiles")
+
     def refined(self, dataset: Dataset) -> Table:
         """A dataset's distinct cleaned rows, with their gaps filled."""
         return self.table(f"refined/{dataset.name}", dataset.layout)

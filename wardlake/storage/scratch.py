@@ -6,7 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from wardlake.storage import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @functools.cache
@@ -92,10 +92,15 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     folder = new_scratch_folder(spark)
     frame.write.parquet(folder, "append", list(partition_by))
     stored = spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
-    _materialized.add(stored)
+    _materialized[stored] = folder
     return stored
 
 
+def release(stored: DataFrame) -> None:
+    """Free the copy behind a result of `materialize` that nothing will read again."""
+    filesystem.remove_temporary_folder(stored.sparkSession, _materialized.pop(stored))
+
+
 def sized(frame: DataFrame) -> DataFrame:
     """A frame whose size is known, so that `is_small` sees how far it has reduced a large input."""
     return frame if frame in _materialized or is_small(frame) else materialize(frame)

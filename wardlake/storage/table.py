@@ -2,7 +2,8 @@
 
 Every write goes to a new ``write=...`` folder and becomes visible through a small commit file that
 lists the folders now in force. Nothing is overwritten or deleted: a failed job leaves the table as
-it was, and earlier versions stay readable. A table has one writer at a time.
+it was, and earlier versions stay readable. A table has one writer at a time. Each write lies below
+a plain folder of its own, so Spark refuses to read a table's root instead of mixing versions.
 """
 
 import datetime
@@ -147,7 +148,7 @@ class Table:
         self._commit(replace(base, version=base.version + 1, notes=notes))
 
     def folder(self, write: Write) -> str:
-        return f"{self.path}/{WRITE_COLUMN}={write.id}"
+        return f"{self.path}/v{write.id}/{WRITE_COLUMN}={write.id}"
 
     def _publish(self, frame: DataFrame, base: Commit, **details) -> DataFrame:
         version = base.version + 1
@@ -202,5 +203,6 @@ class Table:
             raise FileNotFoundError(f"No table is published at {self.path}")
         schema = StructType.fromJson(commit.schema).add(WRITE_COLUMN, "string")
         patterns = filesystem.literal_patterns(folders)
-        rows = self.spark.read.load(patterns, self.format, schema, basePath=self.path)
+        reader = self.spark.read.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        rows = reader.load(patterns, self.format, schema)
         return rows.select(*schema.names)
