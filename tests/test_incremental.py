@@ -1,10 +1,13 @@
 """Tables kept by date end up the same whatever the order, repetition or interruption of dates."""
 
 import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    add_file,
     assert_same_rows,
     defined_rows,
     deliver,
@@ -29,7 +32,7 @@ def test_orders_after_a_stop_a_late_date_and_a_repetition(spark, lake, tmp_path)
     with pytest.raises(RunStopped):
         stopping = stopping_at(lake, "refined/medication_orders", after=2)
         incremental.apply_medications(stopping, read_cleaned(spark, tmp_path, MEDICATIONS))
-    assert incremental.current_orders(lake).applied_batches() == {"2025-03-02"}
+    assert incremental.current_orders(lake).applied_batches() == {"2025-03-02/1"}
     incremental.upsert_medication_orders(spark, tmp_path, lake.root)
 
     deliver(tmp_path, "medications", "2025-02-02", [order("M1", "on-hold"), order("M2", "active")])
@@ -66,7 +69,7 @@ def test_a_refreshed_snapshot_equals_a_rebuild(spark, lake, awkward_dir):
     changes = rows_of(snapshots.incremental_patient_360(spark, awkward_dir, lake.root))
     table = snapshots.snapshots(lake)
     assert_same_rows(table.read(), defined_rows(awkward_dir, "patient_360"))
-    covered = [table.commit(version).notes["ingest_dates"][-1] for version in (1, 2)]
+    covered = [max(table.commit(version).notes["deliveries"]) for version in (1, 2)]
     assert covered == ["2025-12-02", "2026-01-02"]
 
     before = files_below(lake.root)
@@ -74,6 +77,36 @@ def test_a_refreshed_snapshot_equals_a_rebuild(spark, lake, awkward_dir):
     assert files_below(lake.root) == before
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        incremental.upsert_medication_orders,
+        incremental.incremental_patient_merge,
+        snapshots.incremental_patient_360,
+    ],
+)
+def test_a_second_delivery_on_one_day_counts_like_the_first(spark, lake, empty_dir, tmp_path, job):
+    for table in Path(empty_dir).iterdir():
+        add_file(tmp_path, table.stem, pq.read_table(table))
+
+    def deliver_all(day, hour, patients, status, **details):
+        registrations = [{"patient_id": patient} | details for patient in patients]
+        deliver(tmp_path, "patients_flat", day, registrations, hour)
+        deliver(tmp_path, "lab_results", day, [{"patient_ref": p} for p in patients], hour)
+        deliver(tmp_path, "medications", day, [order(p, status) for p in [*patients, None]], hour)
+
+    deliver_all("2025-02-02", 12, ["P1"], "on-hold")
+    deliver_all("2025-03-02", 12, ["P1", "P2"], "active", sex="F")
+    job(spark, tmp_path, lake.root)
+    deliver_all("2025-03-02", 20, ["P1", "P2", "P3"], "discontinued", sex="F", site="North")
+    rebuilt = defined_rows(str(tmp_path), job.__name__)
+    assert_same_rows(job(spark, tmp_path, lake.root), rebuilt)
+
+    before = files_below(lake.root)
+    assert_same_rows(job(spark, tmp_path, lake.root), rebuilt)
+    assert files_below(lake.root) == before
+
+
 def test_a_chosen_date_is_redone_from_corrected_input(spark, lake, tmp_path):
     deliver(tmp_path / "first", "lab_results", "2025-02-02", [{"test_name": "crp"}])
     deliver(tmp_path / "first", "lab_results", "2025-03-02", [{"test_name": "cpr"}])

@@ -8,13 +8,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import as_if_large, settings, supplied_tables
-from wardlake.datasets import ALL_DATASETS, DIAGNOSES, LABS
+from wardlake.datasets import ALL_DATASETS, DIAGNOSES, LABS, MEDICATIONS, PATIENTS
+from wardlake.functions.dates import received_on
 from wardlake.operators.joins import attach
 from wardlake.plans.deliveries import route_landing_files
+from wardlake.plans.incremental import current_orders, new_deliveries
 from wardlake.plans.labs import quartiles_by_test
 from wardlake.plans.unified import build_unified, read_patients_and_records
-from wardlake.sources.records import read_cleaned
+from wardlake.sources.records import ingest_dates, read_cleaned
 from wardlake.storage.scratch import materialize
+from wardlake.storage.table import Table
+from wardlake.streaming.sinks import append_unseen
 
 # The JVM leaves a method with more bytes of code than this to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -71,3 +75,30 @@ def test_the_code_generated_for_cleaning_can_be_compiled(spark, data_dir, datase
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = plan_of(read_cleaned(spark, data_dir, dataset, columns), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("dataset", [PATIENTS, MEDICATIONS], ids=lambda dataset: dataset.name)
+def test_upserts_scan_only_the_days_of_new_deliveries(spark, lake, data_dir, dataset):
+    rows = read_cleaned(spark, data_dir, dataset)
+    pending, _ = new_deliveries(rows, lake.table("log"), current_orders(lake))
+    assert re.search(r"PushedFilters: .*LessThan\(received_at", plan_of(pending, "formatted"))
+
+
+def test_chosen_days_and_all_other_days_reach_the_scan(spark, data_dir):
+    days = received_on(["2025-02-02", "2025-02-03", "2025-04-02"])
+    rows = read_cleaned(spark, data_dir, LABS, ["patient_id", "received_at", "ingest_date"])
+    for chosen in (days, ~days):
+        assert re.search(r"PushedFilters: .*2025-02-04", plan_of(rows.where(chosen), "formatted"))
+    assert [str(day) for day in ingest_dates(rows.where(days))] == ["2025-02-02", "2025-04-02"]
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_keys(spark, lake, monkeypatch):
+    def visits(count):
+        return spark.range(count).selectExpr("id", "DATE '2025-01-01' AS month")
+
+    table = lake.table("visits", ["month"])
+    append_unseen(table, visits(100_000), "first", "month")
+    monkeypatch.setattr(Table, "put", lambda _, rows, batch: rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = plan_of(append_unseen(table, visits(5), "second", "month"))
+    assert re.search("BroadcastHashJoin .* LeftSemi, BuildRight", plan)

@@ -38,6 +38,21 @@ def on_dates(days: Iterable[datetime.date | str], column: str = "ingest_date") -
     return F.col(column).isin([str(day) for day in days])
 
 
+def received_on(days: Iterable[datetime.date | str]) -> Column:
+    """Whether `received_at` falls on one of some days.
+
+    Unlike a test of the derived `ingest_date`, these ranges and their negation reach a Parquet
+    scan, which then passes over the other days' files.
+    """
+    starts = {datetime.date.fromisoformat(str(day)) for day in days}
+    ends = {day + datetime.timedelta(1) for day in starts}
+    ranges = (
+        f"received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{end}'"
+        for start, end in zip(sorted(starts - ends), sorted(ends - starts))
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def utc_from_micros(micros: Column) -> Column:
     """Microseconds since the epoch as a UTC timestamp without zone."""
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))

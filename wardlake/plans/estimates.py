@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.datasets import DIAGNOSES, LABS, RECORD_DATASETS, Dataset
-from wardlake.functions.dates import on_dates
+from wardlake.functions.dates import received_on
 from wardlake.functions.text import or_unknown
 from wardlake.operators.fences import is_outside, with_fences
 from wardlake.operators.joins import attach
@@ -47,7 +47,7 @@ def store_patient_sketches(lake: Lake, records: Records) -> None:
         if not sketches.table.exists():
             return rows
         days = ingest_dates(sketches.read().where(F.col("dataset") == dataset.name))
-        return rows.where(~on_dates(days[:-1]))
+        return rows.where(~received_on(days[:-1]))
 
     sketches.upsert(
         with_dataset_names({d: unsketched(d) for d in records}, "ingest_date", "patient_id")

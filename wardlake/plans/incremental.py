@@ -1,22 +1,30 @@
 """Tables that are kept current delivery by delivery, rather than rebuilt.
 
-Each job remembers the ingest dates it has applied, in the same commit as their effect. Calling it
-again, after a stop or after new deliveries, applies only the dates that are missing. So a date
-should be handed over once all its files are in.
+A delivery is a `source_file` with its `received_at`. A call first logs the deliveries that are new,
+under one batch name per ingest date, and then commits each batch together with its effect. So the
+next call applies exactly what is missing: after a stop, for a late date or a day's second file.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlake.datasets import MEDICATIONS, PATIENTS
-from wardlake.functions.dates import on_dates, utc_to_micros
+from wardlake.functions.dates import on_dates, received_on, utc_to_micros
 from wardlake.functions.ranking import completeness_rank
+from wardlake.operators.joins import only_members, without_members
 from wardlake.operators.schema import stack
 from wardlake.plans.patients import best_registrations
 from wardlake.sources.records import ingest_dates, read_cleaned
 from wardlake.storage.keyed import KeyedTable
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import grouped_for_writing, materialize
+from wardlake.storage.table import Table
+
+DELIVERY = ["source_file", "received_at"]
+
+Batches = dict[datetime.date, str]
 
 
 def current_orders(lake: Lake) -> KeyedTable:
@@ -25,32 +33,24 @@ def current_orders(lake: Lake) -> KeyedTable:
 
 
 def patient_register(lake: Lake) -> KeyedTable:
-    """Every person's `best` registration so far, and the `history` of deliveries naming them."""
+    """Every person's `best` registration so far, and in `history` the best of each batch."""
     return KeyedTable(lake.table("refined/patient_register"), ("person_key",))
 
 
-def _not_yet_applied(rows: DataFrame, target: KeyedTable) -> DataFrame:
-    """The rows of the dates that `target` lacks, stored by date so that each is read on its own."""
-    pending, by = rows.where(~on_dates(target.applied_batches())), ["ingest_date"]
-    return materialize(grouped_for_writing(pending, by), by)
-
+def new_deliveries(rows: DataFrame, log: Table, target: KeyedTable) -> tuple[DataFrame, Batches]:
+    """The rows of the deliveries that `target` lacks, and the batch name for each of their dates.
 
-def _latest_states(orders: DataFrame) -> DataFrame:
-    """Per order, the state received last and the sum of `versions`, in whatever order they come."""
-    columns = [name for name in MEDICATIONS.columns if name != "medication_id"]
-    newest_first = -utc_to_micros("received_at")
-    rank = F.struct(newest_first, completeness_rank(columns).alias("state"), "received_at")
-    return (
-        orders.groupBy("medication_id")
-        .agg(F.min(rank).alias("best"), F.expr("sum(versions) AS versions"))
-        .selectExpr(
-            "medication_id",
-            *(f"best.state.{name}" for name in columns),
-            "best.received_at",
-            "DATE(best.received_at) AS ingest_date",
-            "versions",
-        )
-    )
+    Of the older rows, only the two lineage columns are read.
+    """
+    new = rows.select(*DELIVERY, "ingest_date").distinct()
+    if calls := log.commit().version:
+        applied = log.read().where(F.col("batch").isin(target.applied_batches()))
+        new = new.join(applied, DELIVERY, "left_anti")
+    new = materialize(new.withColumn("batch", F.expr(f"concat(ingest_date, '/{calls + 1}')")))
+    if days := ingest_dates(new):
+        log.put(new)
+    pending = only_members(rows.where(received_on(days)), new.select(*DELIVERY))
+    return pending, {day: f"{day}/{calls + 1}" for day in days}
 
 
 def apply_medications(lake: Lake, medications: DataFrame) -> None:
@@ -58,52 +58,80 @@ def apply_medications(lake: Lake, medications: DataFrame) -> None:
 
     Rows without an order id cannot be merged and go to the table `medications_without_id`.
     """
-    orders = current_orders(lake)
-    pending = _not_yet_applied(medications.withColumn("versions", F.expr("1L")), orders)
+    orders, set_aside = current_orders(lake), lake.table("refined/medications_without_id")
+    pending, batches = new_deliveries(medications, lake.table("progress/medications"), orders)
     if not orders.table.exists():
-        orders.table.replace(_latest_states(pending.limit(0)))
-    days = ingest_dates(pending)
-    set_aside = lake.table("refined/medications_without_id", ["ingest_date"])
-    set_aside.replace_dates(pending.where("medication_id IS NULL").drop("versions"), days)
-    for day in days:
-        arrived = pending.where(on_dates([day])).where("medication_id IS NOT NULL")
-        stored = orders.read(matching=arrived.select("medication_id").distinct())
-        orders.upsert(_latest_states(stack([arrived, stored])), str(day))
+        set_aside.replace(pending.limit(0))
+        orders.table.replace(_order_states(pending.limit(0), pending.limit(0)).drop("step"))
+    if not batches:
+        return
+    pending = materialize(pending)
+    known = set_aside.read().select(*DELIVERY).distinct()
+    set_aside.put(without_members(pending.where("medication_id IS NULL"), known))
+    arrived = pending.where("medication_id IS NOT NULL")
+    stored = orders.read(matching=arrived.select("medication_id").distinct())
+    _upsert_in_steps(orders, _order_states(arrived, stored), batches)
 
 
 def apply_registrations(lake: Lake, registrations: DataFrame) -> None:
     """Merge cleaned registrations into `patient_register`, one ingest date after another."""
     register = patient_register(lake)
-    pending = _not_yet_applied(best_registrations(registrations, ["ingest_date"]), register)
+    pending, batches = new_deliveries(registrations, lake.table("progress/registrations"), register)
+    arrived = best_registrations(pending, ["ingest_date"]).selectExpr(
+        "person_key",
+        "best",
+        "merged_rows",
+        "array(STRUCT(ingest_date, merged_rows AS rows_in, best)) AS history",
+        "ingest_date AS step",
+    )
     if not register.table.exists():
-        entry = "STRUCT(ingest_date, merged_rows AS rows_in, 'inserted' AS change)"
-        columns = ("person_key", "best", "merged_rows", f"array({entry}) AS history")
-        register.table.replace(pending.limit(0).selectExpr(*columns))
-    for day in ingest_dates(pending):
-        arrived = pending.where(on_dates([day]))
-        register.upsert(_merge_people(arrived, register.read(matching=arrived)), str(day))
-
-
-def _merge_people(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    change = """
-        CASE
-            WHEN stored.best IS NULL THEN 'inserted'
-            WHEN arrived.best < stored.best THEN 'replaced'
-            ELSE 'kept'
-        END"""
-    entry = f"STRUCT(ingest_date, arrived.merged_rows AS rows_in, {change} AS change)"
+        register.table.replace(arrived.limit(0).drop("step"))
+    if not batches:
+        return
+    arrived, so_far = materialize(arrived), _steps_so_far("person_key")
+    merged = {
+        "best": F.min("best").over(so_far),
+        "merged_rows": F.sum("merged_rows").over(so_far),
+        "history": F.flatten(F.collect_list("history").over(so_far)),
+    }
+    states = stack([arrived, register.read(matching=arrived)]).withColumns(merged)
+    _upsert_in_steps(register, states, batches)
+
+
+def _steps_so_far(key: str) -> WindowSpec:
+    """A key's stored row, whose `step` is null, and then at most one row per ingest date."""
+    return Window.partitionBy(key).orderBy(F.asc_nulls_first("step"))
+
+
+def _order_states(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per order and `step`: the state received last by then, and the number of its `versions`."""
+    columns = [name for name in MEDICATIONS.columns if name != "medication_id"]
+    newest_first, so_far = -utc_to_micros("received_at"), _steps_so_far("medication_id")
+    rank = F.struct(newest_first, completeness_rank(columns).alias("state"), "received_at")
     return (
-        arrived.alias("arrived")
-        .join(stored.alias("stored"), "person_key", "left")
+        stack([arrived.selectExpr("*", "1L AS versions", "ingest_date AS step"), stored])
+        .groupBy("medication_id", "step")
+        .agg(F.min(rank).alias("best"), F.expr("sum(versions) AS versions"))
+        .withColumn("best", F.min("best").over(so_far))
+        .withColumn("versions", F.sum("versions").over(so_far))
         .selectExpr(
-            "person_key",
-            "least(arrived.best, stored.best) AS best",
-            "arrived.merged_rows + coalesce(stored.merged_rows, 0) AS merged_rows",
-            f"concat(coalesce(stored.history, array()), array({entry})) AS history",
+            "medication_id",
+            *(f"best.state.{name}" for name in columns),
+            "best.received_at",
+            "DATE(best.received_at) AS ingest_date",
+            "versions",
+            "step",
         )
     )
 
 
+def _upsert_in_steps(target: KeyedTable, states: DataFrame, batches: Batches) -> None:
+    """Compute the changed rows of all dates at once, and publish them date by date."""
+    states = materialize(grouped_for_writing(states.where("step IS NOT NULL"), ["step"]), ["step"])
+    for day, batch in batches.items():
+        target.upsert(states.where(on_dates([day], "step")).drop("step"), batch)
+
+
 def upsert_medication_orders(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -119,15 +147,20 @@ def incremental_patient_merge(
     """Bring the patient register up to date, and return what each ingest date changed in it."""
     lake = Lake.at(spark, lake_dir)
     apply_registrations(lake, read_cleaned(spark, data_dir, PATIENTS))
+    by_date = Window.partitionBy("person_key").orderBy("ingest_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     per_date = (
         patient_register(lake)
         .read()
-        .selectExpr("inline(history)")
+        .selectExpr("person_key", "inline(history)")
+        .groupBy("person_key", "ingest_date")
+        .agg(F.expr("sum(rows_in) AS rows_in"), F.expr("min(best) AS best"))
+        .withColumn("before", F.min("best").over(earlier))
         .groupBy("ingest_date")
         .agg(
             F.expr("sum(rows_in) AS rows_in"),
-            F.expr("count_if(change = 'inserted') AS inserted"),
-            F.expr("count_if(change = 'replaced') AS replaced"),
+            F.expr("count_if(before IS NULL) AS inserted"),
+            F.expr("count_if(best < before) AS replaced"),
         )
     )
     # This window has no partitions, but it sees only one row per delivery day.

@@ -5,19 +5,17 @@ history. The figures are then recomputed from it. That cannot be limited to pati
 records, because every delivery moves the outlier fences for everyone.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LINKED_DATASETS, PATIENTS, Dataset
-from wardlake.functions.dates import on_dates
+from wardlake.functions.dates import on_dates, received_on
 from wardlake.plans.consumption import read_consumable
 from wardlake.plans.patients import merge_registrations
 from wardlake.plans.rollups import ROLLUP_COLUMNS
 from wardlake.plans.unified import build_unified
 from wardlake.session import for_each
-from wardlake.sources.records import Records, ingest_dates, read_arrivals
+from wardlake.sources.records import Records, read_arrivals
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 from wardlake.storage.table import Table
@@ -36,26 +34,48 @@ WATCHED_FIGURES = (
 
 
 def snapshots(lake: Lake) -> Table:
-    """The refreshed unified table. Each version notes the `ingest_dates` that it covers."""
+    """The refreshed unified table. Each version notes the `deliveries` that it covers."""
     return lake.table("consumption/unified_snapshots")
 
 
-def refresh_snapshot(lake: Lake, delivered: Records, days: list[datetime.date]) -> None:
-    """Publish a snapshot that also covers `days`. Does nothing if the newest one already does."""
-    newest = snapshots(lake).commit()
-    covered = set(newest.notes.get("ingest_dates", []))
-    new_days = [day for day in days if str(day) not in covered]
-    if newest.version and not new_days:
-        return
-    covered = sorted(covered | set(map(str, new_days)))
+def delivery_checksums(arrivals: DataFrame) -> dict[str, str]:
+    """For each ingest date in order, a checksum that any further delivery on it changes."""
+    checksum = "sum(CAST(xxhash64(source_file, received_at) AS DECIMAL(38, 0)))"
+    per_date = arrivals.groupBy(F.expr("STRING(ingest_date)")).agg(F.expr(f"STRING({checksum})"))
+    return dict(sorted(per_date.collect()))
+
+
+def refresh_snapshot(lake: Lake, delivered: Records, deliveries: dict[str, str]) -> int:
+    """The version of the snapshot that covers some `delivery_checksums`, published if need be.
+
+    Only the dates whose deliveries have changed since they entered the history are read again.
+    """
+    table, progress = snapshots(lake), lake.progress("snapshot_history")
+    if version := _version_covering(table, deliveries):
+        return version
+    cleaned = progress.commit().notes
+    days = [day for day, checksum in deliveries.items() if cleaned.get(day) != checksum]
 
     def extend_history(dataset: Dataset) -> DataFrame:
         history = lake.table(f"refined/{dataset.name}_history")
-        return history.replace_dates(delivered[dataset], new_days).where(on_dates(covered))
+        rows = history.replace_dates(delivered[dataset].where(received_on(days)), days)
+        return rows.where(on_dates(deliveries))
 
     records = for_each(lake.spark, SNAPSHOT_DATASETS, extend_history)
+    progress.annotate(**cleaned | deliveries)
     patients = materialize(merge_registrations(records.pop(PATIENTS)).select(*PATIENTS.columns))
-    snapshots(lake).replace(build_unified(patients, records), ingest_dates=covered)
+    table.replace(build_unified(patients, records), deliveries=deliveries)
+    return table.commit().version
+
+
+def _version_covering(table: Table, deliveries: dict[str, str]) -> int | None:
+    for version in range(table.commit().version, 0, -1):
+        covered = table.commit(version).notes["deliveries"]
+        if covered == deliveries:
+            return version
+        if len(covered) < len(deliveries):
+            break
+    return None
 
 
 def compare_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -90,12 +110,12 @@ def incremental_patient_360(
     lake = Lake.at(spark, lake_dir)
     delivered = {PATIENTS: read_consumable(spark, data_dir, PATIENTS)}
     for dataset, columns in ROLLUP_COLUMNS.items():
-        delivered[dataset] = read_consumable(spark, data_dir, dataset, [*columns, "ingest_date"])
-    days = ingest_dates(read_arrivals(spark, data_dir, SNAPSHOT_DATASETS))
-    refresh_snapshot(lake, delivered, days[:-1])
-    refresh_snapshot(lake, delivered, days)
-    table = snapshots(lake)
-    return compare_snapshots(table.read(max(table.commit().version - 1, 1)), table.read())
+        kept = list(dict.fromkeys([*columns, "received_at", "ingest_date"]))
+        delivered[dataset] = read_consumable(spark, data_dir, dataset, kept)
+    deliveries = delivery_checksums(read_arrivals(spark, data_dir, SNAPSHOT_DATASETS))
+    before = refresh_snapshot(lake, delivered, dict(list(deliveries.items())[:-1]))
+    after = refresh_snapshot(lake, delivered, deliveries)
+    return compare_snapshots(snapshots(lake).read(before), snapshots(lake).read(after))
 
 
 JOBS = (incremental_patient_360,)

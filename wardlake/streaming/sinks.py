@@ -10,10 +10,10 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.schema import stack
+from wardlake.operators.joins import join_null_safe, only_members
 from wardlake.storage import filesystem
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import scratch_scope
+from wardlake.storage.scratch import materialize, scratch_scope
 from wardlake.storage.table import Table
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -71,17 +71,18 @@ def append_unseen(
 
     A repeat can arrive at any time, so no watermark could ever release deduplication state. The
     table itself is the memory instead. `day` is a folder column on which equal keys agree, and only
-    the folders that the batch falls into are read. Without `keys`, whole rows are compared.
+    the folders that the batch falls into are read. A small batch is sent to their keys, so that
+    those are not shuffled. Without `keys`, whole rows are compared.
     """
     keys, commit = list(keys or rows.columns), table.commit()
     if batch in commit.batches:
         return table.read_batch(batch)
-    candidates = rows.withColumn("_stored", F.lit(False))
-    if commit.version:
-        days = [row[day] for row in rows.select(day).distinct().collect()]
-        stored = table.read_dates(days, day)
-        candidates = stack([candidates, stored.selectExpr(*keys, "true AS _stored")])
     others = [name for name in rows.columns if name not in keys]
     chosen = [F.max(F.struct(*others))[name].alias(name) for name in others]
-    merged = candidates.groupBy(*keys).agg(F.expr("bool_or(_stored) AS _stored"), *chosen)
-    return table.put(merged.where("NOT _stored").select(*rows.columns), batch)
+    candidates = rows.groupBy(*keys).agg(*chosen) if others else rows.distinct()
+    if commit.version:
+        candidates = materialize(candidates)
+        days = [row[day] for row in candidates.select(day).distinct().collect()]
+        seen = only_members(table.read_dates(days, day).select(*keys), candidates.select(*keys))
+        candidates = join_null_safe(candidates, seen, keys, "left_anti")
+    return table.put(candidates.select(*rows.columns), batch)
