@@ -50,11 +50,18 @@ def test_held_out_labels_have_no_influence(spark, lake, tmp_path):
 
 
 def test_without_a_language_model_the_rules_decide(spark, awkward_dir):
-    notes = note_service.note_category_llm(spark, awkward_dir)
+    notes = note_service.note_category_llm(spark, awkward_dir, model="never called")
     expected = defined_rows(awkward_dir, "note_category_rules")
     assert_same_rows(notes, [row | {"decided_by": "rules"} for row in expected])
 
 
+def test_a_model_never_gets_the_replies_of_another(spark, lake, tmp_path):
+    deliver(tmp_path, "clinical_notes", "2025-02-02", [{"note_category": "ward walk"}])
+    for model in ("nursing", "progress"):
+        notes = note_service.note_category_llm(spark, tmp_path, lake.root, lambda _: model, model)
+        assert notes.first().standard_category == model
+
+
 def test_each_title_is_asked_about_until_it_has_a_reply(spark, lake, tmp_path):
     asked = tmp_path / "asked.txt"
     # The model's replies are made up for the test.
@@ -69,7 +76,7 @@ def test_each_title_is_asked_about_until_it_has_a_reply(spark, lake, tmp_path):
     notes = [{"note_id": str(n), "note_category": title} for n, title in enumerate(titles)]
     deliver(tmp_path, "clinical_notes", "2025-02-02", notes)
     for _ in range(2):
-        result = note_service.note_category_llm(spark, tmp_path, lake.root, labeller)
+        result = note_service.note_category_llm(spark, tmp_path, lake.root, labeller, "small")
         assert [row[2:] for row in tuples_of(result)] == [
             ("progress", "model"),
             ("progress", "model"),
@@ -77,16 +84,18 @@ def test_each_title_is_asked_about_until_it_has_a_reply(spark, lake, tmp_path):
             ("lab_review", "rules"),
             ("other", "rules"),
         ]
-    assert sorted(asked.read_text().splitlines()) == sorted([*replies, "lab call"])
+    assert sorted(asked.read_text().splitlines()) == sorted([*replies, *["lab call"] * 5])
 
 
-def test_a_task_gives_up_on_a_model_that_keeps_failing(spark, tmp_path):
-    def failing(title):
-        (tmp_path / title).touch()
+def test_a_model_that_recovers_is_asked_about_all_remaining_titles(spark):
+    calls = []
+
+    def recovering(title):
+        calls.append(title)
+        return "other" if len(calls) > 10 else None
 
-    titles = spark.range(50).selectExpr("STRING(id) AS note_category")
-    assert note_service.ask_model(titles, failing, connections=1).count() == 0
-    assert len(list(tmp_path.iterdir())) == note_service.MAX_FAILURES
+    titles = spark.range(1000).selectExpr("STRING(id) AS note_category")
+    assert note_service.ask_model(titles, recovering, connections=1, pauses=(0, 0)).count() == 997
 
 
 def test_the_chat_labeller_sends_a_title_and_survives_a_bad_answer(monkeypatch):

@@ -112,14 +112,19 @@ def test_each_file_is_reported_on_by_itself(spark, lake, tmp_path):
     }
 
 
-def test_a_very_long_report_is_paged_without_loss(spark, lake, tmp_path, monkeypatch):
-    monkeypatch.setattr(reports, "ENTRIES_PER_DOCUMENT", 20)
-    deliver(tmp_path, "medications", "2025-02-02", [{"status": str(n)} for n in range(60)])
+def test_a_very_long_report_is_one_document(spark, lake, tmp_path):
+    deliver(tmp_path, "medications", "2025-02-02", [{"status": str(n)} for n in range(12_000)])
     reports.report_medications(spark, tmp_path, lake.root)
-    documents = documents_of(lake.report("medications"))
-    pages = [document["analytics"]["status_distribution"] for document in documents]
-    assert len(pages) == 3
-    assert sorted(int(status) for page in pages for status in page) == list(range(60))
+    (document,) = documents_of(lake.report("medications"))
+    assert sorted(map(int, document["analytics"]["status_distribution"])) == list(range(12_000))
+
+
+def test_a_test_is_stored_under_its_own_name_if_a_folder_can_have_it(spark, lake, tmp_path):
+    fitting = ["x" * 60, "é" * 120, "%" * 80]
+    deliver(tmp_path, "lab_results", "2025-02-02", [lab(n, 1.0) for n in [*fitting, "%" * 81]])
+    refinement.refine_labs(spark, tmp_path, lake.root)
+    stored = lake.refined(LABS).read().where("test_partition = test_name").select("test_name")
+    assert [name for (name,) in tuples_of(stored)] == sorted(fitting)
 
 
 def test_absent_cleaning_metrics_leave_their_sections_empty(spark, lake, awkward_dir):

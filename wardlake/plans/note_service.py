@@ -1,25 +1,29 @@
 """Standard categories for note titles from an external language model.
 
 Titles leave the cluster only if an endpoint is configured. Each distinct title is sent once and the
-reply is kept in the lake. A title without a reply falls back on the keyword rules, and is asked
-about again in the next run.
+reply is kept in the lake under the model's name. A title that gets no reply, even after waiting,
+falls back on the keyword rules, and is asked about again in the next run.
 """
 
 import json
 import logging
 import os
+import time
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.functions.clinical import NOTE_CATEGORIES, rule_category
+from wardlake.functions.dates import utc_to_micros
 from wardlake.functions.values import trimmed
 from wardlake.operators.schema import empty_frame
 from wardlake.plans.note_rules import apply_labels, read_titles
+from wardlake.sources.records import read_table
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 
@@ -30,9 +34,10 @@ ENDPOINT_SETTING = "spark.wardlake.labeller.endpoint"
 MODEL_SETTING = "spark.wardlake.labeller.model"
 API_KEY_VARIABLE = "WARDLAKE_LABELLER_API_KEY"
 
-# A task stops calling the model after this many failures in a row.
-MAX_FAILURES = 5
+# The seconds to wait before each further attempt at a title.
+RETRY_PAUSES = (0.25, 1.0)
 
+_CACHE_TABLE = "refined/model_replies"
 _REPLY_SCHEMA = "note_category string, reply string"
 _log = logging.getLogger(__name__)
 
@@ -46,9 +51,9 @@ class ChatLabeller:
     timeout_seconds: float = 20
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "ChatLabeller | None":
+    def from_settings(cls, spark: SparkSession, model: str | None = None) -> "ChatLabeller | None":
         endpoint = spark.conf.get(ENDPOINT_SETTING, None)
-        return cls(endpoint, spark.conf.get(MODEL_SETTING)) if endpoint else None
+        return cls(endpoint, model or spark.conf.get(MODEL_SETTING)) if endpoint else None
 
     def __call__(self, title: str) -> str | None:
         task = (
@@ -68,43 +73,69 @@ class ChatLabeller:
             return None
 
 
-def ask_model(titles: DataFrame, labeller: Labeller, connections: int) -> DataFrame:
+def ask_model(
+    titles: DataFrame, labeller: Labeller, connections: int, pauses: Sequence[float] = RETRY_PAUSES
+) -> DataFrame:
     """The `reply` for each title that gets one, over at most `connections` calls at a time."""
 
+    def patiently(title: str) -> str | None:
+        for pause in (0, *pauses):
+            time.sleep(pause)
+            if (reply := labeller(title)) is not None:
+                return reply
+        return None
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        failures = 0
         for batch in batches:
-            replies = []
-            for title in batch["note_category"].to_pylist():
-                reply = labeller(title) if failures < MAX_FAILURES else None
-                failures = failures + 1 if reply is None else 0
-                replies.append(reply)
+            replies = map(patiently, batch["note_category"].to_pylist())
             yield batch.append_column("reply", pa.array(replies, pa.string()))
 
     return titles.repartition(connections, "note_category").mapInArrow(ask, _REPLY_SCHEMA).dropna()
 
 
+@dataclass(frozen=True)
+class ReplyCache:
+    """The one stored `reply` of a model for each `note_category` that it has answered."""
+
+    lake: Lake
+    model: str
+
+    def read(self) -> DataFrame:
+        table = self.lake.table(_CACHE_TABLE)
+        if not table.exists():
+            return empty_frame(self.lake.spark, _REPLY_SCHEMA)
+        return table.read().where(F.col("model") == self.model).drop("model")
+
+    def unanswered(self, titles: DataFrame) -> DataFrame:
+        return titles.join(self.read(), "note_category", "left_anti")
+
+    def add(self, replies: DataFrame) -> None:
+        """Store replies to `unanswered` titles."""
+        self.lake.table(_CACHE_TABLE).put(replies.withColumn("model", F.lit(self.model)))
+
+    def add_recorded(self, calls: DataFrame) -> None:
+        """Take over a log of calls: per title the latest reply, and the smallest among ties."""
+        answered = calls.where(F.col("model") == self.model).dropna()
+        latest = F.min(F.struct(-utc_to_micros("asked_at"), "reply"))["reply"].alias("reply")
+        self.add(self.unanswered(answered.groupBy(F.expr("title AS note_category")).agg(latest)))
+
+
 def label_with_model(
-    lake: Lake, notes: DataFrame, labeller: Labeller | None, connections: int = 8
+    cache: ReplyCache, notes: DataFrame, labeller: Labeller | None, connections: int = 8
 ) -> DataFrame:
     """Add `standard_category` and `decided_by`, asking only about titles without a stored reply."""
-    cache = lake.table("refined/note_title_replies")
-
-    def replies() -> DataFrame:
-        return cache.read() if cache.exists() else empty_frame(lake.spark, _REPLY_SCHEMA)
-
     if labeller:
-        titles = notes.select("note_category").dropna().distinct()
-        new_titles = titles.join(replies(), "note_category", "left_anti")
-        cache.put(ask_model(new_titles, labeller, connections))
-    labels = replies().selectExpr("note_category", f"lower({trimmed('reply')}) AS label")
+        titles = cache.unanswered(notes.select("note_category").dropna().distinct())
+        cache.add(ask_model(titles, labeller, connections))
+    labels = cache.read().selectExpr("note_category", f"lower({trimmed('reply')}) AS label")
     return apply_labels(notes, labels, "model")
 
 
 def with_standard_category(lake: Lake, notes: DataFrame) -> DataFrame:
     """Add `standard_category`: by the model if the session names one, or else by the rules."""
     if labeller := ChatLabeller.from_settings(lake.spark):
-        return label_with_model(lake, notes, labeller).drop("decided_by")
+        labelled = label_with_model(ReplyCache(lake, labeller.model), notes, labeller)
+        return labelled.drop("decided_by")
     return notes.withColumn("standard_category", rule_category("note_category"))
 
 
@@ -113,12 +144,24 @@ def note_category_llm(
     data_dir: str,
     lake_dir: str | None = None,
     labeller: Labeller | None = None,
+    model: str | None = None,
 ) -> DataFrame:
-    """Every note with its category from the language model, or else from the keyword rules."""
+    """Every note with its category from a language model, or else from the keyword rules.
+
+    The calls in the folder's `model_replies`, if it has that table, count as already made. `model`
+    defaults to the one that the session names, or else to the one that was called last.
+    """
+    recorded = read_table(spark, data_dir, "model_replies", optional=True)
+    model = model or spark.conf.get(MODEL_SETTING, None)
+    if labeller and not model:
+        raise ValueError("Name the model that the labeller asks, so that replies are kept apart")
+    model = model or recorded.selectExpr("max(STRUCT(asked_at, model)).model").first()[0]
+    cache = ReplyCache(Lake.at(spark, lake_dir), model or "")
+    cache.add_recorded(recorded)
     notes = read_titles(spark, data_dir)
-    if labeller := labeller or ChatLabeller.from_settings(spark):
+    if labeller := labeller or ChatLabeller.from_settings(spark, model):
         notes = materialize(notes)
-    return label_with_model(Lake.at(spark, lake_dir), notes, labeller)
+    return label_with_model(cache, notes, labeller)
 
 
 JOBS = (note_category_llm,)

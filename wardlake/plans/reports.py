@@ -10,7 +10,6 @@ from wardlake.datasets import DIAGNOSES, LABS, MEDICATIONS, NOTES, PATIENTS, VAR
 from wardlake.functions.dates import DEFAULT_AS_OF, format_seconds
 from wardlake.functions.naming import safe_name
 from wardlake.operators.frequencies import most_frequent
-from wardlake.operators.joins import attach
 from wardlake.operators.schema import stack
 from wardlake.plans.consumption import read_consumable
 from wardlake.plans.report_metrics import REPORTS, registration_metrics, unified_metrics
@@ -20,9 +19,6 @@ from wardlake.sources.records import read_arrivals
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 
-# A report with more entries than this is stored as several documents, numbered by `page`.
-ENTRIES_PER_DOCUMENT = 10_000
-
 
 def _generated() -> Column:
     """A report is dated by its latest arrival, not by the clock, so that reruns agree."""
@@ -38,25 +34,21 @@ def as_documents(
     name: str, header: DataFrame, entries: DataFrame, by: Sequence[str] = (), decimals: int = 0
 ) -> DataFrame:
     """Nest a report's entries as `analytics[metric][category]`, with its header as `_metadata`."""
-    pages = F.greatest(F.ceil(F.count("*") / ENTRIES_PER_DOCUMENT), F.lit(1))
-    sizes = entries.groupBy(*by).agg(pages.alias("pages"))
-    details = [column for column in [*header.columns, "pages"] if column not in by]
-    heads = stack([header, sizes]).groupBy(*by).agg(*(F.expr(f"max({c}) AS {c}") for c in details))
-    metadata = [*heads.columns, "page"]
+    sections = (
+        entries.withColumn("value", F.round("value", decimals))
+        .groupBy(*by, "metric")
+        .agg(F.expr("sort_array(collect_list(STRUCT(category, value))) AS entries"))
+        .selectExpr(*by, "STRUCT(metric, entries) AS section")
+    )
+    details = (F.max(column).alias(column) for column in header.columns if column not in by)
     nested = "transform_values(map_from_entries(metrics), (_, pairs) -> map_from_entries(pairs))"
-    # An extra entry without a metric gives a document even to a report that has no entries.
-    entries = stack([entries, heads.select(*by)])
+    # The header's row gives a document even to a report that has no entries.
     return (
-        attach(entries, heads, by)
-        .withColumn("page", F.expr("pmod(xxhash64(metric, category), pages) + 1"))
-        .withColumn("value", F.round("value", decimals))
-        .groupBy(*metadata, "metric")
-        .agg(F.expr("sort_array(collect_list(STRUCT(category, value))) AS entries"))
-        .withColumn("section", F.expr("IF(metric IS NULL, NULL, STRUCT(metric, entries))"))
-        .groupBy(*metadata)
-        .agg(F.expr("sort_array(collect_list(section)) AS metrics"))
+        stack([header, sections])
+        .groupBy(*by)
+        .agg(*details, F.expr("sort_array(collect_list(section)) AS metrics"))
         .select(
-            F.struct(F.lit(name).alias("dataset"), *metadata).alias("_metadata"),
+            F.struct(F.lit(name).alias("dataset"), *header.columns).alias("_metadata"),
             F.expr(f"{nested} AS analytics"),
         )
     )
