@@ -1,6 +1,7 @@
 """A slow, file-by-file reading of archived deliveries that the Spark jobs are compared with."""
 
 import datetime
+import functools
 import hashlib
 import io
 import json
@@ -55,7 +56,7 @@ class File:
     def text(self) -> str:
         return self.content.decode("latin-1" if self.encoding_fixed else "utf-8-sig")
 
-    @property
+    @functools.cached_property
     def cleaned(self) -> list[dict]:
         return distinct([{name: clean(name, row[name]) for name in row} for row in self.records])
 
@@ -184,6 +185,19 @@ def _status(file: File, earlier: set) -> str:
     return "skipped" if (file.file_name, file.content) in earlier else "ingested"
 
 
+def filled_cells(file: File, name: str) -> int:
+    """How many gaps refining fills in a column of a file."""
+    rows = file.cleaned
+    gaps = [row for row in rows if row.get(name) is None]
+    if name.endswith("_id") or name in ("date_of_birth", "birthdate", "dob"):
+        return 0
+    if name in NUMBERS or "date" in name or name.endswith("_dt"):
+        group = "test_name" if name == "test_value" else None
+        measured = {row.get(group) for row in rows if row.get(name) is not None}
+        return sum(row.get(group) in measured for row in gaps)
+    return len(gaps)
+
+
 def read_files(data_dir: str) -> list[File]:
     """All archived deliveries in the order of their arrival, read and judged."""
     routes = {row["file_id"]: row for row in defined_rows(data_dir, "route_landing_files")}

@@ -2,7 +2,7 @@
 
 import hashlib
 import shutil
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -21,6 +21,8 @@ from wardlake.__main__ import main
 from wardlake.datasets import LABS, PATIENTS
 from wardlake.plans import runs
 from wardlake.plans.manifests import audit_zone, write_zone_manifest
+from wardlake.plans.quality import report_section
+from wardlake.plans.raw_cleaning import standard_rows
 from wardlake.plans.stages import STAGES, Run, stages_between
 from wardlake.session import concurrently
 from wardlake.storage.lake import ZONES, Lake, RunStopped
@@ -94,13 +96,43 @@ def test_a_resumed_run_loses_and_doubles_nothing(finished, expected, ingested):
     }
 
 
-def test_refined_rows_keep_lineage_and_unknown_fields(unbroken, ingested):
+def test_refined_rows_keep_lineage_and_every_delivered_column(unbroken, ingested):
     checksums = {file.file_id: file.sha256[:12] for file in ingested}
     patients = rows_of(unbroken.refined(PATIENTS).read())
     assert all(row["file_checksum"] == checksums[row["file_id"]] for row in patients)
-    (remarked,) = (row for row in patients if row["extra_fields"] == {"remark": "two"})
+    (remarked,) = (row for row in patients if row["remark"] == "two")
     assert (remarked["copies"], remarked["site"], remarked["patient_id"]) == (2, "unknown", None)
     assert "site" in remarked["imputed"].split(",")
+    others = [row for row in patients if row["file_id"] != remarked["file_id"]]
+    assert all(r["remark"] == "unknown" and "remark" in r["imputed"].split(",") for r in others)
+    undone = standard_rows(unbroken.refined(PATIENTS).read(), PATIENTS)
+    assert tuples_of(undone.select("remark").dropna()) == [("one",), ("two",)]
+
+
+def test_the_report_on_deliveries(finished, expected, ingested):
+    known = {row["patient_id"] for row in expected("patient_360")} | {None}
+    counters, orphans = defaultdict(Counter), defaultdict(set)
+    for file in ingested:
+        names = {name for f in ingested if f.dataset == file.dataset for name in f.columns}
+        added = names - file.columns.keys()
+        for key in [("file", file.dataset, file.file_id), ("dataset", file.dataset, None)]:
+            counters[key].update(
+                nulls_handled=sum(brute_force.filled_cells(file, name) for name in file.columns),
+                added_cells_filled=sum(brute_force.filled_cells(file, name) for name in added),
+                duplicates_removed=len(file.records) - len(file.cleaned),
+                encoding_fixed=file.encoding_fixed,
+                schema_mismatches_fixed=len(added),
+            )
+            if file.dataset not in ("patients", "notes"):
+                orphans[key] |= {row.get("patient_id") for row in file.cleaned} - known
+    rows = [
+        dict(zip(("level", "dataset", "file_id"), key), **sums)
+        | {"orphan_records_found": len(orphans[key])}
+        for key, sums in counters.items()
+    ]
+    reports = {name: lake.report("data_quality").read() for name, (lake, _) in finished.items()}
+    assert_same_rows(report_section(reports["unbroken"], "deliveries"), rows)
+    assert report_section(reports["no files"], "deliveries").isEmpty()
 
 
 def test_the_quality_report_has_all_sections(unbroken, ingested):
@@ -108,8 +140,8 @@ def test_the_quality_report_has_all_sections(unbroken, ingested):
     latest = max(file.modified_at for file in ingested)
     assert {line["generated"] for line in lines} == {f"{latest:%Y-%m-%d %H:%M:%S}"}
     assert {line["section"] for line in lines} == {
-        *("ingestion", "cleaning", "source_files"),
-        *("null_profile", "orphan_records", "schema_mismatches"),
+        *("ingestion", "cleaning", "source_files", "deliveries"),
+        *("null_profile", "orphan_records", "schema_mismatches", "table_profiles"),
     }
 
 
@@ -160,7 +192,7 @@ def test_a_later_manifest_reads_only_new_files_and_an_audit_all(spark, lake):
     for name in ("damaged", "lost", "replaced"):
         lake.table(f"refined/{name}").replace(spark.range(0, 1, 1, 1))
     before = checksums()
-    damaged, lost, _ = sorted(local_path(lake.root).glob("refined/*/*/*.parquet"))
+    damaged, lost, _ = sorted(local_path(lake.root).glob("refined/*/*/*/*.parquet"))
     # Damage made up for the test.
     damaged.write_bytes(bytes(damaged.stat().st_size))
     lake.table("refined/replaced").replace(spark.range(5, 6, 1, 1))

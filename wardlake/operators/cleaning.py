@@ -5,18 +5,13 @@ categories are lower-cased, and dates and measurements are parsed, with null for
 read. The rules apply alike to typed frames and to raw records, whose fields are held in a map.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LINEAGE_COLUMNS, NUMERIC_COLUMNS, Dataset
-from wardlake.functions.naming import (
-    CATEGORY_NAME_PATTERN,
-    DATE_NAME_PATTERN,
-    holds_categories,
-    holds_dates,
-)
+from wardlake.functions.naming import holds_categories, holds_dates
 from wardlake.functions.values import clean_text, finite, parse_date, parse_number
 from wardlake.operators.schema import quoted, standardize_columns
 
@@ -28,12 +23,11 @@ def clean_values(frame: DataFrame) -> DataFrame:
     """
     frame = standardize_columns(frame)
     kinds = {name: kind for name, kind in frame.dtypes if name not in LINEAGE_COLUMNS}
-    typed = {name: F.expr(_rule_for(name, kind)) for name, kind in kinds.items()}
+    typed = {name: F.expr(_rule_for(name, kind, quoted(name))) for name, kind in kinds.items()}
     return frame.withColumns({**typed, "ingest_date": F.to_date("received_at")})
 
 
-def _rule_for(name: str, kind: str) -> str:
-    value = quoted(name)
+def _rule_for(name: str, kind: str, value: str) -> str:
     if kind in ("double", "float"):
         return finite(value)
     if kind != "string":
@@ -47,30 +41,12 @@ def _rule_for(name: str, kind: str) -> str:
     return clean_text(value)
 
 
-def clean_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Clean raw records, whose `fields` map column names to text.
-
-    Each name that the dataset knows becomes a typed column. The other fields stay in the map
-    `extra_fields`, so that drift never widens the table. Dates and numbers among them become
-    canonical text, and null ones are left out.
-    """
-    # Adding zero turns -0.0 into 0.0.
-    canonical = f"""
-        CASE
-            WHEN name RLIKE '{DATE_NAME_PATTERN}' THEN STRING({parse_date("text")})
-            WHEN name IN {NUMERIC_COLUMNS} THEN STRING({parse_number("text")} + 0D)
-            WHEN name RLIKE '{CATEGORY_NAME_PATTERN}' THEN lower({clean_text("text")})
-            ELSE {clean_text("text")}
-        END"""
-    known = tuple(dataset.known_names)
-    extra = f"map_filter(fields, (name, text) -> name NOT IN {known})"
-    extra = f"transform_values({extra}, (name, text) -> {canonical})"
-    spread = records.selectExpr(
-        "* EXCEPT (fields)",
-        *(f"try_element_at(fields, '{name}') AS {name}" for name in known),
-        f"map_filter({extra}, (name, text) -> text IS NOT NULL) AS extra_fields",
-    )
-    return spread.withColumns({name: F.expr(_rule_for(name, "string")) for name in known})
+def clean_fields(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Clean raw records, turning some keys of `fields` into typed columns of the given `names`."""
+    values = (F.try_element_at("fields", F.lit(key)).alias(name) for key, name in names.items())
+    spread = records.select(*records.drop("fields").columns, *values)
+    rules = (_rule_for(key, "string", quoted(name)) for key, name in names.items())
+    return spread.withColumns(dict(zip(names.values(), map(F.expr, rules))))
 
 
 def conform(

@@ -21,12 +21,27 @@ from wardlake.operators.schema import stack
 from wardlake.operators.summaries import describe
 from wardlake.plans.labs import MEASUREMENT, mark_outliers
 from wardlake.plans.patients import read_merged_patients
-from wardlake.plans.risk import read_cohort_rows
+from wardlake.plans.risk import cohort_rows, find_cohort, read_cohort_rows
 from wardlake.plans.rollups import high_risk_variants
-from wardlake.sources.records import latest_ingest_date, read_arrivals, read_cleaned, read_values
+from wardlake.session import for_each
+from wardlake.sources.records import (
+    Records,
+    latest_ingest_date,
+    read_arrivals,
+    read_cleaned,
+    read_values,
+)
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 
+ANALYTICS_TABLES = (
+    "patient_summary",
+    "lab_statistics",
+    "diagnosis_frequency",
+    "variant_hotspots",
+    "high_risk_patients",
+)
+
 TOP_CHAPTERS = 15
 TOP_GENES = 5
 
@@ -117,6 +132,26 @@ def publish_analytics(
     return lake.analytics(name).put(edition, str(day)).drop("ingest_date")
 
 
+def publish_all_analytics(
+    lake: Lake,
+    unified: DataFrame,
+    records: Records,
+    day: datetime.date | None,
+    as_of: datetime.date = DEFAULT_AS_OF,
+) -> None:
+    """Publish the `ANALYTICS_TABLES` from the unified table and stored records, side by side."""
+    tables = {
+        "patient_summary": lambda: summarize_patients(unified, as_of),
+        "lab_statistics": lambda: summarize_labs(records[LABS]),
+        "diagnosis_frequency": lambda: rank_chapters(records[DIAGNOSES]),
+        "variant_hotspots": lambda: find_hotspots(records[VARIANTS]),
+        "high_risk_patients": lambda: cohort_rows(
+            unified, find_cohort(records[LABS], records[VARIANTS])
+        ),
+    }
+    for_each(lake.spark, ANALYTICS_TABLES, lambda n: publish_analytics(lake, n, tables[n](), day))
+
+
 def latest_delivery(
     spark: SparkSession, data_dir: str, datasets: Iterable[Dataset]
 ) -> datetime.date | None:

@@ -36,13 +36,15 @@ def mark_orphans(
     return marked.selectExpr("* EXCEPT (is_known)", "NOT is_known AS is_orphan")
 
 
-def flag_labs(labs: DataFrame, known_ids: DataFrame) -> DataFrame:
+def flag_labs(
+    labs: DataFrame, known_ids: DataFrame, quartiles: DataFrame | None = None
+) -> DataFrame:
     """Every lab result with `is_extreme`, `is_duplicate_visit`, `is_orphan` and `is_anomaly`.
 
-    Reads `labs` three times.
+    Reads `labs` three times, or twice if its `quartiles_by_test` are given.
     """
     repeated = labs.groupBy(*VISIT).count().where("count > 1").select(*VISIT)
-    jobs = [lambda: extreme_thresholds(labs), lambda: sized(repeated)]
+    jobs = [lambda: extreme_thresholds(labs, quartiles), lambda: sized(repeated)]
     thresholds, repeated = concurrently(labs.sparkSession, jobs)
     marked = mark_extremes(labs.select(*FLAGGED_COLUMNS), thresholds)
     marked = flag_members(marked, repeated, "is_duplicate_visit", sample_from=labs)

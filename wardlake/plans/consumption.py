@@ -1,16 +1,17 @@
 """The consumption zone: cleaned records in the form that analysts query."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import LABS, NOTES, RECORD_DATASETS, Dataset
+from wardlake.datasets import LABS, LINEAGE_COLUMNS, NOTES, RECORD_DATASETS, Dataset
 from wardlake.functions.text import or_unknown, parse_flag
 from wardlake.operators.frequencies import ALL
 from wardlake.operators.repeats import count_copies
 from wardlake.operators.schema import stack
+from wardlake.plans.labs import mark_outliers, quartiles_by_test
 from wardlake.plans.note_service import with_standard_category
 from wardlake.plans.refinement import with_layout
 from wardlake.session import for_each
@@ -57,6 +58,32 @@ def publish_records(
     return for_each(lake.spark, counted, publish)
 
 
+def published_records(lake: Lake, dataset: Dataset) -> DataFrame:
+    """A dataset of the consumption zone in its standard columns, with their lineage."""
+    derived = ["standard_category"] if dataset is NOTES else []
+    return lake.consumption(dataset).read().select(*dataset.columns, *derived, *LINEAGE_COLUMNS)
+
+
+def publish_lab_quartiles(lake: Lake) -> None:
+    """Sort the published lab values once, for all the jobs that judge results by them."""
+    lake.lab_quartiles.replace(quartiles_by_test(published_records(lake, LABS)))
+
+
+def marked_records(lake: Lake, datasets: Iterable[Dataset]) -> Records:
+    """`published_records`, with lab results marked as outliers by the stored quartiles."""
+    records = {dataset: published_records(lake, dataset) for dataset in datasets}
+    return records | {LABS: mark_outliers(records[LABS], quartiles=lake.lab_quartiles.read())}
+
+
+def publish_delivered(lake: Lake, data_dir: str) -> Records:
+    """Clean and publish the record tables of a data folder, and return them as stored."""
+    values = {dataset: read_values(lake.spark, data_dir, dataset) for dataset in RECORD_DATASETS}
+    counted = {d: with_layout(count_copies(values[d]), d) for d in values}
+    stored = publish_records(lake, {d: grouped_for_writing(counted[d], d.layout) for d in counted})
+    log_publication(lake, {d: values[d].selectExpr("1L AS copies") for d in values}, stored)
+    return stored
+
+
 def log_publication(lake: Lake, sources: Records, stored: Records) -> None:
     """Log each dataset's delivered `rows_before`, and its published `repeats` and `rows_after`.
 
@@ -79,12 +106,7 @@ def publish_consumption_zone(
 
     The segment is the test for labs and the standard category for notes.
     """
-    lake = Lake.at(spark, lake_dir)
-    values = {dataset: read_values(spark, data_dir, dataset) for dataset in RECORD_DATASETS}
-    counted = {d: with_layout(count_copies(values[d]), d) for d in values}
-    stored = publish_records(lake, {d: grouped_for_writing(counted[d], d.layout) for d in counted})
-    log_publication(lake, {d: values[d].selectExpr("1L AS copies") for d in values}, stored)
-    rows = with_dataset_names(stored, "*")
+    rows = with_dataset_names(publish_delivered(Lake.at(spark, lake_dir), data_dir), "*")
     test = F.when(rows["dataset"] == LABS.name, or_unknown("test_name"))
     segments = rows.withColumns(
         {

@@ -26,21 +26,26 @@ def quartiles_by_test(labs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return exact_quantiles(named, "test_value", [*by, "test_name"], QUARTILES)
 
 
-def mark_outliers(labs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def mark_outliers(
+    labs: DataFrame, by: Sequence[str] = (), quartiles: DataFrame | None = None
+) -> DataFrame:
     """Add the `median`, `fence_low` and `fence_high` of each result's test, and `is_outlier`.
 
-    Reads `labs` twice: once for the quartiles, once to put them beside the rows. A window over the
-    test would need only one read, but would send all results of a test to one task.
+    Unless `quartiles_by_test` are given, this reads `labs` twice. A window over the test would need
+    only one read, but would send all results of a test to one task. Without groups, results that
+    are marked already stay as they are, so several jobs can share one set of quartiles.
     """
+    if "is_outlier" in labs.columns and not by:
+        return labs
     keys = [*by, "test_name"]
-    fences = with_fences(quartiles_by_test(labs, by))
+    fences = with_fences(quartiles_by_test(labs, by) if quartiles is None else quartiles)
     marked = attach(labs, fences.select(*keys, "median", "fence_low", "fence_high"), keys)
     return marked.withColumn("is_outlier", is_outside("test_value", "fence_low", "fence_high"))
 
 
-def extreme_thresholds(labs: DataFrame) -> DataFrame:
+def extreme_thresholds(labs: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """Per test, the `threshold_low` and `threshold_high` beyond which a value is extreme."""
-    limits = with_thresholds(quartiles_by_test(labs))
+    limits = with_thresholds(quartiles_by_test(labs) if quartiles is None else quartiles)
     return limits.select("test_name", "threshold_low", "threshold_high")
 
 

@@ -1,6 +1,6 @@
 """Validation: whether records find their patients, and the report of all quality signals."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +9,46 @@ from wardlake.datasets import ALL_DATASETS, LINKED_DATASETS
 from wardlake.operators.joins import without_members
 from wardlake.operators.repeats import FINGERPRINT, drop_repeats
 from wardlake.operators.schema import stack
+from wardlake.plans.analytics import publish_all_analytics
 from wardlake.plans.anomalies import mark_orphans
+from wardlake.plans.consumption import marked_records, publish_delivered, publish_lab_quartiles
 from wardlake.plans.ingestion import find_schema_drift, schema_mismatches
 from wardlake.plans.patients import patient_ids, read_merged_patients
 from wardlake.plans.profiles import NULL_PROFILE, read_profile
 from wardlake.plans.refinement import (
-    COUNTERS,
     count_cleaning,
+    counters_in,
     store_cleaning_metrics,
     total_cleaning,
 )
 from wardlake.plans.reports import report_header
+from wardlake.plans.unified import publish_unified
+from wardlake.plans.zone_profile import profile_zone, published_tables
 from wardlake.session import concurrently
-from wardlake.sources.records import Records, read_values, with_dataset_names
+from wardlake.sources.records import (
+    Records,
+    latest_ingest_date,
+    read_arrivals,
+    read_values,
+    with_dataset_names,
+)
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 
+_DELIVERY_COUNTERS = (
+    "nulls_handled",
+    "added_cells_filled",
+    "duplicates_removed",
+    "encoding_fixed",
+    "schema_mismatches_fixed",
+)
+
 
-def find_orphan_ids(records: Records, patients: DataFrame) -> DataFrame:
-    """Each `dataset`, `source_file` and `patient_id` in it that none of `patients` has, once."""
-    named = with_dataset_names(records, "source_file", "patient_id").where("patient_id IS NOT NULL")
+def find_orphan_ids(
+    records: Records, patients: DataFrame, file: Sequence[str] = ("source_file",)
+) -> DataFrame:
+    """Each `dataset`, file and `patient_id` in it that none of `patients` has, once."""
+    named = with_dataset_names(records, *file, "patient_id").where("patient_id IS NOT NULL")
     return materialize(without_members(named, patient_ids(patients)).distinct())
 
 
@@ -41,8 +61,8 @@ def publish_quality_report(lake: Lake, profile: DataFrame, orphans: DataFrame) -
     """Write the quality report from `profile_files`, `find_orphan_ids` and the lake's stored logs.
 
     The report is one JSON Lines table, as most sections grow with the number of files. Each line
-    has `generated`, a `section`, and its entry under that section's name. A section whose log is
-    absent has no lines.
+    has `generated`, a `section`, and its entry under that section's name. A section whose log or
+    tables are absent has no lines.
     """
     sections = {
         "null_profile": profile.select(*NULL_PROFILE),
@@ -54,6 +74,11 @@ def publish_quality_report(lake: Lake, profile: DataFrame, orphans: DataFrame) -
     if lake.log("cleaning").exists():
         sections["cleaning"] = lake.log("cleaning").read().drop("processed_at")
         sections["source_files"] = _rate_files(lake.log("cleaning_files").read(), orphans)
+    if lake.log("cleaning").exists() and "file_id" in orphans.columns:
+        judged = orphans.limit(0) if lake.merged_patients.read().isEmpty() else orphans
+        sections["deliveries"] = _rate_deliveries(lake.log("cleaning_files").read(), judged)
+    if all(table.exists() for table in published_tables(lake).values()):
+        sections["table_profiles"] = profile_zone(lake)
     generated = report_header(profile).first()["generated"]
     return lake.report("data_quality").replace(_as_lines(sections, generated))
 
@@ -68,12 +93,25 @@ def _rate_files(counters: DataFrame, orphans: DataFrame) -> DataFrame:
         stack([counters, orphans])
         .groupBy("dataset", "source_file")
         .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in COUNTERS),
+            *(F.expr(f"sum({name}) AS {name}") for name in counters_in(counters)),
             F.expr("count(patient_id) AS orphan_records_found"),
         )
     )
 
 
+def _rate_deliveries(counters: DataFrame, orphans: DataFrame) -> DataFrame:
+    """The counters of each ingested file and each dataset, in which an orphan id counts once."""
+    return (
+        stack([counters, orphans])
+        .groupingSets([["dataset", "file_id"], ["dataset"]], "dataset", "file_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in _DELIVERY_COUNTERS),
+            F.expr("count(DISTINCT patient_id) AS orphan_records_found"),
+        )
+        .selectExpr("nvl2(file_id, 'file', 'dataset') AS level", "*")
+    )
+
+
 def _as_lines(sections: Mapping[str, DataFrame], generated: str | None) -> DataFrame:
     stamp = F.lit(generated).cast("string").alias("generated")
     return stack(
@@ -147,4 +185,26 @@ def quality_overview(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return Lake.at(spark, lake_dir).chart("quality_overview").replace(totals)
 
 
-JOBS = (orphan_ids_by_dataset, data_quality_report, quality_overview)
+def profile_consumption_zone(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Publish the records, the unified table and the analytics, and profile them as stored.
+
+    The profile replaces the section `table_profiles` of the quality report.
+    """
+    lake, arrivals = Lake.at(spark, lake_dir), read_arrivals(spark, data_dir, ALL_DATASETS)
+    patients = lake.merged_patients.replace(read_merged_patients(spark, data_dir))
+    publish_delivered(lake, data_dir)
+    publish_lab_quartiles(lake)
+    records = marked_records(lake, LINKED_DATASETS)
+    unified = publish_unified(lake, patients, records)
+    publish_all_analytics(lake, unified, records, latest_ingest_date(arrivals))
+
+    report, generated = lake.report("data_quality"), report_header(arrivals).first()["generated"]
+    lines = [_as_lines({"table_profiles": profile_zone(lake)}, generated)]
+    if report.exists():
+        lines.append(report.read().where("section != 'table_profiles'"))
+    return report_section(report.replace(stack(lines)), "table_profiles")
+
+
+JOBS = (orphan_ids_by_dataset, data_quality_report, quality_overview, profile_consumption_zone)

@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import ALL_DATASETS
 from wardlake.operators.schema import stack
+from wardlake.plans import analytics
+from wardlake.plans.quality import report_section
 from wardlake.plans.stages import Run
 from wardlake.sources.landing import replay_archive
 from wardlake.storage.lake import ZONES, Lake, RunStopped
 
-ANALYTICS_TABLES = (
-    "patient_summary",
-    "lab_statistics",
-    "diagnosis_frequency",
-    "variant_hotspots",
-    "high_risk_patients",
-    "anomaly_detection",
-)
+ANALYTICS_TABLES = (*analytics.ANALYTICS_TABLES, "anomaly_detection")
 
 
 def count_stored_rows(lake: Lake) -> DataFrame:
@@ -86,4 +81,13 @@ def zone_manifests(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     return total_manifests(run.lake)
 
 
-JOBS = (end_to_end_run, resume_stopped_run, zone_manifests)
+def landing_quality_report(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Run up to validation, and return what was mended or found in each file and each dataset."""
+    run = Run(Lake.at(spark, lake_dir), replay_archive(spark, data_dir))
+    run.execute(last="validation")
+    return report_section(run.lake.report("data_quality").read(), "deliveries")
+
+
+JOBS = (end_to_end_run, resume_stopped_run, zone_manifests, landing_quality_report)

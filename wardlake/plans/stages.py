@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from wardlake.datasets import (
     ALL_DATASETS,
-    DIAGNOSES,
     LABS,
+    LINEAGE_COLUMNS,
     LINKED_DATASETS,
     PATIENTS,
     RECORD_DATASETS,
@@ -20,18 +20,22 @@ from wardlake.datasets import (
     Dataset,
 )
 from wardlake.functions.dates import DEFAULT_AS_OF
-from wardlake.operators.imputation import observed
 from wardlake.operators.joins import without_members
 from wardlake.plans import analytics, charts, quality, reports
 from wardlake.plans.anomalies import CHECKED_FOR_ORPHANS_ONLY, find_anomalies, flag_labs
-from wardlake.plans.consumption import log_publication, publish_records
+from wardlake.plans.consumption import (
+    log_publication,
+    marked_records,
+    publish_lab_quartiles,
+    publish_records,
+    published_records,
+)
 from wardlake.plans.ingestion import INGESTED, batch_id, ingest_folder
 from wardlake.plans.manifests import write_zone_manifest
 from wardlake.plans.patients import merge_registrations, patient_ids
 from wardlake.plans.profiles import profile_files
-from wardlake.plans.raw_cleaning import clean_raw_zone
+from wardlake.plans.raw_cleaning import clean_raw_zone, standard_rows
 from wardlake.plans.refinement import store_cleaning_metrics
-from wardlake.plans.risk import cohort_rows, find_cohort
 from wardlake.plans.unified import publish_unified
 from wardlake.session import concurrently, for_each
 from wardlake.sources.records import ingest_dates, latest_ingest_date, with_dataset_names
@@ -109,9 +113,10 @@ class Run:
 
     def transformation(self) -> None:
         """The consumption zone and the unified patient table, from observed values only."""
-        lake, refined = self.lake, {d: self._observed(d) for d in RECORD_DATASETS}
+        lake, refined = self.lake, {d: self._with_all_columns(d) for d in RECORD_DATASETS}
         stored = publish_records(lake, refined, self._days_to_redo("transformation"))
-        linked = {dataset: stored[dataset] for dataset in LINKED_DATASETS}
+        publish_lab_quartiles(lake)
+        linked = marked_records(lake, LINKED_DATASETS)
         concurrently(
             lake.spark,
             [
@@ -124,29 +129,16 @@ class Run:
     def analytics(self) -> None:
         """The five analytics tables and the dataset reports."""
         lake, as_of = self.lake, self.as_of
-        records, unified = self._published(RECORD_DATASETS), lake.unified.read()
+        records, unified = marked_records(lake, RECORD_DATASETS), lake.unified.read()
         registrations, arrivals = self._observed(PATIENTS), self._arrivals()
         day = latest_ingest_date(arrivals)
-        tables = {
-            "patient_summary": lambda: analytics.summarize_patients(unified, as_of),
-            "lab_statistics": lambda: analytics.summarize_labs(records[LABS]),
-            "diagnosis_frequency": lambda: analytics.rank_chapters(records[DIAGNOSES]),
-            "variant_hotspots": lambda: analytics.find_hotspots(records[VARIANTS]),
-            "high_risk_patients": lambda: cohort_rows(
-                unified, find_cohort(records[LABS], records[VARIANTS])
-            ),
-        }
-
-        def publish_table(name: str) -> None:
-            analytics.publish_analytics(lake, name, tables[name](), day)
-
-        by_file = RECORD_DATASETS if self.file_reports else ()
+        by_file = self._published(RECORD_DATASETS if self.file_reports else ())
         concurrently(
             lake.spark,
             [
-                *(partial(reports.publish_file_reports, lake, d, records[d]) for d in by_file),
+                partial(analytics.publish_all_analytics, lake, unified, records, day, as_of),
+                *(partial(reports.publish_file_reports, lake, d, by_file[d]) for d in by_file),
                 *(partial(reports.publish_dataset_report, lake, d, records[d]) for d in records),
-                *(partial(publish_table, name) for name in tables),
                 partial(reports.publish_patient_report, lake, registrations, as_of),
                 partial(reports.publish_unified_report, lake, unified, arrivals, as_of),
             ],
@@ -156,9 +148,10 @@ class Run:
         """The data quality report."""
         lake, counted = self.lake, {dataset: self._observed(dataset) for dataset in ALL_DATASETS}
         linked = {dataset: counted[dataset] for dataset in LINKED_DATASETS}
+        patients, file = lake.merged_patients.read(), ("source_file", "file_id")
         jobs = [
             lambda: materialize(profile_files(counted)),
-            lambda: quality.find_orphan_ids(linked, lake.merged_patients.read()),
+            lambda: quality.find_orphan_ids(linked, patients, file),
         ]
         quality.publish_quality_report(lake, *concurrently(lake.spark, jobs))
 
@@ -166,7 +159,8 @@ class Run:
         """The anomaly table."""
         patients = self.lake.unified.read()
         known_ids = sized(patient_ids(patients))
-        labs = flag_labs(self.lake.consumption(LABS).read(), known_ids)
+        quartiles = self.lake.lab_quartiles.read()
+        labs = flag_labs(published_records(self.lake, LABS), known_ids, quartiles)
         others = with_dataset_names(self._published(CHECKED_FOR_ORPHANS_ONLY), "patient_id")
         found = find_anomalies(patients, labs, without_members(others, known_ids), self.as_of)
         day = latest_ingest_date(self._arrivals())
@@ -179,8 +173,8 @@ class Run:
         sections = ("cleaning", "orphan_records", "schema_mismatches")
         tables = {
             "age_histogram": lambda: charts.age_bins(unified, self.as_of),
-            "lab_histograms": lambda: charts.lab_bins(lake.consumption(LABS).read()),
-            "variant_scatter": lambda: charts.variant_points(lake.consumption(VARIANTS).read()),
+            "lab_histograms": lambda: charts.lab_bins(published_records(lake, LABS)),
+            "variant_scatter": lambda: charts.variant_points(published_records(lake, VARIANTS)),
             "bar_series": lambda: charts.bar_series(
                 unified,
                 lake.analytics("diagnosis_frequency").read_batch(),
@@ -203,11 +197,15 @@ class Run:
             return None
         return ingest_dates(self._arrivals().where(f"batch_id > '{batch_id(covered)}'"))
 
+    def _with_all_columns(self, dataset: Dataset) -> DataFrame:
+        return standard_rows(self.lake.refined(dataset).read(), dataset)
+
     def _observed(self, dataset: Dataset) -> DataFrame:
-        return observed(self.lake.refined(dataset).read(), dataset)
+        rows = self._with_all_columns(dataset)
+        return rows.select(*dataset.columns, *LINEAGE_COLUMNS, "file_id", "copies")
 
     def _published(self, datasets: Iterable[Dataset]) -> dict[Dataset, DataFrame]:
-        return {dataset: self.lake.consumption(dataset).read() for dataset in datasets}
+        return {dataset: published_records(self.lake, dataset) for dataset in datasets}
 
     def _arrivals(self) -> DataFrame:
         ingested = self.lake.ledger.read().where(INGESTED)
