@@ -43,6 +43,13 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, vocabulary):
         assert found[doc_id]["decoded"] == (text or "").encode()
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_by_the_next_text(spark, vocabulary):
+    texts = ["a   ", "b\n\n", "c"]
+    docs = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    expected = map(tiktoken_encoder(tokenizer_file(BYTE_RANKS)), texts)
+    assert tuples_of(byte_bpe.encode(docs, vocabulary).drop("text")) == list(enumerate(expected))
+
+
 def test_pieces_are_scored_by_negative_rank(vocabulary):
     model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.sentencepiece_model())
     assert [model.get_score(rank) for rank in (0, 300, 50_255)] == [0, -300, -50_255]

@@ -47,6 +47,8 @@ class SegmentEncoder:
             is_cut[spaces] = _STARTS_VISIBLE[texts.data[spaces + 1]]
             before_marks = np.flatnonzero(_ENDS_WORD.take(texts.data[1:]))
             is_cut[before_marks + 1] = _IS_LETTER[texts.data[before_marks]]
+        # What follows a text's last byte is another text, and so says nothing about it.
+        is_cut[texts.bounds - 1] = False
         is_cut[texts.bounds] = True
         return np.flatnonzero(is_cut)
 
