@@ -37,7 +37,11 @@ def test_publishing_loses_no_row(spark, lake, awkward_dir):
 
 def test_published_notes_take_a_configured_models_category(spark, lake, tmp_path, monkeypatch):
     # These replies of a model are made up for the test. It has none for the second title.
-    monkeypatch.setattr(ChatLabeller, "from_settings", lambda _: {"daily": "Procedure"}.get)
+    def labeller(title):
+        return {"daily": "Procedure"}.get(title)
+
+    labeller.model = "small"
+    monkeypatch.setattr(ChatLabeller, "from_settings", lambda _: labeller)
     titles = [{"note_category": "Daily"}, {"note_category": "Intake"}]
     deliver(tmp_path, "clinical_notes", "2025-02-02", titles)
     stored = consumption.publish_records(lake, {NOTES: read_counted(spark, tmp_path, NOTES)})

@@ -35,42 +35,39 @@ def rows_where(condition: Column) -> Tally:
 def tally(frame: DataFrame, metrics: Mapping[str, Tally], by: Sequence[str] = ()) -> DataFrame:
     """Count all `metrics` in one pass, as rows of `metric`, `category` and `value` per group."""
     keys = [*by, "metric", "category"]
-    counts = (
+    cells = (
         frame.select(*by, *(metric.category for metric in metrics.values()))
         .toDF(*by, *metrics)
         .unpivot(list(by), None, "metric", "category")
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS value"))
+        .withColumn("value", F.expr("1L"))
     )
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.expr("sum(value) AS value"))
+
+    if always := [(name, shown) for name, metric in metrics.items() for shown in metric.always]:
+        cells = materialize(summed(cells)) if by else cells
+        groups = cells.select(*by).distinct() if by else frame.sparkSession.range(0, 1, 1, 1)
+        labels = F.stack(F.lit(len(always)), *(F.lit(text) for pair in always for text in pair))
+        zeros = groups.select(*by, labels.alias("metric", "category"), F.expr("0L AS value"))
+        cells = stack([cells, zeros])
     limits = {name: metric.top for name, metric in metrics.items() if metric.top}
-    always = [(name, category) for name, metric in metrics.items() for category in metric.always]
-    if limits or (always and by):
-        counts = materialize(counts)
-    shown = _keep_top(counts.where("category IS NOT NULL"), limits, by)
-    if not always:
-        return shown
-    groups = counts.select(*by).distinct() if by else frame.sparkSession.range(0, 1, 1, 1)
-    labels = F.stack(F.lit(len(always)), *(F.lit(text) for pair in always for text in pair))
-    zeros = groups.select(*by, labels.alias("metric", "category"), F.expr("0L AS value"))
-    return stack([shown, zeros]).groupBy(*keys).agg(F.expr("sum(value) AS value"))
+    return _keep_top(summed(cells).where("category IS NOT NULL"), limits, by)
 
 
 def _keep_top(counts: DataFrame, limits: Mapping[str, int], by: Sequence[str]) -> DataFrame:
     """Cut the metrics that have a limit down to their most frequent categories.
 
-    A constant bound on the rank lets Spark cut each task's share before the shuffle as well.
+    A constant bound on the rank lets Spark cut each task's share before the shuffle as well. In the
+    other metrics every category is ranked on its own, and so comes first.
     """
     if not limits:
         return counts
-    order = Window.partitionBy(*by, "metric").orderBy(F.desc("value"), "category")
-    parts = [counts.where(~counts["metric"].isin(*limits))]
-    for size in sorted(set(limits.values())):
-        names = [name for name, limit in limits.items() if limit == size]
-        ranked = counts.where(counts["metric"].isin(names)).withColumn(
-            "place", F.row_number().over(order)
-        )
-        parts.append(ranked.where(f"place <= {size}").drop("place"))
-    return stack(parts)
+    limit = F.coalesce(*(F.when(F.col("metric") == name, size) for name, size in limits.items()))
+    rivals = Window.partitionBy(*by, "metric", F.when(limit.isNull(), F.col("category")))
+    place = F.row_number().over(rivals.orderBy(F.desc("value"), "category"))
+    ranked = counts.withColumn("place", place).where(f"place <= {max(limits.values())}")
+    return ranked.where(F.col("place") <= F.coalesce(limit, F.lit(1))).drop("place")
 
 
 def most_frequent(

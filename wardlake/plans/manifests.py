@@ -24,10 +24,9 @@ def write_zone_manifest(lake: Lake, zone: str) -> DataFrame:
     root, manifest = f"{lake.root}/{zone}", lake.manifest(zone)
     files, entries = _published_files(lake, zone), []
     if manifest.exists():
-        files = materialize(files)
         listed = manifest.read().withColumn("path", F.concat(F.lit(f"{root}/"), "path"))
         entries.append(listed.join(files, "path", "left_semi").drop("zone", "table"))
-        files = files.join(listed, "path", "left_anti")
+        files = materialize(files.join(listed, "path", "left_anti"))
     entries.append(describe_files(files, root, verify=False).drop("file_name"))
     return manifest.replace(
         _relative_to(root, stack(entries)).selectExpr(

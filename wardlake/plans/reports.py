@@ -57,16 +57,17 @@ def as_documents(
 def publish_report(
     lake: Lake, name: str, header: DataFrame, entries: DataFrame, decimals: int = 0
 ) -> DataFrame:
-    """Store a report as a JSON document, and return its entries unrounded."""
-    entries = materialize(entries.select("metric", "category", "value"))
+    """Store a report as a JSON document, and hand its entries back unrounded."""
     lake.report(name).replace(as_documents(name, header, entries, decimals=decimals))
-    return entries
+    return entries.select("metric", "category", "value")
 
 
-def publish_dataset_report(lake: Lake, dataset: Dataset, rows: DataFrame) -> DataFrame:
-    """Report on all rows of a record dataset."""
+def publish_dataset_report(
+    lake: Lake, dataset: Dataset, rows: DataFrame, entries: DataFrame | None = None
+) -> DataFrame:
+    """Report on all rows of a record dataset, from its stored `entries` if there are any."""
     report = REPORTS[dataset]
-    entries = report.metrics(rows, ())
+    entries = report.metrics(rows, ()) if entries is None else entries
     return publish_report(lake, dataset.name, report_header(rows), entries, report.decimals)
 
 
@@ -74,7 +75,7 @@ def publish_patient_report(
     lake: Lake, registrations: DataFrame, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Report on the registrations before merging."""
-    entries = registration_metrics(registrations, as_of)
+    entries = materialize(registration_metrics(registrations, as_of))
     return publish_report(lake, PATIENTS.name, report_header(registrations), entries)
 
 
@@ -84,7 +85,7 @@ def publish_unified_report(
     """Report on the unified patient table, dated by the `arrivals` that it was built from."""
     rows = stack([unified.select("high_risk_patient"), arrivals.select("received_at")])
     header = rows.agg(F.expr("count(high_risk_patient) AS row_count"), _generated())
-    return publish_report(lake, "unified", header, unified_metrics(unified, as_of))
+    return publish_report(lake, "unified", header, materialize(unified_metrics(unified, as_of)))
 
 
 def publish_file_reports(lake: Lake, dataset: Dataset, rows: DataFrame) -> DataFrame:
@@ -109,7 +110,9 @@ def _report_input(spark: SparkSession, data_dir: str, dataset: Dataset, *by: str
 
 
 def _report_on(lake: Lake, data_dir: str, dataset: Dataset) -> DataFrame:
-    return publish_dataset_report(lake, dataset, _report_input(lake.spark, data_dir, dataset))
+    rows = _report_input(lake.spark, data_dir, dataset)
+    entries = materialize(REPORTS[dataset].metrics(rows, ()))
+    return publish_dataset_report(lake, dataset, rows, entries)
 
 
 def report_labs(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlake.sources.listing import open_store, spread_files
-from wardlake.storage.scratch import materialize
 
 _CHUNK_BYTES = 8 * 1024 * 1024
 _DETAILS_TYPE = pa.struct(
@@ -57,7 +56,7 @@ def describe_files(files: DataFrame, root: str, verify: bool) -> DataFrame:
         return {"sha256": digest.hexdigest(), **footer}
 
     return (
-        spread_files(materialize(files))
+        spread_files(files)
         .withColumn("details", from_each_file(root, describe, _DETAILS_TYPE, "file_name"))
         .select(*files.columns, "details.*")
     )
