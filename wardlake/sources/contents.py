@@ -24,6 +24,7 @@ MALFORMED = (
     zlib.error,
     zipfile.BadZipFile,
     ParseError,
+    pa.ArrowTypeError,
 )
 
 _COLUMN = {"key": pa.string(), "original_name": pa.string(), "non_null_count": pa.int64()}

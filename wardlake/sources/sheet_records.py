@@ -21,6 +21,7 @@ from wardlake.sources.contents import Block
 # The numbers of the built-in cell formats that show a date or a time.
 _DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
+_MAX_ROWS = 1 << 20
 _LITERAL_IN_FORMAT = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
@@ -29,6 +30,8 @@ def read_sheet(file: BinaryIO) -> Block:
     """The records of a workbook. Record n is row n + 1 of the sheet."""
     with ZipFile(file) as archive:
         rows = dict(_Workbook(archive).rows())
+    if max(rows, default=0) > _MAX_ROWS:
+        raise ValueError("a row lies beyond the end of any sheet")
     header = rows.pop(1, {})
     records = [rows.get(number, {}) for number in range(2, max(rows, default=1) + 1)]
     cells = [[record.get(column) for record in records] for column in header]
