@@ -8,7 +8,6 @@ import pyarrow as pa
 
 from wardlake.llm.chunks import Texts
 
-_CACHED_SEGMENTS = 400_000
 _LONGEST_CACHED = 48
 
 # The first bytes of UTF-8 characters that are certainly not white space.
@@ -18,17 +17,21 @@ _ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 class SegmentEncoder:
-    """Encodes texts as the concatenated ids of their segments, which it remembers.
+    """Encodes texts as the concatenated ids of their segments, remembering up to `capacity`.
 
-    Texts are cut at the space before a word and at the punctuation after one. That changes nothing
-    for a tokenizer that never joins across those places. For any other, turn `by_word` off.
+    Texts are cut at the space or line feed before a word, and at the punctuation after one. That
+    changes nothing for a tokenizer that never joins across there. For others, turn `by_word` off.
     """
 
     def __init__(
-        self, encode: Callable[[list[str]], Iterable[Sequence[int]]], by_word: bool = True
+        self,
+        encode: Callable[[list[str]], Iterable[Sequence[int]]],
+        by_word: bool = True,
+        capacity: int = 400_000,
     ):
         self._encode = encode
         self._by_word = by_word
+        self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +46,7 @@ class SegmentEncoder:
     def _cuts(self, texts: Texts) -> np.ndarray:
         is_cut = np.zeros(len(texts.data) + 1, bool)
         if self._by_word:
-            spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
+            spaces = np.flatnonzero((texts.data[:-1] == ord(" ")) | (texts.data[:-1] == ord("\n")))
             is_cut[spaces] = _STARTS_VISIBLE[texts.data[spaces + 1]]
             before_marks = np.flatnonzero(_ENDS_WORD.take(texts.data[1:]))
             is_cut[before_marks + 1] = _IS_LETTER[texts.data[before_marks]]
@@ -55,7 +58,7 @@ class SegmentEncoder:
     def _ids(self, segments: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, segments))
         missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _CACHED_SEGMENTS:
+        if len(self._known) + len(missing) > self._capacity:
             self._known.clear()
         encoded = self._encode([segments[index].decode(errors="replace") for index in missing])
         for index, ids in zip(missing, encoded, strict=True):
@@ -69,7 +72,7 @@ def joinable(segments: Iterable[str], most: int) -> Iterator[list[str]]:
     """Runs of segments that can be written one after another without changing their tokens."""
     run: list[str] = []
     for segment in segments:
-        begins_word = segment[:1] == " " and segment[1:2].strip()
+        begins_word = segment[:1] in " \n" and segment[1:2].strip()
         if run and (len(run) == most or not begins_word):
             yield run
             run = []

@@ -5,9 +5,11 @@ attempt of a task writes a file of its own, and only the attempts that Spark com
 manifest. So a lost executor can leave a stray file behind, but never one that is read.
 """
 
+import math
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,27 +19,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardlake.llm.chunks import Texts, bounds_of, row_slices
+from wardlake.llm.chunks import Texts, row_slices
 from wardlake.llm.columns import text_bytes
 from wardlake.llm.packed_shard import ShardReader, ShardWriter, id_width
 from wardlake.llm.segments import SegmentEncoder, joinable
 from wardlake.sources.listing import open_store
 from wardlake.storage import filesystem
 
+# The larger a shard, the more of its words its task has already encoded.
+SHARD_TEXT_BYTES = 72 << 20
+
 _SHARD_COLUMNS = "shard int, file string, first_doc_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENT_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _IDS_PER_READ = 1 << 20
 _SEGMENTS_PER_CALL = 200
+_SEGMENTS_REMEMBERED = 1_000_000
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = True
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    by_word: bool = True,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
 ) -> None:
     """Store the ids of every text, followed by `end_id`, in a new folder in ascending doc_id order.
 
-    There is one shard per shuffle partition. A null or empty text is just the end id. Rows that
-    share a doc_id are all written, ordered by text; rows without one have no place in the order
-    and are left out, as are other columns. For `by_word`, see `SegmentEncoder`.
+    A shard holds about `shard_text_bytes` of text, or less if cores would stay idle. A null or
+    empty text is just the end id. Rows that share a doc_id are all written, ordered by text; rows
+    without one are left out, as are other columns. For `by_word`, see `SegmentEncoder`.
     """
     spark = docs.sparkSession
     folder = filesystem.qualified(spark, folder)
@@ -74,9 +85,11 @@ def write_token_files(
         )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text")).dropna()
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = max(spark.sparkContext.defaultParallelism, math.ceil(size / shard_text_bytes))
+    ordered = texts.repartitionByRange(count, "doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(write_shard, _SHARD_COLUMNS)
-    # The running total is over one row per shuffle partition.
+    # The running total is over one row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.withColumn("start", start).write.parquet(f"{folder}/manifest")
 
@@ -112,10 +125,10 @@ def _encoder(definition: str, by_word: bool) -> SegmentEncoder:
         for together in joinable(segments, _SEGMENTS_PER_CALL if by_word else 1):
             found = tokenizer.encode("".join(together), add_special_tokens=False)
             ids, ends = found.ids, [end for _, end in found.offsets]
-            cuts = np.searchsorted(ends, bounds_of(list(map(len, together)))[1:-1], "right")
-            yield from (ids[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(ids)]))
+            cuts = [bisect_right(ends, end) for end in accumulate(map(len, together[:-1]))]
+            yield from (ids[start:stop] for start, stop in pairwise([0, *cuts, len(ids)]))
 
-    return SegmentEncoder(encode, by_word)
+    return SegmentEncoder(encode, by_word, _SEGMENTS_REMEMBERED)
 
 
 def _documents(shard: ShardReader, shard_start: int) -> Iterator[pa.RecordBatch]:
