@@ -127,7 +127,7 @@ class Buckets:
             "content": [compress(content[places[first] : places[stop]]) for first, stop in cuts],
         }
         columns = {name: pa.array(values, pa.binary()) for name, values in blocks.items()}
-        return pa.record_batch({"bucket": buckets[firsts], **columns})
+        return pa.record_batch({"bucket": buckets[firsts].astype(np.int32), **columns})
 
     def _stretches(self, texts: Texts) -> np.ndarray:
         """Rows of: text number, first window, number of windows, bytes before the anchor."""

@@ -33,6 +33,7 @@ BUCKET_BYTES = 4 << 20
 # Bounds the broadcast splitters at about 160 MB. Beyond 8 TB of text, buckets grow instead.
 MAX_BUCKETS = 1 << 21
 
+_BUCKETS_PER_TASK = 2
 _SAMPLES_PER_BUCKET = 64
 _SAMPLES_PER_TASK = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -61,7 +62,8 @@ def remove_repeated_passages(
         return Buckets(length, splitters.value).search(blocks)
 
     repeats = (
-        texts.mapInArrow(deal, "bucket bigint, numbers binary, content binary")
+        texts.mapInArrow(deal, "bucket int, numbers binary, content binary")
+        .repartitionById(math.ceil((len(splitters.value) + 1) / _BUCKETS_PER_TASK), "bucket")
         .groupBy("bucket")
         .applyInArrow(search, "doc_id bigint, start bigint, content binary")
         .selectExpr("doc_id", "start", "start + length(content) AS end", "crc32(content) AS crc")
