@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, supplied_texts
-from tests.support import rows_of, settings, supplied_tables
+from tests.support import rows_of, supplied_tables
 from wardlake.llm.packed_shard import ShardReader, ShardWriter, id_width, pack, unpack
 from wardlake.llm.queries import WORD_TOKENIZER, packed_token_report, tokenizer_file
-from wardlake.llm.token_files import read_token_files, write_token_files
+from wardlake.llm.token_files import read_document, read_token_files, write_token_files
 
 
 def expected_documents(texts, name=WORD_TOKENIZER):
@@ -66,10 +66,13 @@ def test_any_range_of_a_shard_can_be_read():
 def test_shards_hold_what_the_tokenizer_makes_of_whole_texts(spark, tmp_path, name):
     texts = [*ODD_TEXTS, *(prose(seed, 50) for seed in range(60)), prose(99, 50_000)]
     ids = random.Random(0).sample(range(-50, 1 << 40), len(texts) - 2) + [7, 7]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        stored = round_trip(documents(spark, texts, ids), tmp_path / "tokens", name)
+    stored = round_trip(documents(spark, texts, ids), tmp_path / "tokens", name)
     assert stored == list(expected_documents(zip(ids, texts), name))
     assert len(list((tmp_path / "tokens").glob("*.bin"))) > 1
+    for row in stored[::25]:
+        assert read_document(spark, str(tmp_path / "tokens"), row["doc_id"]).tobytes() == row["ids"]
+    with pytest.raises(KeyError):
+        read_document(spark, str(tmp_path / "tokens"), 8)
 
 
 def test_files_of_failed_attempts_and_rows_without_an_id_are_not_read(spark, tmp_path):

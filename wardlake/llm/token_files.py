@@ -111,6 +111,24 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.repartition(max(1, manifest.count())).mapInArrow(read_shards, _DOCUMENT_COLUMNS)
 
 
+def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray:
+    """The ids of one document, the first if several share the doc_id, without reading any others.
+
+    Raises:
+        KeyError: If the folder holds no such document.
+    """
+    folder = filesystem.qualified(spark, folder)
+    shards = spark.read.parquet(f"{folder}/manifest").where(F.col("first_doc_id") <= doc_id)
+    if name := shards.agg(F.max_by("file", "shard")).first()[0]:
+        store, path = open_store(folder)
+        with store.open_input_file(f"{path}/{name}") as file:
+            shard = ShardReader(file)
+            row = np.searchsorted(shard.doc_ids, doc_id)
+            if doc_id in shard.doc_ids[row : row + 1]:
+                return shard.read(*shard.bounds[row : row + 2])
+    raise KeyError(doc_id)
+
+
 def _created(folder: str) -> tuple[FileSystem, str]:
     store, path = open_store(folder)
     store.create_dir(path)
