@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, runs_python, supplied, supplied_texts
 from tests.support import supplied_tables
-from wardlake.llm.quality_rules import LanguageReference, apply_quality_rules, fit_references
+from wardlake.llm.quality_rules import LanguageReference, apply_quality_rules, judge_corpus
 from wardlake.llm.queries import quality_rules_report
 
 
@@ -60,12 +60,18 @@ def test_distances_are_taken_to_the_nearest_language_and_spare_short_texts(spark
 
 
 def test_references_count_all_documents_of_a_language_even_a_nameless_one(spark):
-    docs = documents(spark, ["a a b c " * 5] * 5 + ["d " * 25, None])
-    (reference,) = fit_references(docs.withColumn("lang", F.lit(None)), common_words=2)
+    docs = documents(spark, ["a a b c " * 15] * 5 + ["d " * 25, "| " * 50, None])
+    _, (reference,) = judge_corpus(docs.withColumn("lang", F.lit(None)), common_words=2)
     assert (reference.language, reference.word_shares) == (None, {"a": 0.4, "b": 0.2})
     assert reference.class_shares == [0.5, 0.5, 0, 0, 0]
 
 
+def test_documents_of_a_language_without_a_reference_are_judged_too(spark):
+    docs = documents(spark, ["a a b c " * 15] * 3).selectExpr("*", "STRING(doc_id = 0) AS lang")
+    judged, _ = judge_corpus(docs, min_docs=1, max_languages=1)
+    assert [row["nearest_language"] for row in by_id(judged).values()] == ["false"] * 3
+
+
 def test_report_agrees_with_labels_that_it_never_saw(spark):
     rows = by_id(quality_rules_report(spark, supplied_tables("sf0.01")))
     for doc_id, text in supplied_texts().items():

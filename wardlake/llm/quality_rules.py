@@ -6,22 +6,27 @@ by chance, so a limit widens for short texts and does not apply to the shortest.
 """
 
 import math
-from collections.abc import Sequence
+import string
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.columns import WHITE_SPACE, let, total, whole_text, with_fields
+from wardlake.storage.scratch import materialize
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 SYMBOLS = "#*$%&|<>"
 
-# The character classes: white space, these letters, each of the marked classes, and all the rest.
-_PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}.,;:?'\"()\p{Pd}\p{Pi}\p{Pf}、。，")
+_COUNTERS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+# The character classes: white space, plain letters and digits, capitals, punctuation, and the rest.
+# Prose may quote long numbers; a text of nothing else lacks the common words.
+_PLAIN = r"\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}"
+_MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}、。，")
 
 
 @dataclass(frozen=True)
@@ -47,43 +52,40 @@ class Limit:
         return (length < self.min_length) | within
 
 
-CHARACTER_LIMIT = Limit(distance=0.12, slack=18, min_length=100)
+CHARACTER_LIMIT = Limit(distance=0.15, slack=5, min_length=100)
 WORD_LIMIT = Limit(distance=0.25, slack=5, min_length=40)
 
 
-def fit_references(
+def judge_corpus(
     docs: DataFrame, common_words: int = 20, min_docs: int = 5, max_languages: int = 200
-) -> list[LanguageReference]:
-    """Describe each `lang` from all of its documents; a null `lang` is a language too.
+) -> tuple[DataFrame, list[LanguageReference]]:
+    """Describe each `lang` from all its documents, and judge every document by the descriptions.
 
-    Class shares are medians over the documents, which junk in the corpus hardly moves. A language
-    needs `min_docs` documents of `MIN_WORDS` words. The `max_languages` largest get a reference,
-    which bounds what is sent to the tasks; documents of any language are judged against those.
+    Returns doc_id and lang with the results of `apply_quality_rules`, and the references, for
+    judging later documents. A null `lang` is a language too. Class shares are medians, which
+    junk hardly moves, over at least `min_docs` documents that are long enough to judge. The
+    `max_languages` largest get a reference, which bounds what is sent to the tasks.
     """
-    texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    texts = texts.select("lang", "text", F.explode(F.array(_words())).alias("words"))
-    texts = texts.where(F.size("words") >= MIN_WORDS)
+    texts = docs.select("doc_id", F.col("lang").cast("string"), "text")
+    largest = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    words = _commonest_words(texts, [row.lang for row in largest.collect()], common_words)
+    measured = materialize(texts.select("doc_id", "lang", _profile(words.values()).alias("found")))
 
     # Rounding leaves an exact median at most 1,001 distinct values to keep per language.
-    shares = texts.select("lang", "words", _class_shares(_word_chars(F.col("words"))).alias("all"))
-    medians = [F.median(F.round(F.col("all")[n], 3)) for n in range(len(_MARKED_CLASSES) + 3)]
+    shares = (F.round(F.col("found.classes")[n], 3) for n in range(len(_MARKED_CLASSES) + 3))
     languages = (
-        shares.groupBy("lang")
-        .agg(F.count("*").alias("docs"), F.sum(F.size("words")), F.array(*medians))
+        measured.where(_in_languages(words))
+        .where(F.col("found.length") >= CHARACTER_LIMIT.min_length)
+        .groupBy("lang")
+        .agg(F.count("*").alias("docs"), F.array(*map(F.median, shares)))
         .where(F.col("docs") >= min_docs)
-        .orderBy(F.desc("docs"), "lang")
-        .limit(max_languages)
-        .collect()
     )
-    counts = _commonest_words(texts, [row.lang for row in languages], common_words)
-    return [
-        LanguageReference(
-            language,
-            [share / (sum(typical) or 1) for share in typical],
-            {word: count / n_words for lang, word, count in counts if lang == language},
-        )
-        for language, _, n_words, typical in languages
+    references = [
+        LanguageReference(name, [share / (sum(typical) or 1) for share in typical], words[name])
+        for name, _, typical in languages.collect()
     ]
+    verdict = _verdict(F.col("found"), references, CHARACTER_LIMIT, WORD_LIMIT)
+    return with_fields(measured, verdict).drop("found"), references
 
 
 def apply_quality_rules(
@@ -100,36 +102,63 @@ def apply_quality_rules(
     its distances to some language are within their limits, or if there are no references. The best
     match is given as `nearest_language`, `character_distance` and `word_distance`.
     """
-
-    def judged(words: Column, counts: Column) -> Column:
-        n_words, repeats = counts["n_words"], counts["n_repeat_words"]
-        failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
-        match = _best_match(words, counts["word_chars"], references, character_limit, word_limit)
-        return let(
-            match,
-            lambda best: F.struct(
-                *(counts[name].alias(name) for name in _COUNTERS),
-                failed.alias("base_failed"),
-                (~failed & ~F.coalesce(best["strays"], F.lit(False))).alias("kept"),
-                best["language"].alias("nearest_language"),
-                best["characters"].alias("character_distance"),
-                best["words"].alias("word_distance"),
-            ),
+    profile = _profile(reference.word_shares for reference in references)
+    verdict = let(profile, lambda text: _verdict(text, references, character_limit, word_limit))
+    return with_fields(docs, verdict)
+
+
+def _profile(word_lists: Iterable[Iterable[str]]) -> Column:
+    """All that is measured on a text: its `_COUNTERS`, its `length` and its two histograms."""
+    vocabulary = sorted(set().union(*word_lists))
+
+    def measured(words: Column, unusual: Column, sizes: Column) -> Column:
+        length, word_chars = sizes[0], sizes[1]
+        marked = [_count_of(characters, unusual) for characters in _MARKED_CLASSES]
+        classes = F.array(length - word_chars, word_chars - F.length(unusual), *marked)
+        counters = [F.size(words), word_chars, _count_of(SYMBOLS, unusual)]
+        counters += [_duplicate_lines(), _repeated_words(words)]
+        return F.struct(
+            *(count.cast("bigint").alias(name) for name, count in zip(_COUNTERS, counters)),
+            length.alias("length"),
+            _shares_and_rest(classes, F.greatest(length, F.lit(1))).alias("classes"),
+            _word_counts(words, vocabulary).alias("counts"),
         )
 
-    def measured(words: Column) -> Column:
-        counts = [count(words).cast("bigint").alias(name) for name, count in _COUNTERS.items()]
-        return let(F.struct(*counts), lambda found: judged(words, found))
+    def with_sizes(parts: Column) -> Column:
+        sizes = F.array(F.length(whole_text()), F.length(F.array_join(parts["words"], "")))
+        return let(sizes, lambda known: measured(parts["words"], parts["unusual"], known))
+
+    parts = F.struct(_words().alias("words"), _unusual_characters().alias("unusual"))
+    return let(parts, with_sizes)
+
 
-    return with_fields(docs, let(_words(), measured))
+def _verdict(
+    text: Column, references: Sequence[LanguageReference], character_limit: Limit, word_limit: Limit
+) -> Column:
+    n_words, repeats = text["n_words"], text["n_repeat_words"]
+    failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
+    return let(
+        _best_match(text, references, character_limit, word_limit),
+        lambda best: F.struct(
+            *(text[name].alias(name) for name in _COUNTERS),
+            failed.alias("base_failed"),
+            (~failed & ~F.coalesce(best["strays"], F.lit(False))).alias("kept"),
+            best["language"].alias("nearest_language"),
+            best["characters"].alias("character_distance"),
+            best["words"].alias("word_distance"),
+        ),
+    )
 
 
 def _words() -> Column:
-    return F.array_remove(F.split(whole_text(), r"\s+"), "")
+    # Splitting at one plain character spares the regular expression engine.
+    return F.array_remove(F.split(F.regexp_replace(whole_text(), "[\t-\r]", " "), " "), "")
 
 
-def _word_chars(words: Column) -> Column:
-    return F.length(F.concat_ws("", words))
+def _unusual_characters() -> Column:
+    """The little that is left of a text without white space, plain letters and digits."""
+    rest = F.regexp_replace(whole_text(), f"[{WHITE_SPACE}{string.ascii_lowercase}]+", "")
+    return F.regexp_replace(rest, f"[{_PLAIN}]+", "")
 
 
 def _count_of(characters: str, text: Column) -> Column:
@@ -158,33 +187,24 @@ def _repeated_words(words: Column) -> Column:
 
         return total(F.transform(places, own))
 
-    def count(texts: Column) -> Column:
-        placed = F.transform(texts, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
-        covered = let(let(F.sort_array(placed), repeated_starts), words_covered)
-        return F.when(F.size(F.array_distinct(texts)) < F.size(texts), covered)
-
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)), F.lit(0))
-
+    placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
+    covered = let(let(F.sort_array(placed), repeated_starts), words_covered)
+    return F.when((F.size(words) > REPEAT_WINDOW) & _may_repeat(words), covered).otherwise(0)
 
-_COUNTERS = {
-    "n_words": F.size,
-    "word_chars": _word_chars,
-    "n_symbols": lambda _: _count_of(SYMBOLS, whole_text()),
-    "n_dup_lines": lambda _: _duplicate_lines(),
-    "n_repeat_words": _repeated_words,
-}
 
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows hash alike. Only then are the windows themselves built and compared."""
 
-def _class_shares(word_chars: Column) -> Column:
-    """Most of a text is plain letters and spaces, so the other classes are counted in the rest."""
-    length = F.length(whole_text())
+    def doubled(hashes: Column, width: int) -> Column:
+        def halves(known: Column) -> list[Column]:
+            return [F.slice(known, start, F.size(known) - width) for start in (1, width + 1)]
 
-    def shares(rest: Column) -> Column:
-        marked = [_count_of(characters, rest) for characters in _MARKED_CLASSES]
-        counts = F.array(length - word_chars, word_chars - F.length(rest), *marked)
-        return let(F.greatest(length, F.lit(1)), lambda size: _shares_and_rest(counts, size))
+        return let(hashes, lambda known: F.zip_with(*halves(known), lambda a, b: F.xxhash64(a, b)))
 
-    return let(F.regexp_replace(whole_text(), f"[{WHITE_SPACE}{_PLAIN_LETTERS}]+", ""), shares)
+    hashes = words
+    for step in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = doubled(hashes, 1 << step)
+    return let(hashes, lambda windows: F.size(F.array_distinct(windows)) < F.size(windows))
 
 
 def _shares_and_rest(counts: Column, size: Column) -> Column:
@@ -194,28 +214,50 @@ def _shares_and_rest(counts: Column, size: Column) -> Column:
     )
 
 
-def _commonest_words(texts: DataFrame, languages: list[str | None], count: int) -> list[tuple]:
-    described = F.exists(F.lit(languages).cast("array<string>"), lambda x: x.eqNullSafe(texts.lang))
-    words = texts.where(described).select("lang", F.explode("words").alias("word"))
+def _in_languages(languages: Iterable[str | None]) -> Column:
+    listed = F.lit(list(languages)).cast("array<string>")
+    return F.exists(listed, lambda language: language.eqNullSafe(F.col("lang")))
+
+
+def _commonest_words(texts: DataFrame, languages: list[str | None], count: int) -> dict:
+    """For each of some languages, the shares of its commonest words that have a letter."""
+    # A null word stands for all words of a document, and so outranks every real one.
+    counted = (
+        texts.where(_in_languages(languages))
+        .select("lang", _words().alias("words"))
+        .selectExpr("lang", "size(words) AS size", "array_append(words, STRING(NULL)) AS words")
+        .selectExpr("lang", "size", "explode_outer(words) AS word")
+        .groupBy("lang", "word")
+        .agg(F.expr("sum(nvl2(word, 1, size)) AS uses"))
+        .where(F.isnull("word") | F.col("word").rlike(r"\p{L}"))
+    )
     # Spark applies the limit on the rank in every task, before it brings a language together.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    counted = words.groupBy("lang", "word").count().where(F.col("word").rlike(r"\p{L}"))
-    ranked = counted.withColumn("rank", rank)
-    return sorted(ranked.where(F.col("rank") <= count).drop("rank").collect(), key=lambda r: r.word)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
+    top = counted.withColumn("rank", rank).where(F.col("rank") <= count + 1).collect()
+    totals = {row.lang: row.uses for row in top if row.word is None}
+    shares = {language: {} for language in languages}
+    for row in sorted((row for row in top if row.word), key=lambda row: row.word):
+        shares[row.lang][row.word] = row.uses / totals[row.lang]
+    return shares
 
 
 def _word_counts(words: Column, vocabulary: list[str]) -> Column:
     """A map from the words of a vocabulary that a text has to how often it has them."""
 
-    def runs(ordered: Column, distinct: Column) -> Column:
-        def first(word: Column) -> Column:
-            return F.coalesce(F.array_position(ordered, word), F.size(ordered) + 1)
+    def runs(ordered: Column) -> Column:
+        def first_places(word: Column, place: Column) -> Column:
+            return F.when(~word.eqNullSafe(F.get(ordered, place - 1)), place)
+
+        def counted(firsts: Column) -> Column:
+            def entry(first: Column, run: Column) -> Column:
+                end = F.coalesce(F.get(firsts, run + 1), F.size(ordered))
+                return F.struct(ordered[first], end - first)
+
+            return F.transform(firsts, entry)
 
-        sizes = F.transform(distinct, lambda word, at: first(F.get(distinct, at + 1)) - first(word))
-        return F.map_from_arrays(distinct, sizes)
+        return F.map_from_entries(let(F.array_compact(F.transform(ordered, first_places)), counted))
 
-    known = F.sort_array(F.filter(words, lambda word: word.isin(vocabulary)))
-    return let(known, lambda found: let(F.array_distinct(found), lambda each: runs(found, each)))
+    return let(F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))), runs)
 
 
 def jensen_shannon_distance(one: Column, other: Column) -> Column:
@@ -229,46 +271,33 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
 
 
 def _best_match(
-    words: Column,
-    word_chars: Column,
-    references: Sequence[LanguageReference],
-    character_limit: Limit,
-    word_limit: Limit,
+    text: Column, references: Sequence[LanguageReference], character_limit: Limit, word_limit: Limit
 ) -> Column:
-    """The nearest language among those whose limits a text keeps, or else among all."""
+    """The nearest language among those whose limits a profile keeps, or else among all."""
     if not references:
         fields = "strays: boolean, language: string, characters: double, words: double"
         return F.lit(None).cast(f"struct<{fields}>")
-    vocabulary = sorted({word for reference in references for word in reference.word_shares})
-    profile = F.struct(
-        _class_shares(word_chars).alias("classes"),
-        _word_counts(words, vocabulary).alias("counts"),
-        F.length(whole_text()).alias("length"),
-    )
 
-    def compare(text: Column, language: Column) -> Column:
-        counts = F.transform(language["words"], lambda w: F.coalesce(text["counts"][w], F.lit(0)))
-        word_shares = _shares_and_rest(counts, F.greatest(F.size(words), F.lit(1)))
-
-        def verdict(apart: Column) -> Column:
+    def compare(language: Column) -> Column:
+        def match(apart: Column) -> Column:
             fits = character_limit.allows(apart[0], text["length"])
             return F.struct(
-                (~(fits & word_limit.allows(apart[1], F.size(words)))).alias("strays"),
+                (~(fits & word_limit.allows(apart[1], text["n_words"]))).alias("strays"),
                 (apart[0] + apart[1]).alias("both"),
                 language["name"].alias("language"),
                 apart[0].alias("characters"),
                 apart[1].alias("words"),
             )
 
+        counts = F.transform(language["words"], lambda w: F.coalesce(text["counts"][w], F.lit(0)))
+        word_shares = _shares_and_rest(counts, F.greatest(text["n_words"], F.lit(1)))
         distances = F.array(
             jensen_shannon_distance(text["classes"], language["classes"]),
             jensen_shannon_distance(word_shares, language["word_shares"]),
         )
-        return let(distances, verdict)
+        return let(distances, match)
 
-    languages = F.array(*map(_as_constant, references))
-    matches = let(profile, lambda text: F.transform(languages, lambda one: compare(text, one)))
-    return F.array_min(matches)
+    return F.array_min(F.transform(F.array(*map(_as_constant, references)), compare))
 
 
 def _as_constant(reference: LanguageReference) -> Column:

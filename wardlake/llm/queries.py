@@ -19,7 +19,7 @@ from wardlake.llm.personal_data import find_personal_data, train_tagger
 from wardlake.llm.personal_examples import made_up_examples
 from wardlake.llm.personal_patterns import KINDS
 from wardlake.llm.quality_classifier import score_quality, train_quality_model
-from wardlake.llm.quality_rules import apply_quality_rules, fit_references
+from wardlake.llm.quality_rules import judge_corpus
 from wardlake.llm.simhash import near_duplicate_groups
 from wardlake.llm.suffix_dedup import remove_repeated_passages
 from wardlake.llm.token_files import read_token_files, write_token_files
@@ -120,8 +120,8 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distance from the corpus's languages, and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents")
-    return apply_quality_rules(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
+    judged, _ = judge_corpus(read_table(spark, data_dir, "documents"))
+    return judged.drop("lang")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
