@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions and small steps that the corpus operators share."""
 
 import uuid
 from collections.abc import Callable
@@ -80,3 +80,12 @@ def without_spans(content: Column, spans: Column) -> Column:
 
     # Only strings can be joined; the casts to and fro leave every byte as it is.
     return F.array_join(let(content, gaps), "").cast("binary")
+
+
+def bounded_sample(rows: DataFrame, key: str, population: int, size: int) -> DataFrame:
+    """Up to `size` of about `population` rows, chosen by the hash of a key.
+
+    Rows whose hash is far too high are dropped first, so that tasks pass on next to nothing.
+    """
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 52)) / (1 << 52)
+    return rows.where(draw * population < 2 * size + 20).orderBy(draw, key).limit(size)

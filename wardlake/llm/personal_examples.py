@@ -7,6 +7,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.llm.columns import bounded_sample
 from wardlake.llm.personal_patterns import KINDS, Span
 
 EXAMPLE_CHARS = 96
@@ -66,10 +67,11 @@ def made_up_examples(
 
     Words with a digit or an at sign are taken out first, since they could be unlabelled finds.
     """
-    draw = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length("text") - 2 * EXAMPLE_CHARS, F.lit(1))) + 1
-    excerpts = docs.select(draw.alias("draw"), F.substring("text", start, 2 * EXAMPLE_CHARS))
-    sampled = [text for _, text in excerpts.orderBy("draw").limit(count).collect() if text]
+    room = F.greatest(F.length("text") - 2 * EXAMPLE_CHARS, F.lit(1))
+    start = F.pmod(F.xxhash64("doc_id", F.lit(seed)), room) + 1
+    excerpts = docs.select("doc_id", F.substring("text", start, 2 * EXAMPLE_CHARS))
+    chosen = bounded_sample(excerpts, "doc_id", docs.count(), count).collect()
+    sampled = sorted(text for _, text in chosen if text)
     backgrounds = [re.sub(r"\S*[0-9@]\S*", "", text) for text in [*sampled, _FILLER]]
     chance = random.Random(seed)
     return [_example(chance.choice(backgrounds), chance) for _ in range(count)]

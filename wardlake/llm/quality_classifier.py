@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.chunks import Texts, map_texts
-from wardlake.llm.columns import whole_text
+from wardlake.llm.columns import bounded_sample, whole_text
 from wardlake.llm.fitting import calibrate
 
 DICTIONARY_BYTES = 256 << 10
@@ -77,13 +77,17 @@ def train_quality_model(
     """
     marked = labels.select("doc_id", "quality").where("quality IN (0, 1)")
     marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
-    class_sizes = dict(marked.groupBy("quality").count().collect())
-    examples = _examples(docs, marked, examples_per_class)
+    sizes = Counter(dict(marked.groupBy("quality").count().collect()))
+    bad, good = (
+        bounded_sample(marked.where(f"quality = {q}"), "doc_id", sizes[q], examples_per_class)
+        for q in (0, 1)
+    )
+    examples = _examples(docs, bad.unionByName(good), 2 * examples_per_class)
     texts = [text.encode() for text, _ in examples]
     is_good = np.array([quality == 1 for _, quality in examples], bool)
 
     # The sample evens the classes out; the weights bring back their true shares.
-    weights = np.array([class_sizes[q] / (is_good == q).sum() for _, q in examples])
+    weights = np.array([sizes[q] / (is_good == q).sum() for _, q in examples])
     weights *= len(weights) / max(1, weights.sum())
     calibration = calibrate(_out_of_fold_evidence(texts, is_good), is_good, weights)
     return QualityModel(Dictionaries.of(texts, is_good), calibration)
@@ -105,16 +109,14 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _examples(docs: DataFrame, marked: DataFrame, per_class: int) -> list[tuple[str, int]]:
-    drawn = [F.xxhash64("doc_id"), "doc_id"]
-    bad, good = (marked.where(f"quality = {q}").orderBy(*drawn).limit(per_class) for q in (0, 1))
+def _examples(docs: DataFrame, chosen: DataFrame, most: int) -> list[tuple[str, int]]:
     start = F.greatest(F.floor((F.length(whole_text()) - EXAMPLE_CHARS) / 2), F.lit(1))
     return (
         docs.select("doc_id", "text")
-        .join(F.broadcast(bad.unionByName(good)), "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .withColumn("text", F.substring(whole_text(), start, EXAMPLE_CHARS))
-        .orderBy(*drawn, "text", "quality")
-        .limit(2 * per_class)
+        .orderBy(F.xxhash64("doc_id"), "text", "quality")
+        .limit(most)
         .select("text", "quality")
         .collect()
     )
