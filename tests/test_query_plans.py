@@ -14,6 +14,7 @@ from wardlake.operators.joins import attach
 from wardlake.plans.deliveries import route_landing_files
 from wardlake.plans.incremental import current_orders, new_deliveries
 from wardlake.plans.labs import quartiles_by_test
+from wardlake.plans.profiles import read_profile
 from wardlake.plans.unified import build_unified, read_patients_and_records
 from wardlake.sources.records import ingest_dates, read_cleaned
 from wardlake.storage.scratch import materialize
@@ -52,6 +53,12 @@ def test_rollups_are_joined_without_being_shuffled_again(spark, data_dir):
     assert not re.search("Window|Cartesian|NestedLoop|Python", plan_of(unified))
 
 
+def test_all_datasets_are_profiled_in_the_same_shuffles(spark, data_dir):
+    one, every = (shuffle_keys(read_profile(spark, data_dir, d)) for d in ([LABS], ALL_DATASETS))
+    assert len(one) == len(every)
+    assert not set().union(*every) & set(PATIENTS.columns)
+
+
 def test_a_large_lookup_is_never_broadcast(spark):
     rows = materialize(spark.range(100))
     assert "Broadcast" in plan_of(attach(rows, rows.selectExpr("id", "1 AS one"), ["id"]))

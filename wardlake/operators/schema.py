@@ -65,6 +65,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def gap_pattern(columns: Iterable[str]) -> Column:
+    """A text with a digit for each of some columns: 1 where a row has no value, and otherwise 0."""
+    digits = ", ".join(f"nvl2({quoted(name)}, '0', '1')" for name in columns)
+    return F.expr(f"concat({digits})")
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that Spark knows to be empty."""
     return spark.range(0).selectExpr(f"CAST(NULL AS STRUCT<{schema}>) AS row").select("row.*")

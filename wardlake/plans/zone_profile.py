@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import RECORD_DATASETS
 from wardlake.operators.repeats import abridge, count_copies
-from wardlake.operators.schema import named_values, quoted, stack
+from wardlake.operators.schema import gap_pattern, named_values, stack
 from wardlake.plans.analytics import ANALYTICS_TABLES
 from wardlake.plans.consumption import published_records
+from wardlake.session import for_each
 from wardlake.storage.lake import Lake
 from wardlake.storage.table import Table
 
@@ -25,9 +26,14 @@ def published_tables(lake: Lake) -> dict[str, Table]:
 
 def profile_zone(lake: Lake) -> DataFrame:
     """The profile of the `published_tables` in their standard columns and newest editions."""
-    records = {dataset.name: published_records(lake, dataset) for dataset in RECORD_DATASETS}
-    analytics = {n: lake.analytics(n).read_batch().drop("ingest_date") for n in ANALYTICS_TABLES}
-    return profile_tables({**records, "patient_360": lake.unified.read(), **analytics})
+    tables, datasets = published_tables(lake), {d.name: d for d in RECORD_DATASETS}
+
+    def read(name: str) -> DataFrame:
+        if name in datasets:
+            return published_records(lake, datasets[name])
+        return tables[name].read_batch().drop("ingest_date")
+
+    return profile_tables(for_each(lake.spark, tables, read))
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,8 +45,8 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
 
     def gaps(name: str, rows: DataFrame) -> DataFrame:
-        digits = ", ".join(f"nvl2({quoted(column)}, '0', '1')" for column in rows.columns)
-        return abridge(rows, [F.lit(name).alias("table_name"), F.expr(f"concat({digits}) AS gaps")])
+        pattern = gap_pattern(rows.columns).alias("gaps")
+        return abridge(rows, [F.lit(name).alias("table_name"), pattern])
 
     patterns = (
         count_copies(stack(gaps(name, rows) for name, rows in tables.items()))
