@@ -134,6 +134,7 @@ def test_a_test_is_stored_under_its_own_name_if_a_folder_can_have_it(spark, lake
 def test_absent_cleaning_metrics_leave_their_sections_empty(spark, lake, awkward_dir):
     labs = {LABS: read_values(spark, awkward_dir, LABS)}
     orphans = quality.find_orphan_ids(labs, patients.read_merged_patients(spark, awkward_dir))
-    quality.publish_quality_report(lake, read_profile(spark, awkward_dir, ALL_DATASETS), orphans)
+    profile = read_profile(spark, awkward_dir, ALL_DATASETS)
+    quality.publish_quality_report(lake, profile, orphans, arrivals=profile)
     sections = {line["section"] for line in documents_of(lake.report("data_quality"))}
     assert sections == {"null_profile", "orphan_records"}

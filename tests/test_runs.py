@@ -135,6 +135,18 @@ def test_the_report_on_deliveries(finished, expected, ingested):
     assert report_section(reports["no files"], "deliveries").isEmpty()
 
 
+def test_orphan_ids_are_stored_once_per_file(unbroken, expected, ingested):
+    known = {row["patient_id"] for row in expected("patient_360")} | {None}
+    orphans = [
+        (file.file_id, patient_id)
+        for file in ingested
+        if file.dataset not in ("patients", "notes")
+        for patient_id in {row.get("patient_id") for row in file.cleaned} - known
+    ]
+    stored = unbroken.orphan_ids.read().select("file_id", "patient_id")
+    assert orphans and tuples_of(stored) == sorted(orphans)
+
+
 def test_the_quality_report_has_all_sections(unbroken, ingested):
     lines = documents_of(unbroken.report("data_quality"))
     latest = max(file.modified_at for file in ingested)

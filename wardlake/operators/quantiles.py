@@ -40,7 +40,8 @@ def weighted_quantiles(
         return _quantiles_by_rank(counts, by, quantiles)
     found = F.percentile("value", list(quantiles.values()), counts["weight"])
     # Partial results of `percentile` are slow to serialise, so the counts themselves are moved.
-    gathered = counts.repartition(*by) if by else counts
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    gathered = counts.repartition(cores, *by) if by else counts
     return gathered.groupBy(*by).agg(
         F.expr("sum(weight) AS value_count"),
         *(F.get(found, index).alias(name) for index, name in enumerate(quantiles)),

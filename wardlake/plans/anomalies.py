@@ -27,6 +27,8 @@ CHECKED_FOR_ORPHANS_ONLY = tuple(dataset for dataset in LINKED_DATASETS if datas
 # A patient cannot be identified without these.
 CRITICAL_FIELDS = ("patient_id", "date_of_birth")
 
+_ANOMALOUS_RESULT = "is_extreme OR is_duplicate_visit OR is_orphan"
+
 
 def mark_orphans(
     rows: DataFrame, known_ids: DataFrame, sample_from: DataFrame | None = None
@@ -36,10 +38,16 @@ def mark_orphans(
     return marked.selectExpr("* EXCEPT (is_known)", "NOT is_known AS is_orphan")
 
 
-def flag_labs(
-    labs: DataFrame, known_ids: DataFrame, quartiles: DataFrame | None = None
+def mark_listed_orphans(
+    rows: DataFrame, orphan_ids: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Every lab result with `is_extreme`, `is_duplicate_visit`, `is_orphan` and `is_anomaly`.
+    """`mark_orphans` where the distinct orphan ids, far fewer than the known ones, are at hand."""
+    marked = flag_members(rows, orphan_ids, "is_orphan", sample_from)
+    return marked.withColumn("is_orphan", F.expr("is_orphan OR patient_id IS NULL"))
+
+
+def flag_labs(labs: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
+    """Every lab result with `is_extreme`, its thresholds, and `is_duplicate_visit`.
 
     Reads `labs` three times, or twice if its `quartiles_by_test` are given.
     """
@@ -47,10 +55,7 @@ def flag_labs(
     jobs = [lambda: extreme_thresholds(labs, quartiles), lambda: sized(repeated)]
     thresholds, repeated = concurrently(labs.sparkSession, jobs)
     marked = mark_extremes(labs.select(*FLAGGED_COLUMNS), thresholds)
-    marked = flag_members(marked, repeated, "is_duplicate_visit", sample_from=labs)
-    return mark_orphans(marked, known_ids, sample_from=labs).withColumn(
-        "is_anomaly", F.expr("is_extreme OR is_duplicate_visit OR is_orphan")
-    )
+    return flag_members(marked, repeated, "is_duplicate_visit", sample_from=labs)
 
 
 def _rule(
@@ -88,7 +93,7 @@ def find_anomalies(
 
     Args:
         patients: The merged patients.
-        flagged_labs: The result of `flag_labs`.
+        flagged_labs: The result of `flag_labs`, with `is_orphan` added.
         other_orphans: `dataset` and `patient_id` of each orphan in `CHECKED_FOR_ORPHANS_ONLY`.
     """
     impossible_age = _rule(
@@ -114,7 +119,7 @@ def find_anomalies(
     orphan = _rule(F.col("is_orphan"), "patient_id", "orphan_record", F.col("patient_id"))
 
     people = patients.withColumn("dataset", F.lit("unified"))
-    labs = flagged_labs.where("is_anomaly").withColumn("dataset", F.lit(LABS.name))
+    labs = flagged_labs.where(_ANOMALOUS_RESULT).withColumn("dataset", F.lit(LABS.name))
     return stack(
         [
             _findings(people, impossible_age, unidentified),
@@ -133,13 +138,13 @@ def _read_checked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
     labs = read_cleaned(spark, data_dir, LABS, FLAGGED_COLUMNS)
     (patients, known_ids), labs = concurrently(spark, [read_patients, lambda: materialize(labs)])
-    return patients, known_ids, flag_labs(labs, known_ids)
+    return patients, known_ids, mark_orphans(flag_labs(labs), known_ids, sample_from=labs)
 
 
 def flag_lab_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lab result, flagged in place as extreme, part of a repeated visit, or an orphan."""
     *_, flagged_labs = _read_checked(spark, data_dir)
-    return flagged_labs
+    return flagged_labs.withColumn("is_anomaly", F.expr(_ANOMALOUS_RESULT))
 
 
 def anomaly_detection(

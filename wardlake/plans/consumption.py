@@ -71,7 +71,7 @@ def publish_lab_quartiles(lake: Lake) -> None:
 
 def marked_records(lake: Lake, datasets: Iterable[Dataset]) -> Records:
     """`published_records`, with lab results marked as outliers by the stored quartiles."""
-    records = {dataset: published_records(lake, dataset) for dataset in datasets}
+    records = for_each(lake.spark, datasets, lambda dataset: published_records(lake, dataset))
     return records | {LABS: mark_outliers(records[LABS], quartiles=lake.lab_quartiles.read())}
 
 

@@ -49,7 +49,13 @@ def find_orphan_ids(
 ) -> DataFrame:
     """Each `dataset`, file and `patient_id` in it that none of `patients` has, once."""
     named = with_dataset_names(records, *file, "patient_id").where("patient_id IS NOT NULL")
-    return materialize(without_members(named, patient_ids(patients)).distinct())
+    return without_members(named, patient_ids(patients)).distinct()
+
+
+def publish_orphan_ids(lake: Lake, records: Records, patients: DataFrame) -> None:
+    """Look the ingested records up among the patients once, for validation and anomalies alike."""
+    linked = {dataset: records[dataset] for dataset in LINKED_DATASETS}
+    lake.orphan_ids.replace(find_orphan_ids(linked, patients, ("source_file", "file_id")))
 
 
 def count_orphan_ids(orphans: DataFrame) -> DataFrame:
@@ -57,12 +63,14 @@ def count_orphan_ids(orphans: DataFrame) -> DataFrame:
     return orphans.groupBy("dataset").agg(F.expr("count(DISTINCT patient_id) AS orphan_ids"))
 
 
-def publish_quality_report(lake: Lake, profile: DataFrame, orphans: DataFrame) -> DataFrame:
+def publish_quality_report(
+    lake: Lake, profile: DataFrame, orphans: DataFrame, arrivals: DataFrame
+) -> DataFrame:
     """Write the quality report from `profile_files`, `find_orphan_ids` and the lake's stored logs.
 
     The report is one JSON Lines table, as most sections grow with the number of files. Each line
-    has `generated`, a `section`, and its entry under that section's name. A section whose log or
-    tables are absent has no lines.
+    has `generated`, which is the last of the `arrivals`, a `section`, and its entry under that
+    section's name. A section whose log or tables are absent has no lines.
     """
     sections = {
         "null_profile": profile.select(*NULL_PROFILE),
@@ -79,7 +87,7 @@ def publish_quality_report(lake: Lake, profile: DataFrame, orphans: DataFrame) -
         sections["deliveries"] = _rate_deliveries(lake.log("cleaning_files").read(), judged)
     if all(table.exists() for table in published_tables(lake).values()):
         sections["table_profiles"] = profile_zone(lake)
-    generated = report_header(profile).first()["generated"]
+    generated = report_header(arrivals).first()["generated"]
     return lake.report("data_quality").replace(_as_lines(sections, generated))
 
 
@@ -136,7 +144,7 @@ def _examine(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
         merged = read_merged_patients(spark, data_dir).select("patient_id", "merged_rows")
         merged = materialize(merged)
         records = {dataset: read_values(spark, data_dir, dataset) for dataset in LINKED_DATASETS}
-        return merged, find_orphan_ids(records, merged)
+        return merged, materialize(find_orphan_ids(records, merged))
 
     profile = read_profile(spark, data_dir, ALL_DATASETS)
     (merged, orphans), profile = concurrently(spark, [match_records, lambda: materialize(profile)])
@@ -173,7 +181,8 @@ def data_quality_report(
     lake = Lake.at(spark, lake_dir)
     profile, merged, orphans = _examine(spark, data_dir)
     store_cleaning_metrics(lake, count_cleaning(profile), merged)
-    return report_section(publish_quality_report(lake, profile, orphans), "source_files")
+    report = publish_quality_report(lake, profile, orphans, arrivals=profile)
+    return report_section(report, "source_files")
 
 
 def quality_overview(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -99,7 +99,12 @@ def total_cleaning(files: DataFrame, merged: DataFrame | None = None) -> DataFra
 
 def store_cleaning_metrics(lake: Lake, files: DataFrame, merged: DataFrame | None = None) -> None:
     """Write the counters per file and per dataset to the logs `cleaning_files` and `cleaning`."""
-    totals = total_cleaning(lake.log("cleaning_files").replace(files), merged)
+    store_cleaning_totals(lake, lake.log("cleaning_files").replace(files), merged)
+
+
+def store_cleaning_totals(lake: Lake, files: DataFrame, merged: DataFrame | None) -> None:
+    """Write the log `cleaning` from counters per file that are stored already."""
+    totals = total_cleaning(files, merged)
     lake.log("cleaning").replace(totals.withColumn("processed_at", format_seconds(utc_now())))
 
 

@@ -20,9 +20,7 @@ from wardlake.datasets import (
     Dataset,
 )
 from wardlake.functions.dates import DEFAULT_AS_OF
-from wardlake.operators.joins import without_members
-from wardlake.plans import analytics, charts, quality, reports
-from wardlake.plans.anomalies import CHECKED_FOR_ORPHANS_ONLY, find_anomalies, flag_labs
+from wardlake.plans import analytics, anomalies, charts, quality, reports
 from wardlake.plans.consumption import (
     log_publication,
     marked_records,
@@ -35,12 +33,12 @@ from wardlake.plans.manifests import write_zone_manifest
 from wardlake.plans.patients import merge_registrations, patient_ids
 from wardlake.plans.profiles import profile_files
 from wardlake.plans.raw_cleaning import clean_raw_zone, standard_rows
-from wardlake.plans.refinement import store_cleaning_metrics
+from wardlake.plans.refinement import store_cleaning_totals
 from wardlake.plans.unified import publish_unified
 from wardlake.session import concurrently, for_each
 from wardlake.sources.records import ingest_dates, latest_ingest_date, with_dataset_names
 from wardlake.storage.lake import ZONES, Lake
-from wardlake.storage.scratch import materialize, scratch_scope, sized
+from wardlake.storage.scratch import scratch_scope, sized
 
 STAGES = (
     "ingestion",
@@ -107,20 +105,31 @@ class Run:
         """The refined zone, the merged patients and the cleaning metrics."""
         lake, batches = self.lake, self.lake.ledger.commit().version
         files = clean_raw_zone(lake, self._days_to_redo("cleaning"))
-        merged = lake.merged_patients.replace(merge_registrations(self._observed(PATIENTS)))
-        store_cleaning_metrics(lake, files, merged)
+        jobs = [
+            lambda: lake.log("cleaning_files").replace(files),
+            lambda: lake.merged_patients.replace(merge_registrations(self._observed(PATIENTS))),
+        ]
+        store_cleaning_totals(lake, *concurrently(lake.spark, jobs))
         lake.progress("cleaning").annotate(batches=batches)
 
     def transformation(self) -> None:
-        """The consumption zone and the unified patient table, from observed values only."""
-        lake, refined = self.lake, {d: self._with_all_columns(d) for d in RECORD_DATASETS}
+        """The consumption zone and the unified patient table, from observed values only.
+
+        The lab quartiles and the orphan ids are stored too, for all later stages to share.
+        """
+        lake, patients = self.lake, self.lake.merged_patients.read()
+        refined = for_each(lake.spark, RECORD_DATASETS, self._with_all_columns)
         stored = publish_records(lake, refined, self._days_to_redo("transformation"))
-        publish_lab_quartiles(lake)
-        linked = marked_records(lake, LINKED_DATASETS)
+
+        def unify() -> None:
+            publish_lab_quartiles(lake)
+            publish_unified(lake, patients, marked_records(lake, LINKED_DATASETS))
+
         concurrently(
             lake.spark,
             [
-                partial(publish_unified, lake, lake.merged_patients.read(), linked),
+                unify,
+                partial(quality.publish_orphan_ids, lake, stored, patients),
                 partial(log_publication, lake, refined, stored),
             ],
         )
@@ -146,25 +155,25 @@ class Run:
 
     def validation(self) -> None:
         """The data quality report."""
-        lake, counted = self.lake, {dataset: self._observed(dataset) for dataset in ALL_DATASETS}
-        linked = {dataset: counted[dataset] for dataset in LINKED_DATASETS}
-        patients, file = lake.merged_patients.read(), ("source_file", "file_id")
-        jobs = [
-            lambda: materialize(profile_files(counted)),
-            lambda: quality.find_orphan_ids(linked, patients, file),
-        ]
-        quality.publish_quality_report(lake, *concurrently(lake.spark, jobs))
+        profile = profile_files(for_each(self.lake.spark, ALL_DATASETS, self._observed))
+        orphans = self.lake.orphan_ids.read()
+        quality.publish_quality_report(self.lake, profile, orphans, self._arrivals())
 
     def anomaly(self) -> None:
         """The anomaly table."""
-        patients = self.lake.unified.read()
-        known_ids = sized(patient_ids(patients))
-        quartiles = self.lake.lab_quartiles.read()
-        labs = flag_labs(published_records(self.lake, LABS), known_ids, quartiles)
-        others = with_dataset_names(self._published(CHECKED_FOR_ORPHANS_ONLY), "patient_id")
-        found = find_anomalies(patients, labs, without_members(others, known_ids), self.as_of)
+        lake, labs = self.lake, published_records(self.lake, LABS)
+        orphan_ids = sized(patient_ids(lake.orphan_ids.read()))
+        flagged = anomalies.flag_labs(labs, lake.lab_quartiles.read())
+        others = self._published(anomalies.CHECKED_FOR_ORPHANS_ONLY)
+        others = anomalies.mark_listed_orphans(with_dataset_names(others, "patient_id"), orphan_ids)
+        found = anomalies.find_anomalies(
+            lake.unified.read(),
+            anomalies.mark_listed_orphans(flagged, orphan_ids, sample_from=labs),
+            others.where("is_orphan"),
+            self.as_of,
+        )
         day = latest_ingest_date(self._arrivals())
-        analytics.publish_analytics(self.lake, "anomaly_detection", found, day)
+        analytics.publish_analytics(lake, "anomaly_detection", found, day)
 
     def visualization(self) -> None:
         """The tables behind the charts."""
@@ -205,7 +214,7 @@ class Run:
         return rows.select(*dataset.columns, *LINEAGE_COLUMNS, "file_id", "copies")
 
     def _published(self, datasets: Iterable[Dataset]) -> dict[Dataset, DataFrame]:
-        return {dataset: published_records(self.lake, dataset) for dataset in datasets}
+        return for_each(self.lake.spark, datasets, partial(published_records, self.lake))
 
     def _arrivals(self) -> DataFrame:
         ingested = self.lake.ledger.read().where(INGESTED)

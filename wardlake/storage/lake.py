@@ -74,6 +74,11 @@ class Lake:
         """The quartiles of every test over the published lab results."""
         return self.table("statistics/lab_quartiles")
 
+    @property
+    def orphan_ids(self) -> Table:
+        """Per dataset and file, the patient ids of published records that no patient has."""
+        return self.table("statistics/orphan_ids")
+
     def refined(self, dataset: Dataset) -> Table:
         """A dataset's distinct cleaned rows, with their gaps filled."""
         return self.table(f"refined/{dataset.name}", dataset.layout)
