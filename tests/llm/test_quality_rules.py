@@ -66,10 +66,16 @@ def test_references_count_all_documents_of_a_language_even_a_nameless_one(spark)
     assert reference.class_shares == [0.5, 0.5, 0, 0, 0]
 
 
-def test_documents_of_a_language_without_a_reference_are_judged_too(spark):
-    docs = documents(spark, ["a a b c " * 15] * 3).selectExpr("*", "STRING(doc_id = 0) AS lang")
-    judged, _ = judge_corpus(docs, min_docs=1, max_languages=1)
-    assert [row["nearest_language"] for row in by_id(judged).values()] == ["false"] * 3
+def test_the_smaller_languages_share_a_reference_so_that_every_document_counts(spark):
+    docs = documents(spark, ["a a b c " * 15] * 2 + ["x " * 60, "y " * 60, "z " * 120])
+    docs = docs.selectExpr("*", "array('large', 'large', 'small', 'tiny', NULL)[doc_id] AS lang")
+    judged, references = judge_corpus(docs, min_docs=1, max_languages=1)
+    assert {reference.language: reference.word_shares for reference in references} == {
+        "large": {"a": 0.5, "b": 0.25, "c": 0.25},
+        None: {"x": 0.25, "y": 0.25, "z": 0.5},
+    }
+    nearest = {doc_id: row["nearest_language"] for doc_id, row in by_id(judged).items()}
+    assert nearest == {0: "large", 1: "large", 2: None, 3: None, 4: None}
 
 
 def test_report_agrees_with_labels_that_it_never_saw(spark):

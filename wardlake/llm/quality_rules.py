@@ -62,19 +62,22 @@ def judge_corpus(
     """Describe each `lang` from all its documents, and judge every document by the descriptions.
 
     Returns doc_id and lang with the results of `apply_quality_rules`, and the references, for
-    judging later documents. A null `lang` is a language too. Class shares are medians, which
-    junk hardly moves, over at least `min_docs` documents that are long enough to judge. The
-    `max_languages` largest get a reference, which bounds what is sent to the tasks.
+    judging later documents. Class shares are medians, which junk hardly moves, over at least
+    `min_docs` documents that are long enough to judge. The `max_languages` largest languages get a
+    reference each, which bounds what is sent to the tasks. All other documents, and those whose
+    `lang` is null, together make up one more, which has no name.
     """
     texts = docs.select("doc_id", F.col("lang").cast("string"), "text")
-    largest = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    words = _commonest_words(texts, [row.lang for row in largest.collect()], common_words)
+    sizes = texts.groupBy("lang").count().dropna().orderBy(F.desc("count"), "lang")
+    named = [row.lang for row in sizes.limit(max_languages).collect()]
+    language = F.when(F.col("lang").isin(named), F.col("lang"))
+    words = _commonest_words(texts.withColumn("lang", language), [*named, None], common_words)
     measured = materialize(texts.select("doc_id", "lang", _profile(words.values()).alias("found")))
 
     # Rounding leaves an exact median at most 1,001 distinct values to keep per language.
     shares = (F.round(F.col("found.classes")[n], 3) for n in range(len(_MARKED_CLASSES) + 3))
     languages = (
-        measured.where(_in_languages(words))
+        measured.withColumn("lang", language)
         .where(F.col("found.length") >= CHARACTER_LIMIT.min_length)
         .groupBy("lang")
         .agg(F.count("*").alias("docs"), F.array(*map(F.median, shares)))
@@ -214,17 +217,11 @@ def _shares_and_rest(counts: Column, size: Column) -> Column:
     )
 
 
-def _in_languages(languages: Iterable[str | None]) -> Column:
-    listed = F.lit(list(languages)).cast("array<string>")
-    return F.exists(listed, lambda language: language.eqNullSafe(F.col("lang")))
-
-
 def _commonest_words(texts: DataFrame, languages: list[str | None], count: int) -> dict:
-    """For each of some languages, the shares of its commonest words that have a letter."""
+    """For each of the texts' languages, the shares of its commonest words that have a letter."""
     # A null word stands for all words of a document, and so outranks every real one.
     counted = (
-        texts.where(_in_languages(languages))
-        .select("lang", _words().alias("words"))
+        texts.select("lang", _words().alias("words"))
         .selectExpr("lang", "size(words) AS size", "array_append(words, STRING(NULL)) AS words")
         .selectExpr("lang", "size", "explode_outer(words) AS word")
         .groupBy("lang", "word")
