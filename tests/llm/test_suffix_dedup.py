@@ -3,13 +3,16 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, supplied_texts
 from tests.support import assert_same_rows, supplied_tables
+from wardlake.llm import suffix_buckets
 from wardlake.llm.chunks import CHUNK_BYTES
 from wardlake.llm.queries import repeated_passage_report
+from wardlake.llm.suffix_buckets import Buckets, anchors, window_keys
 from wardlake.llm.suffix_dedup import remove_repeated_passages
 from wardlake.llm.suffix_sorting import multikey_quicksort
 
@@ -64,6 +67,22 @@ def test_result_equals_brute_force_wherever_the_splitters_fall(spark, length, bu
     assert_same_rows(found, list(brute_force(zip(ids, texts), length)))
 
 
+def test_many_buckets_are_dealt_more_text_at_a_time_and_lose_no_repeat(monkeypatch):
+    monkeypatch.setattr(suffix_buckets, "CHUNK_BYTES", 100)
+    text = prose(3, 2000).encode()[:7000]
+    sampled = np.frombuffer(text[:200], np.uint8)
+    keys = window_keys(sampled.reshape(4, 50), anchors(sampled, 50)[::50] % 50, np.ones(4, int))
+    buckets = Buckets(50, np.sort(keys))
+    dealt = list(buckets.deal([pa.record_batch({"doc_id": [1, 2], "text": [text, text]})]))
+    assert len(dealt) == 2
+
+    blocks, removed = pa.Table.from_batches(dealt), set()
+    for bucket in set(blocks["bucket"].to_pylist()):
+        for row in buckets.search(blocks.filter(blocks["bucket"].to_numpy() == bucket)).to_pylist():
+            removed |= {(row["doc_id"], row["start"] + n) for n in range(len(row["content"]))}
+    assert removed == {(2, place) for place in range(len(text))}
+
+
 def test_a_passage_is_found_where_a_long_text_is_divided(spark):
     long_text = prose(2, 330_000)
     passage = long_text[CHUNK_BYTES - 20 : CHUNK_BYTES + 30]

@@ -30,6 +30,10 @@ _WINDOWS_PER_STEP = 1 << 16
 _SIGN_BIT = np.int64(-(1 << 63))
 _LEVEL = 1
 
+# Short blocks compress badly, so more text is dealt at a time the more buckets there are.
+_TEXT_BYTES_PER_BLOCK = 2 << 10
+_LARGEST_CHUNK_BYTES = 8 << 20
+
 # A stretch's numbers: doc_id, start of its first window, windows, and bytes before its anchor.
 _FIELDS = 4
 
@@ -72,10 +76,11 @@ class Buckets:
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn (doc_id, text) into compressed blocks of stretches: (bucket, numbers, content)."""
         leads = self.splitters.astype(f"S{LEAD}")
+        chunk = min(max(len(leads) * _TEXT_BYTES_PER_BLOCK, CHUNK_BYTES), _LARGEST_CHUNK_BYTES)
         for batch in batches:
             texts, doc_ids = Texts.of(batch["text"]), batch["doc_id"].to_numpy()
-            for start in range(0, len(texts.data) - self.length + 1, CHUNK_BYTES):
-                data = texts.data[start : start + CHUNK_BYTES + self.length - 1]
+            for start in range(0, len(texts.data) - self.length + 1, chunk):
+                data = texts.data[start : start + chunk + self.length - 1]
                 yield self._blocks(Texts(data, texts.bounds - start), doc_ids, leads)
 
     def search(self, blocks: pa.Table) -> pa.Table:
