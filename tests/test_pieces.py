@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows_of, tuples_of
+from tests.support import local_path, rows_of, tuples_of
 from wardlake.sources.contents import MALFORMED
 from wardlake.sources.csv_records import read_csv
 from wardlake.sources.json_records import read_json
@@ -135,3 +135,20 @@ def test_random_texts_read_alike_at_any_piece_size(file_format, make, read):
         for size in (draw.randint(1, 6), draw.randint(7, 40)):
             assert in_pieces(content, file_format, size) == whole, (text, size)
     assert 150 < readable < 300
+
+
+def test_a_task_decodes_only_a_few_pieces_at_once(spark, tmp_path):
+    count = 2000 * spark.sparkContext.defaultParallelism
+    (tmp_path / "labs.csv").write_text("patient\n" + "".join(f"{n:09d}\n" for n in range(count)))
+    records = read_landing_folder(spark, str(tmp_path), piece_bytes=1000).records
+
+    stored = [pq.ParquetFile(local_path(file)) for file in records.inputFiles()]
+    at_once = [
+        sum(file.read_row_group(group)["record_count"].to_pylist())
+        for file in stored
+        if "split" in file.schema_arrow.names
+        for group in range(file.num_row_groups)
+    ]
+    assert sum(at_once) == count and max(at_once) < 500
+    in_order = tuples_of(records.selectExpr("record_number", "INT(fields['patient_id'])"))
+    assert in_order == [(n + 1, n) for n in range(count)]

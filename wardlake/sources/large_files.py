@@ -27,6 +27,9 @@ _PIECES_TYPE = pa.list_(pa.struct({"start": "int64", "end": "int64"}))
 _BLOCKS = pa.schema({"file_id": "int64", "start": "int64", "block": "int64", "split": BLOCK_TYPE})
 _BLOCK_KEY = ["file_id", "start", "block"]
 
+# A block is one row with megabytes of records, so a task may hold only a few at a time.
+_BLOCKS_AT_ONCE = 4
+
 
 def read_large_files(routed: DataFrame, root: str, piece_bytes: int) -> ParsedFiles:
     """Read the routed rows of a listing of `root`, in pieces of about `piece_bytes`."""
@@ -34,7 +37,7 @@ def read_large_files(routed: DataFrame, root: str, piece_bytes: int) -> ParsedFi
     files = materialize(spread_files(routed).withColumn("survey", survey))
     files = files.select("*", "survey.sha256", "survey.encoding_fixed")
     pieces = _cut(files.where("file_format IS NOT NULL"), root, piece_bytes)
-    blocks = materialize(_parse(spread_files(pieces), root))
+    blocks = materialize(_parse(spread_files(pieces), root), rows_per_group=_BLOCKS_AT_ONCE)
 
     so_far = F.sum("record_count").over(Window.partitionBy("file_id").orderBy("start", "block"))
     places = blocks.select(*_BLOCK_KEY, (so_far - F.col("record_count")).alias("earlier"))
