@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from wardlake.sources.batching import with_large_column
 from wardlake.sources.listing import open_store, spread_files
 
 _CHUNK_BYTES = 8 * 1024 * 1024
@@ -41,6 +42,16 @@ def from_each_file(root: str, read: Callable, result_type: pa.DataType, *argumen
     return reader(F.struct("path", *arguments))
 
 
+def with_contents(files: DataFrame, root: str) -> DataFrame:
+    """Add each file's whole `content` to a listing of `root`."""
+
+    def read_all(rows: pa.RecordBatch) -> Iterator[pa.Array]:
+        for file, _ in opened(root, rows.select(["path"]).to_pylist()):
+            yield pa.array([file.read()], pa.binary())
+
+    return with_large_column(files, pa.field("content", pa.binary()), read_all)
+
+
 def describe_files(files: DataFrame, root: str, verify: bool) -> DataFrame:
     """Add `sha256`, `row_count` and `schema` to a listing of `root`.
 
