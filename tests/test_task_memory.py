@@ -2,14 +2,17 @@
 
 import datetime
 import functools
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import add_file, tuples_of
-from wardlake.plans.ingestion import ingest_landing_files
+from wardlake.plans.ingestion import ingest_landing_files, ingestion_log
 from wardlake.sources.batching import with_large_column
+from wardlake.sources.csv_records import read_csv
+from wardlake.sources.json_records import read_json
 
 MEGABYTE = 1024 * 1024
 FILE_IDS = range(240)
@@ -69,3 +72,32 @@ def test_a_landing_folder_is_read_a_few_files_at_a_time(spark, archive_dir, larg
     verdicts = ingest_landing_files(spark, archive_dir).select("file_id", "status", "row_count")
     assert tuples_of(verdicts) == [(number, "ingested", 2) for number in FILE_IDS]
     assert largest_answer() < 2 * MEGABYTE
+
+
+def test_the_log_is_made_from_a_few_files_at_a_time(spark, archive_dir, largest_answer):
+    log = dict(tuples_of(ingestion_log(spark, archive_dir).select("metric", "value")))
+    assert (log["files"], log["rows"], log["null_cells"]) == (240, 480, 241)
+    assert largest_answer() < 2 * MEGABYTE
+
+
+@pytest.mark.parametrize(
+    "read, first, line, last",
+    [
+        (read_csv, "id,test,unit,late\n", "%d,crp,mg/L\n", ",,,yes"),
+        (read_json, "", '{"id":%d,"test":"crp","unit":"mg/L"}\n', '{"late":"yes"}'),
+    ],
+    ids=["csv", "json"],
+)
+def test_a_long_file_never_becomes_python_objects_all_at_once(read, first, line, last):
+    count = 100_000
+    text = first + "".join(line % number for number in range(count)) + last
+    read(first + last)
+    tracemalloc.start()
+    try:
+        block, (_, peak) = read(text), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (block.size, block.headers) == (count + 1, ["id", "test", "unit", "late"])
+    assert block.columns[0].to_pylist() == [*map(str, range(count)), None]
+    assert block.columns[3].to_pylist() == [*[None] * count, "yes"]
+    assert peak < 8 * len(text)
