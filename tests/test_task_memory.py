@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import add_file, tuples_of
 from wardlake.plans.ingestion import ingest_landing_files, ingestion_log
+from wardlake.plans.raw_cleaning import refine_delivered_columns
 from wardlake.sources.batching import with_large_column
 from wardlake.sources.csv_records import read_csv
 from wardlake.sources.json_records import read_json
@@ -101,3 +102,10 @@ def test_a_long_file_never_becomes_python_objects_all_at_once(read, first, line,
     assert block.columns[0].to_pylist() == [*map(str, range(count)), None]
     assert block.columns[3].to_pylist() == [*[None] * count, "yes"]
     assert peak < 8 * len(text)
+
+
+def test_columns_are_refined_from_a_few_files_at_a_time(spark, archive_dir, largest_answer):
+    sites = refine_delivered_columns(spark, archive_dir).where("column_name = 'site'")
+    counts = tuples_of(sites.select("file_id", "added", "observed_count", "filled_count"))
+    assert counts == [*((n, True, 0, 2) for n in FILE_IDS[:-1]), (FILE_IDS[-1], False, 1, 1)]
+    assert largest_answer() < 2 * MEGABYTE
