@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import add_file, tuples_of
-from wardlake.plans.ingestion import ingest_landing_files, ingestion_log
+from wardlake.plans.ingestion import ingest_landing_files, ingestion_log, schema_mismatches
 from wardlake.plans.raw_cleaning import refine_delivered_columns
 from wardlake.sources.batching import with_large_column
 from wardlake.sources.csv_records import read_csv
@@ -76,8 +76,14 @@ def test_a_landing_folder_is_read_a_few_files_at_a_time(spark, archive_dir, larg
 
 
 def test_the_log_is_made_from_a_few_files_at_a_time(spark, archive_dir, largest_answer):
-    log = dict(tuples_of(ingestion_log(spark, archive_dir).select("metric", "value")))
-    assert (log["files"], log["rows"], log["null_cells"]) == (240, 480, 241)
+    log = ingestion_log(spark, archive_dir).where("value > 0")
+    assert tuples_of(log.select("metric", "column_name", "value")) == [
+        ("files", "", 240),
+        ("null_cells", "remark", 240),
+        ("null_cells", "site", 1),
+        ("rows", "", 480),
+        ("standardized_patient_id", "", 240),
+    ]
     assert largest_answer() < 2 * MEGABYTE
 
 
@@ -109,3 +115,9 @@ def test_columns_are_refined_from_a_few_files_at_a_time(spark, archive_dir, larg
     counts = tuples_of(sites.select("file_id", "added", "observed_count", "filled_count"))
     assert counts == [*((n, True, 0, 2) for n in FILE_IDS[:-1]), (FILE_IDS[-1], False, 1, 1)]
     assert largest_answer() < 2 * MEGABYTE
+
+
+def test_drift_is_found_from_a_few_files_at_a_time(spark, archive_dir, largest_answer):
+    drift = schema_mismatches(spark, archive_dir)
+    assert tuples_of(drift) == [(FILE_IDS[-1], "notes", 0, "", "site")]
+    assert largest_answer() < 2 * MEGABYTE
