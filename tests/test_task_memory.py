@@ -6,12 +6,13 @@ import tracemalloc
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import add_file, tuples_of
 from wardlake.plans.ingestion import ingest_landing_files, ingestion_log, schema_mismatches
 from wardlake.plans.raw_cleaning import refine_delivered_columns
-from wardlake.sources.batching import with_large_column
+from wardlake.sources.batching import materialize_in_small_batches, with_large_column
 from wardlake.sources.csv_records import read_csv
 from wardlake.sources.json_records import read_json
 
@@ -59,6 +60,23 @@ def largest_answer(spark, tmp_path, monkeypatch):
     return lambda: max(int(note.name) for note in tmp_path.iterdir())
 
 
+@pytest.fixture
+def largest_request(spark, tmp_path_factory, monkeypatch):
+    """Tells the most bytes that Spark in any task has handed to Python at once."""
+    frame_type, notes = type(spark.range(0)), tmp_path_factory.mktemp("requests")
+    map_in_arrow = frame_type.mapInArrow
+
+    def noted(request):
+        (notes / str(request.nbytes)).touch()
+        return request
+
+    def watched_map(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched_map)
+    return lambda: max(int(note.name) for note in notes.iterdir())
+
+
 def test_large_values_stay_with_their_rows(spark):
     def texts(rows):
         return (pa.array(["x" * size]) for size in rows["size"].to_pylist())
@@ -121,3 +139,27 @@ def test_drift_is_found_from_a_few_files_at_a_time(spark, archive_dir, largest_a
     drift = schema_mismatches(spark, archive_dir)
     assert tuples_of(drift) == [(FILE_IDS[-1], "notes", 0, "", "site")]
     assert largest_answer() < 2 * MEGABYTE
+
+
+def test_files_to_refine_reach_python_a_few_at_a_time(spark, archive_dir, largest_request):
+    remarks = refine_delivered_columns(spark, archive_dir).where("column_name = 'remark'")
+    counts = tuples_of(remarks.select("file_id", "added", "observed_count", "filled_count"))
+    assert counts == [(number, False, 1, 1) for number in FILE_IDS]
+    assert largest_request() < 2 * MEGABYTE
+
+
+def test_small_batches_cut_no_row_and_end_with_their_job(spark):
+    def batch_rows(rows):
+        return len(rows) * [pa.array([len(rows)])]
+
+    def refuse(rows):
+        raise ValueError("This failure is made up for the test")
+
+    field = pa.field("batch_rows", pa.int64())
+    texts = spark.range(0, 3, 1, 1).selectExpr(f"repeat(STRING(id), {2 * MEGABYTE}) AS text")
+    counted, sizes = with_large_column(texts, field, batch_rows), ("length(text)", "batch_rows")
+    stored = materialize_in_small_batches(counted)
+    assert tuples_of(stored.selectExpr(*sizes)) == 3 * [(2 * MEGABYTE, 1)]
+    with pytest.raises(PythonException, match="made up"):
+        materialize_in_small_batches(with_large_column(texts, field, refuse))
+    assert tuples_of(counted.selectExpr(*sizes)) == 3 * [(2 * MEGABYTE, 3)]
