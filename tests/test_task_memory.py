@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import add_file, tuples_of
+from wardlake.plans.deliveries import normalize_column_names
 from wardlake.plans.ingestion import ingest_landing_files, ingestion_log, schema_mismatches
 from wardlake.plans.raw_cleaning import refine_delivered_columns
 from wardlake.sources.batching import materialize_in_small_batches, with_large_column
@@ -148,6 +149,18 @@ def test_files_to_refine_reach_python_a_few_at_a_time(spark, archive_dir, larges
     assert largest_request() < 2 * MEGABYTE
 
 
+def test_files_to_compare_reach_python_a_few_at_a_time(spark, archive_dir, largest_request):
+    drift = schema_mismatches(spark, archive_dir)
+    assert tuples_of(drift) == [(FILE_IDS[-1], "notes", 0, "", "site")]
+    assert largest_request() < 2 * MEGABYTE
+
+
+def test_files_to_normalize_reach_python_a_few_at_a_time(spark, archive_dir, largest_request):
+    keys = normalize_column_names(spark, archive_dir).where("column_name = 'patient_id'")
+    assert tuples_of(keys) == [(number, "patient_id", "patient", 2) for number in FILE_IDS]
+    assert largest_request() < 2 * MEGABYTE
+
+
 def test_small_batches_cut_no_row_and_end_with_their_job(spark):
     def batch_rows(rows):
         return len(rows) * [pa.array([len(rows)])]

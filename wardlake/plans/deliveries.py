@@ -9,6 +9,7 @@ from wardlake.datasets import DIAGNOSES, LABS, PATIENTS, Dataset
 from wardlake.functions.naming import safe_name
 from wardlake.functions.text import decoded_text, is_utf8
 from wardlake.functions.values import parse_number
+from wardlake.sources.batching import materialize_in_small_batches
 from wardlake.sources.deliveries import TEXT_FORMATS, parse
 from wardlake.sources.landing import read_archive, read_landing_folder, replay_archive
 from wardlake.storage.lake import Lake
@@ -72,7 +73,7 @@ def repair_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each readable file keeps, under their delivered and standard names."""
     files = parse(read_archive(spark, data_dir))
-    return files.selectExpr("file_id", "inline(columns)")
+    return materialize_in_small_batches(files.selectExpr("file_id", "inline(columns)"))
 
 
 def read_csv_diagnoses(
