profile_consumption_zone: shuffle published records once, not twice

Symptom: Publishing and profiling 0.09 GB of delivered tables shuffled 972 MB.
Evidence: Every whole record moved twice, once to count its copies (317 MB) and again to reach its output folder (320 MB).
Fix: A row's copies belong in one folder, so they are now counted in the shuffle and sort that the write needs. Folder counts, which replace the scan for the publication log, split large folders evenly; a row with very many copies is still combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1920 -> 2182 s, shuffle 10.10 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.77 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 8618 -> 7709 s, shuffle 61.62 -> 39.22 GB, spill 6.56 -> 5.50 GB, read 19.96 -> 21.17 GB, longest task 40 -> 27 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 2046 -> 2330 s, shuffle 9.98 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.74 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.schema import quoted
@@ -32,6 +32,17 @@ def drop_repeats(frame: DataFrame) -> DataFrame:
     return frame.distinct().drop(*FINGERPRINT)
 
 
-def count_copies(frame: DataFrame) -> DataFrame:
-    """Each distinct row of a whole or abridged frame once, with the number of its `copies`."""
-    return frame.groupBy(*frame.columns).agg(F.expr("count(*) AS copies")).drop(*FINGERPRINT)
+def count_copies(frame: DataFrame, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row of a whole or abridged frame once, with the number of its `copies`.
+
+    Rows that come `grouped_by` their folder columns are counted where they are, in the sort that
+    writing them needs anyway. An aggregate would hold them in hash tables besides.
+    """
+    if not grouped_by:
+        return frame.groupBy(*frame.columns).agg(F.expr("count(*) AS copies")).drop(*FINGERPRINT)
+    equal = Window.partitionBy(*grouped_by, *frame.drop(*grouped_by).columns).orderBy(*grouped_by)
+    counts = {"copies": F.count("*").over(equal), "_copy": F.row_number().over(equal)}
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    numbers = {name: frame[name] + 0 for name, kind in frame.dtypes if kind in ("double", "float")}
+    firsts = frame.withColumns(counts).where("_copy = 1")
+    return firsts.withColumns(numbers).drop("_copy", *FINGERPRINT)

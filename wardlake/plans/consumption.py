@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import LABS, LINEAGE_COLUMNS, NOTES, RECORD_DATASETS, Dataset
 from wardlake.functions.text import or_unknown, parse_flag
+from wardlake.operators.folders import count_rows, count_tasks, folder_sizes, with_task
 from wardlake.operators.frequencies import ALL
 from wardlake.operators.repeats import count_copies
 from wardlake.operators.schema import stack
@@ -17,7 +18,7 @@ from wardlake.plans.refinement import with_layout
 from wardlake.session import for_each
 from wardlake.sources.records import Columns, Records, read_cleaned, read_values, with_dataset_names
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import grouped_for_writing
+from wardlake.storage.scratch import TASK_COLUMN, grouped_for_writing, is_small
 
 # The Y/N columns that become booleans.
 FLAG_COLUMNS = ("is_primary", "is_addendum")
@@ -78,12 +79,34 @@ def marked_records(lake: Lake, datasets: Iterable[Dataset]) -> Records:
 def publish_delivered(lake: Lake, data_dir: str) -> Records:
     """Clean and publish the record tables of a data folder, and return them as stored."""
     values = {dataset: read_values(lake.spark, data_dir, dataset) for dataset in RECORD_DATASETS}
-    counted = {d: with_layout(count_copies(values[d]), d) for d in values}
-    stored = publish_records(lake, {d: grouped_for_writing(counted[d], d.layout) for d in counted})
-    log_publication(lake, {d: values[d].selectExpr("1L AS copies") for d in values}, stored)
+    sizes = for_each(lake.spark, values, lambda d: measure_folders(values[d], d))
+    counted = for_each(lake.spark, values, lambda d: counted_by_folder(values[d], d, sizes[d]))
+    stored = publish_records(lake, counted)
+    log_publication(lake, {d: sizes[d].selectExpr("folder_rows AS copies") for d in sizes}, stored)
     return stored
 
 
+def measure_folders(values: DataFrame, dataset: Dataset) -> DataFrame:
+    """The `folder_sizes` of a dataset's cleaned rows. Folders are named only after counting."""
+    by = ["test_name" if name == "test_partition" else name for name in dataset.layout]
+    counts = count_rows(values, by, identity=[dataset.record_id, "patient_id"])
+    return folder_sizes(with_layout(counts, dataset), dataset.layout)
+
+
+def counted_by_folder(values: DataFrame, dataset: Dataset, sizes: DataFrame) -> DataFrame:
+    """A dataset's distinct rows with their `copies`, grouped for writing by its folders' `sizes`.
+
+    The copies of a row belong in the same folder, so one shuffle usually serves both purposes.
+    """
+    rows, layout = with_layout(values, dataset), dataset.layout
+    if is_small(rows):
+        return count_copies(grouped_for_writing(rows, layout), layout)
+    if tasks := count_tasks(sizes):
+        grouped = grouped_for_writing(with_task(rows, layout, sizes, tasks), layout, tasks)
+        return count_copies(grouped, layout).drop(TASK_COLUMN)
+    return grouped_for_writing(count_copies(rows), layout)
+
+
 def log_publication(lake: Lake, sources: Records, stored: Records) -> None:
     """Log each dataset's delivered `rows_before`, and its published `repeats` and `rows_after`.
 

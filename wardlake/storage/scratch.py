@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_COLUMN = "_task"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -69,16 +70,21 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
-def grouped_for_writing(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def grouped_for_writing(
+    frame: DataFrame, partition_by: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """Bring the rows of each output folder together, so that a folder gets few, large files.
 
     Rebalancing splits an oversized folder among many tasks. For a small input, creating the files
-    is all the work, and that is spread over the cores instead.
+    is all the work, and that is spread over the cores instead. Large inputs whose folders are
+    shared out among some `tasks` already go where their `TASK_COLUMN` says.
     """
     if not partition_by:
         return frame
     if is_small(frame):
         return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    if tasks:
+        return frame.repartitionById(tasks, TASK_COLUMN)
     return frame.hint("rebalance", *partition_by)
 
 
