@@ -2,6 +2,7 @@
 
 import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from tests.support import (
     tuples_of,
 )
 from wardlake.datasets import MEDICATIONS, PATIENTS
-from wardlake.plans import batches, incremental, snapshots
+from wardlake.plans import batches, incremental, labs, snapshots
 from wardlake.sources.records import read_cleaned
 from wardlake.storage.lake import RunStopped
 
@@ -77,6 +78,37 @@ def test_a_refreshed_snapshot_equals_a_rebuild(spark, lake, awkward_dir):
     assert files_below(lake.root) == before
 
 
+def test_two_new_snapshots_share_their_passes(spark, lake, awkward_dir, any_size, monkeypatch):
+    monkeypatch.setattr(labs, "exact_quantiles", Mock(wraps=labs.exact_quantiles))
+    changes = snapshots.incremental_patient_360(spark, awkward_dir, lake.root)
+    assert_same_rows(changes, defined_rows(awkward_dir, "incremental_patient_360"))
+    assert labs.exact_quantiles.call_count == 1
+    for dataset in snapshots.SNAPSHOT_DATASETS:
+        assert len(lake.table(f"refined/{dataset.name}_history").folders()) == 1
+
+
+def test_no_deliveries_give_one_empty_snapshot(spark, lake, empty_dir):
+    assert snapshots.incremental_patient_360(spark, empty_dir, lake.root).isEmpty()
+    assert snapshots.snapshots(lake).commit().version == 1
+
+
+def test_snapshots_are_compared_by_id_despite_nulls_and_repeats(spark):
+    def unified(*rows):
+        others = (f"BIGINT(NULL) AS {name}" for name in snapshots.WATCHED_FIGURES[1:])
+        counts = spark.createDataFrame(rows, "patient_id string, labs_count bigint")
+        return counts.selectExpr("*", *others)
+
+    before = unified((None, 1), ("same", None), ("gone", None), ("twice", 1), ("twice", 1))
+    after = unified((None, 2), ("same", None), ("same", None), ("new", None), ("twice", 2))
+    changes = snapshots.compare_snapshots(before, after)
+    assert tuples_of(changes.select("patient_id", "change", "labs_before", "labs_after")) == [
+        ("gone", "removed", None, None),
+        ("new", "added", None, None),
+        ("twice", "changed", 1, 2),
+    ]
+    assert snapshots.compare_snapshots(before.limit(0), after.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -5,12 +5,16 @@ history. The figures are then recomputed from it. That cannot be limited to pati
 records, because every delivery moves the outlier fences for everyone.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import LINKED_DATASETS, PATIENTS, Dataset
+from wardlake.datasets import LABS, LINKED_DATASETS, PATIENTS, Dataset
 from wardlake.functions.dates import on_dates, received_on
+from wardlake.operators.schema import stack
 from wardlake.plans.consumption import read_consumable
+from wardlake.plans.labs import mark_outliers, quartiles_by_test
 from wardlake.plans.patients import merge_registrations
 from wardlake.plans.rollups import ROLLUP_COLUMNS
 from wardlake.plans.unified import build_unified
@@ -41,33 +45,66 @@ def snapshots(lake: Lake) -> Table:
 def delivery_checksums(arrivals: DataFrame) -> dict[str, str]:
     """For each ingest date in order, a checksum that any further delivery on it changes."""
     checksum = "sum(CAST(xxhash64(source_file, received_at) AS DECIMAL(38, 0)))"
-    per_date = arrivals.groupBy(F.expr("STRING(ingest_date)")).agg(F.expr(f"STRING({checksum})"))
-    return dict(sorted(per_date.collect()))
+    per_date = arrivals.groupBy("ingest_date").agg(F.expr(f"{checksum} AS checksum"))
+    return dict(sorted(per_date.selectExpr("STRING(ingest_date)", "STRING(checksum)").collect()))
 
 
-def refresh_snapshot(lake: Lake, delivered: Records, deliveries: dict[str, str]) -> int:
-    """The version of the snapshot that covers some `delivery_checksums`, published if need be.
+def extend_history(lake: Lake, delivered: Records, deliveries: dict[str, str]) -> Records:
+    """Bring the stored history up to some `delivery_checksums`, and return its rows for them.
 
     Only the dates whose deliveries have changed since they entered the history are read again.
     """
-    table, progress = snapshots(lake), lake.progress("snapshot_history")
-    if version := _version_covering(table, deliveries):
-        return version
+    progress = lake.progress("snapshot_history")
     cleaned = progress.commit().notes
     days = [day for day, checksum in deliveries.items() if cleaned.get(day) != checksum]
 
-    def extend_history(dataset: Dataset) -> DataFrame:
+    def extend(dataset: Dataset) -> DataFrame:
         history = lake.table(f"refined/{dataset.name}_history")
         rows = history.replace_dates(delivered[dataset].where(received_on(days)), days)
         return rows.where(on_dates(deliveries))
 
-    records = for_each(lake.spark, SNAPSHOT_DATASETS, extend_history)
-    progress.annotate(**cleaned | deliveries)
+    records = for_each(lake.spark, SNAPSHOT_DATASETS, extend)
+    if days:
+        progress.annotate(**cleaned | deliveries)
+    return records
+
+
+def refresh_snapshot(
+    lake: Lake, delivered: Records, deliveries: dict[str, str], quartiles: DataFrame | None = None
+) -> int:
+    """The version of the snapshot that covers some `delivery_checksums`, published if need be.
+
+    The `quartiles_by_test` of those deliveries are computed unless they are given.
+    """
+    table = snapshots(lake)
+    if version := _version_covering(table, deliveries):
+        return version
+    records = dict(extend_history(lake, delivered, deliveries))
+    records[LABS] = mark_outliers(records[LABS], quartiles=quartiles)
     patients = materialize(merge_registrations(records.pop(PATIENTS)).select(*PATIENTS.columns))
     table.replace(build_unified(patients, records), deliveries=deliveries)
     return table.commit().version
 
 
+def refresh_last_two(lake: Lake, delivered: Records, deliveries: dict[str, str]) -> list[int]:
+    """`refresh_snapshot` without and with the newest date.
+
+    If both are missing, they share one pass over the deliveries and one for their lab quartiles.
+    """
+    wanted, quartiles = [dict(list(deliveries.items())[:-1]), deliveries], [None, None]
+    if not any(_version_covering(snapshots(lake), covered) for covered in wanted):
+        quartiles = _quartiles_of_each(extend_history(lake, delivered, deliveries)[LABS], wanted)
+    return [refresh_snapshot(lake, delivered, *snapshot) for snapshot in zip(wanted, quartiles)]
+
+
+def _quartiles_of_each(labs: DataFrame, wanted: Sequence[dict[str, str]]) -> list[DataFrame]:
+    """The `quartiles_by_test` over the dates of each wanted snapshot."""
+    counts_in = [F.when(on_dates(days), number) for number, days in enumerate(wanted)]
+    results = labs.withColumn("snapshot", F.explode(F.array(*counts_in))).dropna(subset="snapshot")
+    found = materialize(quartiles_by_test(results, ["snapshot"]))
+    return [found.where(f"snapshot = {number}").drop("snapshot") for number in range(len(wanted))]
+
+
 def _version_covering(table: Table, deliveries: dict[str, str]) -> int | None:
     for version in range(table.commit().version, 0, -1):
         covered = table.commit(version).notes["deliveries"]
@@ -79,16 +116,20 @@ def _version_covering(table: Table, deliveries: dict[str, str]) -> int | None:
 
 
 def compare_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The patient ids that were added, removed or changed between two unified tables."""
+    """The patient ids that were added, removed or changed between two unified tables.
+
+    Rows that share an id have the same figures, so any one of them stands for all.
+    """
 
     def watched(unified: DataFrame, side: str) -> DataFrame:
-        per_id = unified.where("patient_id IS NOT NULL").select("patient_id", *WATCHED_FIGURES)
-        return per_id.distinct().select("patient_id", F.struct(*WATCHED_FIGURES).alias(side))
+        identified = unified.where("patient_id IS NOT NULL")
+        return identified.select("patient_id", F.struct(*WATCHED_FIGURES).alias(side))
 
     change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
     return (
-        watched(before, "old")
-        .join(watched(after, "new"), "patient_id", "full")
+        stack([watched(before, "old"), watched(after, "new")])
+        .groupBy("patient_id")
+        .agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
         .where("old IS DISTINCT FROM new")
         .selectExpr(
             "patient_id",
@@ -113,8 +154,7 @@ def incremental_patient_360(
         kept = list(dict.fromkeys([*columns, "received_at", "ingest_date"]))
         delivered[dataset] = read_consumable(spark, data_dir, dataset, kept)
     deliveries = delivery_checksums(read_arrivals(spark, data_dir, SNAPSHOT_DATASETS))
-    before = refresh_snapshot(lake, delivered, dict(list(deliveries.items())[:-1]))
-    after = refresh_snapshot(lake, delivered, deliveries)
+    before, after = refresh_last_two(lake, delivered, deliveries)
     return compare_snapshots(snapshots(lake).read(before), snapshots(lake).read(after))
 
 
