@@ -18,11 +18,12 @@ from tests.support import (
     tuples_of,
 )
 from wardlake.__main__ import main
-from wardlake.datasets import LABS, PATIENTS
+from wardlake.datasets import LABS, PATIENTS, RECORD_DATASETS
 from wardlake.plans import runs
 from wardlake.plans.manifests import audit_zone, write_zone_manifest
 from wardlake.plans.quality import report_section
 from wardlake.plans.raw_cleaning import standard_rows
+from wardlake.plans.reports import report_header
 from wardlake.plans.stages import STAGES, Run, stages_between
 from wardlake.session import concurrently
 from wardlake.storage.lake import ZONES, Lake, RunStopped
@@ -87,6 +88,19 @@ def test_reports(unbroken, expected, name):
     assert_same_rows(entries, expected(f"report_{name}"))
 
 
+@pytest.mark.parametrize("run", ["unbroken", "resumed", "no files"])
+def test_shared_totals_are_those_of_the_stored_rows(finished, run):
+    lake = finished[run][0]
+    logged = {name: figures for name, *figures in tuples_of(lake.log("transformation").read())}
+    for dataset in RECORD_DATASETS:
+        (header,) = rows_of(report_header(lake.consumption(dataset).read()))
+        (document,) = documents_of(lake.report(dataset.name))
+        assert document["_metadata"] == {"dataset": dataset.name, **header}
+        copies = [count for (count,) in tuples_of(lake.refined(dataset).read().select("copies"))]
+        figures = [sum(copies), sum(copies) - len(copies), len(copies)]
+        assert logged.get(dataset.name) == (figures if copies else None)
+
+
 def test_a_resumed_run_loses_and_doubles_nothing(finished, expected, ingested):
     tables = ("unify_patients", "patient_360", *runs.ANALYTICS_TABLES)
     assert dict(tuples_of(finished["resumed"][1])) == {

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING, attach
+from wardlake.operators.joins import attach, rows_per_task
 from wardlake.storage.scratch import TASK_COLUMN, is_small, sized
 
 _SAMPLED_SHARE = 0.001
@@ -57,8 +57,7 @@ def count_tasks(sizes: DataFrame) -> int | None:
     total, most_alike = sizes.agg(F.sum("folder_rows"), F.max("most_alike")).first()
     if not total:
         return None
-    settings = sizes.sparkSession.conf
-    limit = int(settings.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    settings, limit = sizes.sparkSession.conf, rows_per_task(sizes.sparkSession)
     fewest, most = math.ceil(total / limit), math.ceil(total / (limit * _LEAST_FILL))
     tasks = max(fewest, min(int(settings.get("spark.sql.shuffle.partitions")), most))
     return tasks if most_alike <= _MOST_OVERFILL * total / tasks else None

@@ -19,6 +19,7 @@ from wardlake.functions.text import or_unknown
 from wardlake.operators.frequencies import Tally, tally
 from wardlake.operators.schema import stack
 from wardlake.operators.summaries import describe
+from wardlake.plans.consumption import tracked_labs
 from wardlake.plans.labs import MEASUREMENT, mark_outliers
 from wardlake.plans.patients import read_merged_patients
 from wardlake.plans.risk import cohort_rows, find_cohort, read_cohort_rows
@@ -73,14 +74,15 @@ def summarize_patients(patients: DataFrame, as_of: datetime.date = DEFAULT_AS_OF
     return tally(patients, metrics).withColumnRenamed("value", "count")
 
 
-def summarize_labs(labs: DataFrame) -> DataFrame:
+def summarize_labs(labs: DataFrame, tracked: DataFrame | None = None) -> DataFrame:
     """A `stat` row for each test, and a `trend` row for each month of each tracked test.
 
-    Reads `labs` three times.
+    Reads `labs` three times, or twice if given a part of them that holds all `tracked` tests.
     """
-    values = labs.where("test_name IS NOT NULL AND test_value IS NOT NULL")
+    tracked = labs if tracked is None else tracked
+    is_measured = "test_name IS NOT NULL AND test_value IS NOT NULL"
     statistics = (
-        mark_outliers(values)
+        mark_outliers(labs.where(is_measured))
         .groupBy("test_name")
         .agg(
             F.expr("avg(test_value) AS mean"),
@@ -91,7 +93,7 @@ def summarize_labs(labs: DataFrame) -> DataFrame:
         )
     )
     trends = (
-        values.where("collection_date IS NOT NULL")
+        tracked.where(f"{is_measured} AND collection_date IS NOT NULL")
         .withColumn("test_name", F.explode(tracked_tests("test_name")))
         .groupBy("test_name", F.trunc("collection_date", "month").alias("period"))
         .agg(F.expr("avg(test_value) AS mean"))
@@ -139,15 +141,14 @@ def publish_all_analytics(
     day: datetime.date | None,
     as_of: datetime.date = DEFAULT_AS_OF,
 ) -> None:
-    """Publish the `ANALYTICS_TABLES` from the unified table and stored records, side by side."""
+    """Publish the `ANALYTICS_TABLES` from the lake's unified table and records, side by side."""
+    tracked = tracked_labs(lake)
     tables = {
         "patient_summary": lambda: summarize_patients(unified, as_of),
-        "lab_statistics": lambda: summarize_labs(records[LABS]),
+        "lab_statistics": lambda: summarize_labs(records[LABS], tracked),
         "diagnosis_frequency": lambda: rank_chapters(records[DIAGNOSES]),
         "variant_hotspots": lambda: find_hotspots(records[VARIANTS]),
-        "high_risk_patients": lambda: cohort_rows(
-            unified, find_cohort(records[LABS], records[VARIANTS])
-        ),
+        "high_risk_patients": lambda: cohort_rows(unified, find_cohort(tracked, records[VARIANTS])),
     }
     for_each(lake.spark, ANALYTICS_TABLES, lambda n: publish_analytics(lake, n, tables[n](), day))
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LABS, LINEAGE_COLUMNS, NOTES, RECORD_DATASETS, Dataset
+from wardlake.functions.clinical import TRACKED_TESTS
+from wardlake.functions.naming import folder_may_hold
 from wardlake.functions.text import or_unknown, parse_flag
 from wardlake.operators.folders import count_rows, count_tasks, folder_sizes, with_task
 from wardlake.operators.frequencies import ALL
@@ -65,6 +67,12 @@ def published_records(lake: Lake, dataset: Dataset) -> DataFrame:
     return lake.consumption(dataset).read().select(*dataset.columns, *derived, *LINEAGE_COLUMNS)
 
 
+def tracked_labs(lake: Lake) -> DataFrame:
+    """The published results in the folders that can hold tracked tests. No others are opened."""
+    labs = lake.consumption(LABS).read()
+    return labs.where(folder_may_hold("test_partition", TRACKED_TESTS)).select(*LABS.columns)
+
+
 def publish_lab_quartiles(lake: Lake) -> None:
     """Sort the published lab values once, for all the jobs that judge results by them."""
     lake.lab_quartiles.replace(quartiles_by_test(published_records(lake, LABS)))
@@ -111,12 +119,17 @@ def log_publication(lake: Lake, sources: Records, stored: Records) -> None:
     """Log each dataset's delivered `rows_before`, and its published `repeats` and `rows_after`.
 
     Both sides say how many delivered `copies` a row stands for. No row was lost if the last two
-    figures, which are read from what is stored, add up to the first.
+    figures, which are read from what is stored, add up to the first. The same pass renews the
+    lake's `record_totals`.
     """
     before = with_dataset_names(sources, "copies").withColumnRenamed("copies", "rows_before")
-    after = with_dataset_names(stored, "copies").selectExpr(
-        "dataset", "copies - 1 AS repeats", "1 AS rows_after"
+    published = with_dataset_names(stored, "copies", "received_at")
+    counted = published.groupBy("dataset").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("sum(copies - 1) AS repeats"),
+        F.expr("max(received_at) AS received_at"),
     )
+    after = lake.record_totals.replace(counted).withColumnRenamed("row_count", "rows_after")
     figures = ("rows_before", "repeats", "rows_after")
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures)
     lake.log("transformation").replace(stack([before, after]).groupBy("dataset").agg(*totals))

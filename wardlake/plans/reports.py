@@ -30,6 +30,14 @@ def report_header(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*by).agg(F.expr("count(*) AS row_count"), _generated())
 
 
+def published_header(lake: Lake, dataset: Dataset) -> DataFrame | None:
+    """The `report_header` of a published dataset from the lake's stored totals, if it has them."""
+    if not lake.record_totals.exists():
+        return None
+    totals = lake.record_totals.read().where(F.col("dataset") == dataset.name).coalesce(1)
+    return totals.agg(F.expr("coalesce(sum(row_count), 0) AS row_count"), _generated())
+
+
 def as_documents(
     name: str, header: DataFrame, entries: DataFrame, by: Sequence[str] = (), decimals: int = 0
 ) -> DataFrame:
@@ -63,12 +71,17 @@ def publish_report(
 
 
 def publish_dataset_report(
-    lake: Lake, dataset: Dataset, rows: DataFrame, entries: DataFrame | None = None
+    lake: Lake,
+    dataset: Dataset,
+    rows: DataFrame,
+    entries: DataFrame | None = None,
+    header: DataFrame | None = None,
 ) -> DataFrame:
-    """Report on all rows of a record dataset, from its stored `entries` if there are any."""
+    """Report on all rows of a record dataset, from its stored `entries` and `header` if given."""
     report = REPORTS[dataset]
     entries = report.metrics(rows, ()) if entries is None else entries
-    return publish_report(lake, dataset.name, report_header(rows), entries, report.decimals)
+    header = report_header(rows) if header is None else header
+    return publish_report(lake, dataset.name, header, entries, report.decimals)
 
 
 def publish_patient_report(

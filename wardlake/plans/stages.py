@@ -27,13 +27,14 @@ from wardlake.plans.consumption import (
     publish_lab_quartiles,
     publish_records,
     published_records,
+    tracked_labs,
 )
 from wardlake.plans.ingestion import INGESTED, batch_id, ingest_folder
 from wardlake.plans.manifests import write_zone_manifest
 from wardlake.plans.patients import merge_registrations, patient_ids
 from wardlake.plans.profiles import profile_files
 from wardlake.plans.raw_cleaning import clean_raw_zone, standard_rows
-from wardlake.plans.refinement import store_cleaning_totals
+from wardlake.plans.refinement import delivered_copies, store_cleaning_totals
 from wardlake.plans.unified import publish_unified
 from wardlake.session import concurrently, for_each
 from wardlake.sources.records import ingest_dates, latest_ingest_date, with_dataset_names
@@ -115,7 +116,7 @@ class Run:
     def transformation(self) -> None:
         """The consumption zone and the unified patient table, from observed values only.
 
-        The lab quartiles and the orphan ids are stored too, for all later stages to share.
+        The lab quartiles, orphan ids and record totals are stored too, for later stages to share.
         """
         lake, patients = self.lake, self.lake.merged_patients.read()
         refined = for_each(lake.spark, RECORD_DATASETS, self._with_all_columns)
@@ -130,7 +131,7 @@ class Run:
             [
                 unify,
                 partial(quality.publish_orphan_ids, lake, stored, patients),
-                partial(log_publication, lake, refined, stored),
+                partial(log_publication, lake, delivered_copies(lake, RECORD_DATASETS), stored),
             ],
         )
         lake.progress("transformation").annotate(**lake.progress("cleaning").commit().notes)
@@ -142,12 +143,17 @@ class Run:
         registrations, arrivals = self._observed(PATIENTS), self._arrivals()
         day = latest_ingest_date(arrivals)
         by_file = self._published(RECORD_DATASETS if self.file_reports else ())
+
+        def report_on(dataset: Dataset) -> None:
+            header = reports.published_header(lake, dataset)
+            reports.publish_dataset_report(lake, dataset, records[dataset], header=header)
+
         concurrently(
             lake.spark,
             [
                 partial(analytics.publish_all_analytics, lake, unified, records, day, as_of),
                 *(partial(reports.publish_file_reports, lake, d, by_file[d]) for d in by_file),
-                *(partial(reports.publish_dataset_report, lake, d, records[d]) for d in records),
+                *(partial(report_on, dataset) for dataset in records),
                 partial(reports.publish_patient_report, lake, registrations, as_of),
                 partial(reports.publish_unified_report, lake, unified, arrivals, as_of),
             ],
@@ -182,7 +188,7 @@ class Run:
         sections = ("cleaning", "orphan_records", "schema_mismatches")
         tables = {
             "age_histogram": lambda: charts.age_bins(unified, self.as_of),
-            "lab_histograms": lambda: charts.lab_bins(published_records(lake, LABS)),
+            "lab_histograms": lambda: charts.lab_bins(tracked_labs(lake)),
             "variant_scatter": lambda: charts.variant_points(published_records(lake, VARIANTS)),
             "bar_series": lambda: charts.bar_series(
                 unified,
